@@ -1,0 +1,65 @@
+"""Starting centres for k-means, worked out inside a task on a sample of bounded size.
+
+Starts are drawn by k-means++ (Arthur and Vassilvitskii, 2007) and settled on the sample (Bradley and Fayyad, 1998), so
+the passes over all customers begin close to their end. This module travels to the executors with the task and
+therefore imports nothing from the package.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+STARTS_SCHEMA = "group int, centres array<array<double>>"
+_MAX_STEPS = 300
+
+
+def propose_starts(sample: pa.Table, starts: int, seed: int) -> pa.Table:
+    """The distinct outcomes of ``starts`` tries on one group's sample; none if it has fewer than ``k`` points."""
+    sample = sample.sort_by("draw")
+    group, k = sample["group"][0].as_py(), sample["k"][0].as_py()
+    points = sample["point"].combine_chunks().flatten().to_numpy().reshape(sample.num_rows, -1)
+    weights = sample["weight"].to_numpy()
+    outcomes = {}
+    if len(np.unique(points, axis=0)) >= k:
+        axes = np.ascontiguousarray(points.T)
+        for start in range(starts):
+            drawn = _draw(axes, weights, k, np.random.default_rng([seed, group, start]))
+            centres = _settle(axes, weights, drawn)
+            centres = centres[np.lexsort(centres.T)]
+            outcomes.setdefault(centres.round(6).tobytes(), centres.tolist())
+    return pa.table(
+        {
+            "group": pa.array([group] * len(outcomes), pa.int32()),
+            "centres": pa.array(list(outcomes.values()), pa.list_(pa.list_(pa.float64()))),
+        }
+    )
+
+
+def _squared_distances(axes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((axis - centres[:, [index]]) ** 2 for index, axis in enumerate(axes))
+
+
+def _draw(axes: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    chosen, odds = [], weights
+    for _ in range(k):
+        chosen.append(random.choice(len(weights), p=odds / odds.sum()))
+        odds = weights * _squared_distances(axes, axes.T[chosen]).min(axis=0)
+    return axes.T[chosen]
+
+
+def _settle(axes: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move the centres to their points' means until they rest. A centre without points moves to the farthest point."""
+    weighted = axes * weights
+    for _ in range(_MAX_STEPS):
+        distances = _squared_distances(axes, centres)
+        nearest = distances.argmin(axis=0)
+        sizes = np.bincount(nearest, weights, len(centres))
+        if not sizes.all():
+            centres[sizes.argmin()] = axes[:, distances.min(axis=0).argmax()]
+            continue
+        means = np.column_stack([np.bincount(nearest, axis) for axis in weighted]) / sizes[:, None]
+        if np.array_equal(means, centres):
+            break
+        centres = means
+    return centres
