@@ -12,6 +12,7 @@ from shopstrata.plans import (
     audits,
     campaigns,
     dashboards,
+    end_to_end,
     history,
     ingestion,
     prediction,
@@ -26,6 +27,7 @@ from shopstrata.streaming import delivery_streams, order_streams
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
+    end_to_end,
     segmentation,
     scoring,
     reporting,

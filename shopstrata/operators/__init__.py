@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where tables are kept."""
+"""Transformations from DataFrames to DataFrames. They know nothing of a job's input and output folders."""

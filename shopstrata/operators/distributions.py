@@ -1,37 +1,39 @@
-"""The shape of the customer base: skew, concentration and the rhythm of purchases. All figures are exact."""
+"""The shape of the customer base: how skewed its metrics are and how concentrated its revenue. All figures are exact."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.dates import MICROSECONDS_PER_DAY, microseconds, whole_days
 from shopstrata.functions.numbers import from_cents, ratio, to_cents
-from shopstrata.operators.joins import fits_broadcast
-from shopstrata.operators.rfm import metric_values, reference_time
-from shopstrata.operators.selection import KEY_RANGE, middle_values, values_at, with_key_ranges
+from shopstrata.operators.rfm import metric_values
+from shopstrata.operators.selection import middle_values, values_at
 from shopstrata.sources.scratch import staged
 
-# The history of a buyer with more orders than this is spread over many tasks.
-ORDERS_PER_TASK = 20_000
-
 
 def skew_profile(metrics: DataFrame) -> DataFrame:
     """Count, range, median and the first three moments of each metric, raw and as ``ln(1 + metric)``."""
     values = metric_values(metrics)
     middles = middle_values(values, ["metric"], few_groups=True)
-    medians = _in_both_forms(middles.selectExpr("metric", "explode(array(lower_middle, upper_middle)) AS value"))
-    moments = _in_both_forms(values).groupBy("metric", "form").agg(
-        F.count("*").alias("customers"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_pop("value").alias("std_value"),
-        F.expr("if(min(value) < max(value), skewness(value), NULL) AS skewness_value"),
+    medians = (
+        _in_both_forms(middles.selectExpr("metric", "explode(array(lower_middle, upper_middle)) AS value"))
+        .groupBy("metric", "form")
+        .agg(F.avg("value").alias("median_value"))
+    )
+    moments = (
+        _in_both_forms(values)
+        .groupBy("metric", "form")
+        .agg(
+            F.count("*").alias("customers"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+            F.stddev_pop("value").alias("std_value"),
+            F.when(F.min("value") < F.max("value"), F.skewness("value")).alias("skewness_value"),
+        )
     )
-    return moments.join(
-        medians.groupBy("metric", "form").agg(F.avg("value").alias("median_value")), ["metric", "form"]
-    ).select(*moments.columns[:4], "median_value", *moments.columns[4:])
+    statistics = (f"{name}_value" for name in ("min", "median", "max", "mean", "std", "skewness"))
+    return moments.join(medians, ["metric", "form"]).select("metric", "form", "customers", *statistics)
 
 
 def _in_both_forms(values: DataFrame) -> DataFrame:
@@ -51,50 +53,3 @@ def concentration(totals: DataFrame) -> DataFrame:
         from_cents(-F.col("value")).alias("min_monetary"),
         ratio(spend, from_cents(-F.col("grand_total"))).alias("revenue_share"),
     )
-
-
-def purchase_gaps(orders: DataFrame, orders_per_task: int = ORDERS_PER_TASK) -> DataFrame:
-    """The mean, median and longest time between each repeat buyer's consecutive orders, in days."""
-    times = staged(orders.select("customer_id", "transaction_date", F.hash("transaction_id").alias("tie")), "times")
-    counts = times.groupBy("customer_id").count()
-    large = staged(counts.where(F.col("count") > orders_per_task).select("customer_id"), "large_accounts")
-    few_large = fits_broadcast(large, copies=2)
-    flagged = F.broadcast(large) if few_large else large
-    buyers = _gaps_in_one_task(times.join(flagged, "customer_id", "left_anti"))
-    if not large.isEmpty():
-        buyers = buyers.unionByName(_gaps_across_tasks(times.join(flagged, "customer_id", "left_semi"), few_large))
-    return buyers.select(
-        "customer_id",
-        "gaps",
-        *((F.col(name) / MICROSECONDS_PER_DAY).alias(f"{name}_days") for name in ("mean_gap", "median_gap", "max_gap")),
-        whole_days("last_order", reference_time(times, "transaction_date")).alias("recency"),
-    )
-
-
-_GAP_TOTALS = ("count(*) AS gaps", "avg(value) AS mean_gap", "max(value) AS max_gap", "max(later) AS last_order")
-
-
-def _gaps(spans: DataFrame, start: str, end: str, within: list[str]) -> DataFrame:
-    """The microseconds from the end of each span to the start of the next."""
-    earlier = F.lag(end).over(Window.partitionBy(*within).orderBy(start, end))
-    steps = spans.select("customer_id", earlier.alias("earlier"), F.col(start).alias("later"))
-    return steps.where("earlier IS NOT NULL").select("customer_id", "later", microseconds("earlier", "later").alias("value"))
-
-
-def _gaps_in_one_task(times: DataFrame) -> DataFrame:
-    gaps = _gaps(times, "transaction_date", "transaction_date", ["customer_id"])
-    return gaps.groupBy("customer_id").agg(*map(F.expr, _GAP_TOTALS), F.median("value").alias("median_gap"))
-
-
-def _gaps_across_tasks(times: DataFrame, few_buyers: bool) -> DataFrame:
-    """Cut each history into ranges of time; a gap lies either inside a range or between two neighbouring ones."""
-    ranged = with_key_ranges(times, "customer_id", "transaction_date", "tie")
-    ranges = ranged.groupBy("customer_id", KEY_RANGE).agg(
-        F.min("transaction_date").alias("first_order"), F.max("transaction_date").alias("last_order")
-    )
-    inside = _gaps(ranged, "transaction_date", "transaction_date", ["customer_id", KEY_RANGE])
-    gaps = staged(inside.unionByName(_gaps(ranges, "first_order", "last_order", ["customer_id"])), "gaps")
-    medians = middle_values(gaps.drop("later"), ["customer_id"], few_groups=few_buyers).selectExpr(
-        "customer_id", "(lower_middle + upper_middle) / 2 AS median_gap"
-    )
-    return gaps.groupBy("customer_id").agg(*map(F.expr, _GAP_TOTALS)).join(medians, "customer_id")

@@ -37,10 +37,15 @@ def with_features(metrics: DataFrame, scaling: DataFrame | None = None, by: Sequ
     """Add the logarithms, the columns of ``scaling`` and the features. By default the rows set their own scaling."""
     if scaling is None:
         scaling = fit_scaling(metrics, by)
-    features = (f"(log_{name} - log_mean_{name}) / log_std_{name} AS z_{name}" for name in METRICS)
+    features = (f"{scaled(name, name)} AS z_{name}" for name in METRICS)
     return attach(_with_logs(metrics), scaling, by).selectExpr("*", *features)
 
 
+def scaled(value: str, metric: str) -> str:
+    """SQL for a raw value of the metric as a feature, in a row that has the scaling columns."""
+    return f"(log1p({value}) - log_mean_{metric}) / log_std_{metric}"
+
+
 def squared_distance(point: Sequence[str]) -> str:
     """SQL for the squared distance from a row's features to a point, given as SQL for its three coordinates."""
     return " + ".join(f"({feature} - {other}) * ({feature} - {other})" for feature, other in zip(FEATURES, point))

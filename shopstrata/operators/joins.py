@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of the data, and broadcast only what was measured to be small."""
+"""Joins that stay balanced when one key holds much of the data, and broadcast only what is known to be small."""
 
 from __future__ import annotations
 
@@ -14,9 +14,12 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 HOT_KEY_SAMPLE_RATE = 0.01
 # A key seen less often than this in the sample is too small to hold up a task.
-HOT_KEY_MIN_SIGHTINGS = 50
+HOT_KEY_MIN_SIGHTINGS = 20
 HOT_KEYS_TO_SPLIT = 256
 
+# A key filter has at most this many rows of 16 bytes, however many keys it stands for.
+KEY_FILTER_WORDS = BROADCAST_LIMIT_BYTES // 16
+
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     """Measure whether ``copies`` times these rows can be sent to every executor."""
@@ -49,8 +52,27 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
     return rows.withColumn("group_summary", constant).select("*", "group_summary.*").drop("group_summary")
 
 
+def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose ``keys`` occur in ``others``, and a few more, found without shuffling ``rows``.
+
+    Put before an exact join, this spares a large stored table its shuffle when a delivery concerns little of it.
+    ``others`` is folded into a blocked Bloom filter of bounded size, which lets more rows through as it fills up.
+    """
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"pmod({key_hash}, {KEY_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (40, 48, 56)))
+    key_filter = others.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    is_set = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(key_filter), is_set, "left_semi")
+
+
+def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti-join for a ``stored`` side that is far larger than ``rows``."""
+    return rows.join(possible_matches(stored.select(*keys), rows, keys), list(keys), "left_anti")
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """For the hash of each key that would overload a shuffle partition, the number of pieces to split it into."""
+    """For the ``xxhash64`` of each key that would overload a shuffle partition, the pieces to split it into."""
     sample = rows.select(F.xxhash64(key).alias("key_hash")).sample(HOT_KEY_SAMPLE_RATE, seed=0)
     heaviest = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(HOT_KEYS_TO_SPLIT + 1)
     sightings = dict(heaviest)
@@ -66,8 +88,8 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
     """Join many facts to one dimension row each, as a left or inner join.
 
-    The facts of a hot key are salted by ``spread_by`` and its dimension row is repeated once per salt. The sample
-    that finds hot keys only steers the balance of the join, never its result.
+    The facts of a hot key are salted by their unique column ``spread_by``, and its dimension row is repeated once per
+    salt. The sample that finds hot keys only steers the balance of the join, never its result.
     """
     hot = hot_keys(facts, key)
     if not hot:

@@ -1,13 +1,17 @@
 """K-means for many models at once: all starts, cluster counts and groups share each pass over the points.
 
-Fitting them one by one would read the customers once per model and iteration. Here one aggregation assigns every point
-under every unfinished model and returns one row of sums per cluster.
+MLlib's ``KMeans`` fits one model per call and takes no starting centres from Python, so ten starts for each country or
+cluster count would read the customers thousands of times. Here one aggregation assigns every point under every
+unfinished model and returns one row of sums per cluster.
+
+``points`` always has the metrics, their features, a ``weight`` and a ``group``, numbered from 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.columns import nested_literal
+from shopstrata.functions.numbers import uniform_hash
 from shopstrata.operators import seeding
 from shopstrata.operators.features import FEATURES, coordinates, squared_distance
 from shopstrata.operators.rfm import METRICS
@@ -30,7 +35,17 @@ MAX_ITERATIONS = 300
 # The most points per group that are expected in the sample from which starts are drawn.
 SEEDING_SAMPLE = 16_384
 
-Start = tuple[int, np.ndarray]
+CLUSTER_DDL = (
+    "cluster_id int, centre_r double, centre_f double, centre_m double, customers bigint, sum_squares double,"
+    " mean_recency double, mean_frequency double, mean_monetary double"
+)
+
+
+class Start(NamedTuple):
+    """Centres to try on one group's points."""
+
+    group: int
+    centres: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -39,53 +54,68 @@ class Clustering:
 
     group: int
     centres: np.ndarray
+    iteration: int
     sizes: np.ndarray
-    means: np.ndarray
     sum_squares: np.ndarray
-    iteration: int
+    feature_means: np.ndarray
+    metric_means: np.ndarray
 
     @property
     def movement(self) -> float:
         """How far the next step would move the centres, as a sum of squares."""
-        return float(((self.means - self.centres) ** 2).sum())
+        return float(((self.feature_means - self.centres) ** 2).sum())
+
+    def next_start(self) -> Start:
+        """The centres moved to their means. Rounding hides the noise that the order of tasks leaves in a sum."""
+        return Start(self.group, self.feature_means.round(10))
 
     def rows(self) -> list[tuple]:
-        """Per cluster: its three coordinates, its size and its sum of squares."""
-        clusters = zip(self.centres.tolist(), self.sizes.tolist(), self.sum_squares.tolist())
-        return [(*centre, size, sum_squares) for centre, size, sum_squares in clusters]
+        """One row of ``CLUSTER_DDL`` per cluster."""
+        columns = (self.centres, self.sizes, self.sum_squares, self.metric_means)
+        clusters = zip(*(column.tolist() for column in columns))
+        return [(at, *centre, size, squares, *means) for at, (centre, size, squares, means) in enumerate(clusters)]
 
 
 def measure(points: DataFrame, starts: Sequence[Start], iteration: int = 1) -> list[Clustering]:
-    """One pass: find each point's nearest centre in every start of its group. The earlier centre wins a tie.
+    """One pass: find each point's nearest centre in every start of its group, and add up each cluster."""
+    sums = ["sum(weight)", *(f"sum(weight * {value})" for value in ("distance", *FEATURES, *METRICS))]
+    totals = [np.zeros((len(start.centres), len(sums))) for start in starts]
+    clusters = _nearest_centres(points, starts).groupBy("model", "cluster").agg(*map(F.expr, sums))
+    for model, cluster, *values in clusters.collect():
+        totals[model][cluster] = values
+    return [_clustering(start, total, iteration) for start, total in zip(starts, totals)]
+
 
-    ``points`` has the features, a ``weight`` and a ``group``, numbered from 0.
+def _nearest_centres(points: DataFrame, starts: Sequence[Start]) -> DataFrame:
+    """Each point once per start (``model``) of its group, with its ``cluster`` and squared ``distance``.
+
+    The centres enter as data, so every iteration reuses the same compiled query. The earlier centre wins a tie.
     """
-    by_group = [[] for _ in range(max(group for group, _ in starts) + 1)]
-    for model, (group, centres) in enumerate(starts):
-        by_group[group].append({"model": model, "centres": centres.tolist()})
+    by_group = [[] for _ in range(max(start.group for start in starts) + 1)]
+    for model, start in enumerate(starts):
+        by_group[start.group].append({"model": model, "centres": start.centres.tolist()})
     models = nested_literal(by_group, "array<array<struct<model: int, centres: array<array<double>>>>>")
-    clusters = range(max(len(centres) for _, centres in starts))
+    clusters = range(max(len(start.centres) for start in starts))
     distances = [f"{squared_distance(coordinates(f'get(centres, {index})'))} AS to_{index}" for index in clusters]
-    nearest = " ".join(f"WHEN to_{index} THEN {index}" for index in clusters)
-    sums = ["sum(weight)", *(f"sum(weight * {value})" for value in (*FEATURES, "distance"))]
-    found = (
-        points.select("weight", *FEATURES, F.inline(F.get(models, F.col("group"))))
+    return (
+        points.select("*", F.inline(F.get(models, F.col("group"))))
         .selectExpr("*", *distances)
         .selectExpr("*", f"least({', '.join(f'to_{index}' for index in clusters)}, NULL) AS distance")
-        .groupBy("model", F.expr(f"CASE distance {nearest} END AS cluster"))
-        .agg(*map(F.expr, sums))
-        .collect()
+        .selectExpr("*", f"CASE distance {' '.join(f'WHEN to_{at} THEN {at}' for at in clusters)} END AS cluster")
     )
-    totals = [np.zeros((len(centres), len(sums))) for _, centres in starts]
-    for model, cluster, *values in found:
-        totals[model][cluster] = values
-    return [_clustering(*start, total, iteration) for start, total in zip(starts, totals)]
 
 
-def _clustering(group: int, centres: np.ndarray, totals: np.ndarray, iteration: int) -> Clustering:
-    sizes = totals[:, :1]
-    means = np.divide(totals[:, 1:-1], sizes, out=centres.copy(), where=sizes > 0)
-    return Clustering(group, centres, sizes.ravel().astype(np.int64), means, totals[:, -1], iteration)
+def _clustering(start: Start, totals: np.ndarray, iteration: int) -> Clustering:
+    sizes, sum_squares, feature_sums, metric_sums = np.split(totals, [1, 2, 2 + len(FEATURES)], axis=1)
+    return Clustering(
+        group=start.group,
+        centres=start.centres,
+        iteration=iteration,
+        sizes=sizes.ravel().astype(np.int64),
+        sum_squares=sum_squares.ravel(),
+        feature_means=np.where(sizes > 0, feature_sums / sizes.clip(min=1), start.centres),
+        metric_means=metric_sums / sizes.clip(min=1),
+    )
 
 
 def converge(points: DataFrame, starts: Sequence[Start]) -> list[Clustering]:
@@ -98,8 +128,7 @@ def converge(points: DataFrame, starts: Sequence[Start]) -> list[Clustering]:
             if result.movement <= TOLERANCE or iteration == MAX_ITERATIONS:
                 finished.append(result)
             else:
-                # The last digits of a sum depend on the order in which tasks finish; reruns should not.
-                starts.append((result.group, result.means.round(10)))
+                starts.append(result.next_start())
     return finished
 
 
@@ -110,15 +139,12 @@ def draw_starts(points: DataFrame, cluster_counts: Sequence[int], starts: int, s
     nor the few who differ from it can be missed.
     """
     totals = points.groupBy("group").agg(F.sum("weight").alias("all_weight"), F.count("*").alias("all_points"))
+    chance = F.expr(f"least(1D, {SEEDING_SAMPLE} * (weight / all_weight + 1 / all_points) / 2)")
     sample = (
         points.join(F.broadcast(totals), "group")
-        .selectExpr(
-            "*",
-            f"least(1D, {SEEDING_SAMPLE} * (weight / all_weight + 1 / all_points) / 2) AS chance",
-            f"shiftrightunsigned(xxhash64({', '.join(METRICS)}, {seed:d}), 11) / pow(2, 53) AS draw",
-        )
+        .withColumns({"chance": chance, "draw": uniform_hash(*METRICS, seed=seed)})
         .where("draw < chance")
-        .selectExpr("group", "draw", "weight / chance AS weight", f"array({', '.join(FEATURES)}) AS point")
+        .select("group", "draw", F.expr("weight / chance AS weight"), F.array(*FEATURES).alias("point"))
         .withColumn("k", F.explode(nested_literal(list(cluster_counts), "array<int>")))
     )
     proposed = (
@@ -126,7 +152,7 @@ def draw_starts(points: DataFrame, cluster_counts: Sequence[int], starts: int, s
         .groupBy("group", "k")
         .applyInArrow(lambda rows: seeding.propose_starts(rows, starts, seed), seeding.STARTS_SCHEMA)
     )
-    return [(group, np.array(centres)) for group, centres in sorted(proposed.collect())]
+    return [Start(group, np.array(centres)) for group, centres in sorted(proposed.collect())]
 
 
 def best_clusterings(
@@ -134,11 +160,12 @@ def best_clusterings(
 ) -> list[Clustering]:
     """Per group and cluster count, the start that ends with the lowest sum of squares over all points.
 
-    A count that a group cannot fill with non-empty clusters is left out. The models are part of the query, so the
-    caller keeps the number of groups bounded.
+    A count that a group cannot fill with non-empty clusters is left out. Each group's models and totals go to every
+    executor, so the caller keeps the number of groups bounded.
     """
     results = converge(points, draw_starts(points, cluster_counts, starts, seed))
     best = {}
+    # Single precision lets equally good starts keep their order, whatever noise the last digits carry.
     for result in sorted(results, key=lambda result: np.float32(result.sum_squares.sum())):
         if result.sizes.all():
             best.setdefault((result.group, len(result.centres)), result)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.columns import ColumnOrName
-from shopstrata.functions.numbers import money_sum
+from shopstrata.functions.numbers import from_cents, money_sum, to_cents
 
 ORDER_COLUMNS = ("transaction_id", "customer_id", "transaction_date", "order_value")
 IS_COMPLETE = "customer_id IS NOT NULL AND transaction_date IS NOT NULL AND order_value IS NOT NULL"
@@ -26,16 +26,21 @@ def valid_orders(transactions: DataFrame, *extra_columns: str) -> DataFrame:
     return complete_rows(transactions).select(*ORDER_COLUMNS, *extra_columns).distinct()
 
 
+def with_copies(transactions: DataFrame) -> DataFrame:
+    """Every row once, complete or not, with its number of ``copies``."""
+    return transactions.groupBy(*transactions.columns).agg(F.count("*").alias("copies"))
+
+
 def order_totals(orders: DataFrame, *by: ColumnOrName) -> DataFrame:
     """``last_order``, ``frequency`` and ``monetary`` per buyer and ``by``.
 
     Jobs reduce orders to such totals before any join on the customer, so a guest account with a third of all orders
-    reaches the join as a few rows.
+    reaches the join as a few rows. Values are added as whole cents, which is as exact as decimals and faster.
     """
     return orders.groupBy("customer_id", *by).agg(
         F.max("transaction_date").alias("last_order"),
         F.count("*").alias("frequency"),
-        money_sum("order_value").alias("monetary"),
+        from_cents(F.sum(to_cents("order_value"))).alias("monetary"),
     )
 
 

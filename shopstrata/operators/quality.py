@@ -1,4 +1,4 @@
-"""Checks of the stored exports: what breaks the star schema's rules, and what that costs in revenue."""
+"""Checks of the exports and deliveries: what breaks the star schema's rules, and what that costs in revenue."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import month_of, whole_days
-from shopstrata.functions.numbers import money_sum, or_zero
+from shopstrata.functions.numbers import money_sum, or_zero, ratio
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.orders import IS_COMPLETE, ORDER_COLUMNS, complete_rows, valid_orders
+from shopstrata.operators.parsing import OK, REASONS, parse_lines
 from shopstrata.operators.star_schema import column_rules
 from shopstrata.sources.layouts import CUSTOMERS, TRANSACTIONS, Layout
 
@@ -124,3 +125,31 @@ def shared_emails(customers: DataFrame, totals: DataFrame) -> DataFrame:
         )
         .where("accounts > 1")
     )
+
+
+def spelling_variants(rows: DataFrame, column: str) -> DataFrame:
+    """The column's values that differ from a more common one only in case, padding or Unicode form."""
+    spellings = rows.groupBy(F.col(column).alias("spelling")).agg(F.count("*").alias("row_count"))
+    same_word = Window.partitionBy(F.collate(F.trim("spelling"), "UNICODE_CI")).orderBy(F.desc("row_count"), "spelling")
+    return spellings.select(
+        F.lit(column).alias("column_name"),
+        "spelling",
+        "row_count",
+        F.first("spelling").over(same_word).alias("usual_spelling"),
+        F.first("row_count").over(same_word).alias("usual_row_count"),
+    ).where("spelling != usual_spelling")
+
+
+def file_outcomes(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Per delivered file: when it arrived, and how many of its records are sound or rejected for each reason."""
+    return (
+        parse_lines(lines, layout)
+        .groupBy(F.lit(layout.name).alias("feed"), "file_name")
+        .agg(
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+            F.count("*").alias("records"),
+            *(F.count_if(F.col("status") == status).alias(status) for status in (OK, *REASONS)),
+        )
+        .withColumn("rejected_share", ratio(F.col("records") - F.col(OK), "records"))
+    )

@@ -31,15 +31,17 @@ def buyer_metrics(totals: DataFrame) -> DataFrame:
     return with_recency(staged(totals, "buyers")).drop("last_order")
 
 
-def customer_metrics(totals: DataFrame, customers: DataFrame) -> DataFrame:
-    """``customers`` with ``reference_time`` and the three metrics. Without orders, recency runs from the signup.
+def customer_metrics(totals: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
+    """Each customer's ``attributes``, ``reference_time`` and three metrics. Without orders, recency runs from signup.
 
     Unknown buyers get no row, but their orders do count for the reference time.
     """
-    joined = staged(customers.withColumn("is_known", F.lit(True)).join(totals, "customer_id", "full"), "customers")
+    known = customers.select("customer_id", "signup_date", *attributes, F.lit(True).alias("is_known"))
+    joined = staged(known.join(totals, "customer_id", "full"), "customers")
     moment = reference_time(joined)
     return joined.where("is_known").select(
-        *customers.columns,
+        "customer_id",
+        *attributes,
         moment.alias("reference_time"),
         whole_days(F.coalesce("last_order", "signup_date"), moment).alias("recency"),
         or_zero("frequency").alias("frequency"),

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from shopstrata.functions.numbers import to_cents
 from shopstrata.operators.joins import attach, fits_broadcast
 from shopstrata.operators.rfm import METRICS
-from shopstrata.operators.selection import KEY_RANGE, values_at, with_key_ranges
+from shopstrata.operators.selection import KEY_RANGE, rows_at, with_key_ranges
 
 SCORES = ("r_score", "f_score", "m_score")
-SCORE_COLUMNS = (*SCORES, "rfm_cell", "rfm_score")
 
-_CUTS = 4
-# The last position of groups 1 to 4. Seven rows are cut 2-2-1-1-1 as tiles, but 2-1-1-1-2 at percentiles.
-_TILE_ENDS = "transform(array(1, 2, 3, 4), g -> g * (population div 5) + least(g, population % 5))"
-_PERCENTILE_ENDS = "transform(array(1, 2, 3, 4), g -> g * (population - 1) div 5 + 1)"
+_SORT_KEYS = tuple(f"{name}_key" for name in METRICS)
+_LOWER_GROUPS = (1, 2, 3, 4)
+_CUTS = len(_LOWER_GROUPS)
+# The last position of each lower group. Seven rows are cut 2-2-1-1-1 as tiles, but 2-1-1-1-2 at percentiles.
+_TILE_ENDS = [f"{group} * (population div 5) + least({group}, population % 5)" for group in _LOWER_GROUPS]
+_PERCENTILE_ENDS = [f"{group} * (population - 1) div 5 + 1" for group in _LOWER_GROUPS]
 
 
 def tile_scores(buyers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +32,7 @@ def tile_scores(buyers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A ``key_range`` column over the customer id is reused if the rows already have one.
     """
     cut = _with_cuts(buyers, -F.col("recency"), _TILE_ENDS, by)
-    return _with_scores(cut, buyers.columns, [f"1 + {_cuts_passed(metric)}" for metric in range(3)])
+    return _with_scores(cut, buyers.columns, [f"1 + {_cuts_passed(key)}" for key in _SORT_KEYS])
 
 
 def quantile_scores(customers: DataFrame) -> DataFrame:
@@ -41,26 +42,27 @@ def quantile_scores(customers: DataFrame) -> DataFrame:
     below it, so comparing with that value is the same and needs no floating point.
     """
     cut = _with_cuts(customers, F.col("recency"), _PERCENTILE_ENDS, ())
-    scores = [f"5 - {_cuts_passed(0, split_ties=False)}", f"1 + {_cuts_passed(1)}", f"1 + {_cuts_passed(2)}"]
+    recency, *others = _SORT_KEYS
+    scores = [f"5 - {_cuts_passed(recency, split_ties=False)}", *(f"1 + {_cuts_passed(key)}" for key in others)]
     return _with_scores(cut, customers.columns, scores)
 
 
-def _with_cuts(rows: DataFrame, recency_key: Column, positions: str, by: Sequence[str]) -> DataFrame:
-    """Add each row's three ``sort_keys`` and its group's twelve ``cuts``, four per metric."""
+def _with_cuts(rows: DataFrame, recency_key: Column, ends: list[str], by: Sequence[str]) -> DataFrame:
+    """Add each row's three sort keys and its group's ``cuts``: per metric, the four customers at ``ends``."""
     ranged = rows if KEY_RANGE in rows.columns else with_key_ranges(rows, "customer_id")
-    keyed = ranged.withColumn("sort_keys", F.array(recency_key, "frequency", to_cents("monetary")))
-    values = keyed.select(*by, KEY_RANGE, "customer_id", F.posexplode("sort_keys").alias("metric", "value"))
-    few_groups = not by or fits_broadcast(ranged.select(*by).distinct(), copies=3 * _CUTS)
-    cuts = values_at(values, [*by, "metric"], positions, few_groups=few_groups, tie_breaks=[KEY_RANGE, "customer_id"])
+    keyed = ranged.withColumns(dict(zip(_SORT_KEYS, (recency_key, F.col("frequency"), to_cents("monetary")))))
+    values = keyed.select(*by, KEY_RANGE, "customer_id", F.posexplode(F.array(*_SORT_KEYS)).alias("metric", "value"))
+    few_groups = not by or fits_broadcast(ranged.select(*by).distinct(), copies=len(METRICS) * _CUTS)
+    cuts = rows_at(values, [*by, "metric"], f"array({', '.join(ends)})", "customer_id", few_groups=few_groups)
     in_order = F.sort_array(F.collect_list(F.struct("metric", "slot", "value", "customer_id")))
     return attach(keyed, cuts.groupBy(*by).agg(in_order.alias("cuts")), by)
 
 
-def _cuts_passed(metric: int, split_ties: bool = True) -> str:
-    key = f"sort_keys[{metric}]"
+def _cuts_passed(key: str, split_ties: bool = True) -> str:
+    """SQL for how many of a metric's cuts a row sorts after."""
     tests = []
     for slot in range(_CUTS):
-        cut = f"cuts[{metric * _CUTS + slot}]"
+        cut = f"cuts[{_SORT_KEYS.index(key) * _CUTS + slot}]"
         on_tie = f"customer_id > {cut}.customer_id" if split_ties else "false"
         tests.append(f"int(if({key} = {cut}.value, {on_tie}, {key} > {cut}.value))")
     return f"({' + '.join(tests)})"
@@ -75,7 +77,7 @@ def _with_scores(rows: DataFrame, keep: list[str], scores: list[str]) -> DataFra
 
 def approximate_edges(buyers: DataFrame, accuracy: int = 2000) -> DataFrame:
     """One row with four quintile edges per metric, from a single pass. Ranks are off by at most ``1 / accuracy``."""
-    quintiles = [0.2, 0.4, 0.6, 0.8]
+    quintiles = [group / 5 for group in _LOWER_GROUPS]
     return buyers.agg(*(F.percentile_approx(name, quintiles, accuracy).alias(f"{name}_edges") for name in METRICS))
 
 

@@ -11,7 +11,12 @@ import numpy as np
 import pyarrow as pa
 
 STARTS_SCHEMA = "group int, centres array<array<double>>"
+
+_CANDIDATES_PER_DRAW = 3
 _MAX_STEPS = 300
+# Both are squared distances: a step this small ends the settling, and centres this close lie in the same place.
+_AT_REST = 1e-7
+_SAME_PLACE = 1e-2
 
 
 def propose_starts(sample: pa.Table, starts: int, seed: int) -> pa.Table:
@@ -19,31 +24,42 @@ def propose_starts(sample: pa.Table, starts: int, seed: int) -> pa.Table:
     sample = sample.sort_by("draw")
     group, k = sample["group"][0].as_py(), sample["k"][0].as_py()
     points = sample["point"].combine_chunks().flatten().to_numpy().reshape(sample.num_rows, -1)
-    weights = sample["weight"].to_numpy()
-    outcomes = {}
+    axes, weights = np.ascontiguousarray(points.T), sample["weight"].to_numpy()
+    outcomes = []
     if len(np.unique(points, axis=0)) >= k:
-        axes = np.ascontiguousarray(points.T)
-        for start in range(starts):
-            drawn = _draw(axes, weights, k, np.random.default_rng([seed, group, start]))
-            centres = _settle(axes, weights, drawn)
-            centres = centres[np.lexsort(centres.T)]
-            outcomes.setdefault(centres.round(6).tobytes(), centres.tolist())
+        random = np.random.default_rng([seed, group])
+        tries = [_settle(axes, weights, _draw(axes, weights, k, random)) for _ in range(starts)]
+        for centres in sorted(tries, key=lambda centres: _sum_squares(axes, weights, centres)):
+            if not any(_coincide(centres, better) for better in outcomes):
+                outcomes.append(centres[np.lexsort(centres.round(6).T)])
     return pa.table(
         {
             "group": pa.array([group] * len(outcomes), pa.int32()),
-            "centres": pa.array(list(outcomes.values()), pa.list_(pa.list_(pa.float64()))),
+            "centres": pa.array([centres.round(10).tolist() for centres in outcomes], pa.list_(pa.list_(pa.float64()))),
         }
     )
 
 
 def _squared_distances(axes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre and one column per point. ``axes`` holds the points' coordinates, one row per axis."""
     return sum((axis - centres[:, [index]]) ** 2 for index, axis in enumerate(axes))
 
 
+def _sum_squares(axes: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.float32:
+    return np.float32((weights * _squared_distances(axes, centres).min(axis=0)).sum())
+
+
+def _coincide(centres: np.ndarray, others: np.ndarray) -> bool:
+    close = _squared_distances(centres.T, others) <= _SAME_PLACE
+    return close.any(axis=0).all() and close.any(axis=1).all()
+
+
 def _draw(axes: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Each further centre is the best of a few points, drawn the likelier the farther they are from those so far."""
     chosen, odds = [], weights
     for _ in range(k):
-        chosen.append(random.choice(len(weights), p=odds / odds.sum()))
+        drawn = random.choice(len(weights), _CANDIDATES_PER_DRAW if chosen else 1, p=odds / odds.sum())
+        chosen.append(min(drawn, key=lambda point: _sum_squares(axes, weights, axes.T[[*chosen, point]])))
         odds = weights * _squared_distances(axes, axes.T[chosen]).min(axis=0)
     return axes.T[chosen]
 
@@ -58,8 +74,8 @@ def _settle(axes: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.nd
         if not sizes.all():
             centres[sizes.argmin()] = axes[:, distances.min(axis=0).argmax()]
             continue
-        means = np.column_stack([np.bincount(nearest, axis) for axis in weighted]) / sizes[:, None]
-        if np.array_equal(means, centres):
+        previous = centres
+        centres = np.column_stack([np.bincount(nearest, axis) for axis in weighted]) / sizes[:, None]
+        if ((centres - previous) ** 2).sum() <= _AT_REST:
             break
-        centres = means
     return centres

@@ -10,87 +10,60 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.errors import SegmentationError
 from shopstrata.operators import kmeans
 from shopstrata.operators.features import FEATURES, SCALING_COLUMNS, coordinates, fit_scaling, with_features
-from shopstrata.operators.joins import join_null_safe
 from shopstrata.operators.rfm import METRICS
-from shopstrata.operators.segments import SEGMENTS, candidates, rank_clusters, read_centres
+from shopstrata.operators.segments import SEGMENTS, candidates, rank_profiles, read_centres
 from shopstrata.sources.scratch import staged
 from shopstrata.sources.tables import local_table
 
-CLUSTER_COLUMNS = ("centre_r", "centre_f", "centre_m", "customers", "sum_squares")
-_CLUSTER_DDL = "centre_r double, centre_f double, centre_m double, customers bigint, sum_squares double"
+CENTRE_COLUMNS = ("centre_r", "centre_f", "centre_m")
+CLUSTER_COLUMNS = ("cluster_id", *CENTRE_COLUMNS, "customers", "sum_squares")
 
 # About this many groups are fitted side by side; more groups take further batches.
 GROUPS_PER_BATCH = 256
 
 
-def _settled(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Compute a few rows per group now. Those of a single group need no files."""
-    return staged(rows, "model") if by else local_table(rows.sparkSession, rows.collect(), rows.schema)
-
-
-def _numbered_groups(metrics: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, int]:
-    """Each group's scaling with its ``batch`` and its ``group`` number in that batch, and the number of batches."""
-    scaling = _settled(fit_scaling(metrics, by), by)
-    if not by:
-        return scaling.selectExpr("*", "0 AS batch", "0 AS group"), 1
-    batches = max(1, math.ceil(scaling.count() / GROUPS_PER_BATCH))
-    batched = scaling.withColumn("batch", F.pmod(F.hash(*by), F.lit(batches)))
-    return batched.withColumn("group", F.row_number().over(Window.partitionBy("batch").orderBy(*by)) - 1), batches
-
-
-def _points(metrics: DataFrame, groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Customers with equal metrics as one weighted point. The larger the shop, the more this saves on every pass."""
-    distinct = metrics.groupBy(*by, *METRICS).agg(F.count("*").alias("weight"))
-    return staged(with_features(distinct, groups, by).select("batch", "group", "weight", *METRICS, *FEATURES), "points")
-
-
 def fit_segments(
     metrics: DataFrame, by: Sequence[str] = (), starts: int = kmeans.STARTS, seed: int = kmeans.SEED
 ) -> DataFrame:
-    """Fit four clusters for each ``by`` group and name them by rank.
+    """Fit four clusters for each ``by`` group of scorable customers and name them by rank.
 
     A group with fewer than four different customers gets no model. Without ``by``, that is an error.
     """
     groups, batches = _numbered_groups(metrics, by)
     points = _points(metrics, groups, by)
-    clusters = None
-    for batch in range(batches):
-        best = kmeans.best_clusterings(points.where(F.col("batch") == batch), [len(SEGMENTS)], starts, seed)
-        if not best and not by:
-            raise SegmentationError(
-                "Cannot form four non-empty clusters: at least four customers must differ in their RFM metrics."
-            )
-        rows = [(batch, result.group, index, *row) for result in best for index, row in enumerate(result.rows())]
-        fitted = local_table(metrics.sparkSession, rows, f"batch int, group int, cluster_id int, {_CLUSTER_DDL}")
-        clusters = fitted if clusters is None else staged(clusters.unionByName(fitted), "clusters")
-    unnamed = _settled(clusters.join(groups, ["batch", "group"]).drop("batch", "group"), by)
-    members = _with_cluster(metrics.select(*by, *METRICS), unnamed, by)
-    names = rank_clusters(members, "kmeans_cluster", by).select(
-        *by, F.col("kmeans_cluster").alias("cluster_id"), F.col("ranked_label").alias("customer_segment")
-    )
-    named = join_null_safe(unnamed, names, [*by, "cluster_id"])
-    return _settled(named.select(*by, "cluster_id", "customer_segment", *CLUSTER_COLUMNS, *SCALING_COLUMNS), by)
-
-
-def _with_cluster(metrics: DataFrame, model: DataFrame, by: Sequence[str], *details: str) -> DataFrame:
-    """Add the features, the ``clusters`` of the row's group and the number of the nearest one."""
-    cluster = F.struct("cluster_id", F.array("centre_r", "centre_f", "centre_m").alias("centre"), *details)
-    per_group = model.groupBy(*by, *SCALING_COLUMNS).agg(F.sort_array(F.collect_list(cluster)).alias("clusters"))
-    centres = [coordinates(f"clusters[{index}].centre") for index in range(len(SEGMENTS))]
-    featured = with_features(metrics, per_group, by).where("clusters IS NOT NULL")
-    return featured.withColumn("kmeans_cluster", F.array_min(candidates(centres))["cluster"])
+    rows = [
+        (batch, result.group, *row)
+        for batch in range(batches)
+        for result in kmeans.best_clusterings(points.where(F.col("batch") == batch), [len(SEGMENTS)], starts, seed)
+        for row in result.rows()
+    ]
+    if not rows and not by:
+        raise SegmentationError(
+            "Cannot form four non-empty clusters: at least four customers must differ in their RFM metrics."
+        )
+    clusters = local_table(metrics.sparkSession, rows, f"batch int, group int, {kmeans.CLUSTER_DDL}")
+    named = rank_profiles(clusters.join(groups, ["batch", "group"]), "cluster_id", by)
+    segment = F.col("ranked_label").alias("customer_segment")
+    return _computed_now(named.select(*by, segment, *CLUSTER_COLUMNS, *SCALING_COLUMNS), by)
 
 
 def apply_model(metrics: DataFrame, model: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give scorable customers their ``kmeans_cluster`` and ``customer_segment``. Groups without a model drop out."""
-    return _with_cluster(metrics, model, by, "customer_segment").select(
-        *metrics.columns, "kmeans_cluster", F.expr("clusters[kmeans_cluster].customer_segment AS customer_segment")
+    cluster = F.struct("cluster_id", F.array(*CENTRE_COLUMNS).alias("centre"), "customer_segment")
+    per_group = model.groupBy(*by, *SCALING_COLUMNS).agg(F.sort_array(F.collect_list(cluster)).alias("clusters"))
+    centres = [coordinates(f"clusters[{index}].centre") for index in range(len(SEGMENTS))]
+    segment = F.expr("clusters[kmeans_cluster].customer_segment")
+    return (
+        with_features(metrics, per_group, by)
+        .where("clusters IS NOT NULL")
+        .withColumn("kmeans_cluster", F.array_min(candidates(centres))["cluster"])
+        .select(*metrics.columns, "kmeans_cluster", segment.alias("customer_segment"))
     )
 
 
@@ -100,8 +73,8 @@ def compare_cluster_counts(
     """The clusters of the best model for each count ``k``. Counts that the customers cannot fill are skipped."""
     groups, _ = _numbered_groups(metrics)
     best = kmeans.best_clusterings(_points(metrics, groups), cluster_counts, starts, seed)
-    rows = [(len(result.centres), index, *row) for result in best for index, row in enumerate(result.rows())]
-    return local_table(metrics.sparkSession, rows, f"k int, cluster_id int, {_CLUSTER_DDL}")
+    rows = [(len(result.centres), *row) for result in best for row in result.rows()]
+    return local_table(metrics.sparkSession, rows, f"k int, {kmeans.CLUSTER_DDL}").select("k", *CLUSTER_COLUMNS)
 
 
 def refine_centres(metrics: DataFrame, centres: DataFrame) -> DataFrame:
@@ -112,47 +85,31 @@ def refine_centres(metrics: DataFrame, centres: DataFrame) -> DataFrame:
     stored = read_centres(with_features(as_customers, groups).dropna(subset=list(FEATURES)))
     rows = []
     if stored:
-        (last,) = kmeans.converge(points, [(0, np.array([[centre[name] for name in FEATURES] for centre in stored]))])
-        (final,) = kmeans.measure(points, [(0, last.means)])
+        start = kmeans.Start(0, np.array([[centre[name] for name in FEATURES] for centre in stored]))
+        (last,) = kmeans.converge(points, [start])
+        (final,) = kmeans.measure(points, [last.next_start()])
         rows = [(centre.customer_segment, last.iteration, *row) for centre, row in zip(stored, final.rows())]
-    refined = local_table(metrics.sparkSession, rows, f"customer_segment string, rounds int, {_CLUSTER_DDL}")
-    return refined.select("customer_segment", "centre_r", "centre_f", "centre_m", "rounds", "customers", "sum_squares")
+    refined = local_table(metrics.sparkSession, rows, f"customer_segment string, rounds int, {kmeans.CLUSTER_DDL}")
+    return refined.select("customer_segment", *CENTRE_COLUMNS, "rounds", "customers", "sum_squares")
+
 
+def _computed_now(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Compute a few rows per group once. Those of a single group need no files."""
+    return staged(rows, "model") if by else local_table(rows.sparkSession, rows.collect(), rows.schema)
 
-def _bootstrap_copies(seed: int) -> Column:
-    """How often a customer is drawn into a trial: Poisson with mean 1, from a hash so that retried tasks agree."""
-    uniform = F.expr(f"shiftrightunsigned(xxhash64(customer_id, trial, {seed:d}), 11) / pow(2, 53)")
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)]).tolist()
-    thresholds = (F.when(uniform < bound, copies) for copies, bound in enumerate(cumulative))
-    return F.coalesce(*thresholds, F.lit(len(cumulative)))
 
+def _numbered_groups(metrics: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Each group's scaling with its ``batch`` and its ``group`` number in that batch, and the number of batches."""
+    scaling = _computed_now(fit_scaling(metrics, by), by)
+    if not by:
+        return scaling.selectExpr("*", "0 AS batch", "0 AS group"), 1
+    batches = max(1, math.ceil(scaling.count() / GROUPS_PER_BATCH))
+    batched = scaling.withColumn("batch", F.pmod(F.hash(*by), F.lit(batches)))
+    return batched.withColumn("group", F.row_number().over(Window.partitionBy("batch").orderBy(*by)) - 1), batches
 
-def stability(metrics: DataFrame, trials: int, starts: int = kmeans.STARTS, seed: int = kmeans.SEED) -> DataFrame:
-    """How often each customer keeps their learned segment when the model is refitted on resampled customers.
 
-    Each trial draws the customers with replacement and has its own scaling and starts. Trial 0 is the model of all
-    customers, which is fitted in the same passes. Every customer is then placed by every trial's model.
-    """
-    per_trial = metrics.select("customer_id", *METRICS, F.expr(f"explode(sequence(0, {trials:d})) AS trial"))
-    copies = F.when(F.col("trial") == 0, 1).otherwise(_bootstrap_copies(seed))
-    resampled = per_trial.select(*METRICS, F.explode(F.array_repeat("trial", copies)).alias("trial"))
-    placed = apply_model(per_trial, fit_segments(resampled, ["trial"], starts, seed), ["trial"])
-    names = F.lit(list(SEGMENTS))
-    votes = (
-        placed.withColumn("place", F.array_position(names, F.col("customer_segment")).cast("int") - 1)
-        .groupBy("customer_id")
-        .agg(
-            F.expr("max(if(trial = 0, place, NULL)) AS own"),
-            F.expr("count_if(trial > 0) AS trials"),
-            F.array(*(F.expr(f"count_if(trial > 0 AND place = {at})") for at in range(len(SEGMENTS)))).alias("votes"),
-        )
-    )
-    rival = F.expr("array_max(transform(votes, (n, place) -> if(place != own AND n > 0, struct(n, place), NULL))).place")
-    return votes.select(
-        "customer_id",
-        F.get(names, F.col("own")).alias("customer_segment"),
-        "trials",
-        F.expr("votes[own] AS trials_agreeing"),
-        F.expr("try_divide(votes[own], trials) AS stability"),
-        F.get(names, rival).alias("alternative_segment"),
-    )
+def _points(metrics: DataFrame, groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Customers with equal metrics as one weighted point. The larger the shop, the more this saves on every pass."""
+    numbers = (F.col(name).cast("double").alias(name) for name in METRICS)
+    distinct = metrics.groupBy(*by, *numbers).agg(F.count("*").alias("weight"))
+    return staged(with_features(distinct, groups, by).select("batch", "group", "weight", *METRICS, *FEATURES), "points")

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from shopstrata.errors import SettingsError
 from shopstrata.functions.columns import nested_literal
-from shopstrata.operators.features import FEATURES, SCALING_COLUMNS, coordinates, squared_distance, with_features
+from shopstrata.operators.features import (
+    FEATURES,
+    SCALING_COLUMNS,
+    coordinates,
+    scaled,
+    squared_distance,
+    with_features,
+)
 from shopstrata.operators.joins import attach
 from shopstrata.operators.rfm import IS_SCORABLE, METRICS
 
@@ -35,8 +42,8 @@ def candidates(points: Sequence[Sequence[str]]) -> Column:
     return F.expr(f"CAST(array({entries}) AS ARRAY<STRUCT<distance: DOUBLE, cluster: INT>>)")
 
 
-def _scaled(centre: Row) -> list[str]:
-    return [f"(log1p({centre[f'centre_{name}']}) - log_mean_{name}) / log_std_{name}" for name in METRICS]
+def _stored_candidates(centres: list[Row]) -> Column:
+    return candidates([[scaled(str(centre[f"centre_{name}"]), name) for name in METRICS] for centre in centres])
 
 
 def _name(centres: list[Row], cluster: Column) -> Column:
@@ -46,7 +53,7 @@ def _name(centres: list[Row], cluster: Column) -> Column:
 def with_nearest_centre(featured: DataFrame, centres: DataFrame) -> DataFrame:
     """Add ``customer_segment`` and its number ``kmeans_cluster``; both are null for rows that cannot be scaled."""
     stored = read_centres(centres)
-    nearest = F.array_min(candidates([_scaled(centre) for centre in stored]))["cluster"]
+    nearest = F.array_min(_stored_candidates(stored))["cluster"]
     numbered = featured.withColumn("kmeans_cluster", F.when(F.expr(f"{IS_SCORABLE} AND isnotnull(z_recency)"), nearest))
     return numbered.withColumn("customer_segment", _name(stored, F.col("kmeans_cluster")))
 
@@ -62,7 +69,7 @@ def assign_segments(
 def two_nearest_centres(metrics: DataFrame, centres: DataFrame) -> DataFrame:
     """Each customer's segment and the runner-up, with both distances. Close distances mark a borderline customer."""
     stored = read_centres(centres)
-    ranked = with_features(metrics).withColumn("ranked", F.sort_array(candidates([_scaled(row) for row in stored])))
+    ranked = with_features(metrics).withColumn("ranked", F.sort_array(_stored_candidates(stored)))
     first, second = F.get("ranked", 0), F.get("ranked", 1)
     return ranked.select(
         "customer_id",
@@ -74,25 +81,28 @@ def two_nearest_centres(metrics: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
-def rank_clusters(featured: DataFrame, cluster: str, by: Sequence[str] = ()) -> DataFrame:
-    """Profile each cluster by its raw means, and rank the clusters of each ``by`` group by their value to the shop.
-
-    The means are scaled like a customer, and the score is frequency plus monetary minus recency. Exactly four
-    clusters get the segment names in rank order.
-    """
-    profiles = featured.groupBy(*by, cluster).agg(
+def profile_clusters(featured: DataFrame, cluster: str) -> DataFrame:
+    """Each cluster's size and raw means, with the scaling of its customers."""
+    return featured.groupBy(cluster).agg(
         F.count("*").alias("customers"),
-        *(F.expr(f"double(sum({name})) / count(*) AS mean_{name}") for name in METRICS),
-        *(F.expr(f"first({name}) AS {name}") for name in SCALING_COLUMNS),
+        *((F.sum(name).cast("double") / F.count("*")).alias(f"mean_{name}") for name in METRICS),
+        *(F.first(name).alias(name) for name in SCALING_COLUMNS),
     )
-    recency, frequency, monetary = (f"(log1p(mean_{name}) - log_mean_{name}) / log_std_{name}" for name in METRICS)
+
+
+def rank_profiles(profiles: DataFrame, cluster: str, by: Sequence[str] = ()) -> DataFrame:
+    """Rank the clusters of each ``by`` group by their value to the shop.
+
+    A cluster's raw means are scaled like a customer, and its score is frequency plus monetary minus recency. Exactly
+    four clusters get the segment names in rank order.
+    """
+    recency, frequency, monetary = (F.expr(scaled(f"mean_{name}", name)) for name in METRICS)
     group = Window.partitionBy(*by)
     label = F.element_at(nested_literal(list(SEGMENTS), "array<string>"), F.col("score_rank"))
     return (
-        profiles.withColumn("cluster_score", F.expr(f"{frequency} + {monetary} - {recency}"))
+        profiles.withColumn("cluster_score", frequency + monetary - recency)
         .withColumn("score_rank", F.row_number().over(group.orderBy("cluster_score", cluster)))
         .withColumn("ranked_label", F.when(F.count("*").over(group) == len(SEGMENTS), label))
-        .drop(*SCALING_COLUMNS)
     )
 
 

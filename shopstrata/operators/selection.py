@@ -2,15 +2,19 @@
 
 Quintiles, medians and top percentages only need the rows at a few positions of an ordering. Those rows are found by
 counting: first how many rows fall in each band of values, then, inside the few bands that hold a wanted position, how
-many have each value, and so on through the tie-breaks. Each step is a scan with a map-side count. Rows outside the
-cells that still matter are never shuffled, and a value shared by most of the rows costs no more than any other.
+many have each value. Each step is a scan with a map-side count. Rows outside the cells that still matter are never
+shuffled, and a value shared by most of the rows costs no more than any other.
+
+All functions order each ``by`` group by the whole number in the column ``value``. ``positions`` is an SQL array of
+1-based positions in terms of ``population``, the group's row count. ``few_groups`` says that one row per group and
+position is known to fit a broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import join_null_safe
@@ -20,8 +24,9 @@ KEY_RANGE = "key_range"
 
 # Banding by square root keeps both the number of bands and the distinct values per band near the cube root of the
 # sum of all absolute values: a few million at the very most for 64-bit sums, however many rows there are.
-_BAND = "CAST(signum(value) * sqrt(abs(value)) AS BIGINT)"
-_CARRIED = ("rows_before", "sum_before", "population", "grand_total")
+_BAND = "CAST(signum(value) * sqrt(abs(value)) AS BIGINT) AS band"
+_CELL_TOTALS = ("count(*) AS cell_rows", "sum(value) AS cell_sum")
+_PLACE_IN_GROUP = ("rows_before", "sum_before", "population", "grand_total")
 
 
 def with_key_ranges(rows: DataFrame, *columns: str) -> DataFrame:
@@ -32,55 +37,66 @@ def with_key_ranges(rows: DataFrame, *columns: str) -> DataFrame:
     return staged(rows.repartitionByRange(*columns).withColumn(KEY_RANGE, F.spark_partition_id()), "ranges")
 
 
-def values_at(
-    rows: DataFrame, by: Sequence[str], positions: str, *, few_groups: bool, tie_breaks: Sequence[str] = ()
-) -> DataFrame:
-    """Find the rows at given positions of each group, ordered by the whole number ``value`` and then ``tie_breaks``.
+def values_at(rows: DataFrame, by: Sequence[str], positions: str, *, few_groups: bool) -> DataFrame:
+    """One row per group and ``slot`` (index into ``positions``) with the ``position`` and the ``value`` found there.
+
+    It also has the count and the sum of all smaller values (``rows_before``, ``sum_before``) and of the whole group
+    (``population``, ``grand_total``).
+    """
+    cells = _wanted_cells(rows, by, ["value"], positions, few_groups)
+    slots = cells.selectExpr("*", f"posexplode({positions}) AS (slot, position)")
+    return slots.where("position - rows_before BETWEEN 1 AND cell_rows").drop("cell_rows")
+
 
-    ``positions`` is an SQL array of 1-based positions in terms of ``population``, the group's row count. Each tie-break
-    must have a bounded number of values among rows that are equal so far: ``key_range`` first, then a unique key.
-    ``few_groups`` says that one row per group and position is known to fit a broadcast.
+def rows_at(rows: DataFrame, by: Sequence[str], positions: str, key: str, *, few_groups: bool) -> DataFrame:
+    """The ``value`` and ``key`` per group and ``slot``, where the unique ``key`` orders equal values.
 
-    One row per group and ``slot`` (index into ``positions``) gives the ``position`` and its ``value`` and tie-breaks,
-    the count and value sum of the rows that sort strictly earlier (``rows_before``, ``sum_before``), and those of the
-    whole group (``population``, ``grand_total``).
+    ``rows`` need a ``key_range`` over the key. However many rows share a value, only those of one range are sorted.
     """
-    rows = rows.selectExpr("*", f"{_BAND} AS band")
-    candidates = rows.selectExpr(
-        "*", "0L AS rows_before", "0L AS sum_before", "bigint(NULL) AS population", "bigint(NULL) AS grand_total"
-    )
-    keys = list(by)
-    for level in ("band", "value", *tie_breaks):
-        cells = _split(candidates, keys, level)
-        cells = cells.where(f"exists({positions}, p -> p > rows_before AND p <= rows_before + cell_rows)")
-        keys.append(level)
-        candidates = join_null_safe(rows, F.broadcast(cells) if few_groups else cells, keys)
-    found = cells.selectExpr("*", f"posexplode({positions}) AS (slot, position)")
-    return found.where("position > rows_before AND position <= rows_before + cell_rows").drop("band", "cell_rows")
-
-
-def _split(candidates: DataFrame, keys: list[str], level: str) -> DataFrame:
-    """Count the rows of each cell by one more column, and carry the running totals down to the finer cells."""
-    quoted = [f"`{key}`" for key in keys]
-    cell = f"PARTITION BY {', '.join(quoted)}" if keys else ""
-    running = f"{cell} ORDER BY `{level}` ROWS UNBOUNDED PRECEDING"
-    totals = ["count(*) AS cell_rows", "sum(value) AS cell_sum", *(f"max({name}) AS {name}" for name in _CARRIED)]
-    return (
-        candidates.groupBy(*keys, level)
-        .agg(*map(F.expr, totals))
-        .selectExpr(
-            *quoted,
-            f"`{level}`",
-            "cell_rows",
-            f"rows_before + sum(cell_rows) OVER ({running}) - cell_rows AS rows_before",
-            f"sum_before + sum(cell_sum) OVER ({running}) - cell_sum AS sum_before",
-            "population" if level != "band" else f"sum(cell_rows) OVER ({cell}) AS population",
-            "grand_total" if level != "band" else f"sum(cell_sum) OVER ({cell}) AS grand_total",
-        )
-    )
+    cell = [*by, "value", KEY_RANGE]
+    members = _members(rows, _wanted_cells(rows, by, ["value", KEY_RANGE], positions, few_groups), cell, few_groups)
+    place = F.col("rows_before") + F.row_number().over(Window.partitionBy(*cell).orderBy(key))
+    slots = members.withColumn("place", place).selectExpr("*", f"posexplode({positions}) AS (slot, position)")
+    return slots.where("place = position").select(*by, "slot", "value", key)
 
 
 def middle_values(rows: DataFrame, by: Sequence[str], *, few_groups: bool) -> DataFrame:
     """Each group's ``lower_middle`` and ``upper_middle`` value. Their mean is the exact median."""
     found = values_at(rows, by, "array((population + 1) div 2, population div 2 + 1)", few_groups=few_groups)
     return found.groupBy(*by).agg(F.min("value").alias("lower_middle"), F.max("value").alias("upper_middle"))
+
+
+def _wanted_cells(rows: DataFrame, by: Sequence[str], cell: list[str], positions: str, few_groups: bool) -> DataFrame:
+    """The cells, told apart by the ``cell`` columns, that hold a wanted position."""
+    banded = rows.selectExpr("*", _BAND)
+    group = Window.partitionBy(*by)
+    bands = banded.groupBy(*by, "band").agg(*map(F.expr, _CELL_TOTALS))
+    bands = bands.withColumns(
+        {
+            "rows_before": F.lit(0),
+            "sum_before": F.lit(0),
+            "population": F.sum("cell_rows").over(group),
+            "grand_total": F.sum("cell_sum").over(group),
+        }
+    )
+    wanted_bands = _keep_wanted(bands, by, ["band"], positions)
+    members = _members(banded, wanted_bands, [*by, "band"], few_groups)
+    inherited = (F.max(name).alias(name) for name in _PLACE_IN_GROUP)
+    cells = members.groupBy(*by, "band", *cell).agg(*map(F.expr, _CELL_TOTALS), *inherited)
+    return _keep_wanted(cells, [*by, "band"], cell, positions).drop("band")
+
+
+def _keep_wanted(cells: DataFrame, parent: Sequence[str], order: list[str], positions: str) -> DataFrame:
+    """Count on from the start of each parent to the start of each of its cells, and keep those with a position."""
+    so_far = Window.partitionBy(*parent).orderBy(*order)
+    placed = cells.withColumns(
+        {
+            "rows_before": F.expr("rows_before - cell_rows") + F.sum("cell_rows").over(so_far),
+            "sum_before": F.expr("sum_before - cell_sum") + F.sum("cell_sum").over(so_far),
+        }
+    )
+    return placed.where(f"exists({positions}, p -> p > rows_before AND p <= rows_before + cell_rows)").drop("cell_sum")
+
+
+def _members(rows: DataFrame, cells: DataFrame, keys: list[str], few_groups: bool) -> DataFrame:
+    return join_null_safe(rows, F.broadcast(cells) if few_groups else cells, keys).drop("cell_rows")

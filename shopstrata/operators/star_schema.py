@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.columns import first_that_applies
-from shopstrata.functions.numbers import or_zero
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.joins import fits_broadcast, lookup
 from shopstrata.sources.layouts import CUSTOMER_DIMENSION, CUSTOMERS, SEGMENTED_CUSTOMERS, TRANSACTION_FACTS, Layout
+from shopstrata.sources.scratch import staged
 
 DIMENSION_NAMES = {"recency": "recency_days", "frequency": "frequency_orders", "monetary": "monetary_spend"}
 
@@ -31,33 +31,41 @@ def column_rules(layout: Layout) -> Iterator[tuple[str, str, Column]]:
     for field in layout.fields:
         yield field.name, "not_null", F.isnull(field.name)
         if field.max_length:
-            yield field.name, "max_length", F.expr(f"length({field.name}) > {field.max_length}")
+            yield field.name, "max_length", F.length(field.name) > field.max_length
 
 
 def _first_broken(layout: Layout, *more: tuple[str, Column]) -> Column:
     return first_that_applies([*((f"{rule}:{column}", broken) for column, rule, broken in column_rules(layout)), *more])
 
 
-def _overflows(value: Column, column: str) -> Column:
-    return value.try_cast(CUSTOMER_DIMENSION.schema[column].dataType).isNull()
+def _overflows(value: str, layout: Layout, column: str) -> Column:
+    return F.col(value).try_cast(layout.schema[column].dataType).isNull()
 
 
-def check_dimension(segmented: DataFrame) -> DataFrame:
+def check_dimension(segmented: DataFrame, layout: Layout) -> DataFrame:
     """Add the ``reason`` why a row of the segmented customer file cannot enter the dimension; null if it can."""
-    ranges = ((f"out_of_range:{name}", _overflows(F.col(name), name)) for name in ("frequency_orders", "monetary_spend"))
-    return segmented.withColumn("reason", _first_broken(CUSTOMER_DIMENSION, *ranges))
-
-
-def dimension_ids(customers: DataFrame, totals: DataFrame) -> DataFrame:
-    """The ids that a load of the dimension accepts among buyers, found without scoring or segmenting anyone."""
-    spend = or_zero("monetary")
-    sound = customers.where(_first_broken(CUSTOMERS).isNull()).select("customer_id")
-    in_range = (spend >= 0) & ~_overflows(spend, "monetary_spend")
-    return sound.join(totals, "customer_id", "left").where(in_range).select("customer_id")
-
-
-def check_facts(transactions: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a transaction cannot enter the fact table; null if it can."""
-    members = dimension.selectExpr("customer_id", "true AS in_dimension")
-    reason = _first_broken(TRANSACTION_FACTS, ("foreign_key:customer_id", F.isnull("in_dimension")))
-    return lookup(transactions, members, "customer_id", "transaction_id").withColumn("reason", reason).drop("in_dimension")
+    totals = ("frequency_orders", "monetary_spend")
+    ranges = ((f"out_of_range:{name}", _overflows(name, layout, name)) for name in totals)
+    return segmented.withColumn("reason", _first_broken(layout, *ranges))
+
+
+def refused_buyers(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ids of the buyers that a load of the dimension leaves out, found without scoring or segmenting anyone."""
+    sound = customers.where(_first_broken(CUSTOMERS).isNull()).select("customer_id", F.lit(True).alias("is_sound"))
+    out_of_range = (F.col("monetary") < 0) | _overflows("monetary", CUSTOMER_DIMENSION, "monetary_spend")
+    return totals.join(sound, "customer_id", "left").where(F.isnull("is_sound") | out_of_range).select("customer_id")
+
+
+def check_facts(transactions: DataFrame, refused: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a stored transaction cannot enter the fact table; null if it can.
+
+    The foreign key is checked against the ``refused`` buyers, who are usually few enough to spare the transactions a
+    shuffle. If they are not, the shuffled result is kept, because it feeds both the fact table and its quarantine.
+    """
+    refused = staged(refused, "refused_buyers").withColumn("is_refused", F.lit(True))
+    if fits_broadcast(refused):
+        marked = transactions.join(F.broadcast(refused), "customer_id", "left")
+    else:
+        marked = staged(lookup(transactions, refused, "customer_id", "transaction_id"), "marked_transactions")
+    reason = _first_broken(TRANSACTION_FACTS, ("foreign_key:customer_id", F.col("is_refused")))
+    return marked.select(*transactions.columns, reason.alias("reason"))

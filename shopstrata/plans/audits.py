@@ -1,4 +1,4 @@
-"""Data quality of the stored exports."""
+"""Data quality of the stored exports and the delivered files."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.operators import quality
 from shopstrata.plans.populations import totals_of
+from shopstrata.sources.layouts import CUSTOMERS, TRANSACTIONS
 from shopstrata.sources.tables import Shop
 
 
@@ -37,3 +38,17 @@ def duplicate_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that share an email address, which splits one buyer's history and doubles outreach."""
     shop = Shop(spark, data_dir)
     return quality.shared_emails(shop.customers, totals_of(shop))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt categories and countries, which show as groups of their own in reports and escape dashboard filters."""
+    shop = Shop(spark, data_dir)
+    categories = quality.spelling_variants(shop.transactions, "category")
+    return categories.union(quality.spelling_variants(shop.customers, "country"))
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each delivered file would be rejected and why, to find the files to ask for again."""
+    shop = Shop(spark, data_dir)
+    order_files = quality.file_outcomes(shop.transaction_lines, TRANSACTIONS)
+    return order_files.union(quality.file_outcomes(shop.customer_lines, CUSTOMERS))

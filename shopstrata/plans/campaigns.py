@@ -12,7 +12,6 @@ from shopstrata.operators.orders import buyer_totals, complete_rows, order_total
 from shopstrata.operators.segments import LOYALISTS
 from shopstrata.operators.star_schema import as_dimension
 from shopstrata.plans.populations import segmented_customers
-from shopstrata.sources.csv_files import write_csv
 from shopstrata.sources.scratch import staged
 from shopstrata.sources.tables import Output, Shop
 
@@ -56,5 +55,5 @@ def welcome_back_campaign(
     totals = staged(_category_totals(shop), "category_totals")
     dimension = as_dimension(segmented_customers(shop, totals=buyer_totals(totals)))
     audience = staged(reports.win_back_audience(dimension, shop.customers, totals, min_spend), "audience")
-    write_csv(audience, output.path("welcome_back_audience.csv"))
+    output.replace_csv("welcome_back_audience", audience)
     return audience

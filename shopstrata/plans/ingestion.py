@@ -1,7 +1,7 @@
 """Delivered CSV files: typing them, merging them, and keeping summaries current.
 
-Each job keeps its tables in a :class:`~shopstrata.sources.store.TableStore` of its own name under ``output_dir``. Run
-again with the same folder, it applies only the lines that it has not seen. ``runs`` cuts a backlog into that many
+Each job keeps its tables in a :class:`~shopstrata.incremental.store.TableStore` of its own name under ``output_dir``.
+Run again with the same folder, it applies only the lines that it has not seen. ``runs`` cuts a backlog into that many
 commits by arrival time, so that a stop loses less work.
 """
 
@@ -11,11 +11,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.operators import deliveries
-from shopstrata.operators.refresh import BUYER_TOTALS, DAILY_BY_CATEGORY, Summary
+from shopstrata.incremental import deliveries
+from shopstrata.incremental.store import TableStore
+from shopstrata.incremental.summaries import BUYER_TOTALS, DAILY_BY_CATEGORY, Summary
 from shopstrata.operators.rfm import with_recency
 from shopstrata.sources.layouts import CUSTOMERS, TRANSACTIONS, Layout
-from shopstrata.sources.store import TableStore
 from shopstrata.sources.tables import Output, Shop
 
 
@@ -32,7 +32,7 @@ def ingest_customers_csv(spark: SparkSession, data_dir: str, output_dir: str | N
 def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 1) -> DataFrame:
     """Merge delivered new and corrected orders into the stored orders, and say how each differs from the export."""
     shop = Shop(spark, data_dir)
-    return _upsert(shop.transactions.distinct(), shop.transaction_lines, TRANSACTIONS, Output(spark, output_dir), runs)
+    return _upsert(shop.transactions, shop.transaction_lines, TRANSACTIONS, Output(spark, output_dir), runs)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 1) -> DataFrame:
@@ -74,9 +74,9 @@ def _upsert(export: DataFrame, lines: DataFrame, layout: Layout, output: Output,
     store = TableStore(output.spark, output.path(f"upsert_{layout.name}"), deliveries.merge_tables(layout))
     if store.version == 0:
         with store.transaction():
-            deliveries.load_baseline(store, export, layout)
+            deliveries.load_export(store, export.distinct(), layout)
     _commit_each(store, lines, runs, lambda part: deliveries.merge_lines(store, part, layout))
-    return deliveries.describe_changes(store.read(layout.name), store.read(layout.name, version=1), layout)
+    return deliveries.describe_changes(store.read(layout.name), export, layout)
 
 
 def _refresh(shop: Shop, summary: Summary, folder: str, runs: int) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shopstrata.operators import rfm
+from shopstrata.operators.features import fit_scaling
 from shopstrata.operators.orders import order_totals, valid_orders
 from shopstrata.operators.scores import quantile_scores
 from shopstrata.operators.segments import assign_segments
@@ -25,9 +26,8 @@ def buyers(shop: Shop) -> DataFrame:
 
 def scorable_customers(shop: Shop, *attributes: str, totals: DataFrame | None = None) -> DataFrame:
     """The metrics of every known customer, buyer or not, unless one of them is unknown or negative."""
-    customers = shop.customers.select("customer_id", "signup_date", *attributes)
-    metrics = rfm.customer_metrics(totals_of(shop) if totals is None else totals, customers)
-    return rfm.scorable(metrics).select("customer_id", *attributes, *rfm.METRICS)
+    metrics = rfm.customer_metrics(totals_of(shop) if totals is None else totals, shop.customers, *attributes)
+    return rfm.scorable(metrics).drop("reference_time")
 
 
 def segmented_customers(shop: Shop, *attributes: str, totals: DataFrame | None = None) -> DataFrame:
@@ -37,5 +37,6 @@ def segmented_customers(shop: Shop, *attributes: str, totals: DataFrame | None =
 
 def scored_segments(shop: Shop, metrics: DataFrame | None = None) -> DataFrame:
     """:func:`segmented_customers` with their percentile scores."""
-    scored = quantile_scores(scorable_customers(shop) if metrics is None else metrics)
-    return assign_segments(scored, shop.centres)
+    if metrics is None:
+        metrics = scorable_customers(shop)
+    return assign_segments(quantile_scores(metrics), shop.centres, fit_scaling(metrics))

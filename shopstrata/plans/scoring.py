@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.operators import distributions, features, rfm, scores
-from shopstrata.operators.orders import valid_orders
+from shopstrata.concurrency import run_together
+from shopstrata.operators import distributions, features, gaps, rfm, scores
 from shopstrata.plans.populations import buyers, scorable_customers, totals_of
 from shopstrata.sources.scratch import staged
 from shopstrata.sources.tables import Output, Shop
@@ -14,7 +14,7 @@ from shopstrata.sources.tables import Output, Shop
 def rfm_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary value of every customer, including those who never ordered."""
     shop = Shop(spark, data_dir)
-    return rfm.customer_metrics(totals_of(shop), shop.customers.select("customer_id", "signup_date")).drop("signup_date")
+    return rfm.customer_metrics(totals_of(shop), shop.customers)
 
 
 def rfm_tile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def rfm_quantile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_scores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score known buyers against the others in their country, so that each market has its own best customers."""
     shop = Shop(spark, data_dir)
-    metrics = rfm.customer_metrics(totals_of(shop), shop.customers.select("customer_id", "signup_date", "country"))
+    metrics = rfm.customer_metrics(totals_of(shop), shop.customers, "country")
     known_buyers = metrics.where("frequency > 0").select("customer_id", "country", *rfm.METRICS)
     return scores.tile_scores(known_buyers, ["country"]).drop(*rfm.METRICS)
 
@@ -46,8 +46,12 @@ def rfm_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross the tile scores with the percentile scores, to show where the two rules disagree."""
     shop = Shop(spark, data_dir)
     totals = staged(totals_of(shop), "buyers")
-    by_tiles = scores.tile_scores(rfm.with_recency(totals).drop("last_order"))
-    return scores.compare_scores(by_tiles, scores.quantile_scores(scorable_customers(shop, totals=totals)))
+    by_tiles, by_quantiles = run_together(
+        spark,
+        lambda: scores.tile_scores(rfm.with_recency(totals).drop("last_order")),
+        lambda: scores.quantile_scores(scorable_customers(shop, totals=totals)),
+    )
+    return scores.compare_scores(by_tiles, by_quantiles)
 
 
 def rfm_scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,4 +73,4 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat buyer's usual time between orders, against which their recency can be judged."""
-    return distributions.purchase_gaps(valid_orders(Shop(spark, data_dir).transactions))
+    return gaps.purchase_gaps(Shop(spark, data_dir).transactions)

@@ -7,22 +7,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.operators import rfm, segment_models, segments
-from shopstrata.operators.features import with_features
+from shopstrata.concurrency import run_together
+from shopstrata.operators import rfm, segment_models, segments, stability
+from shopstrata.operators.features import SCALING_COLUMNS, with_features
 from shopstrata.operators.kmeans import SEED, STARTS
 from shopstrata.operators.orders import order_totals, valid_orders
 from shopstrata.operators.scores import quantile_scores
 from shopstrata.operators.segment_rules import learn_rules
 from shopstrata.operators.star_schema import with_attributes
 from shopstrata.plans.populations import scorable_customers, segmented_customers
-from shopstrata.sources.csv_files import write_csv
+from shopstrata.sources import files
 from shopstrata.sources.layouts import SEGMENTED_CUSTOMERS
 from shopstrata.sources.scratch import staged
 from shopstrata.sources.tables import Output, Shop, local_table
 
 log = logging.getLogger(__name__)
 
-SEGMENTED_FILE = "segmented_customers.csv"
+MODEL_TABLE = "segment_model"
 
 
 def segment_customers(
@@ -41,25 +42,36 @@ def write_segmentation(
     ``segmented_customers`` is written as Parquet and as CSV, beside ``segment_model``, ``segment_summary`` and the
     ``dropped_customers`` with their reasons.
     """
-    everyone = rfm.customer_metrics(order_totals(orders), customers.select("customer_id", "signup_date"))
-    metrics = rfm.scorable(everyone).select("customer_id", *rfm.METRICS)
-    model = segment_models.fit_segments(metrics, starts=starts, seed=seed)
-    segmented = with_attributes(segment_models.apply_model(quantile_scores(metrics), model), customers)
-    result = output.replace(SEGMENTED_CUSTOMERS.name, segmented)
-    write_csv(result, output.path(SEGMENTED_FILE), SEGMENTED_CUSTOMERS)
-    output.replace("dropped_customers", rfm.unscorable(everyone))
-    output.replace("segment_model", model.coalesce(1))
-    output.replace("segment_summary", _summary(everyone, model).coalesce(1))
+    everyone = rfm.customer_metrics(order_totals(orders), customers)
+    metrics = rfm.scorable(everyone).drop("reference_time")
+    model, scored = run_together(
+        output.spark,
+        lambda: segment_models.fit_segments(metrics, starts=starts, seed=seed),
+        lambda: quantile_scores(metrics),
+    )
+
+    def write_customers() -> DataFrame:
+        segmented = with_attributes(segment_models.apply_model(scored, model), customers)
+        stored = output.replace(SEGMENTED_CUSTOMERS.name, segmented)
+        output.replace_csv(SEGMENTED_CUSTOMERS.name, stored, SEGMENTED_CUSTOMERS.titles)
+        return stored
+
+    def write_details() -> None:
+        output.replace("dropped_customers", rfm.unscorable(everyone))
+        output.replace(MODEL_TABLE, model)
+        output.replace("segment_summary", _summary(everyone, model))
+
+    result, _ = run_together(output.spark, write_customers, write_details)
     return result
 
 
 def _summary(everyone: DataFrame, model: DataFrame) -> DataFrame:
     """Log the date that recency was measured to and each segment's size, and return both as a table."""
-    reference_date = everyone.selectExpr("string(date(reference_time))").first()[0]
+    reference_date = everyone.selectExpr("date(reference_time)").first()[0]
     rows = [(reference_date, row.cluster_id, row.customer_segment, row.customers) for row in model.collect()]
     for row in rows:
         log.info("As of %s, cluster %d is %s, with %d customers", *row)
-    ddl = "reference_date string, kmeans_cluster int, customer_segment string, customers bigint"
+    ddl = "reference_date date, kmeans_cluster int, customer_segment string, customers bigint"
     return local_table(model.sparkSession, rows, ddl)
 
 
@@ -68,8 +80,19 @@ def kmeans_fit(
 ) -> DataFrame:
     """Fit the four-cluster model, keeping the best of several starts, and save it as ``segment_model``."""
     model = segment_models.fit_segments(scorable_customers(Shop(spark, data_dir)), starts=starts, seed=seed)
-    saved = Output(spark, output_dir).replace("segment_model", model.coalesce(1))
-    return saved.select("cluster_id", *segment_models.CLUSTER_COLUMNS)
+    return Output(spark, output_dir).replace(MODEL_TABLE, model).select(*segment_models.CLUSTER_COLUMNS)
+
+
+def segment_by_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Segment today's customers by the model saved in the output folder, which the first run fits and later ones keep.
+
+    Between refits, a customer then changes segment only because their own metrics changed.
+    """
+    output = Output(spark, output_dir)
+    metrics = scorable_customers(Shop(spark, data_dir))
+    if not files.list_sizes(spark, output.path(MODEL_TABLE)):
+        output.replace(MODEL_TABLE, segment_models.fit_segments(metrics))
+    return segment_models.apply_model(metrics, spark.read.parquet(output.path(MODEL_TABLE)))
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +115,14 @@ def kmeans_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_stability(spark: SparkSession, data_dir: str, trials: int = 10, seed: int = SEED) -> DataFrame:
     """How often each customer keeps their learned segment across other starts and resampled customers."""
-    return segment_models.stability(scorable_customers(Shop(spark, data_dir)), trials, seed=seed)
+    return stability.under_resampling(scorable_customers(Shop(spark, data_dir)), trials, seed=seed)
+
+
+def segment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross the stored segments with freshly learned ones, to show who would move if the centres were replaced."""
+    shop = Shop(spark, data_dir)
+    metrics = scorable_customers(shop)
+    return stability.against_stored_centres(metrics, segment_models.fit_segments(metrics), shop.centres)
 
 
 def segment_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +137,8 @@ def _in_feature_space(shop: Shop) -> DataFrame:
 
 def cluster_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the stored segments by their members' means, to check that their names still fit."""
-    return segments.rank_clusters(_in_feature_space(Shop(spark, data_dir)), "customer_segment")
+    profiles = segments.profile_clusters(_in_feature_space(Shop(spark, data_dir)), "customer_segment")
+    return segments.rank_profiles(profiles, "customer_segment").drop(*SCALING_COLUMNS)
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@ WITH spend AS (
     FROM cohort_members JOIN valid_orders USING (customer_id)
     GROUP BY ALL
 ), grid AS (
-    SELECT DISTINCT cohort_month, total_signup_size, month_start
-    FROM cohort_members JOIN order_months ON month_start >= cohort_month
+    SELECT *, unnest(generate_series(cohort_month, (SELECT max(month_start) FROM valid_orders), INTERVAL 1 MONTH))::DATE
+              AS month_start
+    FROM (SELECT DISTINCT cohort_month, total_signup_size FROM cohort_members)
 )
 SELECT strftime(cohort_month, '%Y-%m') AS cohort, date_diff('month', cohort_month, month_start)::INT AS month_index,
        total_signup_size, coalesce(amount, 0)::DECIMAL(20, 2) AS month_spend,

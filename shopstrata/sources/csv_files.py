@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shopstrata.sources.layouts import Layout
@@ -18,11 +20,10 @@ _RFC_4180 = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, layout: Layout | None = None) -> None:
-    """Replace ``path`` with CSV files, one per partition. Null is an empty field and empty text is ``""``."""
-    names, titles = (layout.columns, layout.titles) if layout else (rows.columns, rows.columns)
-    text = rows.select(*(F.col(name).cast("string").alias(title) for name, title in zip(names, titles)))
-    text.write.mode("overwrite").options(**_RFC_4180).csv(path)
+def csv_writer(rows: DataFrame, titles: Sequence[str]) -> DataFrameWriter:
+    """A writer of CSV files, one per partition. Null is an empty field and empty text is ``""``."""
+    text = rows.select(*(F.col(name).cast("string") for name in rows.columns)).toDF(*titles)
+    return text.write.format("csv").options(**_RFC_4180)
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout, *, line_breaks_in_fields: bool = False) -> DataFrame:
@@ -38,7 +39,7 @@ def stream_csv(spark: SparkSession, path: str, layout: Layout, options: dict[str
     return _typed_csv(spark.readStream.options(**options), path, layout)
 
 
-def _typed_csv(reader, path: str, layout: Layout) -> DataFrame:
+def _typed_csv(reader: DataFrameReader | DataStreamReader, path: str, layout: Layout) -> DataFrame:
     as_text = StructType([StructField(title, StringType()) for title in layout.titles])
     # With a null marker that no field holds, only unquoted empty fields become null.
     options = {**_RFC_4180, "nullValue": uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}

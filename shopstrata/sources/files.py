@@ -17,10 +17,16 @@ def child(folder: str, *names: str) -> str:
 
 
 def _open(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that it means the same to every reader."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _open(spark, path)
     return file_system.exists(hadoop_path)
@@ -40,6 +46,15 @@ def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
 
+def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
+    """Whether the path is unused, or a folder of nothing but part files, partitions and Spark's markers."""
+    file_system, hadoop_path = _open(spark, path)
+    if not file_system.exists(hadoop_path):
+        return True
+    _, spark_output = _open(spark, child(path, "{part-*,*=*,_*,.*.crc,.spark-staging-*}"))
+    return len(file_system.globStatus(spark_output)) == len(file_system.listStatus(hadoop_path))
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A value that changes when a file under the paths is added, removed or rewritten. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
@@ -58,6 +73,9 @@ class PrivateFolder:
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._hadoop_path)
+
 
 class Journal:
     """A job's durable record of what it has finished: numbered JSON files, of which the newest counts.

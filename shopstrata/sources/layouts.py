@@ -98,9 +98,11 @@ def _with_scores(name: str, frequency_type: DataType, monetary_type: DataType) -
     )
 
 
-# The segmented customer file holds any result; the star schema's dimension has narrower numbers.
+# The segmented customer file holds any result; the star schema's dimension has narrower numbers. Its wide form is for
+# runs whose reports have to cover every segmented customer, however large the account.
 SEGMENTED_CUSTOMERS = _with_scores("segmented_customers", LongType(), DecimalType(20, 2))
 CUSTOMER_DIMENSION = _with_scores("dim_customers_processed", IntegerType(), DecimalType(12, 2))
+WIDE_CUSTOMER_DIMENSION = Layout(CUSTOMER_DIMENSION.name, SEGMENTED_CUSTOMERS.fields)
 TRANSACTION_FACTS = Layout("fact_transactions", TRANSACTIONS.fields)
 
 DELIVERED_LINES = Layout(

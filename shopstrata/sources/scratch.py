@@ -2,6 +2,8 @@
 
 A result that several steps read is written once as Parquet. Unlike a cache, it outlives any executor, each reader
 scans only its own columns, and Spark knows its size when it chooses a join strategy.
+
+A run works in a folder of its own inside the checkpoint folder, which is removed when the application ends.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -22,6 +25,7 @@ from shopstrata.sources.files import PrivateFolder, child
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, PrivateFolder] = {}
+_scope_folder: ContextVar[PrivateFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,18 +45,33 @@ def _single_machine_folder() -> str:
     return f"file://{folder}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this run's own part of the shared folder."""
+def _run_folder(spark: SparkSession) -> PrivateFolder:
     parent = shared_folder(spark)
     if parent not in _run_folders:
-        _run_folders[parent] = PrivateFolder(spark, parent, "shopstrata")
-    return child(_run_folders[parent].path, f"{purpose}-{uuid4().hex}")
+        _run_folders[parent] = folder = PrivateFolder(spark, parent, "shopstrata")
+        folder.remove_at_exit()
+    return _run_folders[parent]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside this run's own part of the shared folder."""
+    folder = _scope_folder.get() or _run_folder(spark)
+    return child(folder.path, f"{purpose}-{uuid4().hex}")
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space of the block when it ends, so that a stream or a long session does not pile it up.
 
-def remove_scratch() -> None:
-    """Remove the scratch folders that this run made. Results that still read from them become unusable."""
-    while _run_folders:
-        _run_folders.popitem()[1].remove()
+    DataFrames made inside the block may depend on that space, so they have to be written or collected there too.
+    """
+    folder = PrivateFolder(spark, _run_folder(spark).path, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
@@ -61,13 +80,3 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows at hand while they are written to several tables. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shopstrata.errors import MissingInputError
+from shopstrata.errors import MissingInputError, SettingsError
 from shopstrata.sources import csv_files, files, layouts
 from shopstrata.sources.scratch import scratch_path
 
@@ -75,28 +75,43 @@ class Shop:
 
 
 class Output:
-    """The folder that a job writes to. Without one, results go to scratch space and last for this run only."""
+    """The folder that a job writes to. Without one, results go to scratch space and last for this run only.
+
+    A job only ever replaces its own tables inside the folder, and stops if something else lies in the place of one.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         self.spark = spark
-        self.folder = output_dir or scratch_path(spark, "output")
+        self.folder = files.absolute(spark, output_dir) if output_dir else scratch_path(spark, "output")
+
+    def path(self, table: str) -> str:
+        return files.child(self.folder, table)
 
-    def path(self, name: str) -> str:
-        return files.child(self.folder, name)
+    def csv_path(self, table: str) -> str:
+        return self.path(f"{table}.csv")
 
     def read(self, layout: layouts.Layout) -> DataFrame:
         return self.spark.read.schema(layout.schema).parquet(self.path(layout.name)).select(*layout.columns)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the rows as a Parquet table in place of an earlier one, and return that table."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(table))
+        self._overwrite(rows.write.format("parquet").partitionBy(*partition_by), self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
+    def replace_csv(self, table: str, rows: DataFrame, titles: Sequence[str] = ()) -> str:
+        """Write the rows as CSV files with a header in place of earlier ones, and return their folder."""
+        self._overwrite(csv_files.csv_writer(rows, titles or rows.columns), self.csv_path(table))
+        return self.csv_path(table)
+
+    def _overwrite(self, writer: DataFrameWriter, path: str) -> None:
+        if not files.holds_only_spark_output(self.spark, path):
+            raise SettingsError(f"{path} holds files that no job has written. Choose another output folder.")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A handful of Python values, such as model parameters, as a table that needs no Python worker to read."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)

@@ -7,6 +7,6 @@ state stores: it is compressed, read only for the periods that a batch touches,
 Each batch changes the state and the result in one commit, and applying it again changes nothing. A restart, even one
 without the stream's checkpoint, can neither lose nor double a row.
 
-A job keeps its tables in a :class:`~shopstrata.sources.store.TableStore` of its own name under ``output_dir``. It works
-off the files that are there and returns the result, or, given an ``interval`` such as ``"5 minutes"``, keeps running.
+A job keeps its tables in a :class:`~shopstrata.incremental.store.TableStore` of its own name under ``output_dir``. It
+works off the files that are there and returns the result. Given an ``interval`` like ``"5 minutes"``, it keeps running.
 """

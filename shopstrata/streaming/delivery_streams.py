@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import wall_clock
-from shopstrata.operators import deliveries
+from shopstrata.incremental import deliveries
+from shopstrata.incremental.store import Table, TableStore
+from shopstrata.incremental.summaries import BUYER_TOTALS
 from shopstrata.operators.features import SCALING_COLUMNS, fit_scaling
-from shopstrata.operators.joins import lookup
-from shopstrata.operators.refresh import BUYER_TOTALS
+from shopstrata.operators.joins import lookup, possible_matches
+from shopstrata.operators.parsing import as_versions, latest_versions
 from shopstrata.operators.rfm import with_recency
 from shopstrata.operators.segments import assign_segments
 from shopstrata.plans.populations import scorable_customers
 from shopstrata.sources.layouts import CUSTOMERS, SEGMENT_CENTRES, TRANSACTION_FACTS, TRANSACTIONS
-from shopstrata.sources.scratch import cached, staged
-from shopstrata.sources.store import Table, TableStore
+from shopstrata.sources.scratch import staged
 from shopstrata.sources.tables import Output, Shop
 from shopstrata.streaming import runner
 
@@ -115,7 +116,7 @@ def stream_orders_await_customer(
 def _record_arrivals(store: TableStore, customers: DataFrame) -> DataFrame:
     """Keep when each customer first arrived, null for those known from the start. Returns the ids that changed."""
     earliest = customers.groupBy("customer_id").agg(F.min("received_at").alias("arrived_at"))
-    known = store.read(ARRIVALS).toDF("known_id", "known_since")
+    known = possible_matches(store.read(ARRIVALS), customers, ["customer_id"]).toDF("known_id", "known_since")
     no_news = F.expr("customer_id = known_id AND (known_since IS NULL OR known_since <= arrived_at)")
     changed = staged(earliest.join(known, no_news, "left_anti"), "arrivals")
     store.take(ARRIVALS, changed.select("customer_id"))
@@ -124,14 +125,14 @@ def _record_arrivals(store: TableStore, customers: DataFrame) -> DataFrame:
 
 def _release(store: TableStore, new_orders: DataFrame, changed_customers: DataFrame) -> None:
     """Decide again on every order that has a new line or whose customer has a new arrival time."""
-    delivered = deliveries.as_versions(new_orders, TRANSACTIONS)
+    delivered = as_versions(new_orders, TRANSACTIONS)
     reopened = [
         store.take(table, keys).select(*delivered.columns)
         for table in (RELEASED, WAITING)
         for keys in (new_orders.select("transaction_id"), changed_customers)
     ]
-    latest = staged(deliveries.latest_versions(reduce(DataFrame.union, reopened, delivered), TRANSACTIONS), "reopened")
-    customers = store.read(ARRIVALS).withColumn("is_known", F.lit(True))
+    latest = staged(latest_versions(reduce(DataFrame.union, reopened, delivered), TRANSACTIONS), "reopened")
+    customers = possible_matches(store.read(ARRIVALS), latest, ["customer_id"]).withColumn("is_known", F.lit(True))
     decided = (
         lookup(latest, customers, "customer_id", "transaction_id")
         .selectExpr("*", "if(is_known, greatest(received_at, arrived_at), NULL) AS released_at")
@@ -141,6 +142,4 @@ def _release(store: TableStore, new_orders: DataFrame, changed_customers: DataFr
             " ELSE 'immediate' END AS status",
         )
     )
-    with cached(decided):
-        store.append(RELEASED, decided.where("released_at IS NOT NULL"))
-        store.append(WAITING, decided.where("released_at IS NULL"))
+    store.append_either(F.isnotnull("released_at"), RELEASED, WAITING, decided.drop("arrived_at", "is_known"))

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import day_of, days, whole_days
+from shopstrata.incremental.store import Table, TableStore
 from shopstrata.operators import cohorts
+from shopstrata.operators.joins import not_among
 from shopstrata.operators.kpis import with_order_value
 from shopstrata.operators.orders import ORDER_COLUMNS, complete_rows, order_totals
 from shopstrata.operators.periods import in_same_periods
 from shopstrata.operators.rfm import with_recency
 from shopstrata.plans.populations import segmented_customers
-from shopstrata.sources.store import Table, TableStore
 from shopstrata.sources.tables import Output, Shop
 from shopstrata.streaming import runner
 
@@ -181,7 +182,7 @@ def _keep_new(store: TableStore, table: str, rows: DataFrame, key: str, period:
     """Add and return the rows that the table lacks. A repeat has its original's period, so only those are searched."""
     new = rows.distinct()
     if store.files(table):
-        new = new.join(in_same_periods(store.read(table), rows, period), [key, period], "left_anti")
+        new = not_among(new, in_same_periods(store.read(table), rows, period), [key, period])
     return store.append(table, new)
 
 

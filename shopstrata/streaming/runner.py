@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from shopstrata.incremental.store import TableStore
 from shopstrata.sources import csv_files, files
 from shopstrata.sources.layouts import DELIVERED_LINES
-from shopstrata.sources.store import TableStore
 from shopstrata.sources.tables import INPUT_LAYOUTS, Shop
 
 # A backlog is worked off in batches of at most this much input, so that a stop loses a bounded amount of work.

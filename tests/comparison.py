@@ -46,5 +46,10 @@ def assert_same_rows(actual: list, expected: list, in_order: bool = False) -> No
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path, in_order: bool = False) -> None:
     expected = defined(name, data_dir)
     types = (str(column_type).lower() for column_type in expected.types)
-    assert result.dtypes == [(column, SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in zip(expected.columns, types)]
+    columns = [(column, SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in zip(expected.columns, types)]
+    assert result.dtypes == columns, f"{result.dtypes} should be {columns}"
     assert_same_rows(result.collect(), expected.fetchall(), in_order)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

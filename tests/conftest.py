@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shopstrata.session import build_session
+from tests import shops
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,18 @@ def larger_shop() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_shop(tmp_path_factory) -> str:
+    return shops.write_shop(tmp_path_factory.mktemp("odd_shop"), **shops.odd_tables())
+
+
+@pytest.fixture(scope="session")
+def shop_without_orders(tmp_path_factory) -> str:
+    customers = [shops.customer("C1"), shops.customer("C2", signup=None)]
+    incomplete = [shops.order("T1", "C1", None, "5.00"), shops.order("T2", None, "2024-01-01", "5.00")]
+    return shops.write_shop(tmp_path_factory.mktemp("no_orders"), dim_customers=customers, raw_transactions=incomplete)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""
