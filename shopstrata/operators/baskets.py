@@ -83,7 +83,8 @@ def frequent_bundles(baskets: DataFrame, min_support: float = 0.01, max_size: in
 
 def _both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(
-        "stack(2, category_1, category_2, category_2, category_1) AS (category, other_category)", "buyers AS buyers_both"
+        "stack(2, category_1, category_2, category_2, category_1) AS (category, other_category)",
+        "buyers AS buyers_both",
     )
 
 

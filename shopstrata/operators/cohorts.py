@@ -21,7 +21,8 @@ def _latest_order(transactions: DataFrame) -> Column:
 
 def cohort_members(customers: DataFrame) -> DataFrame:
     """Each customer's ``cohort_month``, the month of their signup."""
-    return customers.where("signup_date IS NOT NULL").select("customer_id", month_of("signup_date").alias("cohort_month"))
+    dated = customers.where("signup_date IS NOT NULL")
+    return dated.select("customer_id", month_of("signup_date").alias("cohort_month"))
 
 
 def cohort_sizes(members: DataFrame) -> DataFrame:
@@ -85,8 +86,8 @@ def retention_by_first_category(transactions: DataFrame) -> DataFrame:
 
     A buyer only counts for the months that have begun since their first order.
     """
-    earliest = F.min(F.struct("transaction_date", "transaction_id", "category"))
-    months = complete_rows(transactions).groupBy("customer_id", _order_month()).agg(earliest["category"].alias("opener"))
+    opener = F.min(F.struct("transaction_date", "transaction_id", "category"))["category"]
+    months = complete_rows(transactions).groupBy("customer_id", _order_month()).agg(opener.alias("opener"))
     history = Window.partitionBy("customer_id").orderBy("month_start")
     activity = (
         months.select(

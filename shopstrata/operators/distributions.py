@@ -1,4 +1,4 @@
-"""The shape of the customer base: how skewed its metrics are and how concentrated its revenue. All figures are exact."""
+"""The shape of the customer base: how skewed its metrics are and how concentrated its revenue, in exact figures."""
 
 from __future__ import annotations
 

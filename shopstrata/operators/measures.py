@@ -190,7 +190,8 @@ def _days_a_month_earlier(orders: DataFrame, by: Sequence[str], filters: Filters
     same_day = F.add_months("order_day", -1)
     until = F.when(F.col("order_day") == F.last_day("order_day"), F.last_day(same_day)).otherwise(same_day)
     keys = [name for name in by if name in DATE_ATTRIBUTES]
-    return staged(selected.select(*keys, F.explode(F.sequence(same_day, until)).alias("earlier_day")).distinct(), "days")
+    earlier = selected.select(*keys, F.explode(F.sequence(same_day, until)).alias("earlier_day"))
+    return staged(earlier.distinct(), "earlier_days")
 
 
 def _side_by_side(results: list[DataFrame], by: Sequence[str]) -> DataFrame:

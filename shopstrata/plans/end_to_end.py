@@ -77,7 +77,7 @@ def _run_stages(output: Output, inputs: dict[str, Callable[[], object]]) -> None
     stages = {
         "read": lambda: run_together(output.spark, *inputs.values()),
         "segment": lambda: write_segmentation(complete_rows(output.read(TRANSACTIONS)), output.read(CUSTOMERS), output),
-        "load_dimension": lambda: _load_dimension(output),
+        "load_dimension": lambda: warehouse.import_dimension(output, WIDE_CUSTOMER_DIMENSION),
         "load_facts": lambda: _load_facts(output),
         "report": lambda: _write_reports(output),
     }
@@ -109,10 +109,6 @@ def _read_delivery(lines: DataFrame, layout: Layout, output: Output) -> None:
     output.replace(layout.name, winners.select(*layout.columns, F.col("versions").alias("copies")))
 
 
-def _load_dimension(output: Output) -> None:
-    warehouse.import_dimension(output, output.csv_path(SEGMENTED_CUSTOMERS.name), WIDE_CUSTOMER_DIMENSION)
-
-
 def _load_facts(output: Output) -> None:
     transactions = output.spark.read.parquet(output.path(TRANSACTIONS.name))
     buyers = transactions.select("customer_id").distinct()

@@ -32,7 +32,7 @@ def ingest_customers_csv(spark: SparkSession, data_dir: str, output_dir: str | N
 def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 1) -> DataFrame:
     """Merge delivered new and corrected orders into the stored orders, and say how each differs from the export."""
     shop = Shop(spark, data_dir)
-    return _upsert(shop.transactions, shop.transaction_lines, TRANSACTIONS, Output(spark, output_dir), runs)
+    return _upsert(shop.transactions.distinct(), shop.transaction_lines, TRANSACTIONS, Output(spark, output_dir), runs)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 1) -> DataFrame:
@@ -74,7 +74,7 @@ def _upsert(export: DataFrame, lines: DataFrame, layout: Layout, output: Output,
     store = TableStore(output.spark, output.path(f"upsert_{layout.name}"), deliveries.merge_tables(layout))
     if store.version == 0:
         with store.transaction():
-            deliveries.load_export(store, export.distinct(), layout)
+            deliveries.load_export(store, export, layout)
     _commit_each(store, lines, runs, lambda part: deliveries.merge_lines(store, part, layout))
     return deliveries.describe_changes(store.read(layout.name), export, layout)
 

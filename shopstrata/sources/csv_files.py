@@ -18,20 +18,31 @@ _RFC_4180 = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_EXACT_READING = {
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # With a null marker that no field holds, only unquoted empty fields become null.
+    "nullValue": uuid4().hex,
+    # Left unset, this makes the parser drop NUL characters from fields that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
+_LINE_END = "\n"
 
 
 def csv_writer(rows: DataFrame, titles: Sequence[str]) -> DataFrameWriter:
     """A writer of CSV files, one per partition. Null is an empty field and empty text is ``""``."""
     text = rows.select(*(F.col(name).cast("string") for name in rows.columns)).toDF(*titles)
-    return text.write.format("csv").options(**_RFC_4180)
+    return text.write.format("csv").options(**_RFC_4180, lineSep=_LINE_END)
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout, *, line_breaks_in_fields: bool = False) -> DataFrame:
-    """Read trusted CSV files, renamed and typed by the layout. A wrong header or value fails the job.
+def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read trusted CSV files of one record per line, renamed and typed by the layout. A wrong header fails the job."""
+    return _typed_csv(spark.read, path, layout)
 
-    Files whose fields may hold line breaks cannot be split, so each of them is read by one task.
-    """
-    return _typed_csv(spark.read.option("multiLine", line_breaks_in_fields), path, layout)
+
+def read_written_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read what :func:`csv_writer` wrote. Fields may hold line breaks, so each part file is read by one task."""
+    return _typed_csv(spark.read.options(multiLine=True, lineSep=_LINE_END), path, layout)
 
 
 def stream_csv(spark: SparkSession, path: str, layout: Layout, options: dict[str, str]) -> DataFrame:
@@ -41,9 +52,7 @@ def stream_csv(spark: SparkSession, path: str, layout: Layout, options: dict[str
 
 def _typed_csv(reader: DataFrameReader | DataStreamReader, path: str, layout: Layout) -> DataFrame:
     as_text = StructType([StructField(title, StringType()) for title in layout.titles])
-    # With a null marker that no field holds, only unquoted empty fields become null.
-    options = {**_RFC_4180, "nullValue": uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
-    text = reader.schema(as_text).options(**options).csv(path)
+    text = reader.schema(as_text).options(**_RFC_4180, **_EXACT_READING).csv(path)
     typed = (F.col(title).cast(field.type).alias(field.name) for title, field in zip(layout.titles, layout.fields))
     return text.select(*typed)
 

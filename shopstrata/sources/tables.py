@@ -87,21 +87,20 @@ class Output:
     def path(self, table: str) -> str:
         return files.child(self.folder, table)
 
-    def csv_path(self, table: str) -> str:
-        return self.path(f"{table}.csv")
-
     def read(self, layout: layouts.Layout) -> DataFrame:
         return self.spark.read.schema(layout.schema).parquet(self.path(layout.name)).select(*layout.columns)
 
+    def read_csv(self, layout: layouts.Layout) -> DataFrame:
+        return csv_files.read_written_csv(self.spark, self.path(f"{layout.name}.csv"), layout)
+
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the rows as a Parquet table in place of an earlier one, and return that table."""
         self._overwrite(rows.write.format("parquet").partitionBy(*partition_by), self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
-    def replace_csv(self, table: str, rows: DataFrame, titles: Sequence[str] = ()) -> str:
-        """Write the rows as CSV files with a header in place of earlier ones, and return their folder."""
-        self._overwrite(csv_files.csv_writer(rows, titles or rows.columns), self.csv_path(table))
-        return self.csv_path(table)
+    def replace_csv(self, table: str, rows: DataFrame, titles: Sequence[str] = ()) -> None:
+        """Write the rows to ``<table>.csv``, a folder of files with a header, in place of earlier ones."""
+        self._overwrite(csv_files.csv_writer(rows, titles or rows.columns), self.path(f"{table}.csv"))
 
     def _overwrite(self, writer: DataFrameWriter, path: str) -> None:
         if not files.holds_only_spark_output(self.spark, path):

@@ -126,7 +126,8 @@ def stream_segment_spend(
     add_up = _adding(["order_day", "customer_segment"], ["total_spend", "total_orders"])
 
     def apply(batch: DataFrame) -> None:
-        tagged = order_totals(_new_orders(store, batch), "order_day").join(store.read("segments"), "customer_id", "left")
+        buyer_days = order_totals(_new_orders(store, batch), "order_day")
+        tagged = buyer_days.join(store.read("segments"), "customer_id", "left")
         increments = tagged.withColumnsRenamed({"monetary": "total_spend", "frequency": "total_orders"})
         store.merge("segment_spend", add_up(increments), "order_day", add_up)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+import unicodedata
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -24,8 +25,10 @@ CENTRES = [
     ("Champions", 20, 15, Decimal("1800.00")),
 ]
 
-# The last two sort differently by code point than by UTF-16 unit.
-CATEGORIES = ["Books", "Books", "Toys", "Garden", "Café", "Café", "books ", "", None, "Ａ", "\U0001f381"]
+# These two sort differently by code point than by UTF-16 unit.
+WIDE_LETTER, EMOJI = "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{WRAPPED PRESENT}"
+CAFES = [unicodedata.normalize(form, "Café") for form in ("NFC", "NFD")]
+CATEGORIES = ["Books", "Books", "Toys", "Garden", *CAFES, "books ", "", None, WIDE_LETTER, EMOJI]
 COUNTRIES = ["Arland", "Arland", "Arland", "Borvia", "Borvia", "arland", "", None]
 
 
@@ -54,11 +57,13 @@ def delivery(file_name: str, received_at: str, layout: Layout, records: Iterable
 
 
 def add_rows(folder: Path | str, table: str, rows: Sequence[tuple]) -> None:
-    """Add one Parquet file to an input table."""
+    """Add one Parquet file to an input table. It stays hidden from a running stream until it is complete."""
     layout, path = INPUT_LAYOUTS[table], Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     records = pa.Table.from_pylist([dict(zip(layout.columns, row)) for row in rows], to_arrow_schema(layout.schema))
-    pq.write_table(records, path / f"part-{len(list(path.iterdir()))}.parquet")
+    name = f"part-{len(list(path.iterdir()))}.parquet"
+    pq.write_table(records, path / f"_{name}")
+    (path / f"_{name}").rename(path / name)
 
 
 def write_shop(folder: Path, **tables: Sequence[tuple]) -> str:
@@ -103,7 +108,8 @@ def _some_time(chance: random.Random) -> datetime:
 
 def _some_order(chance: random.Random, transaction_id: str, customer_id: str) -> tuple:
     value = chance.choice(["20.00", "50.00", f"{chance.uniform(1, 300):.2f}", f"{chance.uniform(-20, 200):.2f}"])
-    return order(transaction_id, customer_id, _some_time(chance), value, chance.choice(CATEGORIES), chance.randint(1, 5))
+    time, category = _some_time(chance), chance.choice(CATEGORIES)
+    return order(transaction_id, customer_id, time, value, category, chance.randint(1, 5))
 
 
 def _ordinary_customers(chance: random.Random) -> list[tuple]:
@@ -120,8 +126,8 @@ def _odd_customers() -> list[tuple]:
     return [
         customer("GUEST", "2022-11-15 08:00:00"),
         customer("", name=""),
-        customer("\U0001f464", name="\U0001f464" * 100),
-        customer("Ｃ"),
+        customer(EMOJI, name=EMOJI * 100),
+        customer(WIDE_LETTER),
         customer("ID_OVER_TEN_LONG"),
         customer("NO_SIGNUP", signup=None, email=" Shared@Example.com"),
         customer("UNDATED", signup=None, email="shared@example.com "),
@@ -144,7 +150,7 @@ def _odd_customers() -> list[tuple]:
 
 
 def _odd_orders() -> list[tuple]:
-    buyers = ["", "\U0001f464", "Ｃ", "ID_OVER_TEN_LONG", "NO_SIGNUP", "NO_NAME", "LONG_NAME", "QUOTED", "c1", "C1 "]
+    buyers = ["", EMOJI, WIDE_LETTER, "ID_OVER_TEN_LONG", "NO_SIGNUP", "NO_NAME", "LONG_NAME", "QUOTED", "c1", "C1 "]
     return [
         *(order(f"B{number}", buyer, "2024-01-31 23:59:59.999999", "20.00") for number, buyer in enumerate(buyers)),
         *(order(f"W{number}", "WHALE", "2023-06-01", "99999999.99") for number in range(101)),
@@ -172,7 +178,8 @@ def _odd_orders() -> list[tuple]:
 
 
 def _order_deliveries(chance: random.Random) -> list[tuple]:
-    fresh = [_some_order(chance, f"N{number}", chance.choice(["GUEST", "C7", f"D{number % 45}"])) for number in range(240)]
+    fresh = [_some_order(chance, f"N{at}", chance.choice(["GUEST", "C7", f"D{at % 45}"])) for at in range(240)]
+    outdated = order("TWICE", "C1", "2023-09-09", "3")
     corrections = [
         order("LATEST", "DELETED", "2023-04-01 10:00:00", "15.00"),
         order("R1", "C9", "2023-05-01", "30.00"),
@@ -186,7 +193,7 @@ def _order_deliveries(chance: random.Random) -> list[tuple]:
     broken += ["X4,C1,2024-01-01 00:00:00,1e3,1,Books", "T0,C1,2024-01-01 00:00:00,1,1," + "k" * 51]
     return [
         *delivery("late.csv", "2024-07-09", TRANSACTIONS, corrections + fresh[:40] + broken),
-        *delivery("early.csv", "2024-07-01", TRANSACTIONS, [*fresh[20:150], order("TWICE", "C1", "2023-09-09", "3")], 1000),
+        *delivery("early.csv", "2024-07-01", TRANSACTIONS, [*fresh[20:150], outdated], 1000),
         *delivery("middle.csv", "2024-07-04", TRANSACTIONS, fresh[150:] + broken, 2000),
     ]
 
