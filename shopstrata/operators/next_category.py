@@ -6,7 +6,7 @@ ties and fill the remaining places: how many buyers with the same favourite cate
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.columns import nested_literal
@@ -24,28 +24,35 @@ def hold_out_last_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.count("*").alias("orders"), F.max(F.struct("transaction_date", "transaction_id")).alias("latest"))
     )
     buyer = Window.partitionBy("customer_id")
-    held_out = (F.row_number().over(buyer.orderBy(F.desc("latest"))) == 1) & (F.sum("orders").over(buyer) > 1)
+    held_out = (F.col("latest") == F.max("latest").over(buyer)) & (F.sum("orders").over(buyer) > 1)
     split = staged(counts.withColumn("held_out", held_out).drop("latest"), "category_counts")
     training = split.selectExpr("customer_id", "category", "orders - int(held_out) AS orders").where("orders > 0")
     return training, split.where("held_out").selectExpr("customer_id", "category AS actual_category")
 
 
-def _leading(rows: DataFrame, keys: list[str], order: list, name: str) -> DataFrame:
-    """Each group's first few categories in the given order, as one array."""
-    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order, "category")))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "category")))["category"]
-    return ranked.where(F.col("place") <= PICKS).groupBy(*keys).agg(in_order.alias(name))
-
-
 def pick_categories(training: DataFrame) -> DataFrame:
     """``pick_1`` to ``pick_3`` for each buyer, best first. The best sellers fill places that are still open."""
     by_orders = Window.partitionBy("customer_id").orderBy(F.desc("orders"), "category")
     history = training.withColumn("favourite", F.first("category").over(by_orders))
-    affinity = staged(history.groupBy("favourite", "category").agg(F.count("*").alias("buyers")), "affinity")
-    best_sellers = training.groupBy("category").agg(F.sum("orders").alias("orders")).orderBy(F.desc("orders"), "category")
-    fallback = nested_literal([row.category for row in best_sellers.take(PICKS)], "array<string>")
+    pairs = history.groupBy("favourite", "category").agg(F.count("*").alias("buyers"), F.sum("orders").alias("sold"))
+    affinity = staged(pairs, "affinity")
     weighted = history.join(broadcast_if_small(affinity), ["favourite", "category"])
     own = _leading(weighted, ["customer_id", "favourite"], [F.desc("orders"), F.desc("buyers")], "own")
     related = _leading(affinity, ["favourite"], [F.desc("buyers")], "related")
-    picked = attach(own, related, ["favourite"]).withColumn("picks", F.array_distinct(F.concat("own", "related", fallback)))
-    return picked.select("customer_id", *(F.get("picks", index).alias(f"pick_{index + 1}") for index in range(PICKS)))
+    return (
+        attach(own, related, ["favourite"])
+        .withColumn("picks", F.array_distinct(F.concat("own", "related", _best_sellers(affinity))))
+        .select("customer_id", *(F.get("picks", index).alias(f"pick_{index + 1}") for index in range(PICKS)))
+    )
+
+
+def _leading(rows: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
+    """Each group's first few categories in the given order, as one array."""
+    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order, "category")))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "category")))["category"]
+    return ranked.where(F.col("place") <= PICKS).groupBy(*keys).agg(in_order.alias(name))
+
+
+def _best_sellers(affinity: DataFrame) -> Column:
+    sales = affinity.groupBy("category").agg(F.sum("sold").alias("sold")).orderBy(F.desc("sold"), "category")
+    return nested_literal([row.category for row in sales.take(PICKS)], "array<string>")

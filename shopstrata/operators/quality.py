@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,43 +9,52 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import month_of, whole_days
 from shopstrata.functions.numbers import money_sum, or_zero, ratio
-from shopstrata.operators.joins import lookup
-from shopstrata.operators.orders import IS_COMPLETE, ORDER_COLUMNS, complete_rows, valid_orders
+from shopstrata.operators.joins import lookup, possible_matches
+from shopstrata.operators.orders import IS_COMPLETE, ORDER_COLUMNS, complete_rows, valid_orders, with_copies
 from shopstrata.operators.parsing import OK, REASONS, parse_lines
 from shopstrata.operators.star_schema import column_rules
 from shopstrata.sources.layouts import CUSTOMERS, TRANSACTIONS, Layout
+from shopstrata.sources.scratch import staged
 
 
-def _tally(rows: DataFrame, counts: dict[tuple[str, str], Column]) -> DataFrame:
-    """Evaluate one count per column and rule in a single pass, and give each its own row."""
+def constraint_violations(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many rows break each not-null, length, primary key and foreign key rule. Repeated rows all count."""
+    return (
+        _table_violations("dim_customers", customers, CUSTOMERS)
+        .union(_table_violations("raw_transactions", transactions, TRANSACTIONS))
+        .union(_foreign_key_violations(transactions, customers))
+    )
+
+
+def _table_violations(table: str, rows: DataFrame, layout: Layout) -> DataFrame:
+    """The key is checked in a pass of its own, so that no other column is shuffled."""
+    in_columns = {(column, rule): F.count_if(broken) for column, rule, broken in column_rules(layout)}
+    in_key = {(layout.key, "primary_key"): F.count(layout.key) - F.count_distinct(layout.key)}
+    return _one_row_per_rule(table, rows, in_columns).union(_one_row_per_rule(table, rows, in_key))
+
+
+def _foreign_key_violations(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    owners = _with_is_known(transactions.groupBy("customer_id").count(), customers)
+    is_orphan = F.isnotnull("customer_id") & ~F.col("is_known")
+    violations = {("customer_id", "foreign_key"): or_zero(F.sum(F.when(is_orphan, F.col("count"))))}
+    return _one_row_per_rule("raw_transactions", owners, violations, row_count="coalesce(sum(count), 0)")
+
+
+def _one_row_per_rule(
+    table: str, rows: DataFrame, violations: dict[tuple[str, str], Column], row_count: str = "count(*)"
+) -> DataFrame:
+    """Evaluate one aggregate per column and rule in a single pass, and give each its own row."""
     entries = (
         F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), count.alias("violations"))
-        for (column, rule), count in counts.items()
-    )
-    tallied = rows.agg(F.array(*entries).alias("entries"), F.count("*").alias("rows_checked"))
-    return tallied.select(F.inline("entries"), "rows_checked")
-
-
-def _table_violations(name: str, rows: DataFrame, layout: Layout, *more: DataFrame) -> DataFrame:
-    columns = _tally(rows, {(column, rule): F.count_if(broken) for column, rule, broken in column_rules(layout)})
-    key = _tally(rows, {(layout.key, "primary_key"): F.count(layout.key) - F.count_distinct(layout.key)})
-    return reduce(DataFrame.union, [columns, key, *more]).select(
-        F.lit(name).alias("table_name"),
-        "column_name",
-        "rule",
-        "violations",
-        F.max("rows_checked").over(Window.partitionBy()).alias("rows_checked"),
+        for (column, rule), count in violations.items()
     )
+    counted = rows.agg(F.array(*entries).alias("entries"), F.expr(row_count).alias("rows_checked"))
+    return counted.select(F.lit(table).alias("table_name"), F.inline("entries"), "rows_checked")
 
 
-def constraint_violations(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """How many rows break each not-null, length, primary key and foreign key rule. Repeated rows all count."""
-    owners = transactions.where("customer_id IS NOT NULL").groupBy("customer_id").count()
-    unknown = owners.join(customers, "customer_id", "left_anti")
-    foreign_key = _tally(unknown, {("customer_id", "foreign_key"): or_zero(F.sum("count"))})
-    return _table_violations("dim_customers", customers, CUSTOMERS).union(
-        _table_violations("raw_transactions", transactions, TRANSACTIONS, foreign_key)
-    )
+def _with_is_known(buyers: DataFrame, customers: DataFrame) -> DataFrame:
+    known = customers.select("customer_id", F.lit(True).alias("is_known"))
+    return buyers.join(known, "customer_id", "left").fillna({"is_known": False})
 
 
 def orphans(transactions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -62,10 +70,13 @@ def orphans(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def early_orders(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customers with orders before their signup. Repeats are removed after the test, when few rows are left."""
-    signups = customers.where("signup_date IS NOT NULL").select("customer_id", "signup_date")
-    dated = lookup(complete_rows(transactions), signups, "customer_id", "transaction_id", "inner")
-    early = valid_orders(dated.where("transaction_date < signup_date"), "signup_date")
+    """Customers with orders before their signup. Only the orders of buyers whose first one is early are looked at."""
+    orders = complete_rows(transactions)
+    first_orders = orders.groupBy("customer_id").agg(F.min("transaction_date").alias("first_order"))
+    signups = first_orders.join(customers.select("customer_id", "signup_date"), "customer_id")
+    early_buyers = staged(signups.where("first_order < signup_date").drop("first_order"), "early_buyers")
+    theirs = staged(valid_orders(possible_matches(orders, early_buyers, ["customer_id"])), "their_orders")
+    early = lookup(theirs, early_buyers, "customer_id", "transaction_id").where("transaction_date < signup_date")
     return early.groupBy("customer_id", "signup_date").agg(
         F.count("*").alias("early_orders"),
         money_sum("order_value").alias("early_spend"),
@@ -76,36 +87,37 @@ def early_orders(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 
 def reconcile_revenue(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Split all rows and their value into what is lost at each step on the way to the segmented total."""
-    per_order = transactions.groupBy(*ORDER_COLUMNS).agg((F.count("*") - 1).alias("extra"))
-    per_buyer = (
-        per_order.withColumn("complete", F.expr(IS_COMPLETE))
+    value, is_complete, repeats = F.col("order_value"), F.expr(IS_COMPLETE), F.col("copies") - 1
+    buyers = (
+        with_copies(transactions.select(*ORDER_COLUMNS))
         .groupBy("customer_id")
         .agg(
-            F.expr("sum(extra) AS repeat_rows"),
-            F.expr("sum(if(extra > 0, extra * order_value, NULL)) AS repeat_amount"),
-            F.expr("count_if(NOT complete) AS incomplete_rows"),
-            F.expr("sum(if(complete, NULL, order_value)) AS incomplete_amount"),
-            F.expr("count_if(complete) AS order_rows"),
-            F.expr("sum(if(complete, order_value, NULL)) AS order_amount"),
+            F.sum(repeats).alias("repeat_rows"),
+            F.sum(F.when(repeats > 0, repeats * value)).alias("repeat_amount"),
+            F.count_if(~is_complete).alias("incomplete_rows"),
+            F.sum(F.when(~is_complete, value)).alias("incomplete_amount"),
+            F.count_if(is_complete).alias("order_rows"),
+            F.sum(F.when(is_complete, value)).alias("order_amount"),
         )
-        .join(customers.selectExpr("customer_id", "true AS known"), "customer_id", "left")
     )
+    # Each bucket takes one kind of rows from some of the buyers.
+    everyone, is_known, is_negative = F.lit(True), F.col("is_known"), F.col("order_amount") < 0
     buckets = {
-        "repeat": ("repeat", "true"),
-        "incomplete": ("incomplete", "true"),
-        "unknown_customer": ("order", "known IS NULL"),
-        "negative_customer": ("order", "known AND order_amount < 0"),
-        "segmented": ("order", "known AND order_amount >= 0"),
+        "repeat": ("repeat", everyone),
+        "incomplete": ("incomplete", everyone),
+        "unknown_customer": ("order", ~is_known),
+        "negative_customer": ("order", is_known & is_negative),
+        "segmented": ("order", is_known & ~is_negative),
     }
     totals = (
         F.struct(
             F.lit(bucket).alias("bucket"),
-            or_zero(F.expr(f"sum(if({applies}, {part}_rows, NULL))")).alias("row_count"),
-            or_zero(money_sum(F.expr(f"if({applies}, {part}_amount, NULL)"))).alias("amount"),
+            or_zero(F.sum(F.when(whose, F.col(f"{kind}_rows")))).alias("row_count"),
+            or_zero(money_sum(F.when(whose, F.col(f"{kind}_amount")))).alias("amount"),
         )
-        for bucket, (part, applies) in buckets.items()
+        for bucket, (kind, whose) in buckets.items()
     )
-    return per_buyer.agg(F.array(*totals).alias("buckets")).select(F.inline("buckets"))
+    return _with_is_known(buyers, customers).agg(F.array(*totals).alias("buckets")).select(F.inline("buckets"))
 
 
 def shared_emails(customers: DataFrame, totals: DataFrame) -> DataFrame:

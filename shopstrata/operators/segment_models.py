@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -37,18 +38,17 @@ def fit_segments(
     """
     groups, batches = _numbered_groups(metrics, by)
     points = _points(metrics, groups, by)
-    rows = [
-        (batch, result.group, *row)
-        for batch in range(batches)
-        for result in kmeans.best_clusterings(points.where(F.col("batch") == batch), [len(SEGMENTS)], starts, seed)
-        for row in result.rows()
-    ]
-    if not rows and not by:
-        raise SegmentationError(
-            "Cannot form four non-empty clusters: at least four customers must differ in their RFM metrics."
-        )
-    clusters = local_table(metrics.sparkSession, rows, f"batch int, group int, {kmeans.CLUSTER_DDL}")
-    named = rank_profiles(clusters.join(groups, ["batch", "group"]), "cluster_id", by)
+    fitted = []
+    for batch in range(batches):
+        best = kmeans.best_clusterings(points.where(F.col("batch") == batch), [len(SEGMENTS)], starts, seed)
+        if not best and not by:
+            raise SegmentationError(
+                "Cannot form four non-empty clusters: at least four customers must differ in their RFM metrics."
+            )
+        rows = [(batch, result.group, *row) for result in best for row in result.rows()]
+        clusters = local_table(metrics.sparkSession, rows, f"batch int, group int, {kmeans.CLUSTER_DDL}")
+        fitted.append(staged(clusters, "clusters") if batches > 1 else clusters)
+    named = rank_profiles(reduce(DataFrame.union, fitted).join(groups, ["batch", "group"]), "cluster_id", by)
     segment = F.col("ranked_label").alias("customer_segment")
     return _computed_now(named.select(*by, segment, *CLUSTER_COLUMNS, *SCALING_COLUMNS), by)
 

@@ -1,4 +1,8 @@
-"""Customers as they stood at earlier times. The orders are read once, however many snapshots are taken."""
+"""Customers as they stood at the start of each past month.
+
+The orders are read once, however many snapshots are taken. They are reduced to *states*: a customer's totals from one
+month with orders to the next. Only in the last step is each state repeated for the snapshots that it lasts.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.dates import days, month_of, months_apart, next_midnight, whole_days
-from shopstrata.functions.numbers import MONEY, money_sum, or_zero, ratio
+from shopstrata.functions.dates import month_of, months_apart, next_midnight
+from shopstrata.functions.numbers import MONEY
 from shopstrata.operators.features import fit_scaling
 from shopstrata.operators.orders import complete_rows, order_totals, valid_orders
-from shopstrata.operators.rfm import METRICS, metric_values, reference_time, scorable
+from shopstrata.operators.rfm import METRICS, scorable
 from shopstrata.operators.scores import SCORES, tile_scores
 from shopstrata.operators.segments import assign_segments
-from shopstrata.operators.selection import KEY_RANGE, values_at, with_key_ranges
+from shopstrata.operators.selection import KEY_RANGE, with_key_ranges
 from shopstrata.sources.scratch import staged
 
 
@@ -24,10 +28,41 @@ def snapshot_dates(transactions: DataFrame) -> list[date]:
     return complete_rows(transactions).agg(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).first()[0] or []
 
 
+def scored_snapshots(transactions: DataFrame, dates: list[date]) -> DataFrame:
+    """Every buyer's metrics and tile scores at the midnight that starts each of the given months."""
+    first, last = _span(dates)
+    states = _states(_monthly_changes(transactions, first, last), last)
+    buyers = _each_snapshot(with_key_ranges(states, "customer_id"), KEY_RANGE).where(F.col("snapshot_date").isin(dates))
+    return tile_scores(buyers, ["snapshot_date"]).select("snapshot_date", "customer_id", *METRICS, *SCORES)
+
+
+def segment_periods(transactions: DataFrame, customers: DataFrame, centres: DataFrame) -> DataFrame:
+    """One row per unbroken run of monthly snapshots that a customer spent in one segment.
+
+    Each snapshot has its own scaling. A month in which the customer cannot be scored ends a run and starts none.
+    """
+    states = staged(_customer_states(transactions, customers, *_span(snapshot_dates(transactions))), "states")
+    scaling = fit_scaling(scorable(_each_snapshot(states)), ["snapshot_date"])
+    # Bringing each customer's states together first spares the many more snapshots a shuffle.
+    segmented = assign_segments(_each_snapshot(states.repartition("customer_id")), centres, scaling, ["snapshot_date"])
+    history = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    return (
+        segmented.withColumn("previous_segment", F.lag("customer_segment").over(history))
+        .where("customer_segment IS DISTINCT FROM previous_segment")
+        .withColumn("valid_to", F.lead("snapshot_date").over(history))
+        .where("customer_segment IS NOT NULL")
+        .select("customer_id", F.col("snapshot_date").alias("valid_from"), "valid_to", "customer_segment")
+    )
+
+
 def _first_snapshot_after(moment: Column) -> Column:
     return F.add_months(month_of(moment), 1)
 
 
+def _span(dates: list[date]) -> tuple[Column, Column]:
+    return F.lit(min(dates, default=None)).cast("date"), F.lit(max(dates, default=None)).cast("date")
+
+
 def _monthly_changes(transactions: DataFrame, first: Column, last: Column) -> DataFrame:
     """Order totals per buyer and the first wanted snapshot that sees them. Older history folds into one row."""
     seen = transactions.where(F.col("transaction_date") < last.cast("timestamp_ntz"))
@@ -35,41 +70,21 @@ def _monthly_changes(transactions: DataFrame, first: Column, last: Column) -> Da
     return order_totals(valid_orders(seen), snapshot.alias("state_from"))
 
 
-def _running_state(last: Column) -> dict[str, Column]:
-    """Columns that turn a buyer's changes into states, each lasting ``months`` snapshots."""
+def _states(changes: DataFrame, last: Column) -> DataFrame:
+    """Add up each customer's changes into states, each lasting ``months`` snapshots."""
     history = Window.partitionBy("customer_id").orderBy("state_from", "frequency")
     state_until = F.coalesce(F.lead("state_from").over(history), F.add_months(last, 1))
-    return {
+    running = {
         "months": months_apart("state_from", state_until),
         "frequency": F.sum("frequency").over(history),
         "monetary": F.sum("monetary").over(history).cast(MONEY),
         "idle_since": next_midnight("last_order"),
     }
+    return changes.withColumns(running).where("months > 0").drop("last_order")
 
 
-def _each_snapshot(states: DataFrame, *keep: str) -> DataFrame:
-    """Repeat each state for the snapshots that it lasts. Between orders only the recency changes."""
-    repeated = states.selectExpr("*", "explode(sequence(0, months - 1)) AS step")
-    return repeated.selectExpr("*", "add_months(state_from, step) AS snapshot_date").selectExpr(
-        "snapshot_date", "customer_id", "datediff(snapshot_date, idle_since) AS recency", "frequency", "monetary", *keep
-    )
-
-
-def _span(dates: list[date]) -> tuple[Column, Column]:
-    return F.lit(min(dates, default=None)).cast("date"), F.lit(max(dates, default=None)).cast("date")
-
-
-def scored_snapshots(transactions: DataFrame, dates: list[date]) -> DataFrame:
-    """Every buyer's metrics and tile scores at the midnight that starts each of the given months."""
-    first, last = _span(dates)
-    states = _monthly_changes(transactions, first, last).withColumns(_running_state(last)).drop("last_order")
-    buyers = _each_snapshot(with_key_ranges(states, "customer_id"), KEY_RANGE).where(F.col("snapshot_date").isin(dates))
-    return tile_scores(buyers, ["snapshot_date"]).select("snapshot_date", "customer_id", *METRICS, *SCORES)
-
-
-def customer_snapshots(transactions: DataFrame, customers: DataFrame, dates: list[date]) -> DataFrame:
-    """Every known customer's metrics at each month start from the first to the last of ``dates``."""
-    first, last = _span(dates)
+def _customer_states(transactions: DataFrame, customers: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The states of known customers. The signup opens each history as a change without orders; strangers have none."""
     signups = customers.select(
         "customer_id",
         first.alias("state_from"),
@@ -77,88 +92,19 @@ def customer_snapshots(transactions: DataFrame, customers: DataFrame, dates: lis
         F.lit(0).alias("frequency"),
         F.lit(0).alias("monetary"),
     )
-    # The signup opens a customer's history as a change without orders; a buyer who has none is unknown.
     changes = _monthly_changes(transactions, first, last).unionByName(signups)
-    known = changes.withColumn("is_known", F.min("frequency").over(Window.partitionBy("customer_id")) == 0)
-    states = known.withColumns(_running_state(last)).where("is_known AND months > 0").drop("last_order", "is_known")
-    return _each_snapshot(staged(states, "states"))
-
-
-def segment_periods(transactions: DataFrame, customers: DataFrame, centres: DataFrame) -> DataFrame:
-    """One row per unbroken run of monthly snapshots that a customer spent in one segment."""
-    dates = snapshot_dates(transactions)
-    snapshots = scorable(customer_snapshots(transactions, customers, dates))
-    segmented = assign_segments(snapshots, centres, by=["snapshot_date"])
-    # Along an unbroken run, month and place in the customer's list advance together, so their difference is constant.
-    place = F.row_number().over(Window.partitionBy("customer_id", "customer_segment").orderBy("snapshot_date"))
-    final = F.max("snapshot_date")
-    return (
-        segmented.withColumn("run", F.add_months("snapshot_date", -place))
-        .groupBy("customer_id", "customer_segment", "run")
-        .agg(
-            F.min("snapshot_date").alias("valid_from"),
-            F.when(final < _span(dates)[1], F.add_months(final, 1)).alias("valid_to"),
-        )
-        .select("customer_id", "valid_from", "valid_to", "customer_segment")
-    )
-
-
-def before_and_now(transactions: DataFrame, customers: DataFrame, days_back: int) -> DataFrame:
-    """Each customer's metrics as the structs ``now``, at the reference time, and ``before``, some days earlier."""
-    now = reference_time(complete_rows(transactions), "transaction_date")
-    moments = {"before": now - days(days_back), "now": now}
-    totals, metrics = [], []
-    for side, moment in moments.items():
-        seen = F.col("transaction_date") < moment
-        totals += [
-            F.max(F.when(seen, F.col("transaction_date"))).alias(f"last_order_{side}"),
-            F.count_if(seen).alias(f"frequency_{side}"),
-            money_sum(F.when(seen, F.col("order_value"))).alias(f"monetary_{side}"),
-        ]
-        metrics.append(
-            F.struct(
-                whole_days(F.coalesce(f"last_order_{side}", "signup_date"), moment).alias("recency"),
-                or_zero(f"frequency_{side}").alias("frequency"),
-                or_zero(f"monetary_{side}").alias("monetary"),
-            ).alias(side)
-        )
-    buyers = valid_orders(transactions).groupBy("customer_id").agg(*totals)
-    return staged(customers.join(buyers, "customer_id", "left").select(*metrics), "before_and_now")
-
-
-def migration(both: DataFrame, centres: DataFrame) -> DataFrame:
-    """Count the customers of :func:`before_and_now` per pair of segments. Each time has its own scaling."""
-    moves = both
-    for side, name in (("before", "from_segment"), ("now", "to_segment")):
-        scaling = fit_scaling(scorable(both.select(f"{side}.*")))
-        segmented = assign_segments(moves.select("*", f"{side}.*"), centres, scaling)
-        moves = segmented.select(*moves.columns, F.col("customer_segment").alias(name))
-    return (
-        moves.groupBy("from_segment", "to_segment")
-        .agg(F.count(F.coalesce("from_segment", "to_segment")).alias("customers"))
-        .where("customers > 0")
-        .withColumn("share_of_from", ratio("customers", F.sum("customers").over(Window.partitionBy("from_segment"))))
-    )
+    has_signup = F.min("frequency").over(Window.partitionBy("customer_id")) == 0
+    return _states(changes.withColumn("has_signup", has_signup).where("has_signup").drop("has_signup"), last)
 
 
-def drift(both: DataFrame) -> DataFrame:
-    """The terms of the population stability index of each metric, over the quintiles of the earlier time."""
-    before, now = (metric_values(scorable(both.select(f"{side}.*"))) for side in ("before", "now"))
-    quintiles = "transform(array(1, 2, 3, 4), g -> (g * population + 4) div 5)"
-    found = values_at(before, ["metric"], quintiles, few_groups=True)
-    edges = found.groupBy("metric").agg(F.collect_list("value").alias("edges"))
-    values = before.withColumn("is_now", F.lit(False)).unionByName(now.withColumn("is_now", F.lit(True)))
-    binned = values.join(F.broadcast(edges), "metric").withColumn(
-        "bin", F.expr(" + ".join(["1", *(f"int(value > edges[{slot}])" for slot in range(4))]))
-    )
-    bins = ", ".join(
-        f"struct({number} AS bin, count_if(bin = {number} AND NOT is_now) AS customers_before,"
-        f" count_if(bin = {number} AND is_now) AS customers_now)"
-        for number in range(1, 6)
-    )
-    counts = binned.groupBy("metric").agg(F.expr(f"array({bins}) AS bins")).select("metric", F.inline("bins"))
-    share_before, share_now = (
-        F.try_divide(F.nullifzero(count), F.sum(count).over(Window.partitionBy("metric")))
-        for count in ("customers_before", "customers_now")
+def _each_snapshot(states: DataFrame, *keep: str) -> DataFrame:
+    """Repeat each state for the snapshots that it lasts. Between orders only the recency changes."""
+    snapshot = F.add_months("state_from", "step")
+    return states.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("months") - 1))).select(
+        snapshot.alias("snapshot_date"),
+        "customer_id",
+        F.datediff(snapshot, "idle_since").alias("recency"),
+        "frequency",
+        "monetary",
+        *keep,
     )
-    return counts.withColumn("drift", (share_now - share_before) * F.ln(share_now / share_before))

@@ -11,44 +11,63 @@ from shopstrata.sources.tables import Shop
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the stored customers and orders break each constraint of the star schema."""
+    """Count the rows of both exports that the star schema would refuse, per column and rule.
+
+    Rules without violations are listed too, so that a monitor always sees the same rows.
+    """
     shop = Shop(spark, data_dir)
     return quality.constraint_violations(shop.transactions, shop.customers)
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer ids that have orders but no customer record, with the revenue at stake."""
+    """List buyers whom the customer table lacks, such as deleted accounts and mistyped ids.
+
+    Their spend shows in the dashboard's total but belongs to no country or segment.
+    """
     shop = Shop(spark, data_dir)
     return quality.orphans(shop.transactions, shop.customers)
 
 
 def orders_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers who ordered before they signed up, and how many of those orders the cohort reports leave out."""
+    """List customers with orders older than their account, a sign of a wrong clock or a merged account.
+
+    ``earlier_month_orders`` are those from before the signup month, which no cohort report shows.
+    """
     shop = Shop(spark, data_dir)
     return quality.early_orders(shop.transactions, shop.customers)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the gap between the export's revenue, the dashboard's total spend and the segmented customers' total."""
+    """Account for every row and amount of the order export, for when finance and marketing totals disagree.
+
+    A row is a ``repeat``, ``incomplete``, from an ``unknown_customer``, from a ``negative_customer`` whose refunds
+    exceed their purchases, or ``segmented``. The dashboard counts the last three, the segment reports only the last.
+    """
     shop = Shop(spark, data_dir)
     return quality.reconcile_revenue(shop.transactions, shop.customers)
 
 
 def duplicate_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that share an email address, which splits one buyer's history and doubles outreach."""
+    """List email addresses behind several accounts, each with its oldest account and their combined orders.
+
+    Such a buyer looks less valuable than they are, and gets every mailing more than once.
+    """
     shop = Shop(spark, data_dir)
     return quality.shared_emails(shop.customers, totals_of(shop))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Misspelt categories and countries, which show as groups of their own in reports and escape dashboard filters."""
+    """List categories and countries that are another one in different case, padding or Unicode form.
+
+    All jobs compare text exactly, so each variant is a group of its own in reports and escapes dashboard filters.
+    """
     shop = Shop(spark, data_dir)
     categories = quality.spelling_variants(shop.transactions, "category")
     return categories.union(quality.spelling_variants(shop.customers, "country"))
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records of each delivered file would be rejected and why, to find the files to ask for again."""
+    """Count each delivered file's sound and rejected records by reason, to find the files to ask for again."""
     shop = Shop(spark, data_dir)
     order_files = quality.file_outcomes(shop.transaction_lines, TRANSACTIONS)
     return order_files.union(quality.file_outcomes(shop.customer_lines, CUSTOMERS))

@@ -25,22 +25,29 @@ def _baskets(shop: Shop) -> DataFrame:
 
 
 def customer_category_affinity(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Each buyer's three strongest categories, to personalize campaigns."""
+    """Rank each buyer's categories by spend and keep the ``top`` ones, to choose what a mailing shows them."""
     return baskets.strongest_categories(_category_totals(Shop(spark, data_dir)), top)
 
 
 def category_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which categories the same customers buy more often than chance suggests."""
+    """For every two categories with a common buyer, tell how strongly buying one points to the other.
+
+    ``confidence`` is the share of the first category's buyers who also bought the second. A ``lift`` above 1 means that
+    this is more than among all buyers.
+    """
     return baskets.pair_affinity(_baskets(Shop(spark, data_dir)))
 
 
 def category_bundles(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
-    """The bundles of two to four categories that at least 1% of buyers have all bought from."""
+    """Find sets of two to four categories worth offering together: ``min_support`` of buyers bought from all."""
     return baskets.frequent_bundles(_baskets(Shop(spark, data_dir)), min_support)
 
 
 def loyalist_recommendations(spark: SparkSession, data_dir: str, segment: str = LOYALISTS) -> DataFrame:
-    """Three untried categories for each Loyalist, going by what other Loyalists buy."""
+    """Suggest up to three new categories to each member of a stored segment, by default the Loyalists.
+
+    A category scores for each of the customer's own by the number of members who bought both.
+    """
     shop = Shop(spark, data_dir)
     totals = staged(_category_totals(shop), "category_totals")
     members = segmented_customers(shop, totals=buyer_totals(totals)).where(F.col("customer_segment") == segment)
@@ -50,7 +57,10 @@ def loyalist_recommendations(spark: SparkSession, data_dir: str, segment: str =
 def welcome_back_campaign(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_spend: Decimal = reports.WIN_BACK_MIN_SPEND
 ) -> DataFrame:
-    """Write ``welcome_back_audience.csv``: all high-spending At Risk customers, each with a category for an offer."""
+    """Write ``welcome_back_audience.csv``, the mailing list of all At Risk customers from ``min_spend`` up.
+
+    Each gets an ``offer_category``, the one that they have spent most on.
+    """
     shop, output = Shop(spark, data_dir), Output(spark, output_dir)
     totals = staged(_category_totals(shop), "category_totals")
     dimension = as_dimension(segmented_customers(shop, totals=buyer_totals(totals)))

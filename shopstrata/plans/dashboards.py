@@ -17,7 +17,11 @@ from shopstrata.sources.tables import Output, Shop
 
 
 def dashboard_order_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``order_measures``: spend, orders, active customers and average order value for every saved view."""
+    """Write ``order_measures``, the sales figures of every saved dashboard view.
+
+    A view without orders shows an average order value of 0 and no other figure. Buyers who are in no segment count
+    unless the view filters on country or segment.
+    """
     shop = Shop(spark, data_dir)
     totals = dashboard.totals_per_order_filter(valid_orders(shop.transactions, "category"), shop.views)
     customers = segmented_customers(shop, "country", totals=dashboard.unfiltered_totals(totals))
@@ -25,7 +29,10 @@ def dashboard_order_measures(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def dashboard_customer_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``customer_measures``: average metrics, revenue share and customer share for every saved view."""
+    """Write ``customer_measures``, the average metrics and the shares of every saved view's customers.
+
+    Only a view's country and segment select customers, and shares are always of the whole customer base.
+    """
     shop = Shop(spark, data_dir)
     measures = dashboard.customer_measures(as_dimension(segmented_customers(shop, "country")), shop.views)
     return Output(spark, output_dir).replace("customer_measures", measures)
@@ -40,7 +47,11 @@ def measures_by_any_slice(
     date_from: date | str | None = None,
     date_to: date | str | None = None,
 ) -> DataFrame:
-    """Any of the ten dashboard measures, grouped and filtered by country, segment, category or date."""
+    """Answer an ad hoc dashboard question: chosen ``measures``, grouped ``by`` attributes, under filters.
+
+    ``where`` maps attributes to the value or values to keep, as in ``{"country": ["Arland"], "year_number": 2024}``.
+    :mod:`shopstrata.operators.measures` defines the measures and attributes.
+    """
     shop = Shop(spark, data_dir)
     orders = staged(valid_orders(shop.transactions, "category"), "orders")
     dimension = as_dimension(segmented_customers(shop, "country", totals=order_totals(orders)))
@@ -48,39 +59,52 @@ def measures_by_any_slice(
 
 
 def mom_spend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total spend per month and its growth over the previous calendar month."""
+    """Give each month's spend and its change from the month before, as a fraction.
+
+    A month without orders is listed and shows -1. A month with nothing to compare with shows 0.
+    """
     return kpis.monthly_growth(valid_orders(Shop(spark, data_dir).transactions))
 
 
 def mom_growth_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-over-month spend growth for every country and category, months without orders included."""
+    """Give the monthly spend and growth of each country and category, to see where a change in the total arose."""
     shop = Shop(spark, data_dir)
     return kpis.sliced_monthly_growth(valid_orders(shop.transactions, "category"), shop.customers)
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four order measures for every combination of month, country and category, with subtotals."""
+    """Compute the sales figures by month, country and category with all subtotals, for a dashboard to drill into.
+
+    Distinct buyers cannot be summed afterwards, so every subtotal has its own row. The ``by_`` flags tell a subtotal
+    from a group whose value is null.
+    """
     shop = Shop(spark, data_dir)
     return kpis.cube(valid_orders(shop.transactions, "category"), shop.customers)
 
 
 def rolling_kpi_trend(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
-    """Daily trend lines of spend, orders, active customers and order value over a trailing 30 days."""
+    """Give each day the sales figures of the ``window_days`` that end with it, which evens out weekday swings."""
     return kpis.rolling_trend(Shop(spark, data_dir).transactions, window_days)
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``calendar``, the gapless date table on which comparisons with the previous month depend."""
+    """Write ``calendar``, a date table of whole years that lets a BI tool step back by a month."""
     every_day = periods.calendar(complete_rows(Shop(spark, data_dir).transactions))
     return Output(spark, output_dir).replace("calendar", every_day)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``daily_buyer_sketches`` and estimate from them the active customers per day, month, year and overall."""
+    """Estimate distinct buyers per day, month, year and overall, to about one percent.
+
+    The job writes ``daily_buyer_sketches``, from which any other span of days can be answered without the orders.
+    """
     daily = sketches.daily_buyer_sketches(complete_rows(Shop(spark, data_dir).transactions))
     return sketches.active_customer_estimates(Output(spark, output_dir).replace("daily_buyer_sketches", daily))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper order values per month and category, which the skewed average hides."""
+    """Estimate the 50th, 90th and 99th percentile of order values per month and category.
+
+    A few bulk orders can double an average, but they leave these almost unchanged.
+    """
     return sketches.order_value_quantiles(valid_orders(Shop(spark, data_dir).transactions, "category"))

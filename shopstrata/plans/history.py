@@ -1,20 +1,17 @@
-"""How customers, scores and segments changed over time."""
+"""How customers, scores and segments changed over time. A look back only ever sees the orders placed before it."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopstrata.operators import snapshots
+from shopstrata.operators import movements, snapshots
 from shopstrata.sources import files
-from shopstrata.sources.tables import Output, Shop, local_table
-
-SNAPSHOT_TABLE = "rfm_snapshots"
-SNAPSHOT_DDL = (
-    "snapshot_date date, customer_id string, recency int, frequency bigint, monetary decimal(20,2),"
-    " r_score int, f_score int, m_score int"
-)
+from shopstrata.sources.layouts import RFM_SNAPSHOTS
+from shopstrata.sources.scratch import scratch_scope
+from shopstrata.sources.tables import Output, Shop
 
 
 def rfm_monthly_backfill(
@@ -26,32 +23,29 @@ def rfm_monthly_backfill(
     replace: bool = False,
     months_per_pass: int = 36,
 ) -> DataFrame:
-    """Rebuild every buyer's metrics and scores as they stood at the start of each month.
+    """Give each buyer the metrics and tile scores that they had on the first of every past month.
 
     ``rfm_snapshots`` has one partition per month. Of the months from ``first_month`` to ``last_month`` (``yyyy-MM``),
     only those that no earlier run finished are written, unless ``replace`` is set. A pass reads the orders once for
     all of its months, and a stop loses at most one pass.
     """
-    transactions = Shop(spark, data_dir).transactions
-    table = Output(spark, output_dir).path(SNAPSHOT_TABLE)
+    transactions, output = Shop(spark, data_dir).transactions, Output(spark, output_dir)
+    table = output.path(RFM_SNAPSHOTS.name)
     wanted = [day for day in snapshots.snapshot_dates(transactions) if _within(day, first_month, last_month)]
     journal = files.Journal(spark, files.child(table, "_finished"))
     partitions = files.list_sizes(spark, table)
     finished = {day for day in journal.latest().get("months", []) if f"snapshot_date={day}" in partitions}
     if replace:
         finished -= set(map(str, wanted))
-    missing = [day for day in wanted if str(day) not in finished]
     journal.record({"months": sorted(finished)})
+    missing = [day for day in wanted if str(day) not in finished]
     for start in range(0, len(missing), months_per_pass):
         months = missing[start : start + months_per_pass]
-        writer = snapshots.scored_snapshots(transactions, months).write.partitionBy("snapshot_date")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+        with scratch_scope(spark):
+            output.replace_partitions(RFM_SNAPSHOTS, snapshots.scored_snapshots(transactions, months))
         finished.update(map(str, months))
         journal.record({"months": sorted(finished)})
-    if not wanted:
-        return local_table(spark, [], SNAPSHOT_DDL)
-    stored = spark.read.schema(SNAPSHOT_DDL).parquet(table)
-    return stored.where(stored.snapshot_date.between(wanted[0], wanted[-1])).select("snapshot_date", *stored.columns[:-1])
+    return output.read(RFM_SNAPSHOTS).where(F.col("snapshot_date").isin(wanted))
 
 
 def _within(day: date, first_month: str | None, last_month: str | None) -> bool:
@@ -60,19 +54,28 @@ def _within(day: date, first_month: str | None, last_month: str | None) -> bool:
 
 
 def segment_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``segment_history``, the periods that each customer spent in each stored segment."""
+    """Write ``segment_history``, which tells in which stored segment a customer was at any past month start.
+
+    A row covers the months from ``valid_from`` up to but not including ``valid_to``, which is null while it lasts.
+    """
     shop = Shop(spark, data_dir)
     periods = snapshots.segment_periods(shop.transactions, shop.customers, shop.centres)
     return Output(spark, output_dir).replace("segment_history", periods)
 
 
 def segment_migration(spark: SparkSession, data_dir: str, days_back: int = 90) -> DataFrame:
-    """How customers moved between the stored segments over the last 90 days."""
+    """Count customers by their stored segment ``days_back`` days ago and today, to see who is rising or slipping.
+
+    A null segment stands for a customer who could not be scored at that moment, usually because they were not yet one.
+    """
     shop = Shop(spark, data_dir)
-    return snapshots.migration(snapshots.before_and_now(shop.transactions, shop.customers, days_back), shop.centres)
+    return movements.migration(movements.before_and_now(shop.transactions, shop.customers, days_back), shop.centres)
 
 
 def rfm_feature_drift(spark: SparkSession, data_dir: str, days_back: int = 90) -> DataFrame:
-    """How far each metric's distribution shifted in 90 days. Drift that sums to over 0.2 usually calls for a refit."""
+    """Compare each metric's distribution today with that of ``days_back`` days ago, in five bins.
+
+    A metric's ``drift`` values add up to its population stability index. Above 0.2, the segments are due for a refit.
+    """
     shop = Shop(spark, data_dir)
-    return snapshots.drift(snapshots.before_and_now(shop.transactions, shop.customers, days_back))
+    return movements.drift(movements.before_and_now(shop.transactions, shop.customers, days_back))

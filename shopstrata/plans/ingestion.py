@@ -20,23 +20,29 @@ from shopstrata.sources.tables import Output, Shop
 
 
 def ingest_transactions_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type each delivered order line, store the sound ones and quarantine the others with a reason."""
+    """Check delivered order lines, and store them as typed rows or in quarantine. Returns each line's outcome."""
     return _ingest(Shop(spark, data_dir).transaction_lines, TRANSACTIONS, Output(spark, output_dir))
 
 
 def ingest_customers_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type each delivered customer line, store the sound ones and quarantine the others with a reason."""
+    """Check delivered customer lines, and store them as typed rows or in quarantine. Returns each line's outcome."""
     return _ingest(Shop(spark, data_dir).customer_lines, CUSTOMERS, Output(spark, output_dir))
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 1) -> DataFrame:
-    """Merge delivered new and corrected orders into the stored orders, and say how each differs from the export."""
+    """Bring the stored orders up to date with the deliveries. The table starts as a copy of the export.
+
+    Returns all orders, each ``inserted``, ``updated`` or ``unchanged`` against the export.
+    """
     shop = Shop(spark, data_dir)
     return _upsert(shop.transactions.distinct(), shop.transaction_lines, TRANSACTIONS, Output(spark, output_dir), runs)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 1) -> DataFrame:
-    """Merge delivered new and changed customers into the stored customers, and say how each differs from the export."""
+    """Bring the stored customers up to date with the deliveries. The table starts as a copy of the export.
+
+    Returns all customers, each ``inserted``, ``updated`` or ``unchanged`` against the export.
+    """
     shop = Shop(spark, data_dir)
     return _upsert(shop.customers, shop.customer_lines, CUSTOMERS, Output(spark, output_dir), runs)
 
@@ -44,7 +50,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
 def rfm_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Keep each buyer's RFM metrics current, recomputing only the buyers that a delivery touches."""
+    """Maintain the table ``buyers`` of RFM metrics, redoing only buyers who gained or lost an order."""
     folder = Output(spark, output_dir).path("rfm_incremental_refresh")
     return with_recency(_refresh(Shop(spark, data_dir), BUYER_TOTALS, folder, runs))
 
@@ -52,7 +58,7 @@ def rfm_incremental_refresh(
 def daily_kpi_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Keep the dashboard's day-by-category table current, replacing only the days that a delivery touches."""
+    """Maintain the table ``daily_kpis`` of sales per day and category, redoing only days whose orders changed."""
     folder = Output(spark, output_dir).path("daily_kpi_incremental_refresh")
     return _refresh(Shop(spark, data_dir), DAILY_BY_CATEGORY, folder, runs)
 

@@ -11,19 +11,19 @@ from shopstrata.sources.tables import Shop
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Learn which buyers will not order in the next 90 days, and test it on the latest 90."""
+    """Give each buyer a probability of staying away for the last ``horizon_days``, beside whether they did."""
     transactions = Shop(spark, data_dir).transactions
     return forecasts.churn(transactions, forecasts.latest_cutoff(transactions, horizon_days), horizon_days)
 
 
 def future_spend_prediction(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Learn each buyer's likely spend in the next 90 days, and test it on the latest 90."""
+    """Forecast what each buyer spends in the last ``horizon_days``, beside what they did spend."""
     transactions = Shop(spark, data_dir).transactions
     return forecasts.future_spend(transactions, forecasts.latest_cutoff(transactions, horizon_days), horizon_days)
 
 
 def next_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend three categories for each repeat buyer's next order, and test it on their latest one."""
+    """Guess three categories for each repeat buyer's latest order from all other orders, beside the true one."""
     orders = valid_orders(Shop(spark, data_dir).transactions, "category")
     training, held_out = next_category.hold_out_last_orders(orders)
     return held_out.join(next_category.pick_categories(training), "customer_id")

@@ -17,17 +17,17 @@ from shopstrata.sources.tables import Shop
 
 
 def rfm_best_customers(spark: SparkSession, data_dir: str, limit: int = reports.BEST_CUSTOMERS) -> DataFrame:
-    """The ten best buyers by RFM score, from the orders alone."""
+    """List the buyers with the highest sum of tile scores, and among those the biggest spenders."""
     return reports.best_customers(tile_scores(buyers(Shop(spark, data_dir))), limit)
 
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each segment's headcount, average recency, frequency and spend, and its share of customers and revenue."""
+    """Describe each stored segment by its size, its average customer and its part of the revenue."""
     return reports.segment_profiles(as_dimension(segmented_customers(Shop(spark, data_dir))))
 
 
 def segment_category_affinity(spark: SparkSession, data_dir: str, top: int = reports.TOP_CATEGORIES) -> DataFrame:
-    """The three categories with the most revenue in each segment."""
+    """Rank what each stored segment spends its money on and keep the ``top`` categories, ties included."""
     shop = Shop(spark, data_dir)
     totals = staged(order_totals(valid_orders(shop.transactions, "category"), "category"), "category_totals")
     return reports.segment_top_categories(totals, segmented_customers(shop, totals=buyer_totals(totals)), top)
@@ -39,23 +39,26 @@ def at_risk_outreach(
     min_spend: Decimal = reports.WIN_BACK_MIN_SPEND,
     limit: int = reports.OUTREACH_SIZE,
 ) -> DataFrame:
-    """The fifty At Risk customers who spent most, with their contact data for a win-back offer."""
+    """List the At Risk customers most worth a personal call: those who spent most, with contact data."""
     shop = Shop(spark, data_dir)
     return reports.outreach_list(as_dimension(scored_segments(shop)), shop.customers, min_spend, limit)
 
 
 def rfm_cell_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and revenue for each RFM cell and segment, to compare the two ways of grouping."""
+    """Count customers and spend per RFM cell and stored segment, to see which cells a segment border cuts."""
     return reports.cell_grid(as_dimension(scored_segments(Shop(spark, data_dir))))
 
 
 def segment_shares_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segments of each country, as shares of the country and of the whole customer base."""
+    """Break each country down by stored segment, in shares of that country and of all customers."""
     return reports.country_shares(as_dimension(segmented_customers(Shop(spark, data_dir), "country")))
 
 
 def segment_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What today's segments contributed to revenue month by month."""
+    """Give the monthly sales figures of the customers who are in each stored segment today.
+
+    Orders of buyers without a segment form a null segment, so that each month's shares add up to 1.
+    """
     shop = Shop(spark, data_dir)
     month = month_of("transaction_date").alias("month_start")
     totals = staged(order_totals(valid_orders(shop.transactions), month), "monthly_totals")

@@ -9,27 +9,36 @@ from shopstrata.sources.tables import Shop
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each monthly signup cohort that buys in each later month."""
+    """Follow everyone who signed up in the same month, and count how many of them order in each month from then.
+
+    ``month_index`` is 0 in the signup month. Members who never ordered count towards the cohort's size.
+    """
     shop = Shop(spark, data_dir)
     return cohorts.retention(shop.transactions, shop.customers)
 
 
 def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each signup cohort has spent per member as it ages."""
+    """Add up each signup cohort's spend month by month, to see when a customer has paid back their acquisition."""
     shop = Shop(spark, data_dir)
     return cohorts.revenue_curve(shop.transactions, shop.customers)
 
 
 def retention_by_first_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which first-purchase categories bring buyers who come back."""
+    """Group buyers by the category of their first order, and give the share who are active each month after it."""
     return cohorts.retention_by_first_category(Shop(spark, data_dir).transactions)
 
 
 def customer_lifecycle_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's buyers and revenue split into new, retained and returned, and the number who lapsed."""
+    """Tell for each month whether sales came from first-time buyers, last month's buyers or those back after a gap.
+
+    ``lapsed_customers`` ordered in the month before but not in this one.
+    """
     return cohorts.lifecycle(Shop(spark, data_dir).transactions)
 
 
 def second_order_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon first-time buyers order again, allowing for those who have not had the time yet."""
+    """Give the share of buyers with a second order by the days since their first, to time a follow-up mailing.
+
+    A buyer who is still waiting counts only for the days that have passed, so a growing shop does not look slow.
+    """
     return cohorts.second_order_curve(Shop(spark, data_dir).transactions)

@@ -12,23 +12,26 @@ from shopstrata.sources.tables import Output, Shop
 
 
 def rfm_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and monetary value of every customer, including those who never ordered."""
+    """Give every known customer their recency, frequency and monetary value. Nobody is left out.
+
+    Without orders, recency runs from the signup, so it can be null or, for the newest accounts, negative.
+    """
     shop = Shop(spark, data_dir)
     return rfm.customer_metrics(totals_of(shop), shop.customers)
 
 
 def rfm_tile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buyer from 1 to 5 on each metric, by five groups of equal size."""
+    """Score every buyer from 1 to 5 on each metric by the tile rule: five groups of equal size."""
     return scores.tile_scores(buyers(Shop(spark, data_dir)))
 
 
 def rfm_quantile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every customer from 1 to 5 on each metric, by the percentile rule of the segmentation job."""
+    """Score every scorable customer from 1 to 5 on each metric by the percentile rule of the segmentation job."""
     return scores.quantile_scores(scorable_customers(Shop(spark, data_dir)))
 
 
 def rfm_scores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score known buyers against the others in their country, so that each market has its own best customers."""
+    """Give known buyers tile scores within their country, so that a large market does not take all top scores."""
     shop = Shop(spark, data_dir)
     metrics = rfm.customer_metrics(totals_of(shop), shop.customers, "country")
     known_buyers = metrics.where("frequency > 0").select("customer_id", "country", *rfm.METRICS)
@@ -36,14 +39,17 @@ def rfm_scores_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every buyer from approximate quintile edges, saved as ``score_edges`` to score later buyers alike."""
+    """Score every buyer against quintile edges from a single pass, saved as ``score_edges`` for later buyers."""
     metrics = buyers(Shop(spark, data_dir))
     edges = Output(spark, output_dir).replace("score_edges", scores.approximate_edges(metrics))
     return scores.scores_from_edges(metrics, edges)
 
 
 def rfm_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross the tile scores with the percentile scores, to show where the two rules disagree."""
+    """Count customers per pair of tile score and percentile score, to explain why two reports differ.
+
+    The rules also cover different people: a null score marks someone whom only the other rule scores.
+    """
     shop = Shop(spark, data_dir)
     totals = staged(totals_of(shop), "buyers")
     by_tiles, by_quantiles = run_together(
@@ -55,22 +61,22 @@ def rfm_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_scaled_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The standardized logarithms on which customers are clustered. Saves ``feature_scaling`` for other rows."""
+    """Give scorable customers the features that they are clustered on, and save the ``feature_scaling``."""
     metrics = scorable_customers(Shop(spark, data_dir))
     scaling = Output(spark, output_dir).replace("feature_scaling", features.fit_scaling(metrics))
     return features.with_features(metrics, scaling).select("customer_id", *features.LOGS, *features.FEATURES)
 
 
 def rfm_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of each metric before and after the logarithm that is meant to remove its skew."""
+    """Summarize each metric raw and as a logarithm, to check that the logarithm makes it fit for clustering."""
     return distributions.skew_profile(scorable_customers(Shop(spark, data_dir)))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of revenue that the top 1 to 100 percent of buyers bring."""
+    """Tell how much the shop depends on its biggest buyers: the spend of the top 1, 2, ... 100 percent."""
     return distributions.concentration(totals_of(Shop(spark, data_dir)))
 
 
 def customer_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repeat buyer's usual time between orders, against which their recency can be judged."""
+    """Give each repeat buyer's mean, median and longest time between orders. A recency far above them is a warning."""
     return gaps.purchase_gaps(Shop(spark, data_dir).transactions)

@@ -29,7 +29,7 @@ MODEL_TABLE = "segment_model"
 def segment_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, starts: int = STARTS, seed: int = SEED
 ) -> DataFrame:
-    """The main job: score all customers, learn four named segments, and write the segmented customer file."""
+    """The main job: score the customers, learn four named segments, and write the segmented customer file."""
     shop = Shop(spark, data_dir)
     return write_segmentation(valid_orders(shop.transactions), shop.customers, Output(spark, output_dir), starts, seed)
 
@@ -78,7 +78,7 @@ def _summary(everyone: DataFrame, model: DataFrame) -> DataFrame:
 def kmeans_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, starts: int = STARTS, seed: int = SEED
 ) -> DataFrame:
-    """Fit the four-cluster model, keeping the best of several starts, and save it as ``segment_model``."""
+    """Learn four clusters from several ``starts``, save the best as ``segment_model`` and return its centres."""
     model = segment_models.fit_segments(scorable_customers(Shop(spark, data_dir)), starts=starts, seed=seed)
     return Output(spark, output_dir).replace(MODEL_TABLE, model).select(*segment_models.CLUSTER_COLUMNS)
 
@@ -96,25 +96,31 @@ def segment_by_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refine the stored centres on today's customers, so that segments keep their identity between runs."""
+    """Move the stored centres to where today's customers are. Unlike a fresh fit, this cannot swap two names."""
     shop = Shop(spark, data_dir)
     return segment_models.refine_centres(scorable_customers(shop), shop.centres)
 
 
 def kmeans_choose_k(spark: SparkSession, data_dir: str, cluster_counts: Sequence[int] = range(2, 9)) -> DataFrame:
-    """Fit models with two to eight clusters, to judge from their sums of squares whether four is the right number."""
+    """Fit one model per cluster count. The count at which the sums of squares stop falling fast is the one to use."""
     return segment_models.compare_cluster_counts(scorable_customers(Shop(spark, data_dir)), cluster_counts)
 
 
 def kmeans_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn four named segments for each country that has at least four different customers."""
+    """Segment each country by a model and scaling of its own, for markets whose prices and habits differ.
+
+    A country with fewer than four different customers is left out.
+    """
     metrics = scorable_customers(Shop(spark, data_dir), "country")
     models = segment_models.fit_segments(metrics, ["country"])
     return segment_models.apply_model(metrics, models, ["country"]).drop("kmeans_cluster")
 
 
 def kmeans_stability(spark: SparkSession, data_dir: str, trials: int = 10, seed: int = SEED) -> DataFrame:
-    """How often each customer keeps their learned segment across other starts and resampled customers."""
+    """Refit on resampled customers ``trials`` times, and tell how often each customer stays in their segment.
+
+    A low ``stability`` marks a customer whom a campaign should not treat as typical of the segment.
+    """
     return stability.under_resampling(scorable_customers(Shop(spark, data_dir)), trials, seed=seed)
 
 
@@ -126,7 +132,7 @@ def segment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every customer the segment of the nearest stored centre and the runner-up, without fitting a model."""
+    """Put each scorable customer in the segment of the nearest stored centre, and name the second nearest."""
     shop = Shop(spark, data_dir)
     return segments.two_nearest_centres(scorable_customers(shop), shop.centres)
 
@@ -136,16 +142,16 @@ def _in_feature_space(shop: Shop) -> DataFrame:
 
 
 def cluster_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the stored segments by their members' means, to check that their names still fit."""
+    """Name the stored segments as if they had been learned. A name that differs marks a centre that is out of date."""
     profiles = segments.profile_clusters(_in_feature_space(Shop(spark, data_dir)), "customer_segment")
     return segments.rank_profiles(profiles, "customer_segment").drop(*SCALING_COLUMNS)
 
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each stored segment is separated from the others, from -1 to 1."""
+    """Rate each stored segment from -1 to 1 by how much nearer its members are to each other than to the next."""
     return segments.silhouettes(_in_feature_space(Shop(spark, data_dir)))
 
 
 def segment_rules(spark: SparkSession, data_dir: str, depth: int = 4) -> DataFrame:
-    """A few thresholds on days, orders and spend that explain the stored segments to marketers."""
+    """Restate the stored segments as a few ranges of days, orders and spend that anyone can apply by hand."""
     return learn_rules(staged(segmented_customers(Shop(spark, data_dir)).drop("customer_id"), "examples"), depth)

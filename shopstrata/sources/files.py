@@ -6,7 +6,7 @@ import json
 import posixpath
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.errors import ConcurrentRunError
@@ -55,10 +55,15 @@ def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
     return len(file_system.globStatus(spark_output)) == len(file_system.listStatus(hadoop_path))
 
 
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all visible files under the paths. No content is read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths)).drop("content")
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A value that changes when a file under the paths is added, removed or rewritten. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    """A value that changes when a file under the paths is added, removed or rewritten."""
+    found = listing(spark, *paths)
+    count, digest = found.agg(F.count("*"), F.bit_xor(F.xxhash64(*found.columns))).first()
     return f"{count}:{digest}"
 
 

@@ -105,6 +105,20 @@ CUSTOMER_DIMENSION = _with_scores("dim_customers_processed", IntegerType(), Deci
 WIDE_CUSTOMER_DIMENSION = Layout(CUSTOMER_DIMENSION.name, SEGMENTED_CUSTOMERS.fields)
 TRANSACTION_FACTS = Layout("fact_transactions", TRANSACTIONS.fields)
 
+RFM_SNAPSHOTS = Layout(
+    "rfm_snapshots",
+    (
+        Field("snapshot_date", DateType()),
+        Field("customer_id", StringType()),
+        Field("recency", IntegerType()),
+        Field("frequency", LongType()),
+        Field("monetary", DecimalType(20, 2)),
+        Field("r_score", IntegerType()),
+        Field("f_score", IntegerType()),
+        Field("m_score", IntegerType()),
+    ),
+)
+
 DELIVERED_LINES = Layout(
     "delivered_lines",
     (

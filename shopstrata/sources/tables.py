@@ -98,14 +98,18 @@ class Output:
         self._overwrite(rows.write.format("parquet").partitionBy(*partition_by), self.path(table))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
+    def replace_partitions(self, layout: layouts.Layout, rows: DataFrame) -> None:
+        """Write the rows to a table partitioned by its key. Partitions for which there are no rows stay as they are."""
+        self._overwrite(rows.write.format("parquet").partitionBy(layout.key), self.path(layout.name), "dynamic")
+
     def replace_csv(self, table: str, rows: DataFrame, titles: Sequence[str] = ()) -> None:
         """Write the rows to ``<table>.csv``, a folder of files with a header, in place of earlier ones."""
         self._overwrite(csv_files.csv_writer(rows, titles or rows.columns), self.path(f"{table}.csv"))
 
-    def _overwrite(self, writer: DataFrameWriter, path: str) -> None:
+    def _overwrite(self, writer: DataFrameWriter, path: str, partition_mode: str = "static") -> None:
         if not files.holds_only_spark_output(self.spark, path):
             raise SettingsError(f"{path} holds files that no job has written. Choose another output folder.")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+        writer.mode("overwrite").option("partitionOverwriteMode", partition_mode).save(path)
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:

@@ -28,7 +28,7 @@ RELEASED, WAITING, ARRIVALS = TRANSACTION_FACTS.name, "waiting_orders", "custome
 def stream_transactions_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Validate order lines as they arrive, quarantine the bad ones and keep the latest version of each order."""
+    """Keep the table ``transactions`` at the last received version of each order, with bad lines in quarantine."""
     folder = Output(spark, output_dir).path("stream_transactions_ingest")
     store = TableStore(spark, folder, deliveries.merge_tables(TRANSACTIONS))
     lines = runner.read_stream(Shop(spark, data_dir), "transaction_csv_lines")
@@ -43,10 +43,10 @@ def stream_transactions_ingest(
 def stream_segment_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Re-segment buyers as new and corrected orders arrive, with the centres and scaling of the job's first start.
+    """Keep the table ``segments`` live as orders are added and corrected, with the scaling of the job's first start.
 
-    Totals are recomputed only for the buyers that a batch touches. Segments are then redone from the stored totals
-    for everyone, because a newer order ages all other buyers.
+    Totals are recomputed only for the buyers that a batch touches. Segments are then redone from the stored totals for
+    everyone, because a newer order ages all other buyers.
     """
     shop = Shop(spark, data_dir)
     tables = {
@@ -81,7 +81,10 @@ def stream_segment_scoring(
 def stream_orders_await_customer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the fact table's foreign key valid by holding each order back until its customer has arrived."""
+    """Load ``fact_transactions`` live, parking orders in ``waiting_orders`` until their customer is known.
+
+    An order is ``immediate`` if its customer was there first, ``delayed`` if it had to wait, or still ``waiting``.
+    """
     shop = Shop(spark, data_dir)
     orders = Table(f"{TRANSACTIONS.ddl}, {deliveries.VERSION_DDL}, released_at timestamp_ntz, status string")
     tables = {

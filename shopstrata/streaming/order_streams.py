@@ -29,7 +29,7 @@ _SALES_DDL = "total_spend decimal(20,2), total_orders bigint"
 def stream_daily_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each day's spend, orders, active customers and average order value live."""
+    """Keep the table ``daily_kpis`` of each day's sales figures live. Buyers are counted exactly."""
     tables = {
         **_SEEN_ORDERS,
         "visits": Table("customer_id string, order_day date", cluster_by="order_day"),
@@ -53,7 +53,7 @@ def stream_daily_kpis(
 def stream_customer_rfm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each buyer's first and last order, recency, frequency and monetary value live."""
+    """Keep the table ``buyers`` of each buyer's order totals live. Recency is added on reading."""
     ddl = "customer_id string, first_order timestamp_ntz, last_order timestamp_ntz, frequency bigint"
     tables = {**_SEEN_ORDERS, "buyers": Table(f"{ddl}, monetary decimal(20,2)")}
     store = TableStore(spark, Output(spark, output_dir).path("stream_customer_rfm"), tables)
@@ -83,7 +83,7 @@ def stream_customer_rfm(
 def stream_cohort_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the cohort retention matrix live, for the customers who were known when the job first started."""
+    """Keep the table ``retention`` live, for the cohorts of customers who were known when the job first started."""
     shop = Shop(spark, data_dir)
     tables = {
         "members": Table("customer_id string, cohort_month date"),
@@ -112,7 +112,7 @@ def stream_cohort_retention(
 def stream_segment_spend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep daily spend per segment live. Customers stay in the segment that they had when the job first started."""
+    """Keep the table ``segment_spend`` of daily sales per segment live, with the segments of the job's first start."""
     shop = Shop(spark, data_dir)
     tables = {
         **_SEEN_ORDERS,
@@ -138,7 +138,7 @@ def stream_segment_spend(
 def stream_comeback_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Flag orders that end more than 200 days of silence, so that win-back outreach can stop.
+    """Keep the table ``alerts`` of orders that end more than 200 days of silence, to call off win-back mailings.
 
     Time is cut into stretches of 200 days. Such a silence cannot lie inside one, so the first order and the last order
     time of each are all that is kept of a buyer. A late order updates its stretch, and the buyer's alerts are redone.

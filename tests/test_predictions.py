@@ -73,8 +73,8 @@ def test_spend_forecast_beats_a_constant(spark, larger_shop):
 def test_orders_after_the_cutoff_do_not_reach_the_model(spark, sample_shop, forecast):
     transactions, cutoff = Shop(spark, sample_shop).transactions, wall_clock(datetime(2025, 1, 1))
     only_past = transactions.where(F.col("transaction_date") < cutoff).repartition(3)
-    full, blind = ([(row[0], row[-1]) for row in forecast(rows, cutoff).collect()] for rows in (transactions, only_past))
-    assert_same_rows(full, blind)
+    full, blind = (forecast(rows, cutoff).collect() for rows in (transactions, only_past))
+    assert_same_rows([(row[0], row[-1]) for row in full], [(row[0], row[-1]) for row in blind])
 
 
 def test_a_history_too_short_to_learn_from_still_gives_forecasts(spark, tmp_path):
