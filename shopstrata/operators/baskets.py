@@ -34,14 +34,14 @@ def strongest_categories(category_totals: DataFrame, top: int = 3) -> DataFrame:
 
 
 def buyer_baskets(purchases: DataFrame) -> DataFrame:
-    """Each buyer's ``basket``, sorted, from any rows with a customer id and a category."""
-    known = purchases.where("category IS NOT NULL")
-    return known.groupBy("customer_id").agg(F.sort_array(F.collect_set("category")).alias("basket"))
+    """Each buyer's sorted ``basket``, counting for 1 of the ``buyers``, from rows with a customer id and a category."""
+    per_buyer = purchases.where("category IS NOT NULL").groupBy("customer_id")
+    return per_buyer.agg(F.sort_array(F.collect_set("category")).alias("basket"), F.lit(1).alias("buyers"))
 
 
 def _distinct_baskets(baskets: DataFrame) -> DataFrame:
-    """Each basket once, with its ``buyers``. The table is small but expands, so it is spread over all cores."""
-    counted = baskets.groupBy("basket").agg(F.count("*").alias("buyers"))
+    """Each basket once, with all its ``buyers``. The table is small but expands, so it is spread over all cores."""
+    counted = baskets.groupBy("basket").agg(F.sum("buyers").alias("buyers"))
     spread = counted.repartition(baskets.sparkSession.sparkContext.defaultParallelism)
     return staged(spread.withColumn("basket_id", F.monotonically_increasing_id()), "baskets")
 
@@ -54,35 +54,53 @@ def _places(size: int) -> list[str]:
     return [f"category_{place}" for place in range(1, size + 1)]
 
 
-def _grow_bundles(distinct_baskets: DataFrame, max_size: int, min_buyers: int) -> list[DataFrame]:
-    """The bundles with at least ``min_buyers``, one table per size from 1 up.
+def _extend(bundles: DataFrame, size: int) -> DataFrame:
+    """Grow each basket's bundles to ``size`` by one of the ``rest``, its categories after the bundle's last."""
+    longer = bundles.select("*", F.posexplode("rest").alias("taken", f"category_{size}"))
+    return longer.select("buyers", *_places(size), F.slice("rest", F.col("taken") + 2, F.size("rest")).alias("rest"))
 
-    A bundle is only ever extended by the categories after its last one in the same basket, and only if it is itself
-    frequent, so rare combinations are cut off before they multiply.
-    """
-    growing, levels = distinct_baskets.selectExpr("buyers", "basket AS rest"), []
-    for size in range(1, max_size + 1):
-        if levels and min_buyers > 1:
-            growing = growing.join(broadcast_if_small(levels[-1].drop("buyers")), _places(size - 1), "left_semi")
-        growing = growing.selectExpr("*", f"posexplode(rest) AS (taken, category_{size})").selectExpr(
-            "buyers", *_places(size), "slice(rest, taken + 2, size(rest)) AS rest"
-        )
-        counts = growing.groupBy(*_places(size)).agg(F.sum("buyers").alias("buyers"))
-        levels.append(staged(counts.where(F.col("buyers") >= min_buyers), "bundles"))
-    return levels
+
+def _singles(distinct_baskets: DataFrame) -> DataFrame:
+    return _extend(distinct_baskets.withColumnRenamed("basket", "rest"), 1)
+
+
+def _count(bundles: DataFrame, size: int, min_buyers: int = 1) -> DataFrame:
+    counts = bundles.groupBy(*_places(size)).agg(F.sum("buyers").alias("buyers"))
+    return staged(counts.where(F.col("buyers") >= min_buyers), "bundles")
+
+
+def _without_rare_categories(distinct_baskets: DataFrame, min_buyers: int) -> DataFrame:
+    """A guest account's basket holds the whole catalogue, most of which can be in no frequent bundle."""
+    frequent = _count(_singles(distinct_baskets), 1, min_buyers).drop("buyers")
+    return (
+        distinct_baskets.withColumn("category_1", F.explode("basket"))
+        .join(broadcast_if_small(frequent), "category_1", "left_semi")
+        .groupBy("basket_id", "buyers")
+        .agg(F.sort_array(F.collect_list("category_1")).alias("basket"))
+    )
 
 
 def frequent_bundles(baskets: DataFrame, min_support: float = 0.01, max_size: int = 4) -> DataFrame:
-    """Sets of two to ``max_size`` categories that lie in the baskets of at least ``min_support`` of all buyers."""
+    """Sets of two to ``max_size`` categories that lie in the baskets of at least ``min_support`` of all buyers.
+
+    As in the Apriori algorithm, only frequent bundles are extended, so rare ones are cut off before they multiply.
+    """
     distinct = _distinct_baskets(baskets)
     buyers = _all_buyers(distinct)
-    _, *levels = _grow_bundles(distinct, max_size, math.ceil(Fraction(str(min_support)) * buyers))
+    min_buyers = math.ceil(Fraction(str(min_support)) * buyers)
+    growing, levels = _singles(_distinct_baskets(_without_rare_categories(distinct, min_buyers))), []
+    for size in range(2, max_size + 1):
+        if levels:
+            growing = growing.join(broadcast_if_small(levels[-1].drop("buyers")), _places(size - 1), "left_semi")
+        growing = _extend(growing, size)
+        levels.append(_count(growing, size, min_buyers))
     bundles = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), levels)
     return bundles.select(*_places(max_size), "buyers", ratio("buyers", F.lit(buyers)).alias("support"))
 
 
-def _both_directions(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr(
+def _common_buyers(distinct_baskets: DataFrame) -> DataFrame:
+    """``buyers_both`` for each ``category`` and ``other_category`` that have any, in both directions."""
+    return _count(_extend(_singles(distinct_baskets), 2), 2).selectExpr(
         "stack(2, category_1, category_2, category_2, category_1) AS (category, other_category)",
         "buyers AS buyers_both",
     )
@@ -91,10 +109,10 @@ def _both_directions(pairs: DataFrame) -> DataFrame:
 def pair_affinity(baskets: DataFrame) -> DataFrame:
     """Confidence and lift for each two categories that share a buyer, in both directions."""
     distinct = _distinct_baskets(baskets)
-    singles, pairs = _grow_bundles(distinct, max_size=2, min_buyers=1)
+    singles = _count(_singles(distinct), 1)
     confidence = F.col("buyers_both") / F.col("buyers")
     return (
-        _both_directions(pairs)
+        _common_buyers(distinct)
         .join(singles.toDF("category", "buyers"), "category")
         .join(singles.toDF("other_category", "other_buyers"), "other_category")
         .select(
@@ -114,11 +132,10 @@ def recommend_untried(baskets: DataFrame, slots: int = 3) -> DataFrame:
     """
     baskets = staged(baskets, "buyer_baskets")
     distinct = _distinct_baskets(baskets)
-    _, pairs = _grow_bundles(distinct, max_size=2, min_buyers=1)
     slot = F.row_number().over(Window.partitionBy("basket_id").orderBy(F.desc("score"), "category"))
     picks = (
         distinct.withColumn("category", F.explode("basket"))
-        .join(broadcast_if_small(_both_directions(pairs)), "category")
+        .join(broadcast_if_small(_common_buyers(distinct)), "category")
         .where("NOT array_contains(basket, other_category)")
         .groupBy("basket_id", F.col("other_category").alias("category"))
         .agg(F.sum("buyers_both").alias("score"))

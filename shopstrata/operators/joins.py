@@ -66,6 +66,11 @@ def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return rows.join(F.broadcast(key_filter), is_set, "left_semi")
 
 
+def among(stored: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi-join for a ``stored`` side that is far larger than ``others``."""
+    return possible_matches(stored, others, keys).join(others, list(keys), "left_semi")
+
+
 def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An anti-join for a ``stored`` side that is far larger than ``rows``."""
     return rows.join(possible_matches(stored.select(*keys), rows, keys), list(keys), "left_anti")

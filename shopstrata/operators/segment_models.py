@@ -18,7 +18,7 @@ from shopstrata.errors import SegmentationError
 from shopstrata.operators import kmeans
 from shopstrata.operators.features import FEATURES, SCALING_COLUMNS, coordinates, fit_scaling, with_features
 from shopstrata.operators.rfm import METRICS
-from shopstrata.operators.segments import SEGMENTS, candidates, rank_profiles, read_centres
+from shopstrata.operators.segments import SEGMENTS, candidate, centre_batches, rank_profiles
 from shopstrata.sources.scratch import staged
 from shopstrata.sources.tables import local_table
 
@@ -57,13 +57,16 @@ def apply_model(metrics: DataFrame, model: DataFrame, by: Sequence[str] = ()) ->
     """Give scorable customers their ``kmeans_cluster`` and ``customer_segment``. Groups without a model drop out."""
     cluster = F.struct("cluster_id", F.array(*CENTRE_COLUMNS).alias("centre"), "customer_segment")
     per_group = model.groupBy(*by, *SCALING_COLUMNS).agg(F.sort_array(F.collect_list(cluster)).alias("clusters"))
-    centres = [coordinates(f"clusters[{index}].centre") for index in range(len(SEGMENTS))]
-    segment = F.expr("clusters[kmeans_cluster].customer_segment")
+    choices = (
+        candidate(coordinates(f"clusters[{at}].centre"), at, F.col("clusters")[at]["customer_segment"])
+        for at in range(len(SEGMENTS))
+    )
     return (
         with_features(metrics, per_group, by)
         .where("clusters IS NOT NULL")
-        .withColumn("kmeans_cluster", F.array_min(candidates(centres))["cluster"])
-        .select(*metrics.columns, "kmeans_cluster", segment.alias("customer_segment"))
+        .withColumn("nearest", F.least(*choices))
+        .withColumns({"kmeans_cluster": F.col("nearest.cluster"), "customer_segment": F.col("nearest.segment")})
+        .select(*metrics.columns, "kmeans_cluster", "customer_segment")
     )
 
 
@@ -82,7 +85,8 @@ def refine_centres(metrics: DataFrame, centres: DataFrame) -> DataFrame:
     groups, _ = _numbered_groups(metrics)
     points = _points(metrics, groups)
     as_customers = centres.withColumnsRenamed({f"centre_{name}": name for name in METRICS})
-    stored = read_centres(with_features(as_customers, groups).dropna(subset=list(FEATURES)))
+    scaled = with_features(as_customers, groups).dropna(subset=list(FEATURES))
+    stored = [centre for batch in centre_batches(scaled) for centre in batch]
     rows = []
     if stored:
         start = kmeans.Start(0, np.array([[centre[name] for name in FEATURES] for centre in stored]))

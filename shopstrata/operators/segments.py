@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from shopstrata.errors import SettingsError
 from shopstrata.functions.columns import nested_literal
 from shopstrata.operators.features import (
     FEATURES,
@@ -19,43 +18,55 @@ from shopstrata.operators.features import (
 )
 from shopstrata.operators.joins import attach
 from shopstrata.operators.rfm import IS_SCORABLE, METRICS
+from shopstrata.sources.scratch import staged
 
 # The segment names, from the least to the most valuable.
 SEGMENTS = ("Lost Customers", "At Risk Customers", "Loyalists", "Champions")
 LOST, AT_RISK, LOYALISTS, CHAMPIONS = SEGMENTS
 
-# Centres are a hand-kept setting and are compiled into the query, which spares a join with every customer.
-MAX_CENTRES = 256
+# Stored centres are compiled into the query, which spares a join with every customer. More take further passes.
+CENTRES_PER_PASS = 32
 
+# Candidates sort by their first field, so the smallest is the nearest, and on a tie the one with the lower number.
+_CANDIDATE = "struct<distance: double, cluster: int, segment: string>"
 
-def read_centres(centres: DataFrame) -> list[Row]:
-    """The stored centres in alphabetical order, which is also the order that breaks ties."""
-    rows = centres.orderBy("customer_segment").take(MAX_CENTRES + 1)
-    if len(rows) > MAX_CENTRES:
-        raise SettingsError(f"segment_centres holds one row per segment; more than {MAX_CENTRES} are not supported.")
-    return rows
+
+def candidate(point: Sequence[str], cluster: int, segment: Column) -> Column:
+    """A centre as one choice for a row: its squared ``distance``, its ``cluster`` number and its ``segment``."""
+    return F.struct(F.expr(squared_distance(point)), F.lit(cluster), segment).cast(_CANDIDATE)
 
 
-def candidates(points: Sequence[Sequence[str]]) -> Column:
-    """A row's ``(distance, cluster)`` for each point. The smallest entry is the nearest, the earlier one on a tie."""
-    entries = ", ".join(f"struct({squared_distance(point)}, {cluster})" for cluster, point in enumerate(points))
-    return F.expr(f"CAST(array({entries}) AS ARRAY<STRUCT<distance: DOUBLE, cluster: INT>>)")
+def centre_batches(centres: DataFrame) -> Iterator[list[Row]]:
+    """The stored centres in alphabetical order, which gives them their numbers."""
+    remaining = centres
+    while batch := remaining.orderBy("customer_segment").take(CENTRES_PER_PASS):
+        yield batch
+        if len(batch) < CENTRES_PER_PASS:
+            return
+        remaining = centres.where(F.col("customer_segment") > batch[-1].customer_segment)
 
 
-def _stored_candidates(centres: list[Row]) -> Column:
-    return candidates([[scaled(str(centre[f"centre_{name}"]), name) for name in METRICS] for centre in centres])
+def _with_nearest(featured: DataFrame, centres: DataFrame, shortlist: Callable[[Column], Column]) -> DataFrame:
+    """Add ``nearest``, the array that ``shortlist`` keeps of the candidates for all stored centres."""
+    rows = featured.withColumn("nearest", nested_literal([], f"array<{_CANDIDATE}>"))
+    for done, batch in enumerate(centre_batches(centres)):
+        numbered = enumerate(batch, start=done * CENTRES_PER_PASS)
+        choices = (candidate(_features_of(centre), at, F.lit(centre.customer_segment)) for at, centre in numbered)
+        rows = staged(rows, "nearest") if done else rows
+        rows = rows.withColumn("nearest", shortlist(F.concat("nearest", F.array(*choices))))
+    return rows
 
 
-def _name(centres: list[Row], cluster: Column) -> Column:
-    return F.get(nested_literal([centre.customer_segment for centre in centres], "array<string>"), cluster)
+def _features_of(centre: Row) -> list[str]:
+    return [scaled(str(centre[f"centre_{name}"]), name) for name in METRICS]
 
 
 def with_nearest_centre(featured: DataFrame, centres: DataFrame) -> DataFrame:
     """Add ``customer_segment`` and its number ``kmeans_cluster``; both are null for rows that cannot be scaled."""
-    stored = read_centres(centres)
-    nearest = F.array_min(_stored_candidates(stored))["cluster"]
-    numbered = featured.withColumn("kmeans_cluster", F.when(F.expr(f"{IS_SCORABLE} AND isnotnull(z_recency)"), nearest))
-    return numbered.withColumn("customer_segment", _name(stored, F.col("kmeans_cluster")))
+    rows = _with_nearest(featured, centres, lambda choices: F.array(F.array_min(choices)))
+    nearest = F.when(F.expr(IS_SCORABLE) & F.isnotnull("z_recency"), F.get("nearest", 0))
+    chosen = {"kmeans_cluster": F.col("nearest.cluster"), "customer_segment": F.col("nearest.segment")}
+    return rows.withColumn("nearest", nearest).withColumns(chosen).drop("nearest")
 
 
 def assign_segments(
@@ -68,15 +79,14 @@ def assign_segments(
 
 def two_nearest_centres(metrics: DataFrame, centres: DataFrame) -> DataFrame:
     """Each customer's segment and the runner-up, with both distances. Close distances mark a borderline customer."""
-    stored = read_centres(centres)
-    ranked = with_features(metrics).withColumn("ranked", F.sort_array(_stored_candidates(stored)))
-    first, second = F.get("ranked", 0), F.get("ranked", 1)
+    ranked = _with_nearest(with_features(metrics), centres, lambda choices: F.slice(F.sort_array(choices), 1, 2))
+    first, second = F.get("nearest", 0), F.get("nearest", 1)
     return ranked.select(
         "customer_id",
         *METRICS,
-        _name(stored, first["cluster"]).alias("customer_segment"),
+        first["segment"].alias("customer_segment"),
         F.sqrt(first["distance"]).alias("distance"),
-        _name(stored, second["cluster"]).alias("runner_up_segment"),
+        second["segment"].alias("runner_up_segment"),
         F.sqrt(second["distance"]).alias("runner_up_distance"),
     )
 
@@ -91,7 +101,7 @@ def profile_clusters(featured: DataFrame, cluster: str) -> DataFrame:
 
 
 def rank_profiles(profiles: DataFrame, cluster: str, by: Sequence[str] = ()) -> DataFrame:
-    """Rank the clusters of each ``by`` group by their value to the shop.
+    """Rank the clusters of each ``by`` group by their value to the shop. ``profiles`` has one row per cluster.
 
     A cluster's raw means are scaled like a customer, and its score is frequency plus monetary minus recency. Exactly
     four clusters get the segment names in rank order.
@@ -115,7 +125,7 @@ def silhouettes(segmented: DataFrame) -> DataFrame:
     shapes = segmented.groupBy("kmeans_cluster").agg(
         F.count("*").alias("size"),
         F.array(*(F.avg(feature) for feature in FEATURES)).alias("mean"),
-        F.expr(" + ".join(f"var_pop({feature})" for feature in FEATURES)).alias("variance"),
+        sum(F.var_pop(feature) for feature in FEATURES).alias("variance"),
     )
     to_members = f"({squared_distance(coordinates('s.mean'))} + s.variance)"
     is_own = "s.kmeans_cluster = kmeans_cluster"

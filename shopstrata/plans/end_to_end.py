@@ -1,13 +1,14 @@
 """The whole run from raw input to finished reports: validate, segment, load the star schema and write five reports.
 
 Each stage reads what the earlier ones wrote and is recorded when it ends. A rerun on the same input files skips the
-finished stages; once an input file changes, all stages run again.
+finished stages; all stages run again once an input file changes or ``redo`` is set. Afterwards the two tables of the
+star schema are views in the session, and also in ``database`` if one is named.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 
 
 def segment_and_report_from_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None, redo: bool = False
 ) -> DataFrame:
     """The whole run from delivered CSV files, with bad lines quarantined. Returns the segmented customers."""
     shop, output = Shop(spark, data_dir), Output(spark, output_dir)
@@ -53,13 +54,13 @@ def segment_and_report_from_csv(
         shop.path("customer_csv_lines"): lambda: _read_delivery(shop.customer_lines, CUSTOMERS, output),
         shop.path("transaction_csv_lines"): lambda: _read_delivery(shop.transaction_lines, TRANSACTIONS, output),
     }
-    _run_stages(output, inputs)
+    _run_stages(output, inputs, redo)
     warehouse.register_star_schema(output, database)
     return output.read(SEGMENTED_CUSTOMERS)
 
 
 def segment_and_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None, redo: bool = False
 ) -> DataFrame:
     """The whole run from the customer and order exports alone. Returns the profiles of the learned segments."""
     shop, output = Shop(spark, data_dir), Output(spark, output_dir)
@@ -67,12 +68,12 @@ def segment_and_report(
         shop.path("dim_customers"): lambda: output.replace(CUSTOMERS.name, shop.customers),
         shop.path("raw_transactions"): lambda: output.replace(TRANSACTIONS.name, with_copies(shop.transactions)),
     }
-    _run_stages(output, inputs)
+    _run_stages(output, inputs, redo)
     warehouse.register_star_schema(output, database)
     return reports.segment_profiles(output.read(WIDE_CUSTOMER_DIMENSION))
 
 
-def _run_stages(output: Output, inputs: dict[str, Callable[[], object]]) -> None:
+def _run_stages(output: Output, inputs: dict[str, Callable[[], object]], redo: bool) -> None:
     """``inputs`` has, for each input path, the step that stores it as the run's customers or transactions."""
     stages = {
         "read": lambda: run_together(output.spark, *inputs.values()),
@@ -82,7 +83,10 @@ def _run_stages(output: Output, inputs: dict[str, Callable[[], object]]) -> None
         "report": lambda: _write_reports(output),
     }
     journal = files.Journal(output.spark, output.path("_stages"))
-    progress = _progress(output.spark, journal, list(inputs))
+    fingerprint = files.fingerprint(output.spark, *inputs)
+    if redo or journal.latest().get("inputs") != fingerprint:
+        journal.record({"inputs": fingerprint, "finished": []})
+    progress = journal.latest()
     for name, run in stages.items():
         if name not in progress["finished"]:
             log.info("Starting stage %s", name)
@@ -92,14 +96,6 @@ def _run_stages(output: Output, inputs: dict[str, Callable[[], object]]) -> None
             journal.record(progress)
 
 
-def _progress(spark: SparkSession, journal: files.Journal, input_paths: Sequence[str]) -> dict:
-    """What earlier runs finished for these very input files."""
-    fingerprint = files.fingerprint(spark, *input_paths)
-    if journal.latest().get("inputs") != fingerprint:
-        journal.record({"inputs": fingerprint, "finished": []})
-    return journal.latest()
-
-
 def _read_delivery(lines: DataFrame, layout: Layout, output: Output) -> None:
     is_ok = F.col("status") == parsing.OK
     parsed = staged(parsing.parse_lines(lines, layout).withColumn("line", F.when(~is_ok, F.col("line"))), "lines")

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from shopstrata.catalog import JOBS
+from shopstrata.incremental import deliveries
 from shopstrata.incremental.store import TableStore
 from shopstrata.plans import history, ingestion
 from shopstrata.sources.files import Journal
@@ -46,8 +47,11 @@ def test_a_rerun_adds_no_rows_and_rejected_lines_keep_their_text(spark, odd_shop
     reasons = {row[0]: row[1] for row in defined("ingest_transactions_csv", odd_shop).fetchall() if row[1] != "ok"}
     lines = shops.odd_tables()["transaction_csv_lines"]
     expected = [(file, text, reasons[line_id]) for line_id, file, _, text in lines if line_id in reasons]
-    quarantine = TableStore(spark, str(tmp_path / "ingest_transactions_csv")).read("quarantined_transactions")
-    assert_same_rows(quarantine.select("file_name", "line", "reason").collect(), expected)
+    store = TableStore(spark, str(tmp_path / "ingest_transactions_csv"))
+    assert_same_rows(store.read("quarantined_transactions").select("file_name", "line", "reason").collect(), expected)
+    audit = defined("delivery_audit", odd_shop).filter("feed = 'transactions'")
+    applied = deliveries.applied_files(store, TRANSACTIONS).collect()
+    assert_same_rows(applied, audit.select("file_name, records, last_received").fetchall())
 
 
 def test_a_correction_can_empty_a_buyer_and_a_day(spark, tmp_path):

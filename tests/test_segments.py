@@ -5,14 +5,16 @@ import itertools
 import logging
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from shopstrata.errors import MissingInputError, SegmentationError, SettingsError
+from shopstrata.catalog import JOBS
+from shopstrata.errors import MissingInputError, SegmentationError
+from shopstrata.operators import segments
 from shopstrata.operators.rfm import METRICS
-from shopstrata.operators.segments import MAX_CENTRES
 from shopstrata.plans import campaigns, segmentation
 from shopstrata.sources.layouts import SEGMENTED_CUSTOMERS
 from tests import brute_force, shops
@@ -94,13 +96,15 @@ def test_one_centre_and_identical_customers(spark, tmp_path, job):
         raw_transactions=[shops.order(name, name, "2024-01-01", "9.99") for name in "AB"],
         segment_centres=shops.CENTRES[:1],
     )
-    assert_matches_definition(getattr(segmentation, job)(spark, data_dir), job, data_dir)
+    assert_matches_definition(JOBS[job](spark, data_dir), job, data_dir)
 
 
-def test_an_oversized_centre_table_is_refused_rather_than_cut(spark, tmp_path):
-    centres = [(f"S{number}", *shops.CENTRES[0][1:]) for number in range(MAX_CENTRES + 1)]
-    with pytest.raises(SettingsError, match="segment_centres"):
-        segmentation.segment_assign(spark, shops.write_shop(tmp_path, segment_centres=centres))
+@pytest.mark.parametrize("job", ["segment_assign", "load_dim_customers_processed"])
+def test_centres_beyond_one_pass_all_count(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(segments, "CENTRES_PER_PASS", 3)
+    centres = [(f"S{number}", 50 * number, 1 + number % 4, Decimal(40 * number)) for number in range(9, 0, -1)]
+    data_dir = shops.write_shop(tmp_path, **shops.odd_tables(), segment_centres=centres)
+    assert_matches_definition(JOBS[job](spark, data_dir), job, data_dir)
 
 
 def test_silhouette_equals_the_one_from_all_pairs(spark, odd_shop):
