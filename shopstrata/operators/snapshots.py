@@ -6,7 +6,8 @@ month with orders to the next. Only in the last step is each state repeated for
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,10 +23,15 @@ from shopstrata.operators.selection import KEY_RANGE, with_key_ranges
 from shopstrata.sources.scratch import staged
 
 
-def snapshot_dates(transactions: DataFrame) -> list[date]:
-    """The first day of each month, from the month after the earliest order's to the month after the latest order's."""
-    first, last = (_first_snapshot_after(bound("transaction_date")) for bound in (F.min, F.max))
-    return complete_rows(transactions).agg(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).first()[0] or []
+def snapshot_dates(transactions: DataFrame) -> dict[date, datetime]:
+    """The first day of each month, from the month after the earliest order's to the month after the latest order's.
+
+    Each comes with the time that the orders reach by then. For the last one, that is still inside the month before.
+    """
+    earliest, latest = F.min("transaction_date"), F.max("transaction_date")
+    months = F.sequence(_first_snapshot_after(earliest), _first_snapshot_after(latest), F.expr("INTERVAL 1 MONTH"))
+    dates, latest_order = complete_rows(transactions).agg(months, latest).first()
+    return {day: min(datetime.combine(day, time.min), latest_order) for day in dates or []}
 
 
 def scored_snapshots(transactions: DataFrame, dates: list[date]) -> DataFrame:
@@ -59,7 +65,7 @@ def _first_snapshot_after(moment: Column) -> Column:
     return F.add_months(month_of(moment), 1)
 
 
-def _span(dates: list[date]) -> tuple[Column, Column]:
+def _span(dates: Collection[date]) -> tuple[Column, Column]:
     return F.lit(min(dates, default=None)).cast("date"), F.lit(max(dates, default=None)).cast("date")
 
 

@@ -26,28 +26,33 @@ def rfm_monthly_backfill(
     """Give each buyer the metrics and tile scores that they had on the first of every past month.
 
     ``rfm_snapshots`` has one partition per month. Of the months from ``first_month`` to ``last_month`` (``yyyy-MM``),
-    only those that no earlier run finished are written, unless ``replace`` is set. A pass reads the orders once for
-    all of its months, and a stop loses at most one pass.
+    a run writes those that are missing and the one that was still open last time; ``replace`` redoes them all, which
+    also takes in late orders. A pass reads the orders once for all of its months, and a stop loses at most one pass.
     """
     transactions, output = Shop(spark, data_dir).transactions, Output(spark, output_dir)
-    table = output.path(RFM_SNAPSHOTS.name)
-    wanted = [day for day in snapshots.snapshot_dates(transactions) if _within(day, first_month, last_month)]
-    journal = files.Journal(spark, files.child(table, "_finished"))
-    partitions = files.list_sizes(spark, table)
-    finished = {day for day in journal.latest().get("months", []) if f"snapshot_date={day}" in partitions}
-    if replace:
-        finished -= set(map(str, wanted))
-    journal.record({"months": sorted(finished)})
-    missing = [day for day in wanted if str(day) not in finished]
-    for start in range(0, len(missing), months_per_pass):
-        months = missing[start : start + months_per_pass]
+    orders_until = snapshots.snapshot_dates(transactions)
+    wanted = [day for day in orders_until if _within(day, first_month, last_month)]
+    journal = files.Journal(spark, files.child(output.path(RFM_SNAPSHOTS.name), "_written"))
+    written = _written_months(output, journal)
+    due = [day for day in wanted if replace or written.get(str(day)) != str(orders_until[day])]
+    for day in due:
+        written.pop(str(day), None)
+    journal.record(written)
+    for start in range(0, len(due), months_per_pass):
+        months = due[start : start + months_per_pass]
         with scratch_scope(spark):
             output.replace_partitions(RFM_SNAPSHOTS, snapshots.scored_snapshots(transactions, months))
-        finished.update(map(str, months))
-        journal.record({"months": sorted(finished)})
+        written |= {str(day): str(orders_until[day]) for day in months}
+        journal.record(written)
     return output.read(RFM_SNAPSHOTS).where(F.col("snapshot_date").isin(wanted))
 
 
+def _written_months(output: Output, journal: files.Journal) -> dict[str, str]:
+    """The snapshots that were finished and are still there, each with how far the orders reached at the time."""
+    partitions = files.list_sizes(output.spark, output.path(RFM_SNAPSHOTS.name))
+    return {day: until for day, until in journal.latest().items() if f"snapshot_date={day}" in partitions}
+
+
 def _within(day: date, first_month: str | None, last_month: str | None) -> bool:
     first, last = (date.fromisoformat(f"{month}-01") if month else day for month in (first_month, last_month))
     return first <= day <= last

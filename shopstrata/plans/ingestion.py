@@ -12,21 +12,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.incremental import deliveries
-from shopstrata.incremental.store import TableStore
+from shopstrata.incremental.store import TableStore, job_store
 from shopstrata.incremental.summaries import BUYER_TOTALS, DAILY_BY_CATEGORY, Summary
 from shopstrata.operators.rfm import with_recency
 from shopstrata.sources.layouts import CUSTOMERS, TRANSACTIONS, Layout
-from shopstrata.sources.tables import Output, Shop
+from shopstrata.sources.tables import Shop
 
 
 def ingest_transactions_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check delivered order lines, and store them as typed rows or in quarantine. Returns each line's outcome."""
-    return _ingest(Shop(spark, data_dir).transaction_lines, TRANSACTIONS, Output(spark, output_dir))
+    return _ingest(Shop(spark, data_dir).transaction_lines, TRANSACTIONS, output_dir)
 
 
 def ingest_customers_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check delivered customer lines, and store them as typed rows or in quarantine. Returns each line's outcome."""
-    return _ingest(Shop(spark, data_dir).customer_lines, CUSTOMERS, Output(spark, output_dir))
+    return _ingest(Shop(spark, data_dir).customer_lines, CUSTOMERS, output_dir)
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 1) -> DataFrame:
@@ -35,7 +35,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
     Returns all orders, each ``inserted``, ``updated`` or ``unchanged`` against the export.
     """
     shop = Shop(spark, data_dir)
-    return _upsert(shop.transactions.distinct(), shop.transaction_lines, TRANSACTIONS, Output(spark, output_dir), runs)
+    return _upsert(shop.transactions.distinct(), shop.transaction_lines, TRANSACTIONS, output_dir, runs)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 1) -> DataFrame:
@@ -44,23 +44,23 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns all customers, each ``inserted``, ``updated`` or ``unchanged`` against the export.
     """
     shop = Shop(spark, data_dir)
-    return _upsert(shop.customers, shop.customer_lines, CUSTOMERS, Output(spark, output_dir), runs)
+    return _upsert(shop.customers, shop.customer_lines, CUSTOMERS, output_dir, runs)
 
 
 def rfm_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
     """Maintain the table ``buyers`` of RFM metrics, redoing only buyers who gained or lost an order."""
-    folder = Output(spark, output_dir).path("rfm_incremental_refresh")
-    return with_recency(_refresh(Shop(spark, data_dir), BUYER_TOTALS, folder, runs))
+    store = job_store(spark, output_dir, "rfm_incremental_refresh", BUYER_TOTALS.tables)
+    return with_recency(_refresh(Shop(spark, data_dir), BUYER_TOTALS, store, runs))
 
 
 def daily_kpi_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
     """Maintain the table ``daily_kpis`` of sales per day and category, redoing only days whose orders changed."""
-    folder = Output(spark, output_dir).path("daily_kpi_incremental_refresh")
-    return _refresh(Shop(spark, data_dir), DAILY_BY_CATEGORY, folder, runs)
+    store = job_store(spark, output_dir, "daily_kpi_incremental_refresh", DAILY_BY_CATEGORY.tables)
+    return _refresh(Shop(spark, data_dir), DAILY_BY_CATEGORY, store, runs)
 
 
 def _commit_each(store: TableStore, lines: DataFrame, runs: int, apply: Callable[[DataFrame], object]) -> None:
@@ -69,25 +69,24 @@ def _commit_each(store: TableStore, lines: DataFrame, runs: int, apply: Callable
             apply(part)
 
 
-def _ingest(lines: DataFrame, layout: Layout, output: Output) -> DataFrame:
-    store = TableStore(output.spark, output.path(f"ingest_{layout.name}_csv"), deliveries.intake_tables(layout))
+def _ingest(lines: DataFrame, layout: Layout, output_dir: str | None) -> DataFrame:
+    store = job_store(lines.sparkSession, output_dir, f"ingest_{layout.name}_csv", deliveries.intake_tables(layout))
     with store.transaction():
         deliveries.take_in(store, lines, layout)
     return deliveries.line_outcomes(store, layout)
 
 
-def _upsert(export: DataFrame, lines: DataFrame, layout: Layout, output: Output, runs: int) -> DataFrame:
-    store = TableStore(output.spark, output.path(f"upsert_{layout.name}"), deliveries.merge_tables(layout))
-    if store.version == 0:
+def _upsert(export: DataFrame, lines: DataFrame, layout: Layout, output_dir: str | None, runs: int) -> DataFrame:
+    store = job_store(lines.sparkSession, output_dir, f"upsert_{layout.name}", deliveries.merge_tables(layout))
+    if store.is_new:
         with store.transaction():
             deliveries.load_export(store, export, layout)
     _commit_each(store, lines, runs, lambda part: deliveries.merge_lines(store, part, layout))
     return deliveries.describe_changes(store.read(layout.name), export, layout)
 
 
-def _refresh(shop: Shop, summary: Summary, folder: str, runs: int) -> DataFrame:
-    store = TableStore(shop.spark, folder, summary.tables)
-    if store.version == 0:
+def _refresh(shop: Shop, summary: Summary, store: TableStore, runs: int) -> DataFrame:
+    if store.is_new:
         with store.transaction():
             summary.build(store, shop.transactions)
     _commit_each(store, shop.transaction_lines, runs, lambda part: summary.apply(store, part))

@@ -24,7 +24,8 @@ WITH tallies AS (
         'customer_id max_length': count(*) FILTER (length(customer_id) > 10),
         'category max_length': count(*) FILTER (length(category) > 50),
         'transaction_id primary_key': count(*) - count(DISTINCT transaction_id),
-        'customer_id foreign_key': count(customer_id) FILTER (customer_id NOT IN (SELECT customer_id FROM dim_customers))
+        'customer_id foreign_key': count(customer_id)
+            FILTER (customer_id NOT IN (SELECT customer_id FROM dim_customers))
     }
     FROM raw_transactions
 )

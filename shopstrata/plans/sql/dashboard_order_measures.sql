@@ -2,7 +2,8 @@ WITH described AS (
     SELECT o.*, country, customer_segment FROM valid_orders o LEFT JOIN segmented_customers USING (customer_id)
 )
 SELECT view_name, sum(order_value)::DECIMAL(20, 2) AS total_spend, nullif(count(transaction_id), 0) AS total_orders,
-       nullif(count(DISTINCT customer_id), 0) AS active_customers, coalesce(avg(order_value), 0)::DOUBLE AS avg_order_value
+       nullif(count(DISTINCT customer_id), 0) AS active_customers,
+       coalesce(avg(order_value), 0)::DOUBLE AS avg_order_value
 FROM report_filters v
 LEFT JOIN described o
   ON (v.country IS NULL OR v.country = o.country)

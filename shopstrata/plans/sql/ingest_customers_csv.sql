@@ -16,5 +16,6 @@ WITH records AS (
            f
     FROM records
 )
-SELECT line_id, status, v[1] AS customer_id, v[2] AS name, v[3] AS email, v[4]::TIMESTAMP AS signup_date, v[5] AS country
+SELECT line_id, status, v[1] AS customer_id, v[2] AS name, v[3] AS email, v[4]::TIMESTAMP AS signup_date,
+       v[5] AS country
 FROM (SELECT *, CASE WHEN status = 'ok' THEN f END AS v FROM judged)

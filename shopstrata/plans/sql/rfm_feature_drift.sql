@@ -1,5 +1,6 @@
 WITH amounts AS (
-    SELECT kind, unnest(['recency', 'frequency', 'monetary']) AS metric, unnest([recency, frequency, monetary]) AS amount
+    SELECT kind, unnest(['recency', 'frequency', 'monetary']) AS metric,
+           unnest([recency, frequency, monetary]) AS amount
     FROM past_metrics
     WHERE kind <> 'month'
 ), covered AS (
@@ -8,7 +9,8 @@ WITH amounts AS (
     FROM amounts
     WHERE kind = 'before'
 ), edges AS (
-    SELECT metric, [min(amount) FILTER (5 * at_or_below >= everyone), min(amount) FILTER (5 * at_or_below >= 2 * everyone),
+    SELECT metric, [min(amount) FILTER (5 * at_or_below >= everyone),
+                    min(amount) FILTER (5 * at_or_below >= 2 * everyone),
                     min(amount) FILTER (5 * at_or_below >= 3 * everyone),
                     min(amount) FILTER (5 * at_or_below >= 4 * everyone)] AS cuts
     FROM covered

@@ -69,11 +69,17 @@ def with_file_details(text: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines from :func:`with_file_details` a ``line_id`` that rises within each file.
+    """Give lines from :func:`with_file_details` their line number in the file as ``line_id``.
 
-    A block has no more lines than bytes, so counting on from its byte offset needs no knowledge of other blocks.
+    Each task's block of a file is numbered by itself and continues from the line count of the blocks before it. The
+    ids thus stay the same when a later run splits the file differently, which is how it recognizes applied lines.
     """
-    block = Window.partitionBy("file_name", "block_start").orderBy("read_order")
-    return lines.withColumn("read_order", F.monotonically_increasing_id()).select(
-        (F.col("block_start") + F.row_number().over(block)).alias("line_id"), "file_name", "received_at", "line"
+    block = ["file_name", "block_start"]
+    up_to_here = F.sum("count").over(Window.partitionBy("file_name").orderBy("block_start"))
+    offsets = lines.groupBy(*block).count().select(*block, (up_to_here - F.col("count")).alias("lines_before"))
+    return (
+        lines.withColumn("read_order", F.monotonically_increasing_id())
+        .withColumn("in_block", F.row_number().over(Window.partitionBy(*block).orderBy("read_order")))
+        .join(offsets, block)
+        .select((F.col("lines_before") + F.col("in_block")).alias("line_id"), "file_name", "received_at", "line")
     )

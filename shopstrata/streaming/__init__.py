@@ -2,7 +2,8 @@
 
 No row is ever too late and a repeat can come at any time, so there is no watermark after which anything could be
 forgotten. State that grows with the whole history is therefore kept in Parquet tables rather than in the executors'
-state stores: it is compressed, read only for the periods that a batch touches, and unaffected by a lost executor.
+state stores: it is compressed, read only for the periods that a batch touches, and unaffected by a lost executor. It
+also lets a batch combine copies before the shuffle, where a streaming ``dropDuplicates`` would send all to one task.
 
 Each batch changes the state and the result in one commit, and applying it again changes nothing. A restart, even one
 without the stream's checkpoint, can neither lose nor double a row.

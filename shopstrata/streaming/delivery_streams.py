@@ -2,35 +2,26 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.functions.dates import wall_clock
-from shopstrata.incremental import deliveries
-from shopstrata.incremental.store import Table, TableStore
+from shopstrata.incremental import deliveries, releases
+from shopstrata.incremental.store import Table, job_store
 from shopstrata.incremental.summaries import BUYER_TOTALS
 from shopstrata.operators.features import SCALING_COLUMNS, fit_scaling
-from shopstrata.operators.joins import lookup, possible_matches
-from shopstrata.operators.parsing import as_versions, latest_versions
 from shopstrata.operators.rfm import with_recency
 from shopstrata.operators.segments import assign_segments
 from shopstrata.plans.populations import scorable_customers
-from shopstrata.sources.layouts import CUSTOMERS, SEGMENT_CENTRES, TRANSACTION_FACTS, TRANSACTIONS
-from shopstrata.sources.scratch import staged
-from shopstrata.sources.tables import Output, Shop
+from shopstrata.sources.layouts import CUSTOMERS, SEGMENT_CENTRES, TRANSACTIONS
+from shopstrata.sources.tables import Shop
 from shopstrata.streaming import runner
 
-RELEASED, WAITING, ARRIVALS = TRANSACTION_FACTS.name, "waiting_orders", "customer_arrivals"
-
 
 def stream_transactions_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the table ``transactions`` at the last received version of each order, with bad lines in quarantine."""
-    folder = Output(spark, output_dir).path("stream_transactions_ingest")
-    store = TableStore(spark, folder, deliveries.merge_tables(TRANSACTIONS))
+    store = job_store(spark, output_dir, "stream_transactions_ingest", deliveries.merge_tables(TRANSACTIONS))
     lines = runner.read_stream(Shop(spark, data_dir), "transaction_csv_lines")
 
     def apply(batch: DataFrame) -> None:
@@ -57,7 +48,7 @@ def stream_segment_scoring(
             "customer_id string, recency int, frequency bigint, monetary decimal(20,2), customer_segment string"
         ),
     }
-    store = TableStore(spark, Output(spark, output_dir).path("stream_segment_scoring"), tables)
+    store = job_store(spark, output_dir, "stream_segment_scoring", tables)
     lines = runner.read_stream(shop, "transaction_csv_lines")
 
     def resegment() -> None:
@@ -68,7 +59,7 @@ def stream_segment_scoring(
         BUYER_TOTALS.apply(store, runner.delivered_lines(batch, lines))
         resegment()
 
-    if store.version == 0:
+    if store.is_new:
         with store.transaction():
             BUYER_TOTALS.build(store, shop.transactions)
             store.append("scaling", fit_scaling(scorable_customers(shop, totals=store.read(BUYER_TOTALS.name))))
@@ -86,18 +77,8 @@ def stream_orders_await_customer(
     An order is ``immediate`` if its customer was there first, ``delayed`` if it had to wait, or still ``waiting``.
     """
     shop = Shop(spark, data_dir)
-    orders = Table(f"{TRANSACTIONS.ddl}, {deliveries.VERSION_DDL}, released_at timestamp_ntz, status string")
-    tables = {
-        **deliveries.intake_tables(TRANSACTIONS),
-        **deliveries.intake_tables(CUSTOMERS),
-        ARRIVALS: Table("customer_id string, arrived_at timestamp_ntz"),
-        RELEASED: orders,
-        WAITING: orders,
-    }
-    store = TableStore(spark, Output(spark, output_dir).path("stream_orders_await_customer"), tables)
-    if store.version == 0:
-        with store.transaction():
-            store.append(ARRIVALS, shop.customers.withColumn("arrived_at", wall_clock(None)))
+    tables = {**deliveries.intake_tables(TRANSACTIONS), **deliveries.intake_tables(CUSTOMERS), **releases.TABLES}
+    store = job_store(spark, output_dir, "stream_orders_await_customer", tables)
     feeds = {
         TRANSACTIONS: runner.read_stream(shop, "transaction_csv_lines"),
         CUSTOMERS: runner.read_stream(shop, "customer_csv_lines"),
@@ -108,41 +89,12 @@ def stream_orders_await_customer(
             deliveries.take_in(store, runner.delivered_lines(batch.where(F.col("feed") == layout.name), lines), layout)
             for layout, lines in feeds.items()
         )
-        _release(store, new_orders, _record_arrivals(store, new_customers))
+        releases.apply(store, new_orders, new_customers)
 
+    if store.is_new:
+        with store.transaction():
+            releases.load_known_customers(store, shop.customers)
     order_lines, customer_lines = (lines.withColumn("feed", F.lit(layout.name)) for layout, lines in feeds.items())
     runner.run(order_lines.unionByName(customer_lines, allowMissingColumns=True), store, apply, interval)
-    every_order = store.read(RELEASED).unionByName(store.read(WAITING))
+    every_order = store.read(releases.RELEASED).unionByName(store.read(releases.WAITING))
     return every_order.select("transaction_id", "customer_id", "order_value", "released_at", "status")
-
-
-def _record_arrivals(store: TableStore, customers: DataFrame) -> DataFrame:
-    """Keep when each customer first arrived, null for those known from the start. Returns the ids that changed."""
-    earliest = customers.groupBy("customer_id").agg(F.min("received_at").alias("arrived_at"))
-    known = possible_matches(store.read(ARRIVALS), customers, ["customer_id"]).toDF("known_id", "known_since")
-    no_news = F.expr("customer_id = known_id AND (known_since IS NULL OR known_since <= arrived_at)")
-    changed = staged(earliest.join(known, no_news, "left_anti"), "arrivals")
-    store.take(ARRIVALS, changed.select("customer_id"))
-    return store.append(ARRIVALS, changed).select("customer_id")
-
-
-def _release(store: TableStore, new_orders: DataFrame, changed_customers: DataFrame) -> None:
-    """Decide again on every order that has a new line or whose customer has a new arrival time."""
-    delivered = as_versions(new_orders, TRANSACTIONS)
-    reopened = [
-        store.take(table, keys).select(*delivered.columns)
-        for table in (RELEASED, WAITING)
-        for keys in (new_orders.select("transaction_id"), changed_customers)
-    ]
-    latest = staged(latest_versions(reduce(DataFrame.union, reopened, delivered), TRANSACTIONS), "reopened")
-    customers = possible_matches(store.read(ARRIVALS), latest, ["customer_id"]).withColumn("is_known", F.lit(True))
-    decided = (
-        lookup(latest, customers, "customer_id", "transaction_id")
-        .selectExpr("*", "if(is_known, greatest(received_at, arrived_at), NULL) AS released_at")
-        .selectExpr(
-            "*",
-            "CASE WHEN released_at IS NULL THEN 'waiting' WHEN released_at > received_at THEN 'delayed'"
-            " ELSE 'immediate' END AS status",
-        )
-    )
-    store.append_either(F.isnotnull("released_at"), RELEASED, WAITING, decided.drop("arrived_at", "is_known"))

@@ -1,26 +1,28 @@
-"""Live tables over the order export, in which a repeated order is an exact copy."""
+"""Live tables over the order export, in which a repeated order is an exact copy.
+
+Sums and counts grow by what is new in a batch: the orders not seen before, and for a count of distinct buyers, the
+pairs of buyer and period not seen before.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.functions.dates import day_of, days, whole_days
-from shopstrata.incremental.store import Table, TableStore
-from shopstrata.operators import cohorts
+from shopstrata.functions.dates import day_of
+from shopstrata.incremental.store import Table, TableStore, job_store
+from shopstrata.operators import cohorts, comebacks
 from shopstrata.operators.joins import not_among
 from shopstrata.operators.kpis import with_order_value
 from shopstrata.operators.orders import ORDER_COLUMNS, complete_rows, order_totals
 from shopstrata.operators.periods import in_same_periods
 from shopstrata.operators.rfm import with_recency
 from shopstrata.plans.populations import segmented_customers
-from shopstrata.sources.tables import Output, Shop
+from shopstrata.sources.tables import Shop
 from shopstrata.streaming import runner
 
-SILENCE_DAYS = 200
-
 _ORDER_DDL = "transaction_id string, customer_id string, transaction_date timestamp_ntz, order_value decimal(10,2)"
 _SEEN_ORDERS = {"orders": Table(f"{_ORDER_DDL}, order_day date", cluster_by="order_day")}
 _SALES_DDL = "total_spend decimal(20,2), total_orders bigint"
@@ -35,7 +37,7 @@ def stream_daily_kpis(
         "visits": Table("customer_id string, order_day date", cluster_by="order_day"),
         "daily_kpis": Table(f"order_day date, {_SALES_DDL}, active_customers bigint, avg_order_value double"),
     }
-    store = TableStore(spark, Output(spark, output_dir).path("stream_daily_kpis"), tables)
+    store = job_store(spark, output_dir, "stream_daily_kpis", tables)
     add_up = _adding(["order_day"], ["total_spend", "total_orders", "active_customers"])
 
     def apply(batch: DataFrame) -> None:
@@ -56,7 +58,7 @@ def stream_customer_rfm(
     """Keep the table ``buyers`` of each buyer's order totals live. Recency is added on reading."""
     ddl = "customer_id string, first_order timestamp_ntz, last_order timestamp_ntz, frequency bigint"
     tables = {**_SEEN_ORDERS, "buyers": Table(f"{ddl}, monetary decimal(20,2)")}
-    store = TableStore(spark, Output(spark, output_dir).path("stream_customer_rfm"), tables)
+    store = job_store(spark, output_dir, "stream_customer_rfm", tables)
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("customer_id").agg(
@@ -94,8 +96,8 @@ def stream_cohort_retention(
             " retention_rate_pct decimal(5,2)"
         ),
     }
-    store = TableStore(spark, Output(spark, output_dir).path("stream_cohort_retention"), tables)
-    if store.version == 0:
+    store = job_store(spark, output_dir, "stream_cohort_retention", tables)
+    if store.is_new:
         with store.transaction():
             store.append("sizes", cohorts.cohort_sizes(store.append("members", cohorts.cohort_members(shop.customers))))
     add_up = _adding(["cohort", "total_signup_size", "month_index"], ["active_customers"])
@@ -119,8 +121,8 @@ def stream_segment_spend(
         "segments": Table("customer_id string, customer_segment string"),
         "segment_spend": Table(f"order_day date, customer_segment string, {_SALES_DDL}"),
     }
-    store = TableStore(spark, Output(spark, output_dir).path("stream_segment_spend"), tables)
-    if store.version == 0:
+    store = job_store(spark, output_dir, "stream_segment_spend", tables)
+    if store.is_new:
         with store.transaction():
             store.append("segments", segmented_customers(shop))
     add_up = _adding(["order_day", "customer_segment"], ["total_spend", "total_orders"])
@@ -140,41 +142,23 @@ def stream_comeback_alerts(
 ) -> DataFrame:
     """Keep the table ``alerts`` of orders that end more than 200 days of silence, to call off win-back mailings.
 
-    Time is cut into stretches of 200 days. Such a silence cannot lie inside one, so the first order and the last order
-    time of each are all that is kept of a buyer. A late order updates its stretch, and the buyer's alerts are redone.
+    The alerts of every buyer in a batch are redone, because a late order can fall into a silence and end it earlier.
     """
     tables = {
         "stretches": Table(f"{_ORDER_DDL}, last_order timestamp_ntz"),
         "alerts": Table(f"{_ORDER_DDL}, previous_order timestamp_ntz, silent_days int"),
     }
-    store = TableStore(spark, Output(spark, output_dir).path("stream_comeback_alerts"), tables)
+    store = job_store(spark, output_dir, "stream_comeback_alerts", tables)
 
     def apply(batch: DataFrame) -> None:
-        arrived = _stretches(batch.withColumn("last_order", F.col("transaction_date")))
-        histories = store.merge("stretches", arrived, "customer_id", _stretches)
+        histories = store.merge("stretches", comebacks.stretches_of(batch), "customer_id", comebacks.combine_stretches)
         store.take("alerts", histories.select("customer_id"))
-        store.append("alerts", _comebacks(histories))
+        store.append("alerts", comebacks.alerts(histories))
 
     runner.run(_order_stream(Shop(spark, data_dir)), store, apply, interval)
     return store.read("alerts")
 
 
-def _stretches(rows: DataFrame) -> DataFrame:
-    stretch = F.floor(F.unix_date(day_of("transaction_date")) / SILENCE_DAYS)
-    opener = F.min(F.struct("transaction_date", "transaction_id", "order_value"))
-    ends = rows.groupBy("customer_id", stretch).agg(opener.alias("opener"), F.max("last_order").alias("last_order"))
-    return ends.select("customer_id", "opener.*", "last_order")
-
-
-def _comebacks(stretches: DataFrame) -> DataFrame:
-    previous = F.lag("last_order").over(Window.partitionBy("customer_id").orderBy("transaction_date"))
-    return (
-        stretches.withColumn("previous_order", previous)
-        .where(F.col("transaction_date") > F.col("previous_order") + days(SILENCE_DAYS))
-        .withColumn("silent_days", whole_days("previous_order", "transaction_date"))
-    )
-
-
 def _order_stream(shop: Shop) -> DataFrame:
     return complete_rows(runner.read_stream(shop, "raw_transactions")).select(*ORDER_COLUMNS)
 
@@ -193,4 +177,5 @@ def _new_orders(store: TableStore, batch: DataFrame) -> DataFrame:
 
 
 def _adding(keys: Sequence[str], amounts: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds up the amounts per key, be they stored totals, increments or both."""
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))

@@ -86,3 +86,15 @@ def test_backfill_writes_only_missing_months_and_replaces_one_alone(spark, odd_s
     assert [month for month, files in month_files().items() if files != complete[month]] == ["2024-02"]
     everything = history.rfm_monthly_backfill(spark, odd_shop, str(tmp_path))
     assert_matches_definition(everything, "rfm_monthly_backfill", odd_shop)
+
+
+def test_backfill_redoes_a_snapshot_that_was_taken_before_its_month_had_ended(spark, tmp_path):
+    def frequencies_after(*days: str) -> list:
+        shops.add_rows(tmp_path, "raw_transactions", [shops.order(day, "A", day, "5") for day in days])
+        result = history.rfm_monthly_backfill(spark, str(tmp_path), str(tmp_path / "output"))
+        return [row.frequency for row in sorted(result.collect())]
+
+    assert frequencies_after("2024-01-10", "2024-02-10") == [1, 2]
+    closed = set(tmp_path.glob("output/rfm_snapshots/snapshot_date=2024-02-01/*"))
+    assert frequencies_after("2024-02-20", "2024-03-10") == [1, 3, 4]
+    assert closed and all(path.exists() for path in closed)

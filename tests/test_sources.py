@@ -45,13 +45,13 @@ def test_a_csv_export_with_a_wrong_header_or_value_fails(spark, tmp_path, text):
         Shop(spark, str(tmp_path)).customers.collect()
 
 
-def test_line_ids_rise_through_a_file_that_many_tasks_read(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "500"})
+@pytest.mark.parametrize("bytes_per_task", ["500", "1700", "128m"])
+def test_line_ids_are_line_numbers_however_a_file_is_split(spark, tmp_path, configure, bytes_per_task):
+    configure({"spark.sql.files.maxPartitionBytes": bytes_per_task})
     lines = [",".join(TRANSACTIONS.titles), *("" if number % 3 else f"line {number}" for number in range(1000))]
     (tmp_path / "transaction_csv_lines.csv").write_text("\n".join(lines) + "\n")
-    rows = sorted(Shop(spark, str(tmp_path)).transaction_lines.collect())
-    assert [row.line for row in rows] == lines
-    assert len({row.line_id for row in rows}) == len(lines)
+    rows = Shop(spark, str(tmp_path)).transaction_lines.select("line_id", "line").collect()
+    assert sorted(rows) == list(enumerate(lines, start=1))
 
 
 @pytest.mark.parametrize("foreign_file", ["calendar", "calendar/notes.txt", "calendar/.settings"])

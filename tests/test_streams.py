@@ -12,6 +12,7 @@ from pathlib import Path
 import pytest
 
 from shopstrata.catalog import JOBS
+from shopstrata.incremental.releases import RELEASED, WAITING
 from shopstrata.incremental.store import TableStore
 from shopstrata.sources.files import Journal
 from shopstrata.sources.layouts import CUSTOMERS, TRANSACTIONS
@@ -69,7 +70,7 @@ def test_an_order_from_a_csv_file_waits_for_its_customer(spark, tmp_path):
         delivery_streams.stream_orders_await_customer(spark, str(tmp_path), str(tmp_path / "output"))
         store = TableStore(spark, str(tmp_path / "output" / "stream_orders_await_customer"))
         assert store.read("quarantined_customers").select("line", "reason").collect() == [("made-up junk", "malformed")]
-        tables = (store.read(table) for table in (delivery_streams.RELEASED, delivery_streams.WAITING))
+        tables = (store.read(table) for table in (RELEASED, WAITING))
         return tuple(sorted(table.select("transaction_id", "released_at", "status").collect()) for table in tables)
 
     shops.add_rows(tmp_path, "dim_customers", [shops.customer("OLD")])
