@@ -1,7 +1,8 @@
-"""Forecasts of each buyer's next months, made as of a past cutoff so that they can be checked against what followed.
+"""Forecasts of what each buyer does in the horizon after a cutoff.
 
 The models learn on the period that ends at the cutoff, from buyers as they stood at its start, and are then applied to
-buyers as they stand at the cutoff. Orders from the cutoff on only ever serve as the answer.
+buyers as they stand at the cutoff. Orders from the cutoff on only ever serve as the answer, so a cutoff in the past
+shows how good the forecast from today will be.
 """
 
 from __future__ import annotations
@@ -94,6 +95,15 @@ def _chance_of_ordering(earlier: DataFrame) -> Column:
     return _fit(earlier, "orders_ahead > 0", "binomial", without_history=0.5)
 
 
+def _typical_spend(earlier: DataFrame, chance_of_ordering: Column) -> Column:
+    """The chance of ordering at all, times the log spend expected of a buyer who does, turned back into money.
+
+    Logarithms keep a few resellers from deciding the fit. The result is typical of a buyer and does not sum to revenue.
+    """
+    if_ordering = _fit(earlier.where("orders_ahead > 0"), "log1p(greatest(spend_ahead, 0))", "gaussian", 0.0)
+    return F.expm1(chance_of_ordering * F.greatest(if_ordering, F.lit(0.0)))
+
+
 def churn(transactions: DataFrame, cutoff: Column, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Each buyer's probability of not ordering in the horizon after the cutoff, and whether they did not."""
     earlier, current = _examples(transactions, cutoff, horizon_days)
@@ -106,17 +116,24 @@ def churn(transactions: DataFrame, cutoff: Column, horizon_days: int = HORIZON_D
 
 
 def future_spend(transactions: DataFrame, cutoff: Column, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each buyer's likely spend in the horizon after the cutoff, and what they did spend.
-
-    The chance of ordering at all is multiplied by the log spend expected of a buyer who does. Working in logarithms
-    keeps a few resellers from deciding the fit; it gives a typical amount per buyer, not one that sums to revenue.
-    """
+    """Each buyer's likely spend in the horizon after the cutoff, and what they did spend."""
     earlier, current = _examples(transactions, cutoff, horizon_days)
-    if_ordering = _fit(earlier.where("orders_ahead > 0"), "log1p(greatest(spend_ahead, 0))", "gaussian", 0.0)
-    log_spend = _chance_of_ordering(earlier) * F.greatest(if_ordering, F.lit(0.0))
     return current.select(
         "customer_id",
         "past_spend",
         F.col("spend_ahead").alias("actual_spend"),
-        F.expm1(log_spend).alias("predicted_spend"),
+        _typical_spend(earlier, _chance_of_ordering(earlier)).alias("predicted_spend"),
+    )
+
+
+def from_today(transactions: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Both forecasts for the horizon that starts at the reference time."""
+    earlier, current = _examples(transactions, latest_cutoff(transactions, horizon_days=0), horizon_days)
+    chance = _chance_of_ordering(earlier)
+    return current.select(
+        "customer_id",
+        "recency",
+        "past_spend",
+        (1 - chance).alias("churn_probability"),
+        _typical_spend(earlier, chance).alias("predicted_spend"),
     )

@@ -54,6 +54,24 @@ def migration(both: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
+def outcomes(both: DataFrame, centres: DataFrame) -> DataFrame:
+    """What the members of each segment at the earlier moment of :func:`before_and_now` have ordered since."""
+    before = both.select("before.*", "now")
+    orders, spend = (F.col(f"now.{name}") - F.col(name) for name in ("frequency", "monetary"))
+    return (
+        assign_segments(scorable(before), centres)
+        .groupBy("customer_segment")
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if(orders > 0).alias("active_customers"),
+            F.sum(orders).alias("total_orders"),
+            money_sum(spend).alias("total_spend"),
+        )
+        .withColumn("active_share", ratio("active_customers", "customers"))
+        .withColumn("spend_per_customer", ratio("total_spend", "customers"))
+    )
+
+
 def drift(both: DataFrame) -> DataFrame:
     """The terms of the population stability index of each metric, over the quintiles of the earlier moment."""
     before, now = (metric_values(scorable(both.select(f"{side}.*"))) for side in ("before", "now"))

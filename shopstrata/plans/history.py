@@ -77,6 +77,15 @@ def segment_migration(spark: SparkSession, data_dir: str, days_back: int = 90) -
     return movements.migration(movements.before_and_now(shop.transactions, shop.customers, days_back), shop.centres)
 
 
+def segment_outcomes(spark: SparkSession, data_dir: str, days_back: int = 90) -> DataFrame:
+    """Tell what the members of each stored segment ``days_back`` days ago have ordered since.
+
+    This shows whether the segments foretell anything, and is the level that a campaign on one of them has to beat.
+    """
+    shop = Shop(spark, data_dir)
+    return movements.outcomes(movements.before_and_now(shop.transactions, shop.customers, days_back), shop.centres)
+
+
 def rfm_feature_drift(spark: SparkSession, data_dir: str, days_back: int = 90) -> DataFrame:
     """Compare each metric's distribution today with that of ``days_back`` days ago, in five bins.
 

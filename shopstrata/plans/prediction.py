@@ -1,4 +1,4 @@
-"""Predictions per buyer. Each comes with what really happened in a period that the model has not seen."""
+"""Predictions per buyer: for the time ahead, and for a past that the model has not seen, to show how good they are."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ from shopstrata.operators.orders import valid_orders
 from shopstrata.sources.tables import Shop
 
 
+def buyer_outlook(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Forecast each buyer's churn and spend for the coming ``horizon_days``, to choose whom to approach now."""
+    return forecasts.from_today(Shop(spark, data_dir).transactions, horizon_days)
+
+
 def churn_prediction(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Give each buyer a probability of staying away for the last ``horizon_days``, beside whether they did."""
     transactions = Shop(spark, data_dir).transactions

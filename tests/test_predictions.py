@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shopstrata.catalog import jobs_in
 from shopstrata.functions.dates import wall_clock
 from shopstrata.operators import forecasts
 from shopstrata.plans import prediction
@@ -77,6 +78,20 @@ def test_orders_after_the_cutoff_do_not_reach_the_model(spark, sample_shop, fore
     assert_same_rows([(row[0], row[-1]) for row in full], [(row[0], row[-1]) for row in blind])
 
 
+def test_an_outlook_made_in_the_past_comes_true(spark, larger_shop, tmp_path):
+    cutoff, buyers = split_at_cutoff(larger_shop)
+    known_then = [row[:6] for row in defined("valid_orders", larger_shop).fetchall() if row[2] < cutoff]
+
+    result = prediction.buyer_outlook(spark, shops.write_shop(tmp_path, raw_transactions=known_then)).toPandas()
+
+    assert sorted(result.customer_id) == sorted(buyers)
+    later = [buyers[buyer][1] for buyer in result.customer_id]
+    churned = np.array([not orders for orders in later])
+    assert ((result.churn_probability - churned) ** 2).mean() <= 0.8 * churned.var()
+    spend = np.log1p([max(0.0, float(sum(order[2] for order in orders))) for orders in later])
+    assert np.sqrt(((np.log1p(result.predicted_spend) - spend) ** 2).mean()) <= 0.85 * spend.std()
+
+
 def test_a_history_too_short_to_learn_from_still_gives_forecasts(spark, tmp_path):
     orders = [shops.order("T1", "A", "2024-01-01", "5.00"), shops.order("T2", "B", "2024-04-15", "5.00")]
     data_dir = shops.write_shop(tmp_path, raw_transactions=orders)
@@ -84,9 +99,9 @@ def test_a_history_too_short_to_learn_from_still_gives_forecasts(spark, tmp_path
     assert prediction.future_spend_prediction(spark, data_dir).collect() == [("A", 5, 0, 0.0)]
 
 
-@pytest.mark.parametrize("job", ["churn_prediction", "future_spend_prediction", "next_category_prediction"])
+@pytest.mark.parametrize("job", jobs_in(prediction).values())
 def test_no_orders_give_no_predictions(spark, shop_without_orders, job):
-    assert getattr(prediction, job)(spark, shop_without_orders).collect() == []
+    assert job(spark, shop_without_orders).collect() == []
 
 
 def category_split(data_dir: str) -> tuple[dict[str, str], Counter]:
