@@ -6,7 +6,7 @@ class ShopstrataError(Exception):
 
 
 class MissingInputError(ShopstrataError):
-    """A table that the job reads does not exist."""
+    """A table or column that the job reads does not exist."""
 
 
 class SettingsError(ShopstrataError):

@@ -55,6 +55,7 @@ class Layout:
         return ", ".join(f"{field.name} {field.type.simpleString()}" for field in self.fields)
 
 
+# The two exports, with the titles of their CSV files and the star schema's length limits.
 TRANSACTIONS = Layout(
     "transactions",
     (
@@ -119,6 +120,7 @@ RFM_SNAPSHOTS = Layout(
     ),
 )
 
+# Delivered CSV files before any check, one row per line.
 DELIVERED_LINES = Layout(
     "delivered_lines",
     (
@@ -129,6 +131,7 @@ DELIVERED_LINES = Layout(
     ),
 )
 
+# The two settings tables, which are kept by hand.
 SEGMENT_CENTRES = Layout(
     "segment_centres",
     (

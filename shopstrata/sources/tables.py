@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -34,27 +35,27 @@ class Shop:
     spark: SparkSession
     data_dir: str
 
-    @property
+    @cached_property
     def transactions(self) -> DataFrame:
         return self.read("raw_transactions")
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         return self.read("dim_customers")
 
-    @property
+    @cached_property
     def transaction_lines(self) -> DataFrame:
         return self.read("transaction_csv_lines")
 
-    @property
+    @cached_property
     def customer_lines(self) -> DataFrame:
         return self.read("customer_csv_lines")
 
-    @property
+    @cached_property
     def centres(self) -> DataFrame:
         return self.read("segment_centres")
 
-    @property
+    @cached_property
     def views(self) -> DataFrame:
         return self.read("report_filters")
 
@@ -68,11 +69,18 @@ class Shop:
     def read(self, table: str) -> DataFrame:
         path, layout = self.path(table), INPUT_LAYOUTS[table]
         if path.endswith(".parquet"):
-            return self.spark.read.schema(layout.schema).parquet(path)
+            return self._read_parquet(path, layout)
         if layout is layouts.DELIVERED_LINES:
             return csv_files.number_lines(csv_files.with_file_details(self.spark.read.text(path)))
         return csv_files.read_csv(self.spark, path, layout)
 
+    def _read_parquet(self, path: str, layout: layouts.Layout) -> DataFrame:
+        """Spark fills a declared column that the files lack with nulls, which would pass for a shop without orders."""
+        stored = {name.lower() for name in self.spark.read.parquet(path).columns}
+        if missing := [name for name in layout.columns if name not in stored]:
+            raise MissingInputError(f"{path} lacks the columns {', '.join(missing)}.")
+        return self.spark.read.schema(layout.schema).parquet(path).select(*layout.columns)
+
 
 class Output:
     """The folder that a job writes to. Without one, results go to scratch space and last for this run only.

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -9,9 +10,9 @@ from shopstrata.catalog import JOBS
 from tests.comparison import assert_same_rows, defined
 
 
-def test_help_lists_every_job():
-    text = cli.build_parser().format_help()
-    assert [name for name in JOBS if name not in text] == []
+def test_help_and_readme_list_every_job():
+    for text in (cli.build_parser().format_help(), (Path(__file__).parent.parent / "README.md").read_text("utf-8")):
+        assert [name for name in JOBS if name not in text] == []
 
 
 @pytest.mark.parametrize(

@@ -48,14 +48,15 @@ def test_win_back_starts_at_exactly_the_minimum_spend(spark, tmp_path):
 
 def test_orders_around_the_signup(spark, tmp_path):
     times = {"MONTH_AGO": "2024-01-31 23:59:59", "DAYS_AGO": "2024-02-01", "AT_SIGNUP": "2024-02-10"}
+    orders = [order(buyer, buyer, time, "5") for buyer, time in times.items()]
     data_dir = write_shop(
         tmp_path,
         dim_customers=[customer(buyer, "2024-02-10") for buyer in times],
-        raw_transactions=[order(buyer, buyer, time, "5") for buyer, time in times.items()],
+        raw_transactions=[*orders, order("AGAIN", "DAYS_AGO", "2024-02-10", "7")],
     )
     assert retention.cohort_retention(spark, data_dir).collect() == [("2024-02", 3, 0, 2, Decimal("66.67"))]
-    early = audits.orders_before_signup(spark, data_dir).select("customer_id", "earlier_month_orders", "max_days_early")
-    assert sorted(early.collect()) == [("DAYS_AGO", 0, 9), ("MONTH_AGO", 1, 9)]
+    early = audits.orders_before_signup(spark, data_dir).drop("signup_date")
+    assert sorted(early.collect()) == [("DAYS_AGO", 1, 5, 0, 9), ("MONTH_AGO", 1, 5, 1, 9)]
 
 
 def test_a_buyer_who_is_still_waiting_counts_only_for_the_days_that_have_passed(spark, tmp_path):

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from shopstrata.errors import SettingsError
+from shopstrata.errors import MissingInputError, SettingsError
 from shopstrata.sources import scratch
 from shopstrata.sources.layouts import CUSTOMERS, TRANSACTIONS
 from shopstrata.sources.tables import Output, Shop, local_table
@@ -32,6 +32,13 @@ def test_any_customer_survives_a_csv_file(spark, tmp_path):
     assert_same_rows([record.values() for record in read_back], customers)
 
 
+def test_a_parquet_table_with_other_columns_is_refused(spark, tmp_path):
+    spark.range(1).selectExpr("'C1' AS CustomerID", "'' AS Name").write.parquet(str(tmp_path / "dim_customers.parquet"))
+    with pytest.raises(MissingInputError, match="lacks the columns customer_id, email, signup_date, country"):
+        Shop(spark, str(tmp_path)).read("dim_customers")
+
+
+# Both files are made up for the test, and wrong on purpose.
 @pytest.mark.parametrize(
     "text",
     [
