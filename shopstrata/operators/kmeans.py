@@ -9,6 +9,7 @@ unfinished model and returns one row of sums per cluster.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -32,6 +33,9 @@ SEED = 42
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 300
 
+# A start is given up when this many more steps at its present pace would not bring it level with a finished one.
+STEPS_TO_CATCH_UP = 50
+
 # The most points per group that are expected in the sample from which starts are drawn.
 SEEDING_SAMPLE = 16_384
 
@@ -60,6 +64,21 @@ class Clustering:
     feature_means: np.ndarray
     metric_means: np.ndarray
 
+    @property
+    def contest(self) -> tuple[int, int]:
+        """The group and cluster count, for which only the best start is kept."""
+        return self.group, len(self.centres)
+
+    @property
+    def cost(self) -> float:
+        """The total sum of squares. Single precision lets equally good starts tie, whatever their last digits."""
+        return float(np.float32(self.sum_squares.sum())) if self.sizes.all() else math.inf
+
+    @property
+    def pace(self) -> float:
+        """How much the next step lowers the sum of squares at least."""
+        return float(self.sizes @ ((self.feature_means - self.centres) ** 2).sum(axis=1))
+
     @property
     def movement(self) -> float:
         """How far the next step would move the centres, as a sum of squares."""
@@ -119,17 +138,26 @@ def _clustering(start: Start, totals: np.ndarray, iteration: int) -> Clustering:
 
 
 def converge(points: DataFrame, starts: Sequence[Start]) -> list[Clustering]:
-    """Run Lloyd's algorithm from each start until its next step would be within the tolerance."""
-    finished, iteration = [], 0
-    while starts:
-        iteration += 1
-        results, starts = measure(points, starts, iteration), []
-        for result in results:
-            if result.movement <= TOLERANCE or iteration == MAX_ITERATIONS:
-                finished.append(result)
-            else:
-                starts.append(result.next_start())
-    return finished
+    """Run Lloyd's algorithm from each start until its next step would be within the tolerance.
+
+    Returns the outcome with the lowest cost for each group and cluster count.
+    """
+    best: dict[tuple[int, int], Clustering] = {}
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        if not starts:
+            break
+        moving = []
+        for result in measure(points, starts, iteration):
+            if result.movement > TOLERANCE and iteration < MAX_ITERATIONS:
+                moving.append(result)
+            elif result.contest not in best or result.cost < best[result.contest].cost:
+                best[result.contest] = result
+        starts = [result.next_start() for result in moving if _can_catch_up(result, best.get(result.contest))]
+    return [best[contest] for contest in sorted(best)]
+
+
+def _can_catch_up(result: Clustering, leader: Clustering | None) -> bool:
+    return leader is None or result.sum_squares.sum() - STEPS_TO_CATCH_UP * result.pace < leader.cost
 
 
 def draw_starts(points: DataFrame, cluster_counts: Sequence[int], starts: int, seed: int) -> list[Start]:
@@ -163,10 +191,5 @@ def best_clusterings(
     A count that a group cannot fill with non-empty clusters is left out. Each group's models and totals go to every
     executor, so the caller keeps the number of groups bounded.
     """
-    results = converge(points, draw_starts(points, cluster_counts, starts, seed))
-    best = {}
-    # Single precision lets equally good starts keep their order, whatever noise the last digits carry.
-    for result in sorted(results, key=lambda result: np.float32(result.sum_squares.sum())):
-        if result.sizes.all():
-            best.setdefault((result.group, len(result.centres)), result)
-    return [best[key] for key in sorted(best)]
+    best = converge(points, draw_starts(points, cluster_counts, starts, seed))
+    return [result for result in best if result.sizes.all()]

@@ -100,7 +100,15 @@ def _customer_states(transactions: DataFrame, customers: DataFrame, first: Colum
     )
     changes = _monthly_changes(transactions, first, last).unionByName(signups)
     has_signup = F.min("frequency").over(Window.partitionBy("customer_id")) == 0
-    return _states(changes.withColumn("has_signup", has_signup).where("has_signup").drop("has_signup"), last)
+    known = changes.withColumn("has_signup", has_signup).where("has_signup").drop("has_signup")
+    return _from_signup_month(_states(known, last))
+
+
+def _from_signup_month(states: DataFrame) -> DataFrame:
+    """Leave out the months in which a customer had neither signed up nor ordered, about half of all snapshots."""
+    skipped = F.greatest(months_apart("state_from", "idle_since"), F.lit(0))
+    later = states.withColumns({"state_from": F.add_months("state_from", skipped), "months": F.col("months") - skipped})
+    return later.where("months > 0 AND idle_since IS NOT NULL")
 
 
 def _each_snapshot(states: DataFrame, *keep: str) -> DataFrame:
