@@ -39,11 +39,15 @@ def buyer_baskets(purchases: DataFrame) -> DataFrame:
     return per_buyer.agg(F.sort_array(F.collect_set("category")).alias("basket"), F.lit(1).alias("buyers"))
 
 
+def _spread(baskets: DataFrame, key: str) -> DataFrame:
+    """A table of baskets is small but expands, so it is divided among all cores whatever its size."""
+    return baskets.repartition(baskets.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def _distinct_baskets(baskets: DataFrame) -> DataFrame:
-    """Each basket once, with all its ``buyers``. The table is small but expands, so it is spread over all cores."""
+    """Each basket once, with a ``basket_id`` and all its ``buyers``."""
     counted = baskets.groupBy("basket").agg(F.sum("buyers").alias("buyers"))
-    spread = counted.repartition(baskets.sparkSession.sparkContext.defaultParallelism)
-    return staged(spread.withColumn("basket_id", F.monotonically_increasing_id()), "baskets")
+    return staged(_spread(counted, "basket").withColumn("basket_id", F.monotonically_increasing_id()), "baskets")
 
 
 def _all_buyers(distinct_baskets: DataFrame) -> int:
@@ -128,13 +132,14 @@ def pair_affinity(baskets: DataFrame) -> DataFrame:
 def recommend_untried(baskets: DataFrame, slots: int = 3) -> DataFrame:
     """For each buyer, the untried categories that the other baskets most often hold together with the buyer's own.
 
-    Scores are worked out once per distinct basket and then handed to its buyers.
+    Scores are worked out once per distinct basket, all inside the task that holds it, and then handed to its buyers.
     """
     baskets = staged(baskets, "buyer_baskets")
     distinct = _distinct_baskets(baskets)
     slot = F.row_number().over(Window.partitionBy("basket_id").orderBy(F.desc("score"), "category"))
     picks = (
-        distinct.withColumn("category", F.explode("basket"))
+        _spread(distinct, "basket_id")
+        .withColumn("category", F.explode("basket"))
         .join(broadcast_if_small(_common_buyers(distinct)), "category")
         .where("NOT array_contains(basket, other_category)")
         .groupBy("basket_id", F.col("other_category").alias("category"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.dates import day_of
 from shopstrata.incremental.store import Table, TableStore, job_store
 from shopstrata.operators import cohorts, comebacks
-from shopstrata.operators.joins import not_among
+from shopstrata.operators.joins import not_among, possible_matches
 from shopstrata.operators.kpis import with_order_value
 from shopstrata.operators.orders import ORDER_COLUMNS, complete_rows, order_totals
 from shopstrata.operators.periods import in_same_periods
@@ -43,9 +43,9 @@ def stream_daily_kpis(
     def apply(batch: DataFrame) -> None:
         orders = _new_orders(store, batch)
         visits = _keep_new(store, "visits", orders.select("customer_id", "order_day"), "customer_id", "order_day")
-        increments = orders.selectExpr(
-            "order_day", "order_value AS total_spend", "1 AS total_orders", "0 AS active_customers"
-        ).union(visits.selectExpr("order_day", "0", "0", "1"))
+        sales = orders.selectExpr("order_day", "order_value AS total_spend", "1 AS total_orders")
+        buyers = visits.selectExpr("order_day", "1 AS active_customers")
+        increments = sales.unionByName(buyers, allowMissingColumns=True)
         store.merge("daily_kpis", add_up(increments), "order_day", lambda rows: with_order_value(add_up(rows)))
 
     runner.run(_order_stream(Shop(spark, data_dir)), store, apply, interval)
@@ -104,7 +104,7 @@ def stream_cohort_retention(
 
     def apply(batch: DataFrame) -> None:
         months = _keep_new(store, "active_months", cohorts.order_months(batch), "customer_id", "month_start")
-        increments = cohorts.cohort_activity(months, store.read("members"), store.read("sizes"))
+        increments = cohorts.cohort_activity(months, _concerned(store.read("members"), months), store.read("sizes"))
         store.merge("retention", increments, "cohort", lambda rows: cohorts.with_retention_rate(add_up(rows)))
 
     runner.run(_order_stream(shop), store, apply, interval)
@@ -128,8 +128,9 @@ def stream_segment_spend(
     add_up = _adding(["order_day", "customer_segment"], ["total_spend", "total_orders"])
 
     def apply(batch: DataFrame) -> None:
-        buyer_days = order_totals(_new_orders(store, batch), "order_day")
-        tagged = buyer_days.join(store.read("segments"), "customer_id", "left")
+        orders = _new_orders(store, batch)
+        segments = _concerned(store.read("segments"), orders)
+        tagged = order_totals(orders, "order_day").join(segments, "customer_id", "left")
         increments = tagged.withColumnsRenamed({"monetary": "total_spend", "frequency": "total_orders"})
         store.merge("segment_spend", add_up(increments), "order_day", add_up)
 
@@ -176,6 +177,11 @@ def _new_orders(store: TableStore, batch: DataFrame) -> DataFrame:
     return _keep_new(store, "orders", dated, "transaction_id", "order_day")
 
 
+def _concerned(customers: DataFrame, batch: DataFrame) -> DataFrame:
+    """Narrow a table of all customers down before a join, so that it is not shuffled whole for every batch."""
+    return possible_matches(customers, batch, ["customer_id"])
+
+
 def _adding(keys: Sequence[str], amounts: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that adds up the amounts per key, be they stored totals, increments or both."""
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
