@@ -46,14 +46,14 @@ def centre_batches(centres: DataFrame) -> Iterator[list[Row]]:
         remaining = centres.where(F.col("customer_segment") > batch[-1].customer_segment)
 
 
-def _with_nearest(featured: DataFrame, centres: DataFrame, shortlist: Callable[[Column], Column]) -> DataFrame:
-    """Add ``nearest``, the array that ``shortlist`` keeps of the candidates for all stored centres."""
-    rows = featured.withColumn("nearest", nested_literal([], f"array<{_CANDIDATE}>"))
+def _with_nearest(rows: DataFrame, centres: DataFrame, initial: Column, improve: Callable[..., Column]) -> DataFrame:
+    """Add ``nearest``, which ``improve`` works out from its value so far and each batch's candidates."""
+    rows = rows.withColumn("nearest", initial)
     for done, batch in enumerate(centre_batches(centres)):
         numbered = enumerate(batch, start=done * CENTRES_PER_PASS)
         choices = (candidate(_features_of(centre), at, F.lit(centre.customer_segment)) for at, centre in numbered)
         rows = staged(rows, "nearest") if done else rows
-        rows = rows.withColumn("nearest", shortlist(F.concat("nearest", F.array(*choices))))
+        rows = rows.withColumn("nearest", improve(F.col("nearest"), *choices))
     return rows
 
 
@@ -63,8 +63,8 @@ def _features_of(centre: Row) -> list[str]:
 
 def with_nearest_centre(featured: DataFrame, centres: DataFrame) -> DataFrame:
     """Add ``customer_segment`` and its number ``kmeans_cluster``; both are null for rows that cannot be scaled."""
-    rows = _with_nearest(featured, centres, lambda choices: F.array(F.array_min(choices)))
-    nearest = F.when(F.expr(IS_SCORABLE) & F.isnotnull("z_recency"), F.get("nearest", 0))
+    rows = _with_nearest(featured, centres, F.lit(None).cast(_CANDIDATE), F.least)
+    nearest = F.when(F.expr(IS_SCORABLE) & F.isnotnull("z_recency"), F.col("nearest"))
     chosen = {"kmeans_cluster": F.col("nearest.cluster"), "customer_segment": F.col("nearest.segment")}
     return rows.withColumn("nearest", nearest).withColumns(chosen).drop("nearest")
 
@@ -77,9 +77,13 @@ def assign_segments(
     return segmented.select(*metrics.columns, "kmeans_cluster", "customer_segment")
 
 
+def _best_two(so_far: Column, *choices: Column) -> Column:
+    return F.slice(F.sort_array(F.concat(so_far, F.array(*choices))), 1, 2)
+
+
 def two_nearest_centres(metrics: DataFrame, centres: DataFrame) -> DataFrame:
     """Each customer's segment and the runner-up, with both distances. Close distances mark a borderline customer."""
-    ranked = _with_nearest(with_features(metrics), centres, lambda choices: F.slice(F.sort_array(choices), 1, 2))
+    ranked = _with_nearest(with_features(metrics), centres, F.array().cast(f"array<{_CANDIDATE}>"), _best_two)
     first, second = F.get("nearest", 0), F.get("nearest", 1)
     return ranked.select(
         "customer_id",
