@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import MICROSECONDS_PER_DAY, microseconds, whole_days
-from shopstrata.operators.joins import hot_keys
+from shopstrata.operators.joins import hot_keys, with_pieces
 from shopstrata.operators.orders import complete_rows
 from shopstrata.operators.rfm import reference_time
 from shopstrata.operators.selection import KEY_RANGE, middle_values, with_key_ranges
@@ -24,10 +24,12 @@ def purchase_gaps(transactions: DataFrame) -> DataFrame:
     """The mean, median and longest time between each repeat buyer's consecutive orders, in days."""
     times = complete_rows(transactions).select("customer_id", *_HISTORY_ORDER)
     large_accounts = hot_keys(times, "customer_id")
-    is_large = F.xxhash64("customer_id").isin(list(large_accounts))
-    buyers = _summarize_in_one_task(times.where(~is_large))
-    if large_accounts:
-        buyers = buyers.unionByName(_summarize_across_tasks(times.where(is_large).distinct()))
+    if large_accounts is None:
+        buyers = _summarize_in_one_task(times)
+    else:
+        marked = with_pieces(times, "customer_id", large_accounts)
+        ordinary, large = (marked.where(condition).drop("pieces") for condition in ("pieces = 1", "pieces > 1"))
+        buyers = _summarize_in_one_task(ordinary).unionByName(_summarize_across_tasks(large.distinct()))
     return buyers.select(
         "customer_id",
         "gaps",

@@ -15,7 +15,7 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 HOT_KEY_SAMPLE_RATE = 0.01
 # A key seen less often than this in the sample is too small to hold up a task.
 HOT_KEY_MIN_SIGHTINGS = 20
-HOT_KEYS_TO_SPLIT = 256
+PIECES_PER_PARTITION = 8
 
 # A key filter has at most this many rows of 16 bytes, however many keys it stands for.
 KEY_FILTER_WORDS = BROADCAST_LIMIT_BYTES // 16
@@ -76,18 +76,27 @@ def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(possible_matches(stored.select(*keys), rows, keys), list(keys), "left_anti")
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """For the ``xxhash64`` of each key that would overload a shuffle partition, the pieces to split it into."""
+def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The ``key_hash`` of every key that would overload a shuffle partition, and the ``pieces`` to split it into.
+
+    A key is hot if it holds more than one piece's share of the rows. There are thus fewer hot keys than pieces, however
+    large the table is, and they can be broadcast. Without any, the result is None.
+    """
     sample = rows.select(F.xxhash64(key).alias("key_hash")).sample(HOT_KEY_SAMPLE_RATE, seed=0)
-    heaviest = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(HOT_KEYS_TO_SPLIT + 1)
-    sightings = dict(heaviest)
-    sampled = sightings.pop(None, 0)
-    pieces_in_all = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        key_hash: math.ceil(pieces_in_all * count / sampled)
-        for key_hash, count in sightings.items()
-        if count >= HOT_KEY_MIN_SIGHTINGS and pieces_in_all * count > sampled
-    }
+    sightings, is_key = F.col("count"), F.col("key_hash").isNotNull()
+    frequent = staged(sample.rollup("key_hash").count().where(sightings >= HOT_KEY_MIN_SIGHTINGS), "frequent_keys")
+    sampled, most = frequent.agg(F.max(sightings), F.max(F.when(is_key, sightings))).first()
+    pieces_in_all = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if not most or pieces_in_all * most <= sampled:
+        return None
+    pieces = F.ceil(pieces_in_all * sightings / sampled).cast("int").alias("pieces")
+    return frequent.where(is_key).select("key_hash", pieces).where("pieces > 1")
+
+
+def with_pieces(rows: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Add the ``pieces`` that ``hot_keys`` gave each row's key, or 1."""
+    found = rows.withColumn("key_hash", F.xxhash64(key)).join(F.broadcast(hot), "key_hash", "left")
+    return found.withColumn("pieces", F.coalesce("pieces", F.lit(1))).drop("key_hash")
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
@@ -97,10 +106,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how
     salt. The sample that finds hot keys only steers the balance of the join, never its result.
     """
     hot = hot_keys(facts, key)
-    if not hot:
+    if hot is None:
         return facts.join(dimension, key, how)
-    entries = ", ".join(f"{key_hash}L, {pieces}" for key_hash, pieces in hot.items())
-    pieces = f"coalesce(try_element_at(map({entries}), xxhash64(`{key}`)), 1)"
-    salted = facts.withColumn("salt", F.expr(f"pmod(hash(`{spread_by}`), {pieces})"))
-    repeated = dimension.withColumn("salt", F.expr(f"explode(sequence(0, {pieces} - 1))"))
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+    salted = with_pieces(facts, key, hot).withColumn("salt", F.pmod(F.hash(spread_by), "pieces"))
+    repeated = with_pieces(dimension, key, hot).withColumn("salt", F.expr("explode(sequence(0, pieces - 1))"))
+    return salted.drop("pieces").join(repeated.drop("pieces"), [key, "salt"], how).drop("salt")
+
+
+def lookup_stored(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+    """``lookup`` in a stored table, which is cheap to measure. If it is small, the facts are not shuffled at all."""
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    return lookup(facts, dimension, key, spread_by, how)

@@ -49,11 +49,31 @@ def test_lookup_spreads_hot_keys_and_keeps_every_row(skewed, configure, how):
 
 
 def test_gaps_of_a_large_account_are_exact_across_tasks(skewed):
-    assert len(joins.hot_keys(valid_orders(skewed.transactions), "customer_id")) == 1
+    assert joins.hot_keys(valid_orders(skewed.transactions), "customer_id").count() == 1
     result = scoring.customer_purchase_gaps(skewed.spark, skewed.data_dir)
     assert_matches_definition(result, "customer_purchase_gaps", skewed.data_dir)
 
 
+def test_any_number_of_hot_accounts_is_split(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE_RATE", 1.0)
+    monkeypatch.setattr(joins, "PIECES_PER_PARTITION", 200)
+    spark.range(10_000).selectExpr(
+        "concat('T', id) AS transaction_id",
+        "IF(id < 9000, concat('HOT', id % 300), concat('C', id % 400)) AS customer_id",
+        "TIMESTAMP_NTZ '2024-06-01' + make_dt_interval(0, 0, 0, hash(id) % 20000000) AS transaction_date",
+        "CAST(1 AS DECIMAL(10, 2)) AS order_value",
+        "1 AS items_count",
+        "'Toys' AS category",
+    ).write.parquet(str(tmp_path / "raw_transactions.parquet"))
+    orders = Shop(spark, str(tmp_path)).transactions
+    split = joins.with_pieces(orders, "customer_id", joins.hot_keys(orders, "customer_id")).where("pieces > 1")
+    assert {row.customer_id for row in split.collect()} == {f"HOT{number}" for number in range(300)}
+    totals = orders.groupBy("customer_id").count()
+    joined = joins.lookup(orders, totals, "customer_id", "transaction_id")
+    assert_same_rows(joined.collect(), orders.join(totals, "customer_id").collect())
+    assert_matches_definition(scoring.customer_purchase_gaps(spark, str(tmp_path)), "customer_purchase_gaps", tmp_path)
+
+
 def test_key_filter_keeps_all_matches_and_few_others_without_a_shuffle(skewed, monkeypatch):
     monkeypatch.setattr(joins, "KEY_FILTER_WORDS", 256)
     wanted = skewed.transactions.where("order_value BETWEEN 100 AND 119")
