@@ -46,6 +46,15 @@ def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, hadoop_path = _open(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
     """Whether the path is unused, or a folder of nothing but part files, partitions and Spark's markers."""
     file_system, hadoop_path = _open(spark, path)
@@ -108,11 +117,7 @@ class Journal:
     def record(self, entry: dict) -> None:
         file_system, draft = _open(self._spark, child(self._folder, f"_draft-{uuid4().hex}"))
         _, final = _open(self._spark, self._entry(self.version + 1))
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(bytearray(json.dumps(entry), "utf-8"))
-        finally:
-            stream.close()
+        write_new_file(self._spark, draft.toString(), json.dumps(entry).encode())
         if file_system.exists(final) or not file_system.rename(draft, final):
             raise ConcurrentRunError(f"Another run has written to {self._folder}. Run one job per output folder.")
         self.version += 1

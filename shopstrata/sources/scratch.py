@@ -11,10 +11,10 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +76,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows now and return them as a table without lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame stage its result, and free the scratch space that it used on the way there."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        path = scratch_path(rows.sparkSession, operator.__name__.strip("_"))
+        with scratch_scope(rows.sparkSession):
+            return _written(operator(rows, *arguments, **options), path)
+
+    return run
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
