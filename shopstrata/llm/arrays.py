@@ -58,6 +58,17 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
 
 
+def as_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Each row as the bytes of its values. Spark moves these far more cheaply than arrays or single rows."""
+    buffers = [None, pa.py_buffer(values.itemsize * offsets_of(lengths)), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+
+
+def from_binaries(binaries: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    values = np.frombuffer(b"".join(binaries.to_numpy(zero_copy_only=False)), dtype)
+    return values, pc.binary_length(binaries).to_numpy().astype(np.int64) // values.itemsize
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space: the distinct words, each word's index among them, and the words per text."""
     parts = pc.ascii_split_whitespace(texts)

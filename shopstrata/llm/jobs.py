@@ -9,7 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.errors import MissingInputError, SettingsError
-from shopstrata.llm import mixing, quality, token_shards
+from shopstrata.llm import (
+    chat,
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    jaccard_join,
+    licenses,
+    mixing,
+    quality,
+    token_shards,
+    toxicity,
+)
+from shopstrata.llm.shingle_sets import Similarity
 from shopstrata.sources import files
 from shopstrata.sources.scratch import staged
 from shopstrata.sources.tables import Output
@@ -31,6 +43,23 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page, without menus, adverts, comments and other boilerplate."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = html_extraction.extract_main_text(pages, html_extraction.fit_block_classifier(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation as ChatML, with the spans of the assistant's words."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses whose notices or texts each document holds."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. The labels of a third are ``held_out`` from training, to test the scores."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
@@ -38,6 +67,32 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(documents, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a fifth are ``held_out`` from training, to test the scores."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    model = toxicity.fit_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_classes(
+    spark: SparkSession, data_dir: str, shingle_words: int = 5, min_percent: int = 80
+) -> DataFrame:
+    """Give every document the smallest id among its copies and near copies, by an exact Jaccard join."""
+    documents = read_table(spark, data_dir, "documents")
+    return jaccard_join.similarity_classes(documents, Similarity(shingle_words, min_percent)).drop("n_rows")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float = 0.95) -> DataFrame:
+    """Link embeddings of nearly the same direction, and mark one of each connected group as kept."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=min_cosine)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell of every document whether it holds an item of ``benchmark``, as it is or with other names and numbers."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.mark_contamination(documents, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
 def source_mix(
     spark: SparkSession, data_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS, max_epochs: int = 3
 ) -> DataFrame:

@@ -23,13 +23,15 @@ from shopstrata.sources.scratch import shared_folder
 
 # Working memory is some dozens of times a slice. A text longer than this is a slice by itself and is never cut.
 SLICE_BYTES = 1 << 20
+# Counted for each text besides its length, so that a slice of very short texts is bounded in rows too.
+ROW_BYTES = 512
 
 Columns = Mapping[str, object]
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of the texts, each of about ``limit`` bytes."""
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64) + ROW_BYTES
     firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit, prepend=-1))
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
 
@@ -52,13 +54,13 @@ def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], kin
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Stream each partition through ``work``, which yields its results as arrays by column name."""
+    """Stream each partition through ``work``, which yields arrays by column name. Columns left out are null."""
     _ship_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
-            yield from pa.Table.from_pydict(columns, layout).to_batches()
+            yield from _table(columns, layout).to_batches()
 
     return rows.mapInArrow(run, schema)
 
@@ -69,7 +71,7 @@ def map_groups(rows: DataFrame, by: Sequence[str], work: Callable[[pa.Table], Co
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(work(group), layout)
+        return _table(work(group), layout)
 
     return rows.repartition(task_count(rows.sparkSession), *by).groupBy(*by).applyInArrow(run, schema)
 
@@ -79,6 +81,12 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _table(columns: Columns, layout: pa.Schema) -> pa.Table:
+    count = max(map(len, columns.values()), default=0)
+    absent = {field.name: pa.nulls(count, field.type) for field in layout if field.name not in columns}
+    return pa.Table.from_pydict({**columns, **absent}, layout)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library. If it runs from an archive, ``--py-files`` has done so already."""
     package = Path(__file__).parent.parent

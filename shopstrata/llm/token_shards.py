@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.llm import tasks
-from shopstrata.llm.arrays import from_lists, offsets_of
+from shopstrata.llm.arrays import as_binaries, from_lists, offsets_of
 from shopstrata.llm.frames import whole_text
 from shopstrata.llm.shard_format import ShardReader, ShardWriter
 from shopstrata.llm.token_encoder import encoder_for
@@ -98,11 +98,6 @@ def _read_shards(folder: str, as_bytes: bool, batches: Iterator[pa.RecordBatch])
                     "doc_id": shard.doc_ids(first, end),
                     "start": entry["start"] + offset + offsets_of(lengths)[:-1],
                     "n_tokens": lengths,
-                    "token_ids": _packed(ids, lengths) if as_bytes else lists,
+                    "token_ids": as_binaries(ids.astype("<u4"), lengths) if as_bytes else lists,
                 }
                 first = end
-
-
-def _packed(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(4 * offsets_of(lengths)), pa.py_buffer(ids.astype("<u4"))]
-    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
