@@ -28,6 +28,8 @@ IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits. Eight that count are already beyond every character.
+_ENDLESS_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -56,7 +58,7 @@ class Block:
 def parse_page(html: str, starts_block=lambda element: False) -> tuple[list[Element], list[Block]]:
     """All elements and all visible text. ``starts_block`` may make further elements blocks of their own."""
     reader = _BlockReader(starts_block)
-    reader.feed(html)
+    reader.feed(_ENDLESS_NUMBER.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
     return reader.elements, reader.blocks

@@ -39,7 +39,7 @@ class BlockClassifier:
     The defaults are where fitting starts, and serve by themselves for pages that offer nothing to learn from.
     """
 
-    weights: tuple[float, ...] = (-5.5, 1.2, -6.0, 1.0, 2.0)
+    weights: tuple[float, ...] = (-4.5, 1.2, -7.0, 1.5, 2.0)
 
     def log_odds(self, block: Block, region: Region) -> float:
         shape = max(-MOST_SHAPE_EVIDENCE, min(sum(map(mul, self.weights, _features(block))), MOST_SHAPE_EVIDENCE))
