@@ -4,7 +4,8 @@ MLlib's ``KMeans`` fits one model per call and takes no starting centres from Py
 cluster count would read the customers thousands of times. Here one aggregation assigns every point under every
 unfinished model and returns one row of sums per cluster.
 
-``points`` always has the metrics, their features, a ``weight`` and a ``group``, numbered from 0.
+``points`` always has the metrics, their features, a ``weight``, a ``group`` numbered from 0, and an ``identity``: a
+hash of the group's own key and the metrics, from which all chance is derived.
 """
 
 from __future__ import annotations
@@ -15,30 +16,20 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.columns import nested_literal
 from shopstrata.functions.numbers import uniform_hash
-from shopstrata.operators import seeding
 from shopstrata.operators.features import FEATURES, coordinates, squared_distance
 from shopstrata.operators.rfm import METRICS
 
-cloudpickle.register_pickle_by_value(seeding)
-
 # How a model is fitted unless the caller says otherwise.
 STARTS = 10
 SEED = 42
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 300
 
-# A start is given up when this many more steps at its present pace would not bring it level with a finished one.
-STEPS_TO_CATCH_UP = 50
-
-# The most points per group that are expected in the sample from which starts are drawn.
-SEEDING_SAMPLE = 16_384
-
 CLUSTER_DDL = (
     "cluster_id int, centre_r double, centre_f double, centre_m double, customers bigint, sum_squares double,"
     " mean_recency double, mean_frequency double, mean_monetary double"
@@ -46,10 +37,11 @@ CLUSTER_DDL = (
 
 
 class Start(NamedTuple):
-    """Centres to try on one group's points."""
+    """Centres to try on one group's points. ``number`` tells the starts of a group apart."""
 
     group: int
     centres: np.ndarray
+    number: int = 0
 
 
 @dataclass(frozen=True)
@@ -58,6 +50,7 @@ class Clustering:
 
     group: int
     centres: np.ndarray
+    number: int
     iteration: int
     sizes: np.ndarray
     sum_squares: np.ndarray
@@ -74,11 +67,6 @@ class Clustering:
         """The total sum of squares. Single precision lets equally good starts tie, whatever their last digits."""
         return float(np.float32(self.sum_squares.sum())) if self.sizes.all() else math.inf
 
-    @property
-    def pace(self) -> float:
-        """How much the next step lowers the sum of squares at least."""
-        return float(self.sizes @ ((self.feature_means - self.centres) ** 2).sum(axis=1))
-
     @property
     def movement(self) -> float:
         """How far the next step would move the centres, as a sum of squares."""
@@ -86,7 +74,10 @@ class Clustering:
 
     def next_start(self) -> Start:
         """The centres moved to their means. Rounding hides the noise that the order of tasks leaves in a sum."""
-        return Start(self.group, self.feature_means.round(10))
+        return Start(self.group, self.feature_means.round(10), self.number)
+
+    def without_empty_clusters(self) -> Start:
+        return Start(self.group, self.next_start().centres[self.sizes > 0], self.number)
 
     def rows(self) -> list[tuple]:
         """One row of ``CLUSTER_DDL`` per cluster."""
@@ -112,9 +103,9 @@ def _nearest_centres(points: DataFrame, starts: Sequence[Start]) -> DataFrame:
     """
     by_group = [[] for _ in range(max(start.group for start in starts) + 1)]
     for model, start in enumerate(starts):
-        by_group[start.group].append({"model": model, "centres": start.centres.tolist()})
-    models = nested_literal(by_group, "array<array<struct<model: int, centres: array<array<double>>>>>")
-    clusters = range(max(len(start.centres) for start in starts))
+        by_group[start.group].append({"model": model, "number": start.number, "centres": start.centres.tolist()})
+    models = nested_literal(by_group, "array<array<struct<model: int, number: int, centres: array<array<double>>>>>")
+    clusters = range(max(1, *(len(start.centres) for start in starts)))
     distances = [f"{squared_distance(coordinates(f'get(centres, {index})'))} AS to_{index}" for index in clusters]
     return (
         points.select("*", F.inline(F.get(models, F.col("group"))))
@@ -129,6 +120,7 @@ def _clustering(start: Start, totals: np.ndarray, iteration: int) -> Clustering:
     return Clustering(
         group=start.group,
         centres=start.centres,
+        number=start.number,
         iteration=iteration,
         sizes=sizes.ravel().astype(np.int64),
         sum_squares=sum_squares.ravel(),
@@ -137,59 +129,78 @@ def _clustering(start: Start, totals: np.ndarray, iteration: int) -> Clustering:
     )
 
 
-def converge(points: DataFrame, starts: Sequence[Start]) -> list[Clustering]:
-    """Run Lloyd's algorithm from each start until its next step would be within the tolerance.
+def converge(points: DataFrame, starts: Sequence[Start], refill_seed: int | None = None) -> list[Clustering]:
+    """Run Lloyd's algorithm from every start until its next step would be within the tolerance.
 
-    Returns the outcome with the lowest cost for each group and cluster count.
+    A centre that loses all its points stays where it is. Given a ``refill_seed``, it is drawn anew instead.
     """
-    best: dict[tuple[int, int], Clustering] = {}
+    finished = []
     for iteration in range(1, MAX_ITERATIONS + 1):
         if not starts:
             break
-        moving = []
-        for result in measure(points, starts, iteration):
-            if result.movement > TOLERANCE and iteration < MAX_ITERATIONS:
-                moving.append(result)
-            elif result.contest not in best or result.cost < best[result.contest].cost:
-                best[result.contest] = result
-        starts = [result.next_start() for result in moving if _can_catch_up(result, best.get(result.contest))]
-    return [best[contest] for contest in sorted(best)]
-
-
-def _can_catch_up(result: Clustering, leader: Clustering | None) -> bool:
-    return leader is None or result.sum_squares.sum() - STEPS_TO_CATCH_UP * result.pace < leader.cost
+        results, starts, emptied = measure(points, starts, iteration), [], []
+        for result in results:
+            needs_refill = refill_seed is not None and not result.sizes.all()
+            if iteration == MAX_ITERATIONS or (result.movement <= TOLERANCE and not needs_refill):
+                finished.append(result)
+            elif needs_refill:
+                emptied.append((result.without_empty_clusters(), len(result.centres)))
+            else:
+                starts.append(result.next_start())
+        starts += _filled_up(points, emptied, refill_seed)
+    return finished
 
 
 def draw_starts(points: DataFrame, cluster_counts: Sequence[int], starts: int, seed: int) -> list[Start]:
-    """Starts for each group and cluster count, from a sample chosen by a hash of the metrics.
+    """Starts for each group and cluster count that it has enough distinct points for.
 
-    Half of a point's chance follows its weight and half is equal for all, so neither a crowd of identical customers
-    nor the few who differ from it can be missed.
+    The first centres of a draw are themselves a draw for a smaller count, so all counts share one.
     """
-    totals = points.groupBy("group").agg(F.sum("weight").alias("all_weight"), F.count("*").alias("all_points"))
-    chance = F.expr(f"least(1D, {SEEDING_SAMPLE} * (weight / all_weight + 1 / all_points) / 2)")
-    sample = (
-        points.join(F.broadcast(totals), "group")
-        .withColumns({"chance": chance, "draw": uniform_hash(*METRICS, seed=seed)})
-        .where("draw < chance")
-        .select("group", "draw", F.expr("weight / chance AS weight"), F.array(*FEATURES).alias("point"))
-        .withColumn("k", F.explode(nested_literal(list(cluster_counts), "array<int>")))
-    )
-    proposed = (
-        sample.repartition(points.sparkSession.sparkContext.defaultParallelism, "group", "k")
-        .groupBy("group", "k")
-        .applyInArrow(lambda rows: seeding.propose_starts(rows, starts, seed), seeding.STARTS_SCHEMA)
-    )
-    return [Start(group, np.array(centres)) for group, centres in sorted(proposed.collect())]
+    groups = sorted(row.group for row in points.select("group").distinct().collect())
+    blank = [Start(group, np.zeros((0, len(FEATURES))), number) for group in groups for number in range(starts)]
+    drawn = _filled_up(points, [(start, max(cluster_counts, default=0)) for start in blank], seed)
+    return [one._replace(centres=one.centres[:k]) for one in drawn for k in cluster_counts if k <= len(one.centres)]
+
+
+def _filled_up(points: DataFrame, wanted: Sequence[tuple[Start, int]], seed: int) -> list[Start]:
+    """Add centres to each start until it has as many as wanted, or one on every point. Each takes one shared pass."""
+    full = []
+    while wanted:
+        growing = []
+        for (start, count), point in zip(wanted, _draw_centres(points, [start for start, _ in wanted], seed)):
+            if point is not None:
+                start = start._replace(centres=np.vstack([start.centres, point]))
+            if point is None or len(start.centres) >= count:
+                full.append(start._replace(centres=start.centres.round(10)))
+            else:
+                growing.append((start, count))
+        wanted = growing
+    return full
+
+
+def _draw_centres(points: DataFrame, starts: Sequence[Start], seed: int) -> list[list[float] | None]:
+    """One more centre for each start by k-means++ (Arthur and Vassilvitskii), or None if every point is one already.
+
+    A point's chance is its weight times its squared distance to the nearest centre. The least exponential key wins.
+    """
+    odds = F.col("weight") * F.coalesce("distance", F.lit(1.0))
+    key = -F.log1p(-uniform_hash("identity", "number", "drawn", seed=seed)) / odds
+    keyed = _nearest_centres(points, starts).withColumn("drawn", F.size("centres")).where(odds > 0)
+    winners = keyed.withColumn("key", key).groupBy("model").agg(*(F.min_by(name, "key") for name in FEATURES))
+    found = {model: point for model, *point in winners.collect()}
+    return [found.get(model) for model in range(len(starts))]
 
 
 def best_clusterings(
     points: DataFrame, cluster_counts: Sequence[int], starts: int = STARTS, seed: int = SEED
 ) -> list[Clustering]:
-    """Per group and cluster count, the start that ends with the lowest sum of squares over all points.
+    """Per group and cluster count, the start that ends with the lowest sum of squares. All run to their end.
 
     A count that a group cannot fill with non-empty clusters is left out. Each group's models and totals go to every
     executor, so the caller keeps the number of groups bounded.
     """
-    best = converge(points, draw_starts(points, cluster_counts, starts, seed))
-    return [result for result in best if result.sizes.all()]
+    best: dict[tuple[int, int], Clustering] = {}
+    outcomes = converge(points, draw_starts(points, cluster_counts, starts, seed), refill_seed=seed)
+    for result in sorted(outcomes, key=lambda result: (result.contest, result.cost, result.number)):
+        best.setdefault(result.contest, result)
+    return [result for result in best.values() if result.sizes.all()]

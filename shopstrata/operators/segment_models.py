@@ -25,7 +25,7 @@ from shopstrata.sources.tables import local_table
 CENTRE_COLUMNS = ("centre_r", "centre_f", "centre_m")
 CLUSTER_COLUMNS = ("cluster_id", *CENTRE_COLUMNS, "customers", "sum_squares")
 
-# About this many groups are fitted side by side; more groups take further batches.
+# About this many groups are fitted side by side; more groups take further batches. No result depends on it.
 GROUPS_PER_BATCH = 256
 
 
@@ -116,4 +116,5 @@ def _points(metrics: DataFrame, groups: DataFrame, by: Sequence[str] = ()) -> Da
     """Customers with equal metrics as one weighted point. The larger the shop, the more this saves on every pass."""
     numbers = (F.col(name).cast("double").alias(name) for name in METRICS)
     distinct = metrics.groupBy(*by, *numbers).agg(F.count("*").alias("weight"))
-    return staged(with_features(distinct, groups, by).select("batch", "group", "weight", *METRICS, *FEATURES), "points")
+    points = with_features(distinct, groups, by).withColumn("identity", F.xxhash64(*by, *METRICS))
+    return staged(points.select("batch", "group", "identity", "weight", *METRICS, *FEATURES), "points")

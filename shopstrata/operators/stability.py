@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from itertools import accumulate
+from itertools import accumulate, count, takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,15 +14,16 @@ from shopstrata.operators.rfm import METRICS
 from shopstrata.operators.segment_models import apply_model, fit_segments
 from shopstrata.operators.segments import SEGMENTS, assign_segments
 
-# A customer is drawn more often than this less than once in a billion trials.
-_MOST_COPIES = 12
-
 
 def _bootstrap_copies(seed: int) -> Column:
-    """How often a customer is drawn into a trial: Poisson with mean 1, from a hash so that retried tasks agree."""
+    """How often a customer is drawn into a trial: Poisson with mean 1, from a hash so that retried tasks agree.
+
+    The table of chances goes on until double precision cannot tell its next step from the one before.
+    """
     draw = uniform_hash("customer_id", "trial", seed=seed)
-    cumulative = accumulate(math.exp(-1) / math.factorial(copies) for copies in range(_MOST_COPIES))
-    return F.coalesce(*(F.when(draw < bound, copies) for copies, bound in enumerate(cumulative)), F.lit(_MOST_COPIES))
+    chances = takewhile(lambda chance: 1 - chance < 1, (math.exp(-1) / math.factorial(copies) for copies in count()))
+    bounds = list(accumulate(chances))
+    return F.coalesce(*(F.when(draw < bound, copies) for copies, bound in enumerate(bounds)), F.lit(len(bounds)))
 
 
 def under_resampling(metrics: DataFrame, trials: int, starts: int = STARTS, seed: int = SEED) -> DataFrame:

@@ -44,10 +44,39 @@ def test_fit_is_close_to_optimal(spark, request, shop):
     assert_good_clusters(segmentation.kmeans_fit(spark, data_dir).collect(), brute_force.scale(raw, raw), 0.05)
 
 
-def test_fit_covers_all_customers_when_starts_come_from_a_small_sample(spark, larger_shop, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_SAMPLE", 300)
-    raw = brute_force.raw_metrics(larger_shop)
-    assert_good_clusters(segmentation.kmeans_fit(spark, larger_shop).collect(), brute_force.scale(raw, raw), 0.05)
+def test_all_ten_starts_finish_on_all_customers_and_the_cheapest_wins(spark, monkeypatch):
+    def recording(*arguments, **options) -> list:
+        outcomes.extend(converge(*arguments, **options))
+        return outcomes
+
+    outcomes, converge = [], kmeans.converge
+    monkeypatch.setattr(kmeans, "converge", recording)
+    customers = spark.range(20_000).selectExpr(
+        "pmod(hash(id), 700) AS recency", "1 + pmod(hash(id, 1), 9) AS frequency", "id / 7 AS monetary"
+    )
+    model = segment_models.fit_segments(customers).collect()
+    assert sorted(result.number for result in outcomes) == list(range(10))
+    assert all(result.sizes.sum() == 20_000 and result.movement <= kmeans.TOLERANCE for result in outcomes)
+    assert sum(row.sum_squares for row in model) == pytest.approx(min(result.cost for result in outcomes))
+
+
+def test_another_country_changes_no_other_countrys_model(spark, monkeypatch):
+    def models(countries: str) -> list:
+        metrics = ("pmod(hash(id), 700) AS recency", "id % 9 AS frequency", "id AS monetary")
+        customers = spark.range(60).selectExpr(f"explode(array({countries})) AS country", *metrics)
+        fitted = segment_models.fit_segments(customers, ["country"]).where("country = 'Cale'")
+        return sorted(fitted.select("customer_segment", *segment_models.CLUSTER_COLUMNS[:-1]).collect())
+
+    alone = models("'Cale'")
+    monkeypatch.setattr(segment_models, "GROUPS_PER_BATCH", 2)
+    assert models("'Arland', 'Borvia', 'Cale'") == alone
+
+
+def test_a_centre_without_points_is_drawn_anew(spark):
+    columns = (f"double(id) AS {name}" for name in (*kmeans.METRICS, *kmeans.FEATURES))
+    points = spark.range(6).selectExpr("0 AS group", "1 AS weight", "id AS identity", *columns)
+    (result,) = kmeans.converge(points, [kmeans.Start(0, np.array([[1.0] * 3, [99.0] * 3]))], refill_seed=1)
+    assert result.sizes.all() and result.sizes.sum() == 6
 
 
 def test_centres_do_not_depend_on_partitioning(spark, sample_shop, configure):
