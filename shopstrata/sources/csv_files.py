@@ -58,9 +58,12 @@ def _typed_csv(reader: DataFrameReader | DataStreamReader, path: str, layout: La
 
 
 def with_file_details(text: DataFrame) -> DataFrame:
-    """Keep where each line of a text source came from. A file's arrival time is its modification time in UTC."""
+    """Keep where each line of a text source came from: its file's path inside the table's folder, and its block.
+
+    A file's arrival time is its modification time in UTC.
+    """
     return text.selectExpr(
-        "_metadata.file_name AS file_name",
+        "url_decode(replace(regexp_replace(_metadata.file_path, '^(.*_lines[.]csv|.*)/', ''), '+', '%2B')) file_name",
         "_metadata.file_block_start AS block_start",
         "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
         " + make_dt_interval(0, 0, 0, unix_micros(_metadata.file_modification_time) * 0.000001) AS received_at",
@@ -69,17 +72,23 @@ def with_file_details(text: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines from :func:`with_file_details` their line number in the file as ``line_id``.
+    """Give lines from :func:`with_file_details` their ``line_number`` in the file and a ``line_id`` across files.
 
-    Each task's block of a file is numbered by itself and continues from the line count of the blocks before it. The
-    ids thus stay the same when a later run splits the file differently, which is how it recognizes applied lines.
+    Each task's block of a file is numbered by itself and continues from the line count of the blocks before it, so the
+    numbers do not depend on how the file is split. Ids count up from a 62-bit hash of the file's name and content.
     """
-    block = ["file_name", "block_start"]
-    up_to_here = F.sum("count").over(Window.partitionBy("file_name").orderBy("block_start"))
-    offsets = lines.groupBy(*block).count().select(*block, (up_to_here - F.col("count")).alias("lines_before"))
+    block, file = ["file_name", "block_start"], Window.partitionBy("file_name")
+    content = F.sum(F.xxhash64("line").cast("decimal(28,0)")).alias("content")
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("count"), content)
+    offsets = blocks.select(
+        *block,
+        (F.sum("count").over(file.orderBy("block_start")) - F.col("count")).alias("lines_before"),
+        F.shiftrightunsigned(F.xxhash64("file_name", F.sum("content").over(file)), 2).alias("ids_before"),
+    )
     return (
         lines.withColumn("read_order", F.monotonically_increasing_id())
         .withColumn("in_block", F.row_number().over(Window.partitionBy(*block).orderBy("read_order")))
         .join(offsets, block)
-        .select((F.col("lines_before") + F.col("in_block")).alias("line_id"), "file_name", "received_at", "line")
+        .withColumn("line_number", F.col("lines_before") + F.col("in_block"))
+        .selectExpr("ids_before + line_number AS line_id", "file_name", "received_at", "line", "line_number")
     )

@@ -46,6 +46,20 @@ def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under the path. A missing path has none."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength() if file_system.exists(hadoop_path) else 0
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, source = _open(spark, path)
+    _, target = _open(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise ConcurrentRunError(f"Another run has written to {new_path}. Run one job per output folder.")
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, hadoop_path = _open(spark, path)
     stream = file_system.create(hadoop_path, False)
@@ -115,11 +129,9 @@ class Journal:
             stream.close()
 
     def record(self, entry: dict) -> None:
-        file_system, draft = _open(self._spark, child(self._folder, f"_draft-{uuid4().hex}"))
-        _, final = _open(self._spark, self._entry(self.version + 1))
-        write_new_file(self._spark, draft.toString(), json.dumps(entry).encode())
-        if file_system.exists(final) or not file_system.rename(draft, final):
-            raise ConcurrentRunError(f"Another run has written to {self._folder}. Run one job per output folder.")
+        draft = child(self._folder, f"_draft-{uuid4().hex}")
+        write_new_file(self._spark, draft, json.dumps(entry).encode())
+        move(self._spark, draft, self._entry(self.version + 1))
         self.version += 1
 
     def _entry(self, version: int) -> str:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -85,7 +88,9 @@ class Shop:
 class Output:
     """The folder that a job writes to. Without one, results go to scratch space and last for this run only.
 
-    A job only ever replaces its own tables inside the folder, and stops if something else lies in the place of one.
+    A job only ever replaces its own tables inside the folder, and stops if something else lies in the place of one. A
+    table is written beside its predecessor and takes its place once it is complete, so a failed run destroys nothing.
+    The predecessor is kept under ``_replaced``, to roll back to or to delete.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
@@ -103,21 +108,58 @@ class Output:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the rows as a Parquet table in place of an earlier one, and return that table."""
-        self._overwrite(rows.write.format("parquet").partitionBy(*partition_by), self.path(table))
+        with self._draft(table) as draft:
+            rows.write.partitionBy(*partition_by).parquet(draft)
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
+    def replace_checked(
+        self, table: str, quarantine: str, rows: DataFrame, *, partition_by: str, sort_by: str
+    ) -> DataFrame:
+        """In one pass, write the rows without a ``reason`` as ``table`` and the rest as ``quarantine``, by reason."""
+        sound = rows.drop("reason").schema
+        with self._draft(quarantine) as rejected, self._draft(table) as accepted:
+            routed = rows.withColumn("reason", F.coalesce("reason", F.lit("none")))
+            arranged = routed.sortWithinPartitions("reason", partition_by, sort_by)
+            arranged.write.partitionBy("reason", partition_by).parquet(rejected)
+            if files.exists(self.spark, files.child(rejected, "reason=none")):
+                files.move(self.spark, files.child(rejected, "reason=none"), accepted)
+            else:
+                local_table(self.spark, [], sound).write.parquet(accepted)
+            if not files.list_sizes(self.spark, rejected):
+                local_table(self.spark, [], rows.schema).write.mode("append").parquet(rejected)
+        return self.spark.read.schema(sound).parquet(self.path(table))
+
     def replace_partitions(self, layout: layouts.Layout, rows: DataFrame) -> None:
-        """Write the rows to a table partitioned by its key. Partitions for which there are no rows stay as they are."""
-        self._overwrite(rows.write.format("parquet").partitionBy(layout.key), self.path(layout.name), "dynamic")
+        """Write the rows to a table partitioned by its key. Partitions for which there are no rows stay as they are.
+
+        In this mode Spark itself writes beside the old partitions first.
+        """
+        self._require_own(layout.name)
+        writer = rows.write.partitionBy(layout.key).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path(layout.name))
 
     def replace_csv(self, table: str, rows: DataFrame, titles: Sequence[str] = ()) -> None:
         """Write the rows to ``<table>.csv``, a folder of files with a header, in place of earlier ones."""
-        self._overwrite(csv_files.csv_writer(rows, titles or rows.columns), self.path(f"{table}.csv"))
-
-    def _overwrite(self, writer: DataFrameWriter, path: str, partition_mode: str = "static") -> None:
-        if not files.holds_only_spark_output(self.spark, path):
+        with self._draft(f"{table}.csv") as draft:
+            csv_files.csv_writer(rows, titles or rows.columns).save(draft)
+
+    @contextmanager
+    def _draft(self, table: str) -> Iterator[str]:
+        """A path to write to, which becomes the table if the block ends well."""
+        self._require_own(table)
+        folder = files.PrivateFolder(self.spark, self.folder, "_draft")
+        try:
+            yield files.child(folder.path, "table")
+            if files.exists(self.spark, self.path(table)):
+                kept_as = files.child(self.folder, "_replaced", table, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+                files.move(self.spark, self.path(table), kept_as)
+            files.move(self.spark, files.child(folder.path, "table"), self.path(table))
+        finally:
+            folder.remove()
+
+    def _require_own(self, table: str) -> None:
+        if not files.holds_only_spark_output(self.spark, path := self.path(table)):
             raise SettingsError(f"{path} holds files that no job has written. Choose another output folder.")
-        writer.mode("overwrite").option("partitionOverwriteMode", partition_mode).save(path)
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:

@@ -52,13 +52,21 @@ def test_a_csv_export_with_a_wrong_header_or_value_fails(spark, tmp_path, text):
         Shop(spark, str(tmp_path)).customers.collect()
 
 
-@pytest.mark.parametrize("bytes_per_task", ["500", "1700", "128m"])
-def test_line_ids_are_line_numbers_however_a_file_is_split(spark, tmp_path, configure, bytes_per_task):
-    configure({"spark.sql.files.maxPartitionBytes": bytes_per_task})
+def test_lines_are_numbered_alike_however_files_are_split_and_ids_are_unique(spark, tmp_path, configure):
+    def numbered(bytes_per_task: str) -> list:
+        configure({"spark.sql.files.maxPartitionBytes": bytes_per_task})
+        delivered = Shop(spark, str(tmp_path)).transaction_lines
+        return sorted(delivered.select("file_name", "line_id", "line_number", "line").collect())
+
     lines = [",".join(TRANSACTIONS.titles), *("" if number % 3 else f"line {number}" for number in range(1000))]
-    (tmp_path / "transaction_csv_lines.csv").write_text("\n".join(lines) + "\n")
-    rows = Shop(spark, str(tmp_path)).transaction_lines.select("line_id", "line").collect()
-    assert sorted(rows) == list(enumerate(lines, start=1))
+    names = ["day=1/a b+c.csv", "day=2/a b+c.csv"]
+    for path in (tmp_path / "transaction_csv_lines.csv" / name for name in names):
+        path.parent.mkdir(parents=True)
+        path.write_text("\n".join(lines) + "\n")
+    rows = numbered("128m")
+    assert [(row.file_name, *row[2:]) for row in rows] == [(name, *at) for name in names for at in enumerate(lines, 1)]
+    assert len({row.line_id for row in rows}) == len(rows)
+    assert numbered("500") == numbered("1700") == rows
 
 
 @pytest.mark.parametrize("foreign_file", ["calendar", "calendar/notes.txt", "calendar/.settings"])
@@ -71,6 +79,19 @@ def test_files_that_no_job_wrote_are_never_overwritten(spark, tmp_path, foreign_
     assert path.read_text() == "keep me"
 
 
+def test_a_write_that_fails_halfway_leaves_the_earlier_table(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    output.replace("numbers", spark.range(3))
+    with pytest.raises(Exception, match="simulated failure"):
+        output.replace("numbers", spark.range(90).selectExpr("IF(id < 80, id, raise_error('simulated failure')) AS id"))
+    assert spark.read.parquet(output.path("numbers")).count() == 3
+    assert [path.name for path in tmp_path.iterdir() if not path.name.startswith("_")] == ["numbers"]
+
+    assert output.replace("numbers", spark.range(5)).count() == 5
+    (earlier,) = (tmp_path / "_replaced" / "numbers").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 3
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(spark):
     def staged_file() -> Path:
         return Path(urlparse(scratch.staged(spark.range(1), "numbers").inputFiles()[0]).path)
