@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.operators import movements, snapshots
+from shopstrata.operators import customer_versions, movements, parsing, snapshots
+from shopstrata.operators.orders import ORDER_COLUMNS, complete_rows
 from shopstrata.sources import files
-from shopstrata.sources.layouts import RFM_SNAPSHOTS
-from shopstrata.sources.scratch import scratch_scope
+from shopstrata.sources.layouts import CUSTOMERS, RFM_SNAPSHOTS, TRANSACTIONS
+from shopstrata.sources.scratch import scratch_scope, staged
 from shopstrata.sources.tables import Output, Shop
 
 
@@ -26,7 +27,7 @@ def rfm_monthly_backfill(
     """Give each buyer the metrics and tile scores that they had on the first of every past month.
 
     ``rfm_snapshots`` has one partition per month. Of the months from ``first_month`` to ``last_month`` (``yyyy-MM``),
-    a run writes those that are missing and the one that was still open last time; ``replace`` redoes them all, which
+    a run writes those that are missing and any that is open or was so last time; ``replace`` redoes them all, which
     also takes in late orders. A pass reads the orders once for all of its months, and a stop loses at most one pass.
     """
     transactions, output = Shop(spark, data_dir).transactions, Output(spark, output_dir)
@@ -34,7 +35,8 @@ def rfm_monthly_backfill(
     wanted = [day for day in orders_until if _within(day, first_month, last_month)]
     journal = files.Journal(spark, files.child(output.path(RFM_SNAPSHOTS.name), "_written"))
     written = _written_months(output, journal)
-    due = [day for day in wanted if replace or written.get(str(day)) != str(orders_until[day])]
+    closed = {day for day, until in orders_until.items() if until.date() == day and written.get(str(day)) == str(until)}
+    due = [day for day in wanted if replace or day not in closed]
     for day in due:
         written.pop(str(day), None)
     journal.record(written)
@@ -68,6 +70,22 @@ def segment_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Output(spark, output_dir).replace("segment_history", periods)
 
 
+def customer_attribute_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``customer_history``, every delivered version of each customer with the orders placed while it was valid.
+
+    ``orders_with_version`` ties each order to that version, so that a move does not rewrite past revenue by country.
+    """
+    shop, output = Shop(spark, data_dir), Output(spark, output_dir)
+    records = parsing.accepted_lines(shop.customer_lines, CUSTOMERS)
+    versions = staged(customer_versions.versions_of(shop.customers, records), "versions")
+    order_lines = parsing.as_versions(parsing.accepted_lines(shop.transaction_lines, TRANSACTIONS), TRANSACTIONS)
+    delivered = staged(parsing.latest_versions(order_lines, TRANSACTIONS).select(*ORDER_COLUMNS), "delivered")
+    exported = complete_rows(shop.transactions).select(*ORDER_COLUMNS)
+    orders = staged(exported.join(delivered, "transaction_id", "left_anti").distinct().union(delivered), "orders")
+    credited = output.replace("orders_with_version", customer_versions.with_version(orders, versions))
+    return output.replace("customer_history", customer_versions.with_totals(versions, credited))
+
+
 def segment_migration(spark: SparkSession, data_dir: str, days_back: int = 90) -> DataFrame:
     """Count customers by their stored segment ``days_back`` days ago and today, to see who is rising or slipping.
 
