@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from shopstrata.functions.dates import wall_clock
 from shopstrata.incremental.deliveries import VERSION_DDL
 from shopstrata.incremental.store import Table, TableStore
-from shopstrata.operators.joins import lookup, possible_matches
+from shopstrata.operators.joins import lookup
 from shopstrata.operators.parsing import as_versions, latest_versions
 from shopstrata.sources.layouts import TRANSACTION_FACTS, TRANSACTIONS
 from shopstrata.sources.scratch import staged
 
 RELEASED, WAITING, ARRIVALS = TRANSACTION_FACTS.name, "waiting_orders", "customer_arrivals"
 
-_ORDERS = Table(f"{TRANSACTIONS.ddl}, {VERSION_DDL}, released_at timestamp_ntz, status string")
-TABLES = {RELEASED: _ORDERS, WAITING: _ORDERS, ARRIVALS: Table("customer_id string, arrived_at timestamp_ntz")}
+_ORDERS = Table(f"{TRANSACTIONS.ddl}, {VERSION_DDL}, released_at timestamp_ntz, status string", ["transaction_id"])
+_ARRIVALS = Table("customer_id string, arrived_at timestamp_ntz", ["customer_id"])
+TABLES = {RELEASED: _ORDERS, WAITING: _ORDERS, ARRIVALS: _ARRIVALS}
 
 
 def load_known_customers(store: TableStore, customers: DataFrame) -> None:
@@ -28,25 +29,30 @@ def load_known_customers(store: TableStore, customers: DataFrame) -> None:
 
 def apply(store: TableStore, order_lines: DataFrame, customer_lines: DataFrame) -> None:
     """Decide again on every order that has a new accepted line, or whose customer's arrival time changes."""
-    delivered = as_versions(order_lines, TRANSACTIONS)
-    reasons = (delivered.select("transaction_id"), _record_arrivals(store, customer_lines))
-    reopened = (store.take(table, keys).select(*delivered.columns) for table in (RELEASED, WAITING) for keys in reasons)
-    orders = staged(latest_versions(reduce(DataFrame.union, reopened, delivered), TRANSACTIONS), "reopened")
-    store.append_either(F.isnotnull("released_at"), RELEASED, WAITING, _decide(orders, store.read(ARRIVALS)))
+    delivered, arrived = as_versions(order_lines, TRANSACTIONS), _record_arrivals(store, customer_lines)
+    # Only a customer who was known before can have released orders, so the large table is rarely searched by customer.
+    concerned = ((WAITING, arrived), (RELEASED, arrived.where("known_since IS NOT NULL")))
+    theirs = [store.find(table, customers.select("customer_id")) for table, customers in concerned]
+    ids = staged(reduce(DataFrame.union, (rows.select("transaction_id") for rows in (delivered, *theirs))), "ids")
+    stored = (store.find(table, ids).select(*delivered.columns) for table in (RELEASED, WAITING))
+    orders = staged(latest_versions(reduce(DataFrame.union, stored, delivered), TRANSACTIONS), "reopened")
+    decided = staged(_decide(orders, store.find(ARRIVALS, orders.select("customer_id"))), "decided")
+    store.replace(RELEASED, decided.where("released_at IS NOT NULL"), ids)
+    store.replace(WAITING, decided.where("released_at IS NULL"), ids)
 
 
 def _record_arrivals(store: TableStore, customer_lines: DataFrame) -> DataFrame:
-    """Keep the earliest arrival of each customer, and return the ids for which it is new or earlier than before."""
+    """Keep each customer's earliest arrival. Return those for whom it is new or earlier than ``known_since``."""
     earliest = customer_lines.groupBy("customer_id").agg(F.min("received_at").alias("arrived_at"))
-    known = possible_matches(store.read(ARRIVALS), customer_lines, ["customer_id"]).toDF("known_id", "known_since")
-    no_news = F.expr("customer_id = known_id AND (known_since IS NULL OR known_since <= arrived_at)")
-    changed = staged(earliest.join(known, no_news, "left_anti"), "arrivals")
-    store.take(ARRIVALS, changed.select("customer_id"))
-    return store.append(ARRIVALS, changed).select("customer_id")
+    known = store.find(ARRIVALS, customer_lines.select("customer_id")).toDF("known_id", "known_since")
+    compared = earliest.join(known, F.expr("customer_id = known_id"), "left")
+    changed = staged(compared.where("known_id IS NULL OR arrived_at < known_since"), "arrivals")
+    store.replace(ARRIVALS, changed)
+    return changed
 
 
 def _decide(orders: DataFrame, arrivals: DataFrame) -> DataFrame:
-    customers = possible_matches(arrivals, orders, ["customer_id"]).withColumn("is_known", F.lit(True))
+    customers = arrivals.withColumn("is_known", F.lit(True))
     released_at = F.when(F.col("is_known"), F.greatest("received_at", "arrived_at"))
     status = F.when(released_at.isNull(), "waiting").when(released_at > F.col("received_at"), "delayed")
     return lookup(orders, customers, "customer_id", "transaction_id").select(

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.sources.scratch import staged
@@ -17,8 +16,8 @@ HOT_KEY_SAMPLE_RATE = 0.01
 HOT_KEY_MIN_SIGHTINGS = 20
 PIECES_PER_PARTITION = 8
 
-# A key filter has at most this many rows of 16 bytes, however many keys it stands for.
-KEY_FILTER_WORDS = BROADCAST_LIMIT_BYTES // 16
+# A filter for a scan names at most this many keys, or ranges that cover them.
+PUSHED_KEYS = 256
 
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
@@ -52,28 +51,41 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
     return rows.withColumn("group_summary", constant).select("*", "group_summary.*").drop("group_summary")
 
 
-def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose ``keys`` occur in ``others``, and a few more, found without shuffling ``rows``.
-
-    Put before an exact join, this spares a large stored table its shuffle when a delivery concerns little of it.
-    ``others`` is folded into a blocked Bloom filter of bounded size, which lets more rows through as it fills up.
-    """
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    word = F.expr(f"pmod({key_hash}, {KEY_FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (40, 48, 56)))
-    key_filter = others.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-    is_set = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(key_filter), is_set, "left_semi")
-
-
 def among(stored: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A semi-join for a ``stored`` side that is far larger than ``others``."""
-    return possible_matches(stored, others, keys).join(others, list(keys), "left_semi")
+    return key_filter(others, keys)(stored)
+
 
+def key_filter(others: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows stored tables down to the rows whose ``keys`` occur in ``others``.
 
-def not_among(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An anti-join for a ``stored`` side that is far larger than ``rows``."""
-    return rows.join(possible_matches(stored.select(*keys), rows, keys), list(keys), "left_anti")
+    The first key also becomes a filter, so that the scan of a table sorted by it skips what cannot match. The exact
+    join is a broadcast if the keys are few enough, and salted if they are not.
+    """
+    wanted = others.select(*keys).dropna().distinct()
+    few = [row[0] for row in wanted.take(PUSHED_KEYS + 1)] if len(keys) == 1 else None
+    if few is not None and len(few) <= PUSHED_KEYS:
+        is_wanted = F.col(keys[0]).isin(few)
+        return lambda stored: stored.where(is_wanted)
+    wanted = staged(wanted, "keys")
+    may_match = _in_ranges_of(wanted, keys[0])
+    if fits_broadcast(wanted):
+        return lambda stored: stored.where(may_match).join(F.broadcast(wanted), list(keys), "left_semi")[stored.columns]
+
+    def salted(stored: DataFrame) -> DataFrame:
+        rows = stored.where(may_match).select("*", F.struct(*keys).alias("key"), F.xxhash64("*").alias("row"))
+        return lookup(rows, wanted.select(F.struct(*keys).alias("key")), "key", "row", "inner")[stored.columns]
+
+    return salted
+
+
+def _in_ranges_of(rows: DataFrame, key: str) -> Column:
+    count = max(1, min(PUSHED_KEYS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    ranges = rows.repartitionByRange(count, key).groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key))
+    tests = [F.col(key).between(first, last) for _, first, last in ranges.collect()] or [F.lit(False)]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import month_of, whole_days
 from shopstrata.functions.numbers import money_sum, or_zero, ratio
-from shopstrata.operators.joins import lookup, possible_matches
+from shopstrata.operators.joins import among, lookup
 from shopstrata.operators.orders import IS_COMPLETE, ORDER_COLUMNS, complete_rows, valid_orders, with_copies
 from shopstrata.operators.parsing import OK, REASONS, parse_lines
 from shopstrata.operators.star_schema import column_rules
@@ -75,7 +75,7 @@ def early_orders(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     first_orders = orders.groupBy("customer_id").agg(F.min("transaction_date").alias("first_order"))
     signups = first_orders.join(customers.select("customer_id", "signup_date"), "customer_id")
     early_buyers = staged(signups.where("first_order < signup_date").drop("first_order"), "early_buyers")
-    theirs = staged(valid_orders(possible_matches(orders, early_buyers, ["customer_id"])), "their_orders")
+    theirs = staged(valid_orders(among(orders, early_buyers, ["customer_id"])), "their_orders")
     early = lookup(theirs, early_buyers, "customer_id", "transaction_id").where("transaction_date < signup_date")
     return early.groupBy("customer_id", "signup_date").agg(
         F.count("*").alias("early_orders"),

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.functions.dates import days, wall_clock, whole_days
 from shopstrata.incremental import deliveries, releases
 from shopstrata.incremental.store import Table, job_store
 from shopstrata.incremental.summaries import BUYER_TOTALS
 from shopstrata.operators.features import SCALING_COLUMNS, fit_scaling
-from shopstrata.operators.rfm import with_recency
+from shopstrata.operators.rfm import METRICS, with_recency
 from shopstrata.operators.segments import assign_segments
 from shopstrata.plans.populations import scorable_customers
 from shopstrata.sources.layouts import CUSTOMERS, SEGMENT_CENTRES, TRANSACTIONS
@@ -28,7 +31,7 @@ def stream_transactions_ingest(
         deliveries.merge_lines(store, runner.delivered_lines(batch, lines), TRANSACTIONS)
 
     runner.run(lines, store, apply, interval)
-    return store.read(TRANSACTIONS.name).drop("order_day")
+    return store.read(TRANSACTIONS.name)
 
 
 def stream_segment_scoring(
@@ -36,37 +39,43 @@ def stream_segment_scoring(
 ) -> DataFrame:
     """Keep the table ``segments`` live as orders are added and corrected, with the scaling of the job's first start.
 
-    Totals are recomputed only for the buyers that a batch touches. Segments are then redone from the stored totals for
-    everyone, because a newer order ages all other buyers.
+    A batch writes only the buyers that it touches, and those who have aged into another segment because its orders are
+    the latest. Recency is added on reading.
     """
     shop = Shop(spark, data_dir)
     tables = {
         **BUYER_TOTALS.tables,
         "scaling": Table(", ".join(f"{name} double" for name in SCALING_COLUMNS)),
         "centres": Table(SEGMENT_CENTRES.ddl),
-        "segments": Table(
-            "customer_id string, recency int, frequency bigint, monetary decimal(20,2), customer_segment string"
-        ),
+        "segments": Table(f"{BUYER_TOTALS.tables[BUYER_TOTALS.name].ddl}, customer_segment string", ["customer_id"]),
     }
     store = job_store(spark, output_dir, "stream_segment_scoring", tables)
     lines = runner.read_stream(shop, "transaction_csv_lines")
 
-    def resegment() -> None:
-        buyers = with_recency(store.read(BUYER_TOTALS.name))
-        store.overwrite("segments", assign_segments(buyers, store.read("centres"), store.read("scaling")))
+    def latest_order() -> datetime | None:
+        return store.read(BUYER_TOTALS.name).agg(F.max("last_order")).first()[0]
+
+    def segmented(buyers: DataFrame, latest: datetime | None) -> DataFrame:
+        aged = buyers.withColumn("recency", whole_days("last_order", wall_clock(latest) + days(1)))
+        return assign_segments(aged, store.read("centres"), store.read("scaling"))
 
     def apply(batch: DataFrame) -> None:
-        BUYER_TOTALS.apply(store, runner.delivered_lines(batch, lines))
-        resegment()
+        earlier = latest_order()
+        touched = BUYER_TOTALS.apply(store, runner.delivered_lines(batch, lines)).either.select("customer_id")
+        latest = latest_order()
+        store.replace("segments", segmented(store.find(BUYER_TOTALS.name, touched), latest), touched)
+        if latest != earlier:
+            everyone = segmented(store.read("segments").withColumnRenamed("customer_segment", "so_far"), latest)
+            store.replace("segments", everyone.where("NOT customer_segment <=> so_far"))
 
     if store.is_new:
         with store.transaction():
             BUYER_TOTALS.build(store, shop.transactions)
             store.append("scaling", fit_scaling(scorable_customers(shop, totals=store.read(BUYER_TOTALS.name))))
             store.append("centres", shop.centres)
-            resegment()
+            store.append("segments", segmented(store.read(BUYER_TOTALS.name), latest_order()))
     runner.run(lines, store, apply, interval)
-    return store.read("segments")
+    return with_recency(store.read("segments")).select("customer_id", *METRICS, "customer_segment")
 
 
 def stream_orders_await_customer(

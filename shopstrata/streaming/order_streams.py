@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.dates import day_of
 from shopstrata.incremental.store import Table, TableStore, job_store
 from shopstrata.operators import cohorts, comebacks
-from shopstrata.operators.joins import not_among, possible_matches
+from shopstrata.operators.joins import among
 from shopstrata.operators.kpis import with_order_value
 from shopstrata.operators.orders import ORDER_COLUMNS, complete_rows, order_totals
 from shopstrata.operators.periods import in_same_periods
@@ -24,7 +24,7 @@ from shopstrata.sources.tables import Shop
 from shopstrata.streaming import runner
 
 _ORDER_DDL = "transaction_id string, customer_id string, transaction_date timestamp_ntz, order_value decimal(10,2)"
-_SEEN_ORDERS = {"orders": Table(f"{_ORDER_DDL}, order_day date", cluster_by="order_day")}
+_SEEN_ORDERS = {"orders": Table(f"{_ORDER_DDL}, order_day date", order=["order_day", "transaction_id"])}
 _SALES_DDL = "total_spend decimal(20,2), total_orders bigint"
 
 
@@ -34,8 +34,10 @@ def stream_daily_kpis(
     """Keep the table ``daily_kpis`` of each day's sales figures live. Buyers are counted exactly."""
     tables = {
         **_SEEN_ORDERS,
-        "visits": Table("customer_id string, order_day date", cluster_by="order_day"),
-        "daily_kpis": Table(f"order_day date, {_SALES_DDL}, active_customers bigint, avg_order_value double"),
+        "visits": Table("customer_id string, order_day date", order=["order_day", "customer_id"]),
+        "daily_kpis": Table(
+            f"order_day date, {_SALES_DDL}, active_customers bigint, avg_order_value double", ["order_day"]
+        ),
     }
     store = job_store(spark, output_dir, "stream_daily_kpis", tables)
     add_up = _adding(["order_day"], ["total_spend", "total_orders", "active_customers"])
@@ -46,7 +48,7 @@ def stream_daily_kpis(
         sales = orders.selectExpr("order_day", "order_value AS total_spend", "1 AS total_orders")
         buyers = visits.selectExpr("order_day", "1 AS active_customers")
         increments = sales.unionByName(buyers, allowMissingColumns=True)
-        store.merge("daily_kpis", add_up(increments), "order_day", lambda rows: with_order_value(add_up(rows)))
+        store.merge("daily_kpis", add_up(increments), lambda rows: with_order_value(add_up(rows)))
 
     runner.run(_order_stream(Shop(spark, data_dir)), store, apply, interval)
     return store.read("daily_kpis")
@@ -57,7 +59,7 @@ def stream_customer_rfm(
 ) -> DataFrame:
     """Keep the table ``buyers`` of each buyer's order totals live. Recency is added on reading."""
     ddl = "customer_id string, first_order timestamp_ntz, last_order timestamp_ntz, frequency bigint"
-    tables = {**_SEEN_ORDERS, "buyers": Table(f"{ddl}, monetary decimal(20,2)")}
+    tables = {**_SEEN_ORDERS, "buyers": Table(f"{ddl}, monetary decimal(20,2)", ["customer_id"])}
     store = job_store(spark, output_dir, "stream_customer_rfm", tables)
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def stream_customer_rfm(
             "1 AS frequency",
             "order_value AS monetary",
         )
-        store.merge("buyers", combine(increments), "customer_id", combine)
+        store.merge("buyers", combine(increments), combine)
 
     runner.run(_order_stream(Shop(spark, data_dir)), store, apply, interval)
     return with_recency(store.read("buyers"))
@@ -88,12 +90,13 @@ def stream_cohort_retention(
     """Keep the table ``retention`` live, for the cohorts of customers who were known when the job first started."""
     shop = Shop(spark, data_dir)
     tables = {
-        "members": Table("customer_id string, cohort_month date"),
+        "members": Table("customer_id string, cohort_month date", ["customer_id"]),
         "sizes": Table("cohort_month date, total_signup_size bigint"),
-        "active_months": Table("customer_id string, month_start date", cluster_by="month_start"),
+        "active_months": Table("customer_id string, month_start date", order=["month_start", "customer_id"]),
         "retention": Table(
             "cohort string, total_signup_size bigint, month_index int, active_customers bigint,"
-            " retention_rate_pct decimal(5,2)"
+            " retention_rate_pct decimal(5,2)",
+            ["cohort"],
         ),
     }
     store = job_store(spark, output_dir, "stream_cohort_retention", tables)
@@ -104,8 +107,9 @@ def stream_cohort_retention(
 
     def apply(batch: DataFrame) -> None:
         months = _keep_new(store, "active_months", cohorts.order_months(batch), "customer_id", "month_start")
-        increments = cohorts.cohort_activity(months, _concerned(store.read("members"), months), store.read("sizes"))
-        store.merge("retention", increments, "cohort", lambda rows: cohorts.with_retention_rate(add_up(rows)))
+        members = store.find("members", months.select("customer_id"))
+        increments = cohorts.cohort_activity(months, members, store.read("sizes"))
+        store.merge("retention", increments, lambda rows: cohorts.with_retention_rate(add_up(rows)))
 
     runner.run(_order_stream(shop), store, apply, interval)
     return store.read("retention")
@@ -118,8 +122,8 @@ def stream_segment_spend(
     shop = Shop(spark, data_dir)
     tables = {
         **_SEEN_ORDERS,
-        "segments": Table("customer_id string, customer_segment string"),
-        "segment_spend": Table(f"order_day date, customer_segment string, {_SALES_DDL}"),
+        "segments": Table("customer_id string, customer_segment string", ["customer_id"]),
+        "segment_spend": Table(f"order_day date, customer_segment string, {_SALES_DDL}", ["order_day"]),
     }
     store = job_store(spark, output_dir, "stream_segment_spend", tables)
     if store.is_new:
@@ -129,10 +133,10 @@ def stream_segment_spend(
 
     def apply(batch: DataFrame) -> None:
         orders = _new_orders(store, batch)
-        segments = _concerned(store.read("segments"), orders)
+        segments = store.find("segments", orders.select("customer_id"))
         tagged = order_totals(orders, "order_day").join(segments, "customer_id", "left")
         increments = tagged.withColumnsRenamed({"monetary": "total_spend", "frequency": "total_orders"})
-        store.merge("segment_spend", add_up(increments), "order_day", add_up)
+        store.merge("segment_spend", add_up(increments), add_up)
 
     runner.run(_order_stream(shop), store, apply, interval)
     return store.read("segment_spend")
@@ -146,15 +150,14 @@ def stream_comeback_alerts(
     The alerts of every buyer in a batch are redone, because a late order can fall into a silence and end it earlier.
     """
     tables = {
-        "stretches": Table(f"{_ORDER_DDL}, last_order timestamp_ntz"),
-        "alerts": Table(f"{_ORDER_DDL}, previous_order timestamp_ntz, silent_days int"),
+        "stretches": Table(f"{_ORDER_DDL}, last_order timestamp_ntz", ["customer_id"]),
+        "alerts": Table(f"{_ORDER_DDL}, previous_order timestamp_ntz, silent_days int", ["customer_id"]),
     }
     store = job_store(spark, output_dir, "stream_comeback_alerts", tables)
 
     def apply(batch: DataFrame) -> None:
-        histories = store.merge("stretches", comebacks.stretches_of(batch), "customer_id", comebacks.combine_stretches)
-        store.take("alerts", histories.select("customer_id"))
-        store.append("alerts", comebacks.alerts(histories))
+        histories = store.merge("stretches", comebacks.stretches_of(batch), comebacks.combine_stretches)
+        store.replace("alerts", comebacks.alerts(histories), keys=histories)
 
     runner.run(_order_stream(Shop(spark, data_dir)), store, apply, interval)
     return store.read("alerts")
@@ -167,8 +170,8 @@ def _order_stream(shop: Shop) -> DataFrame:
 def _keep_new(store: TableStore, table: str, rows: DataFrame, key: str, period: str) -> DataFrame:
     """Add and return the rows that the table lacks. A repeat has its original's period, so only those are searched."""
     new = rows.distinct()
-    if store.files(table):
-        new = not_among(new, in_same_periods(store.read(table), rows, period), [key, period])
+    if store.batches(table):
+        new = new.join(among(in_same_periods(store.read(table), rows, period), rows, [key]), [key, period], "left_anti")
     return store.append(table, new)
 
 
@@ -177,11 +180,6 @@ def _new_orders(store: TableStore, batch: DataFrame) -> DataFrame:
     return _keep_new(store, "orders", dated, "transaction_id", "order_day")
 
 
-def _concerned(customers: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow a table of all customers down before a join, so that it is not shuffled whole for every batch."""
-    return possible_matches(customers, batch, ["customer_id"])
-
-
 def _adding(keys: Sequence[str], amounts: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that adds up the amounts per key, be they stored totals, increments or both."""
     return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopstrata.catalog import JOBS
@@ -13,8 +15,9 @@ from shopstrata.incremental.store import TableStore
 from shopstrata.plans import history, ingestion
 from shopstrata.sources.files import Journal
 from shopstrata.sources.layouts import TRANSACTIONS
+from shopstrata.sources.tables import local_table
 from tests import shops
-from tests.comparison import assert_matches_definition, assert_same_rows, defined
+from tests.comparison import assert_matches_definition, assert_same_rows, defined, physical_plan
 from tests.failures import stopped_at
 
 LINE_TABLES = ("transaction_csv_lines", "customer_csv_lines")
@@ -54,6 +57,46 @@ def test_a_rerun_adds_no_rows_and_rejected_lines_keep_their_text(spark, odd_shop
     assert_same_rows(applied, audit.select("file_name, records, last_received").fetchall())
 
 
+@pytest.mark.parametrize("job", ["rfm_incremental_refresh", "stream_customer_rfm", "stream_segment_scoring"])
+def test_a_small_delivery_writes_rows_in_proportion_to_itself(spark, tmp_path, configure, job):
+    def stored_rows() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "output").rglob("part-*.parquet"))
+
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored = [shops.order(f"T{at}", f"C{at}", "2024-01-05", "5") for at in range(10_000)]
+    fresh = [shops.order(f"N{at}", f"C{100 * at}", "2024-01-06", "7") for at in range(100)]
+    data_dir = shops.write_shop(tmp_path / "shop", raw_transactions=stored, dim_customers=[shops.customer("C1")])
+    JOBS[job](spark, data_dir, str(tmp_path / "output"))
+    before = stored_rows()
+
+    shops.add_rows(data_dir, "raw_transactions", fresh)
+    shops.add_rows(data_dir, "transaction_csv_lines", shops.delivery("new.csv", "2024-01-07", TRANSACTIONS, fresh))
+    assert JOBS[job](spark, data_dir, str(tmp_path / "output")).where("frequency = 2").count() == len(fresh)
+    assert stored_rows() - before <= 10 * len(fresh)
+    wanted = local_table(spark, [("C1",), ("C2",)], "customer_id string")
+    found = TableStore(spark, str(tmp_path / "output" / job)).find("buyers", wanted)
+    assert "PushedFilters: [In(customer_id" in physical_plan(found)
+
+
+@pytest.mark.parametrize("job", ["upsert_transactions", "stream_transactions_ingest"])
+def test_copying_an_old_file_in_again_adds_no_row_and_undoes_no_correction(spark, tmp_path, job):
+    def value_after(file_name: str, value: str, day: int) -> list:
+        path = tmp_path / "transaction_csv_lines.csv" / file_name
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(f"{shops.csv_line(TRANSACTIONS.titles)}\nT1,A,2024-01-01 00:00:00,{value},1,Books\n")
+        os.utime(path, (1_700_000_000 + 86_400 * day,) * 2)
+        return [row.order_value for row in JOBS[job](spark, str(tmp_path), str(tmp_path / "output")).collect()]
+
+    shops.add_rows(tmp_path, "raw_transactions", [])
+    assert value_after("first.csv", "10", day=1) == [10]
+    assert value_after("correction.csv", "99", day=2) == [99]
+    if (checkpoint := tmp_path / "output" / job / "_stream").exists():
+        checkpoint.rename(tmp_path / "lost checkpoint")
+    assert value_after("first.csv", "10", day=3) == [99]
+    outcomes = deliveries.line_outcomes(TableStore(spark, str(tmp_path / "output" / job)), TRANSACTIONS).collect()
+    assert len({row.line_id for row in outcomes}) == len(outcomes) == 2
+
+
 def test_a_correction_can_empty_a_buyer_and_a_day(spark, tmp_path):
     data_dir = shops.write_shop(
         tmp_path,
@@ -98,3 +141,4 @@ def test_backfill_redoes_a_snapshot_that_was_taken_before_its_month_had_ended(sp
     closed = set(tmp_path.glob("output/rfm_snapshots/snapshot_date=2024-02-01/*"))
     assert frequencies_after("2024-02-20", "2024-03-10") == [1, 3, 4]
     assert closed and all(path.exists() for path in closed)
+    assert frequencies_after("2024-03-01", "2024-03-02") == [1, 3, 6]

@@ -74,20 +74,22 @@ def test_any_number_of_hot_accounts_is_split(spark, tmp_path, monkeypatch):
     assert_matches_definition(scoring.customer_purchase_gaps(spark, str(tmp_path)), "customer_purchase_gaps", tmp_path)
 
 
-def test_key_filter_keeps_all_matches_and_few_others_without_a_shuffle(skewed, monkeypatch):
-    monkeypatch.setattr(joins, "KEY_FILTER_WORDS", 256)
-    wanted = skewed.transactions.where("order_value BETWEEN 100 AND 119")
-    kept = joins.possible_matches(skewed.transactions, wanted, ["transaction_id"])
-    assert wanted.exceptAll(kept).isEmpty()
-    assert kept.count() < wanted.count() + ORDERS / 20
-    assert "Exchange hashpartitioning(transaction_id" not in physical_plan(kept)
-
-
-def test_an_overfull_key_filter_changes_no_result(skewed, monkeypatch):
-    monkeypatch.setattr(joins, "KEY_FILTER_WORDS", 1)
-    rows, stored = skewed.transactions.where("order_value < 50"), skewed.transactions.where("order_value >= 30")
-    new = joins.not_among(rows, stored, ["transaction_id"])
-    assert_same_rows(new.collect(), rows.where("order_value < 30").collect())
+@pytest.mark.parametrize(("values", "pushed"), [("= 100", "In(transaction_id"), ("< 20", "GreaterThanOrEqual(transa")])
+def test_a_search_by_key_reaches_the_scan_and_shuffles_nothing(skewed, configure, values, pushed):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    wanted = skewed.transactions.where(f"order_value {values}")
+    found = joins.among(skewed.transactions, wanted, ["transaction_id"])
+    assert_same_rows(found.collect(), wanted.collect())
+    assert pushed in physical_plan(found) and "Exchange hashpartitioning" not in physical_plan(found)
+
+
+def test_a_search_for_too_many_keys_to_broadcast_is_salted(skewed, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    wanted = skewed.transactions.where("customer_id != 'C5'")
+    found = joins.among(skewed.transactions, wanted, ["customer_id"])
+    assert_same_rows(found.collect(), wanted.collect())
+    assert largest_partition(found) < ORDERS / 4
 
 
 def test_broadcast_needs_a_measured_size(skewed, monkeypatch):
