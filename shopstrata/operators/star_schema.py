@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.columns import first_that_applies
-from shopstrata.operators.joins import fits_broadcast, lookup
+from shopstrata.functions.numbers import money_sum, or_zero
+from shopstrata.operators.joins import lookup_stored
+from shopstrata.operators.orders import complete_rows, order_totals
 from shopstrata.sources.layouts import CUSTOMER_DIMENSION, CUSTOMERS, SEGMENTED_CUSTOMERS, TRANSACTION_FACTS, Layout
 from shopstrata.sources.scratch import staged
 
@@ -42,11 +45,11 @@ def _overflows(value: str, layout: Layout, column: str) -> Column:
     return F.col(value).try_cast(layout.schema[column].dataType).isNull()
 
 
-def check_dimension(segmented: DataFrame, layout: Layout) -> DataFrame:
+def check_dimension(segmented: DataFrame) -> DataFrame:
     """Add the ``reason`` why a row of the segmented customer file cannot enter the dimension; null if it can."""
     totals = ("frequency_orders", "monetary_spend")
-    ranges = ((f"out_of_range:{name}", _overflows(name, layout, name)) for name in totals)
-    return segmented.withColumn("reason", _first_broken(layout, *ranges))
+    ranges = ((f"out_of_range:{name}", _overflows(name, CUSTOMER_DIMENSION, name)) for name in totals)
+    return segmented.withColumn("reason", _first_broken(CUSTOMER_DIMENSION, *ranges))
 
 
 def refused_buyers(totals: DataFrame, customers: DataFrame) -> DataFrame:
@@ -60,12 +63,27 @@ def check_facts(transactions: DataFrame, refused: DataFrame) -> DataFrame:
     """Add the ``reason`` why a stored transaction cannot enter the fact table; null if it can.
 
     The foreign key is checked against the ``refused`` buyers, who are usually few enough to spare the transactions a
-    shuffle. If they are not, the shuffled result is kept, because it feeds both the fact table and its quarantine.
+    shuffle.
     """
     refused = staged(refused, "refused_buyers").withColumn("is_refused", F.lit(True))
-    if fits_broadcast(refused):
-        marked = transactions.join(F.broadcast(refused), "customer_id", "left")
-    else:
-        marked = staged(lookup(transactions, refused, "customer_id", "transaction_id"), "marked_transactions")
+    marked = lookup_stored(transactions, refused, "customer_id", "transaction_id")
     reason = _first_broken(TRANSACTION_FACTS, ("foreign_key:customer_id", F.col("is_refused")))
     return marked.select(*transactions.columns, reason.alias("reason"))
+
+
+def reconcile_load(segmented: DataFrame, dimension: DataFrame, facts: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Why reports on the three tables show different totals, as customers, orders and spend per ``part``.
+
+    The segmented customers are the loaded and the quarantined ones. Their orders are likewise loaded or quarantined.
+    """
+    refused_orders = as_dimension(order_totals(complete_rows(quarantined)))
+    parts = {
+        "segmented_customers": segmented,
+        "loaded_customers": dimension,
+        "quarantined_customers": check_dimension(segmented).where("reason IS NOT NULL"),
+        "loaded_orders": as_dimension(order_totals(facts)),
+        "quarantined_orders": refused_orders.join(segmented, "customer_id", "left_semi"),
+    }
+    sums = {"orders": F.sum("frequency_orders"), "spend": money_sum("monetary_spend")}
+    totals = [F.count("*").alias("customers"), *(or_zero(total).alias(name) for name, total in sums.items())]
+    return reduce(DataFrame.union, (rows.agg(F.lit(part).alias("part"), *totals) for part, rows in parts.items()))

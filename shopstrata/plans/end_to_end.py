@@ -2,7 +2,8 @@
 
 Each stage reads what the earlier ones wrote and is recorded when it ends. A rerun on the same input files skips the
 finished stages; all stages run again once an input file changes or ``redo`` is set. Afterwards the two tables of the
-star schema are views in the session, and also in ``database`` if one is named.
+star schema are views in the session, and also in ``database`` if one is named. The reports see only those two tables,
+and ``load_reconciliation`` accounts for the segmented customers and orders that they lack.
 """
 
 from __future__ import annotations
@@ -15,19 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.concurrency import run_together
-from shopstrata.operators import cohorts, parsing, reports, rfm
+from shopstrata.operators import cohorts, parsing, reports, rfm, star_schema
 from shopstrata.operators.orders import complete_rows, order_totals, with_copies
 from shopstrata.operators.scores import tile_scores
 from shopstrata.plans import warehouse
 from shopstrata.plans.segmentation import write_segmentation
 from shopstrata.sources import files
 from shopstrata.sources.layouts import (
+    CUSTOMER_DIMENSION,
     CUSTOMERS,
     DELIVERED_LINES,
     SEGMENTED_CUSTOMERS,
     TRANSACTION_FACTS,
     TRANSACTIONS,
-    WIDE_CUSTOMER_DIMENSION,
     Layout,
 )
 from shopstrata.sources.scratch import scratch_scope, staged
@@ -62,7 +63,10 @@ def segment_and_report_from_csv(
 def segment_and_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None, redo: bool = False
 ) -> DataFrame:
-    """The whole run from the customer and order exports alone. Returns the profiles of the learned segments."""
+    """The whole run from the customer and order exports alone. Returns the profiles of the learned segments.
+
+    These cover every segmented customer, also those whom the dimension refuses.
+    """
     shop, output = Shop(spark, data_dir), Output(spark, output_dir)
     inputs = {
         shop.path("dim_customers"): lambda: output.replace(CUSTOMERS.name, shop.customers),
@@ -70,7 +74,7 @@ def segment_and_report(
     }
     _run_stages(output, inputs, redo)
     warehouse.register_star_schema(output, database)
-    return reports.segment_profiles(output.read(WIDE_CUSTOMER_DIMENSION))
+    return reports.segment_profiles(output.read(SEGMENTED_CUSTOMERS))
 
 
 def _run_stages(output: Output, inputs: dict[str, Callable[[], object]], redo: bool) -> None:
@@ -78,7 +82,7 @@ def _run_stages(output: Output, inputs: dict[str, Callable[[], object]], redo: b
     stages = {
         "read": lambda: run_together(output.spark, *inputs.values()),
         "segment": lambda: write_segmentation(complete_rows(output.read(TRANSACTIONS)), output.read(CUSTOMERS), output),
-        "load_dimension": lambda: warehouse.import_dimension(output, WIDE_CUSTOMER_DIMENSION),
+        "load_dimension": lambda: warehouse.import_dimension(output),
         "load_facts": lambda: _load_facts(output),
         "report": lambda: _write_reports(output),
     }
@@ -108,13 +112,18 @@ def _read_delivery(lines: DataFrame, layout: Layout, output: Output) -> None:
 def _load_facts(output: Output) -> None:
     transactions = output.spark.read.parquet(output.path(TRANSACTIONS.name))
     buyers = transactions.select("customer_id").distinct()
-    unloaded = buyers.join(output.read(WIDE_CUSTOMER_DIMENSION), "customer_id", "left_anti")
+    unloaded = buyers.join(output.read(CUSTOMER_DIMENSION), "customer_id", "left_anti")
     warehouse.write_facts(output, transactions, unloaded)
 
 
 def _write_reports(output: Output) -> None:
     def write(name: str) -> None:
-        report = REPORTS[name](output.read(TRANSACTION_FACTS), output.read(WIDE_CUSTOMER_DIMENSION))
+        report = REPORTS[name](output.read(TRANSACTION_FACTS), output.read(CUSTOMER_DIMENSION))
         output.replace(f"reports/{name}", report)
 
-    run_together(output.spark, *(partial(write, name) for name in REPORTS))
+    def reconcile() -> None:
+        tables = map(output.read, (SEGMENTED_CUSTOMERS, CUSTOMER_DIMENSION, TRANSACTION_FACTS))
+        quarantined = output.spark.read.parquet(output.path("quarantined_transactions"))
+        output.replace("load_reconciliation", star_schema.reconcile_load(*tables, quarantined))
+
+    run_together(output.spark, reconcile, *(partial(write, name) for name in REPORTS))
