@@ -1,26 +1,25 @@
 """The dashboard's ten measures under any grouping and filters.
 
 Filters and groupings flow the way they do in a star schema: a customer attribute narrows both the customers and their
-orders, while an order attribute or a date narrows only the orders.
+orders, while an order attribute or a date narrows only the orders. Times are grouped and filtered by their day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime, time
 from enum import Enum, auto
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.errors import SettingsError
-from shopstrata.functions.dates import day_of
+from shopstrata.functions.dates import day_of, wall_clock
 from shopstrata.functions.numbers import MONEY, ratio
 from shopstrata.operators.joins import attach, broadcast_if_small, lookup
 from shopstrata.operators.kpis import growth
-from shopstrata.operators.periods import calendar
 from shopstrata.sources.scratch import staged
 
 
@@ -74,6 +73,7 @@ BUILDING_BLOCKS: dict[str, Measure] = {
 
 DATE_ATTRIBUTES = {
     "order_day": "order_day",
+    "transaction_date": "order_day",
     "month_start": "trunc(order_day, 'month')",
     "month_label": "date_format(order_day, 'yyyy-MM')",
     "month_number": "month(order_day)",
@@ -89,13 +89,19 @@ class Filters:
     date_from: date | str | None = None
     date_to: date | str | None = None
 
+    def allows(self, name: str) -> Column:
+        """Whether a row passes the filter on one attribute, if there is one."""
+        if name not in self.values:
+            return F.lit(True)
+        allowed = list(given) if isinstance(given := self.values[name], (list, tuple, set)) else [given]
+        matches = F.col(name).isin([value for value in allowed if value is not None])
+        return matches | F.isnull(name) if None in allowed else matches
+
     def on(self, rows: DataFrame, attributes: Collection[str]) -> DataFrame:
         """Apply the filters that concern ``attributes``."""
-        for name, allowed in self.values.items():
+        for name in self.values:
             if name in attributes:
-                allowed = list(allowed) if isinstance(allowed, (list, tuple, set)) else [allowed]
-                matches = F.col(name).isin([value for value in allowed if value is not None])
-                rows = rows.where(matches | F.isnull(name) if None in allowed else matches)
+                rows = rows.where(self.allows(name))
         if self.date_from and "order_day" in attributes:
             rows = rows.where(F.col("order_day") >= F.lit(self.date_from).cast("date"))
         if self.date_to and "order_day" in attributes:
@@ -110,27 +116,28 @@ def evaluate(
     by: Sequence[str] = (),
     filters: Filters | None = None,
     custom: Mapping[str, Measure] | None = None,
+    has_repeats: bool = False,
 ) -> DataFrame:
     """One row of the named measures per group that has data; ``custom`` defines further measures.
 
     ``by`` and ``filters`` may name any column of ``dimension`` or ``orders`` and any of ``DATE_ATTRIBUTES``. Orders of
-    buyers who are not in the dimension have null customer attributes.
+    buyers who are not in the dimension have null customer attributes. Dates end with the month of the latest order.
+    If ``orders`` ``has_repeats``, the exact copies are dropped, but only after the filters have narrowed the scan.
     """
     filters = filters or Filters()
     used = {*by, *filters.values}
     if unknown := used - {*orders.columns, *dimension.columns, *DATE_ATTRIBUTES}:
         raise SettingsError(f"Cannot group or filter by {', '.join(sorted(unknown))}: no such attribute.")
-    needed = _with_inputs(names, {**BUILDING_BLOCKS, **MEASURES, **(custom or {})})
-    aggregates = {over: [] for over in Over}
-    for name, measure in needed.items():
-        if isinstance(measure, Aggregate):
-            aggregates[measure.over].append(F.expr(measure.sql).alias(name))
+    needed = with_inputs(names, custom)
+    aggregates = aggregates_of(needed)
+    times = [name for name, kind in dimension.dtypes if name in used and kind.startswith("timestamp")]
+    dimension = dimension.withColumns({name: day_of(name) for name in times})
 
     customer_keys = [name for name in by if name in dimension.columns]
     finer_than_customers = len(customer_keys) < len(by)
     same_grain, coarser = [], []
     if aggregates[Over.ORDERS] or aggregates[Over.ORDERS_A_MONTH_EARLIER] or finer_than_customers:
-        same_grain += _order_aggregates(orders, dimension, by, filters, aggregates)
+        same_grain += _order_aggregates(orders, has_repeats, dimension, by, filters, aggregates)
     if aggregates[Over.CUSTOMERS]:
         customers = filters.on(dimension, dimension.columns).groupBy(*customer_keys).agg(*aggregates[Over.CUSTOMERS])
         if finer_than_customers:
@@ -143,14 +150,28 @@ def evaluate(
     result = _side_by_side(same_grain or [filters.on(dimension, dimension.columns).groupBy(*by).count()], by)
     for summary, keys in coarser:
         result = attach(result, summary, keys)
-    for name, measure in needed.items():
+    return with_formulas(result, needed).select(*by, *names)
+
+
+def with_inputs(names: Sequence[str], custom: Mapping[str, Measure] | None = None) -> dict[str, Measure]:
+    """The named measures and all that they build on, each after its inputs."""
+    return _with_inputs(names, {**BUILDING_BLOCKS, **MEASURES, **(custom or {})})
+
+
+def aggregates_of(measures: Mapping[str, Measure]) -> dict[Over, list[Column]]:
+    """The aggregates among the measures, by the rows that they see."""
+    plain = {name: measure for name, measure in measures.items() if isinstance(measure, Aggregate)}
+    return {over: [F.expr(one.sql).alias(name) for name, one in plain.items() if one.over is over] for over in Over}
+
+
+def with_formulas(aggregated: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    for name, measure in measures.items():
         if isinstance(measure, Formula):
-            result = result.withColumn(name, measure.build(*map(F.col, measure.inputs)))
-    return result.select(*by, *names)
+            aggregated = aggregated.withColumn(name, measure.build(*map(F.col, measure.inputs)))
+    return aggregated
 
 
 def _with_inputs(names: Sequence[str], known: Mapping[str, Measure], users: tuple[str, ...] = ()) -> dict[str, Measure]:
-    """The named measures and all that they build on, each after its inputs."""
     ordered = {}
     for name in names:
         if name not in known:
@@ -164,34 +185,66 @@ def _with_inputs(names: Sequence[str], known: Mapping[str, Measure], users: tupl
 
 
 def _order_aggregates(
-    orders: DataFrame, dimension: DataFrame, by: Sequence[str], filters: Filters, aggregates: dict[Over, list[Column]]
+    orders: DataFrame,
+    has_repeats: bool,
+    dimension: DataFrame,
+    by: Sequence[str],
+    filters: Filters,
+    aggregates: dict[Over, list[Column]],
 ) -> list[DataFrame]:
-    facts = filters.on(orders, orders.columns)
-    attributes = [name for name in dimension.columns if name in {*by, *filters.values} and name not in orders.columns]
-    if attributes:
-        described = lookup(facts, dimension.select("customer_id", *attributes), "customer_id", "transaction_id")
-        facts = filters.on(described, attributes)
-    in_period = _selected_days(facts.withColumn("order_day", day_of("transaction_date")), filters)
+    used = {*by, *filters.values}
+    attributes = [name for name in dimension.columns if name in used and name not in orders.columns]
+    limits_days = bool(filters.date_from or filters.date_to or DATE_ATTRIBUTES.keys() & filters.values.keys())
+
+    def facts_on(days: DataFrame | None, day: str) -> DataFrame:
+        facts = filters.on(orders, set(orders.columns) - DATE_ATTRIBUTES.keys())
+        if limits_days:
+            facts = facts.where(_within_span(days, day))
+        if has_repeats:
+            facts = facts.distinct()
+        if attributes:
+            described = lookup(facts, dimension.select("customer_id", *attributes), "customer_id", "transaction_id")
+            facts = filters.on(described, attributes)
+        return facts.withColumn(day, day_of("transaction_date"))
+
+    looks_back = aggregates[Over.ORDERS_A_MONTH_EARLIER]
+    selected = staged(_selected_days(_all_days(orders), used, filters), "days") if limits_days or looks_back else None
+    in_period = _selected_days(facts_on(selected, "order_day"), used, filters)
     results = [in_period.groupBy(*by).agg(F.count("*").alias("order_rows"), *aggregates[Over.ORDERS])]
-    if aggregates[Over.ORDERS_A_MONTH_EARLIER]:
-        shift = broadcast_if_small(_days_a_month_earlier(orders, by, filters))
-        earlier = facts.withColumn("earlier_day", day_of("transaction_date")).join(shift, "earlier_day")
-        results.append(earlier.groupBy(*by).agg(*aggregates[Over.ORDERS_A_MONTH_EARLIER]))
+    if looks_back:
+        keys = [name for name in by if name in DATE_ATTRIBUTES]
+        shift = staged(_days_a_month_earlier(selected, keys), "earlier_days")
+        earlier = facts_on(shift, "earlier_day").drop(*keys).join(broadcast_if_small(shift), "earlier_day")
+        results.append(earlier.groupBy(*by).agg(*looks_back))
     return results
 
 
-def _selected_days(rows: DataFrame, filters: Filters) -> DataFrame:
-    return filters.on(rows.withColumns({name: F.expr(sql) for name, sql in DATE_ATTRIBUTES.items()}), DATE_ATTRIBUTES)
+def _all_days(orders: DataFrame) -> DataFrame:
+    """Each ``order_day`` from the month of the first order to that of the last."""
+    day = day_of("transaction_date")
+    span = orders.agg(F.sequence(F.trunc(F.min(day), "month"), F.last_day(F.max(day))).alias("days"))
+    return span.select(F.explode("days").alias("order_day"))
+
+
+def _selected_days(rows: DataFrame, used: Collection[str], filters: Filters) -> DataFrame:
+    attributes = {name: F.expr(sql) for name, sql in DATE_ATTRIBUTES.items() if name in used}
+    return filters.on(rows.withColumns(attributes), DATE_ATTRIBUTES)
+
+
+def _within_span(days: DataFrame, day: str) -> Column:
+    """Whether an order lies between the first and the last of some days, in a form that a scan can apply."""
+    first, last = days.agg(F.min(day), F.max(day)).first()
+    bounds = (first and datetime.combine(first, time.min), last and datetime.combine(last, time.max))
+    return F.col("transaction_date").between(*map(wall_clock, bounds))
 
 
-def _days_a_month_earlier(orders: DataFrame, by: Sequence[str], filters: Filters) -> DataFrame:
-    """For each group of dates, the days one month earlier. A month's last day stands for the earlier month's end."""
-    selected = _selected_days(calendar(orders).select(F.col("calendar_date").alias("order_day")), filters)
-    same_day = F.add_months("order_day", -1)
-    until = F.when(F.col("order_day") == F.last_day("order_day"), F.last_day(same_day)).otherwise(same_day)
-    keys = [name for name in by if name in DATE_ATTRIBUTES]
-    earlier = selected.select(*keys, F.explode(F.sequence(same_day, until)).alias("earlier_day"))
-    return staged(earlier.distinct(), "earlier_days")
+def _days_a_month_earlier(selected: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each group of days, the same days one month earlier. A whole month gets the whole month before."""
+    same_day, month_end = F.add_months("order_day", -1), F.last_day("order_day")
+    is_whole_month = F.count("*").over(Window.partitionBy(*keys, month_end)) == F.dayofmonth(month_end)
+    until = F.when(is_whole_month & (F.col("order_day") == month_end), F.last_day(same_day)).otherwise(same_day)
+    earlier = F.explode(F.sequence(same_day, "until")).alias("earlier_day")
+    return selected.withColumn("until", until).select(*keys, earlier).distinct()
 
 
 def _side_by_side(results: list[DataFrame], by: Sequence[str]) -> DataFrame:

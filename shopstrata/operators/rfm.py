@@ -36,7 +36,7 @@ def customer_metrics(totals: DataFrame, customers: DataFrame, *attributes: str)
 
     Unknown buyers get no row, but their orders do count for the reference time.
     """
-    known = customers.select("customer_id", "signup_date", *attributes, F.lit(True).alias("is_known"))
+    known = customers.select(*dict.fromkeys(["customer_id", "signup_date", *attributes]), F.lit(True).alias("is_known"))
     joined = staged(known.join(totals, "customer_id", "full"), "customers")
     moment = reference_time(joined)
     return joined.where("is_known").select(

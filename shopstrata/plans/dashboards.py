@@ -7,13 +7,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.operators import dashboard, kpis, periods, sketches
-from shopstrata.operators.measures import MEASURES, Filters, evaluate
-from shopstrata.operators.orders import complete_rows, order_totals, valid_orders
+from shopstrata.operators import breakdowns, dashboard, kpis, periods, sketches
+from shopstrata.operators.measures import MEASURES, Filters, Over, aggregates_of, evaluate, with_inputs
+from shopstrata.operators.orders import complete_rows, valid_orders
+from shopstrata.operators.scores import SCORES
+from shopstrata.operators.segments import assign_segments
 from shopstrata.operators.star_schema import as_dimension
-from shopstrata.plans.populations import segmented_customers
-from shopstrata.sources.scratch import staged
-from shopstrata.sources.tables import Output, Shop
+from shopstrata.plans.populations import scorable_customers, scored_segments, segmented_customers
+from shopstrata.plans.warehouse import load_star_schema
+from shopstrata.sources.layouts import CUSTOMER_DIMENSION, CUSTOMERS, SEGMENTED_CUSTOMERS, TRANSACTION_FACTS
+from shopstrata.sources.tables import Output, Shop, local_table
 
 
 def dashboard_order_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,12 +53,53 @@ def measures_by_any_slice(
     """Answer an ad hoc dashboard question: chosen ``measures``, grouped ``by`` attributes, under filters.
 
     ``where`` maps attributes to the value or values to keep, as in ``{"country": ["Arland"], "year_number": 2024}``.
-    :mod:`shopstrata.operators.measures` defines the measures and attributes.
+    Every column of the star schema is an attribute, and :mod:`shopstrata.operators.measures` adds those of dates.
+    Customers are segmented or scored only if the question needs that.
     """
-    shop = Shop(spark, data_dir)
-    orders = staged(valid_orders(shop.transactions, "category"), "orders")
-    dimension = as_dimension(segmented_customers(shop, "country", totals=order_totals(orders)))
-    return evaluate(orders, dimension, measures, by, Filters(where or {}, date_from, date_to))
+    shop, filters = Shop(spark, data_dir), Filters(where or {}, date_from, date_to)
+    attributes = {*by, *filters.values} & set(SEGMENTED_CUSTOMERS.columns[1:])
+    aggregates = aggregates_of(with_inputs(measures))
+    if attributes or aggregates[Over.CUSTOMERS] or aggregates[Over.ALL_CUSTOMERS]:
+        metrics = scorable_customers(shop, *(name for name in CUSTOMERS.columns if name in attributes))
+        needs_scores = attributes & {*SCORES, "rfm_cell", "rfm_score"}
+        dimension = scored_segments(shop, metrics) if needs_scores else assign_segments(metrics, shop.centres)
+    else:
+        dimension = local_table(spark, [], "customer_id string")
+    return evaluate(complete_rows(shop.transactions), as_dimension(dimension), measures, by, filters, has_repeats=True)
+
+
+def dashboard_from_star_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, measures_only: bool = False
+) -> DataFrame:
+    """Learn the segments, load the star schema, and write ``segment_measures``: all ten by segment and month.
+
+    A null segment or month stands for all. With ``measures_only``, the output folder's star schema is used as it is.
+    """
+    output = Output(spark, output_dir)
+    if not measures_only:
+        load_star_schema(Shop(spark, data_dir), output, learn_segments=True)
+    measures = breakdowns.by_segment_and_month(output.read(TRANSACTION_FACTS), output.read(CUSTOMER_DIMENSION))
+    return output.replace("segment_measures", measures)
+
+
+def measures_by_model_column(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    columns: Sequence[str] = breakdowns.DESCRIPTIVE_COLUMNS,
+    where: Mapping[str, object] | None = None,
+    measures_only: bool = False,
+) -> DataFrame:
+    """Load the star schema and write ``column_measures``: all ten for each value of each of its ``columns``.
+
+    ``where`` maps any of its columns to the value or values to keep. With ``measures_only``, the star schema in the
+    output folder is used as it is, be its segments stored or learned.
+    """
+    output = Output(spark, output_dir)
+    if not measures_only:
+        load_star_schema(Shop(spark, data_dir), output, learn_segments=False)
+    facts, dimension = output.read(TRANSACTION_FACTS), output.read(CUSTOMER_DIMENSION)
+    return output.replace("column_measures", breakdowns.by_each_column(facts, dimension, columns, Filters(where or {})))
 
 
 def mom_spend_growth(spark: SparkSession, data_dir: str) -> DataFrame:

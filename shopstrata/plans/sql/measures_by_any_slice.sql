@@ -14,7 +14,7 @@ WITH sales AS (
                total_spend AS previous_spend
         FROM sales
     )
-    WHERE year(month_start) <= (SELECT max(year(order_day)) FROM valid_orders)
+    WHERE month_start <= (SELECT max(order_day) FROM valid_orders)
     GROUP BY ALL
 ), people AS (
     SELECT country AS market, customer_segment AS segment, avg(recency) AS avg_recency_days,

@@ -10,10 +10,10 @@ from shopstrata.errors import SettingsError
 from shopstrata.functions.numbers import ratio
 from shopstrata.operators.measures import Aggregate, Filters, Formula, Over, evaluate
 from shopstrata.plans import dashboards
-from shopstrata.sources.layouts import TRANSACTIONS
+from shopstrata.sources.layouts import SEGMENTED_CUSTOMERS, TRANSACTIONS
 from shopstrata.sources.tables import local_table
 from tests import shops
-from tests.comparison import assert_matches_definition, assert_same_rows
+from tests.comparison import assert_matches_definition, assert_same_rows, defined, physical_plan
 
 ORDERS = [
     shops.order("T1", "A", "2024-01-05", "10.00", "Books"),
@@ -77,6 +77,38 @@ def test_part_of_a_month_is_compared_with_the_same_part_of_the_month_before(meas
     assert result.collect() == [(10,)]
 
 
+@pytest.mark.parametrize("day", ["order_day", "transaction_date"])
+def test_a_months_last_day_is_compared_with_one_day_and_a_whole_month_with_a_whole_one(spark, day):
+    spend = {"01-28": 100, "01-30": 7, "01-31": 9, "02-28": 84, "03-30": 50, "03-31": 11, "04-30": 36}
+    rows = [shops.order(at, "A", f"2025-{at} 12:00", str(value)) for at, value in spend.items()]
+    measure = partial(evaluate, local_table(spark, rows, TRANSACTIONS.schema), local_table(spark, [], CUSTOMER_DDL))
+    days = {row[0]: row[1:] for row in measure(["previous_spend", "mom_growth"], [day]).collect()}
+    assert (days[date(2025, 2, 28)], days[date(2025, 4, 30)]) == ((100, -0.16), (50, -0.28))
+    assert sorted(measure(["previous_spend"], ["month_number"]).collect()) == [(1, None), (2, 116), (3, 84), (4, 61)]
+
+
+def test_every_column_of_the_star_schema_can_group_and_filter(spark, odd_shop):
+    columns = [*SEGMENTED_CUSTOMERS.columns, *(name for name in TRANSACTIONS.columns if name != "customer_id")]
+    rows = dashboards.measures_by_any_slice(spark, odd_shop, ["total_orders"], columns).collect()
+    assert sum(row.total_orders for row in rows) == len(defined("valid_orders", odd_shop))
+    cells = dict(defined("rfm_quantile_scores", odd_shop).select("customer_id, rfm_cell").fetchall())
+    assert all(row.rfm_cell == cells.get(row.customer_id) for row in rows)
+
+    one = next(row for row in rows if None not in row)
+    where = dict(zip(columns, one))
+    assert dashboards.measures_by_any_slice(spark, odd_shop, ["total_spend"], [], where).first()[0] == one.order_value
+
+
+def test_a_question_about_one_day_filters_in_the_scan_and_leaves_the_customers_alone(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    shops.add_rows(tmp_path, "raw_transactions", ORDERS + ORDERS)
+    where = {"order_day": "2024-01-31", "category": "Toys"}
+    result = dashboards.measures_by_any_slice(spark, str(tmp_path), ["total_spend"], [], where)
+    assert result.collect() == [(30,)]
+    for pushed in ("GreaterThanOrEqual(transaction_date,2024-01-31T00:00)", "EqualTo(category,Toys)"):
+        assert pushed in physical_plan(result)
+
+
 def test_custom_measures_build_on_others(measure):
     custom = {"items": Aggregate(Over.ORDERS, "sum(items_count)"), "price": Formula(ratio, ("total_spend", "items"))}
     assert measure(["price"], custom=custom).collect() == [(15,)]
