@@ -1,20 +1,30 @@
-"""Category affinities, and the audiences and offers built from them."""
+"""Category affinities, and the audiences and offers built from them.
+
+Campaigns go by the stored segments. Given a ``model_dir``, the output folder of an earlier fit, they go by its model.
+"""
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.concurrency import run_together
+from shopstrata.functions.columns import first_that_applies
 from shopstrata.operators import baskets, reports
 from shopstrata.operators.orders import buyer_totals, complete_rows, order_totals, valid_orders
-from shopstrata.operators.segments import LOYALISTS
+from shopstrata.operators.segment_models import apply_model
+from shopstrata.operators.segments import AT_RISK, LOYALISTS, assign_segments
 from shopstrata.operators.star_schema import as_dimension
-from shopstrata.plans.populations import segmented_customers
+from shopstrata.plans.populations import scorable_customers
+from shopstrata.plans.segmentation import saved_model
 from shopstrata.sources.scratch import staged
 from shopstrata.sources.tables import Output, Shop
 
+OFFERS = ("offer_1", "offer_2", "offer_3")
+
 
 def _category_totals(shop: Shop) -> DataFrame:
     return order_totals(valid_orders(shop.transactions, "category"), "category")
@@ -24,6 +34,19 @@ def _baskets(shop: Shop) -> DataFrame:
     return baskets.buyer_baskets(complete_rows(shop.transactions))
 
 
+def _segmented(shop: Shop, category_totals: DataFrame, model_dir: str | None) -> DataFrame:
+    metrics = scorable_customers(shop, totals=buyer_totals(category_totals))
+    if model_dir:
+        return as_dimension(apply_model(metrics, saved_model(Output(shop.spark, model_dir))))
+    return as_dimension(assign_segments(metrics, shop.centres))
+
+
+def _recommendations(dimension: DataFrame, category_totals: DataFrame, segment: str) -> DataFrame:
+    members = dimension.where(F.col("customer_segment") == segment)
+    theirs = baskets.buyer_baskets(category_totals.join(members, "customer_id", "left_semi"))
+    return baskets.recommend_untried(theirs, len(OFFERS))
+
+
 def customer_category_affinity(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Rank each buyer's categories by spend and keep the ``top`` ones, to choose what a mailing shows them."""
     return baskets.strongest_categories(_category_totals(Shop(spark, data_dir)), top)
@@ -43,19 +66,24 @@ def category_bundles(spark: SparkSession, data_dir: str, min_support: float = 0.
     return baskets.frequent_bundles(_baskets(Shop(spark, data_dir)), min_support)
 
 
-def loyalist_recommendations(spark: SparkSession, data_dir: str, segment: str = LOYALISTS) -> DataFrame:
-    """Suggest up to three new categories to each member of a stored segment, by default the Loyalists.
+def loyalist_recommendations(
+    spark: SparkSession, data_dir: str, segment: str = LOYALISTS, model_dir: str | None = None
+) -> DataFrame:
+    """Suggest up to three new categories to each member of a segment, by default the Loyalists.
 
     A category scores for each of the customer's own by the number of members who bought both.
     """
     shop = Shop(spark, data_dir)
     totals = staged(_category_totals(shop), "category_totals")
-    members = segmented_customers(shop, totals=buyer_totals(totals)).where(F.col("customer_segment") == segment)
-    return baskets.recommend_untried(baskets.buyer_baskets(totals.join(members, "customer_id", "left_semi")))
+    return _recommendations(_segmented(shop, totals, model_dir), totals, segment)
 
 
 def welcome_back_campaign(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_spend: Decimal = reports.WIN_BACK_MIN_SPEND
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_spend: Decimal = reports.WIN_BACK_MIN_SPEND,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Write ``welcome_back_audience.csv``, the mailing list of all At Risk customers from ``min_spend`` up.
 
@@ -63,7 +91,47 @@ def welcome_back_campaign(
     """
     shop, output = Shop(spark, data_dir), Output(spark, output_dir)
     totals = staged(_category_totals(shop), "category_totals")
-    dimension = as_dimension(segmented_customers(shop, totals=buyer_totals(totals)))
+    dimension = _segmented(shop, totals, model_dir)
     audience = staged(reports.win_back_audience(dimension, shop.customers, totals, min_spend), "audience")
     output.replace_csv("welcome_back_audience", audience)
     return audience
+
+
+def campaigns_from_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_spend: Decimal = reports.WIN_BACK_MIN_SPEND,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Run both campaigns on the learned segments, and return every customer with their campaign and offers, if any.
+
+    The mailing lists are ``welcome_back_audience.csv`` and ``bundle_audience.csv``. Without a ``model_dir``, the model
+    is the one in the output folder, which the first run learns.
+    """
+    shop, output = Shop(spark, data_dir), Output(spark, output_dir)
+    totals = staged(_category_totals(shop), "category_totals")
+    metrics = scorable_customers(shop, totals=buyer_totals(totals))
+    model = saved_model(Output(spark, model_dir)) if model_dir else saved_model(output, metrics)
+    dimension = as_dimension(apply_model(metrics, model)).drop("kmeans_cluster")
+
+    favourites = reports.win_back_audience(dimension, shop.customers, totals, min_spend)
+    picks = _recommendations(dimension, totals, LOYALISTS).select("customer_id", "slot", "category")
+    picks = picks.union(favourites.select("customer_id", F.lit(1), "offer_category")).groupBy("customer_id")
+    in_slots = (F.max(F.when(F.col("slot") == slot, F.col("category"))) for slot in range(1, len(OFFERS) + 1))
+    offers = picks.agg(*in_slots).toDF("customer_id", *OFFERS)
+    segment = F.col("customer_segment")
+    audiences = {
+        "welcome_back": (segment == AT_RISK) & (F.col("monetary_spend") >= min_spend),
+        "bundle": segment == LOYALISTS,
+    }
+    assigned = dimension.withColumn("campaign", first_that_applies(audiences.items()))
+    everyone = staged(assigned.join(offers, "customer_id", "left"), "campaigns")
+
+    def export(campaign: str) -> None:
+        contacts = shop.customers.select("customer_id", *reports.CONTACT_COLUMNS)
+        members = everyone.where(F.col("campaign") == campaign).select("customer_id", *OFFERS)
+        output.replace_csv(f"{campaign}_audience", contacts.join(members, "customer_id"))
+
+    run_together(spark, *(partial(export, campaign) for campaign in audiences))
+    return everyone

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.concurrency import run_together
+from shopstrata.errors import MissingInputError
 from shopstrata.operators import rfm, segment_models, segments, stability
 from shopstrata.operators.features import SCALING_COLUMNS, with_features
 from shopstrata.operators.kmeans import SEED, STARTS
@@ -88,11 +89,17 @@ def segment_by_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
 
     Between refits, a customer then changes segment only because their own metrics changed.
     """
-    output = Output(spark, output_dir)
     metrics = scorable_customers(Shop(spark, data_dir))
-    if not files.list_sizes(spark, output.path(MODEL_TABLE)):
-        output.replace(MODEL_TABLE, segment_models.fit_segments(metrics))
-    return segment_models.apply_model(metrics, spark.read.parquet(output.path(MODEL_TABLE)))
+    return segment_models.apply_model(metrics, saved_model(Output(spark, output_dir), metrics))
+
+
+def saved_model(folder: Output, metrics: DataFrame | None = None) -> DataFrame:
+    """The model saved in a folder. If there is none, it is first learned from ``metrics``, provided they are given."""
+    if not files.list_sizes(folder.spark, folder.path(MODEL_TABLE)):
+        if metrics is None:
+            raise MissingInputError(f"There is no {MODEL_TABLE} in {folder.folder}.")
+        folder.replace(MODEL_TABLE, segment_models.fit_segments(metrics))
+    return folder.spark.read.parquet(folder.path(MODEL_TABLE))
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
