@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.errors import SegmentationError
 from shopstrata.operators.rfm import METRICS
 from shopstrata.sources.tables import local_table
 
@@ -42,8 +43,12 @@ def _learn_boxes(segmented: DataFrame, depth: int) -> list[Box]:
         return [{}]
     examples = VectorAssembler(inputCols=list(METRICS), outputCol="features").transform(segmented)
     learner = DecisionTreeClassifier(labelCol="kmeans_cluster", maxDepth=depth, maxBins=THRESHOLDS_PER_METRIC, seed=0)
-    _, *nodes = learner.fit(examples).toDebugString.splitlines()
-    return list(_leaves(iter(nodes), {}))
+    tree = learner.fit(examples)
+    _, *nodes = tree.toDebugString.splitlines()
+    boxes = list(_leaves(iter(nodes), {}))
+    if 2 * len(boxes) - 1 != tree.numNodes:
+        raise SegmentationError("Cannot read the rules: this version of Spark describes its trees in an unknown form.")
+    return boxes
 
 
 def learn_rules(segmented: DataFrame, depth: int = 4) -> DataFrame:

@@ -11,7 +11,10 @@ from shopstrata.sources.tables import Shop
 
 
 def buyer_outlook(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast each buyer's churn and spend for the coming ``horizon_days``, to choose whom to approach now."""
+    """Forecast each buyer's churn and spend for the coming ``horizon_days``, to choose whom to approach now.
+
+    ``predicted_spend`` is typical of such a buyer, not their mean. It ranks buyers, but its sum is far below revenue.
+    """
     return forecasts.from_today(Shop(spark, data_dir).transactions, horizon_days)
 
 
@@ -22,7 +25,10 @@ def churn_prediction(spark: SparkSession, data_dir: str, horizon_days: int = HOR
 
 
 def future_spend_prediction(spark: SparkSession, data_dir: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast what each buyer spends in the last ``horizon_days``, beside what they did spend."""
+    """Forecast what each buyer spends in the last ``horizon_days``, beside what they did spend.
+
+    The forecast is typical of such a buyer, not their mean, so it must not be added up to forecast revenue.
+    """
     transactions = Shop(spark, data_dir).transactions
     return forecasts.future_spend(transactions, forecasts.latest_cutoff(transactions, horizon_days), horizon_days)
 
