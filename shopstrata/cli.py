@@ -24,9 +24,9 @@ SQL_COMMAND = "sql"
 _SHARED_PARAMETERS = ("spark", "data_dir", "output_dir")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one command and return the exit status."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(arguments)
     if not options.output_dir and (options.save or options.command == SQL_COMMAND):
         parser.error("--output-dir is needed to save a result or to query the star schema")
@@ -42,25 +42,27 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output-dir", help="where tables are written; without it, nothing is kept")
     shared.add_argument("--save", choices=("parquet", "csv"), help="write the result to results/ in the output folder")
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print of an unsaved result")
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
-    parser = argparse.ArgumentParser(prog="shopstrata", description="Customer analytics for online shops on Spark.")
+    parser = argparse.ArgumentParser(prog="shopstrata", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         _add_job_options(commands.add_parser(name, parents=[shared], help=summary, description=about), job)
-    sql = commands.add_parser(SQL_COMMAND, parents=[shared], help="Query the star schema in the output folder.")
-    sql.add_argument("statement", help="Spark SQL over dim_customers_processed and fact_transactions")
+    if jobs is JOBS:
+        sql = commands.add_parser(SQL_COMMAND, parents=[shared], help="Query the star schema in the output folder.")
+        sql.add_argument("statement", help="Spark SQL over dim_customers_processed and fact_transactions")
     return parser
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
+    command.set_defaults(job=job)
     command.add_argument("--data-dir", required=True, help="the folder of input tables")
     types = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
@@ -86,9 +88,8 @@ def _compute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == SQL_COMMAND:
         register_star_schema(Output(spark, options.output_dir))
         return spark.sql(options.statement)
-    job = JOBS[options.command]
-    _, *parameters = inspect.signature(job).parameters
-    return job(spark, **{name: getattr(options, name) for name in parameters})
+    _, *parameters = inspect.signature(options.job).parameters
+    return options.job(spark, **{name: getattr(options, name) for name in parameters})
 
 
 def _present(result: DataFrame, options: argparse.Namespace) -> None:
