@@ -67,8 +67,8 @@ def format_conversations(
     rows = rows.toDF("conversation", "stretch", "turn", "role", "text")
 
     key, whole = ("conversation", "stretch"), Window.partitionBy("conversation")
-    before = F.sum("count").over(whole.orderBy("stretch")) - F.col("count")
-    stretches = rows.groupBy(*key).count().select(*key, before.alias("before"), F.sum("count").over(whole).alias("length"))
+    before = (F.sum("count").over(whole.orderBy("stretch")) - F.col("count")).alias("before")
+    stretches = rows.groupBy(*key).count().select(*key, before, F.sum("count").over(whole).alias("length"))
     position = F.col("before") + F.row_number().over(Window.partitionBy(*key).orderBy("turn", "role", "text")) - 1
     placed = rows.join(stretches, list(key))
     placed = placed.select("conversation.conv_id", "stretch", "role", "text", position.alias("position"), "length")

@@ -1,7 +1,7 @@
 """The Elias-Fano code of an ascending sequence of integers.
 
 Each value is split in two. Its low bits are stored as they are. Its high part is stored in unary: value number i sets
-the bit at its high part plus i. For n values below u that takes under 3 + log2(u / n) bits per value, close to the least
+the bit at its high part plus i. For n values below u that takes under 3 + log2(u / n) bits per value, near the least
 possible. The position of every 256th set bit is noted in 32 bits, so that finding a value reads only a few bytes.
 """
 

@@ -30,7 +30,7 @@ def near_duplicate_vectors(
     sample_size: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
-    """Each ``vec_id`` with its ``n_links``, the least id that it reaches as ``component_id``, and whether it is ``kept``.
+    """Each ``vec_id`` with its ``n_links``, the least id it reaches as ``component_id``, and whether it is ``kept``.
 
     No pair below ``min_cosine`` is linked, and one at or above it is missed with at most the ``miss_rate``, at any size
     of table. At most ``sample_size`` vectors are sampled to find large groups of near copies, which only saves work.

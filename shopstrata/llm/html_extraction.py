@@ -1,7 +1,7 @@
 """The main text of web pages, separated from boilerplate by a minimum cut.
 
 Each block of a page is a node. A classifier's log-odds that it is content become its capacity to the content or the
-boilerplate terminal. Blocks that follow each other, or share a parent, are tied by edges that weaken with their distance
+boilerplate terminal. Blocks that follow each other, or share a parent, are tied by edges that weaken with distance
 in the element tree. The cut then keeps a short line amid an article, and drops a sentence amid a menu.
 """
 

@@ -6,7 +6,7 @@
 3. The lengths of all lists are counted over all blocks. Each document picks its cheapest lists by these, and visits the
    blocks that have something on them. There it is verified exactly. This step alone makes the result complete.
 
-A block's owner is the block itself, or the group if a group is so large that it fills blocks of its own. Documents visit
+A block's owner is the block itself, or a group so large that it fills blocks of its own. Documents visit
 only later owners, and such groups come last. Pairs exist only inside tasks, for one document at a time.
 """
 

@@ -118,7 +118,8 @@ def fit_toxicity_model(
                     features = Words(own["text"].to_pylist()).features(index, weights[:, fold])
                     yield {"label": own["label"], "features": as_lists(features.ravel(), [len(_PRIOR)] * len(own))}
 
-        examples = sorted(tasks.map_partitions(sample, held_out_features, "label int, features array<double>").collect())
+        described = tasks.map_partitions(sample, held_out_features, "label int, features array<double>")
+        examples = sorted(described.collect())
     features = np.array([row.features for row in examples]).reshape(-1, len(_PRIOR))
     coefficients = fit_logistic(features, np.array([row.label for row in examples]), _PRIOR, stiffness=0.1)
     return ToxicityModel(costs, stems, weights[:, _FOLDS], coefficients)
@@ -143,7 +144,8 @@ def restore_texts(documents: DataFrame, character_costs: np.ndarray) -> DataFram
     def restore(texts: pa.Array) -> pa.Array:
         return pa.array(Deobfuscator(character_costs).restore(texts.to_pylist()), pa.string())
 
-    return documents.withColumn("restored", tasks.text_function(documents.sparkSession, restore, "string")(whole_text()))
+    restored = tasks.text_function(documents.sparkSession, restore, "string")
+    return documents.withColumn("restored", restored(whole_text()))
 
 
 def _weigh_stems(sample: DataFrame, max_stems: int) -> tuple[np.ndarray, np.ndarray]:

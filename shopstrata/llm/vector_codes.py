@@ -1,7 +1,7 @@
 """Short codes of unit vectors from which cosines can be estimated without bias and with a known error.
 
 This follows RaBitQ by Gao and Long. A vector is turned by a random rotation and stored as the signs of its coordinates.
-Its correction factor is its cosine with the corner of the cube that these signs name. Another vector's product with that
+Its correction factor is its cosine with the cube's corner that these signs name. Another vector's product with that
 corner, divided by the factor, estimates the cosine of the two. That other vector needs only four bits per coordinate,
 rounded at random so that the estimate stays unbiased.
 """
@@ -60,7 +60,7 @@ def encode(units: np.ndarray, seed: int) -> np.ndarray:
 
 
 def estimate_cosines(stored: np.ndarray, asking: np.ndarray) -> np.ndarray:
-    """A row per stored code and a column per asking one. The products are whole numbers, so every task gets the same."""
+    """A row per stored code and a column per asking one. The products are whole numbers, so all tasks agree."""
     corners = np.unpackbits(stored["signs"], axis=1).astype(np.float32) * 2 - 1
     levels = np.stack([asking["levels"] >> 4, asking["levels"] & 15], axis=2).reshape(len(asking), corners.shape[1])
     products = corners @ (levels.astype(np.float32) - _LEVELS).T

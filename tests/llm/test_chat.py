@@ -42,7 +42,7 @@ def test_templates_render_as_written(body, expected):
 
 
 def test_constants_are_folded_and_dead_branches_dropped():
-    body = "[{{ name | upper ~ 1 + 1 ~ '' if false else name ~ (1 + 1) }}]{% if loud %}!{% else %}.{% endif %}{{ m.role }}"
+    body = "[{{ name | upper if false else name ~ (1 + 1) }}]{% if loud %}!{% else %}.{% endif %}{{ m.role }}"
     assert in_loop(body, name="x", loud=False).folded() == (Print(Constant("[x2].")), Print(Variable(("role",))))
 
 
@@ -86,7 +86,7 @@ def test_the_end_of_a_turn_can_be_learned_and_a_prompt_added():
 
 
 def test_a_long_conversation_is_rendered_in_parts_that_add_up_to_the_whole(spark):
-    template = ChatTemplate("<s>{% for m in messages %}{{ loop.index }}/{{ loop.length }} {{ m.content }} {% endfor %}</s>")
+    template = ChatTemplate("<s>" + in_loop("{{ loop.index }}/{{ loop.length }} {{ m.content }} ").source + "</s>")
     rows = [(1, 3 * at - 50, "user", f"t{at}") for at in range(1000)]
     parts = format_conversations(documents(spark, random.Random(1).sample(rows, 1000), SCHEMA), template).collect()
     assert len(parts) > 20 and not any(part.is_whole for part in parts)

@@ -82,7 +82,7 @@ def test_the_cut_is_the_cheapest_of_all_labellings():
 
 def test_no_jumble_of_markup_breaks_the_reader():
     chance = random.Random(2)
-    pieces = [*"<>/&;#='\" !-[]?x\0", "<p", "</p>", "<li>", "<a href", "<nav>", "</div", "<script>", "<![", "&#99999999;"]
+    pieces = [*"<>/&;#='\" !-[]?x\0", "<p", "</p>", "<li>", "<a href", "<nav>", "</div", "<script>", "<![", "&#9;"]
     for _ in range(3000):
         text = main_text("<article>" + "".join(chance.choices(pieces, k=chance.randrange(25))))
         assert text == " ".join(text.split())

@@ -21,8 +21,9 @@ def containment(template: str, text: str) -> float:
 
 def test_every_template_is_recognized_as_its_own_license_alone(spark):
     chance = random.Random(1)
-    texts = [f"{prose(chance, at % 13)} {own.text.upper()} {prose(chance, at % 5)}" for at, own in enumerate(COMMON_LICENSES)]
-    expected = [(at, own.license, own.category, 1.0) for at, own in enumerate(COMMON_LICENSES)]
+    numbered = list(enumerate(COMMON_LICENSES))
+    texts = [f"{prose(chance, at % 13)} {own.text.upper()} {prose(chance, at % 5)}" for at, own in numbered]
+    expected = [(at, own.license, own.category, 1.0) for at, own in numbered]
     assert sorted(find_licenses(documents(spark, enumerate(texts))).collect()) == expected
 
 

@@ -75,7 +75,8 @@ def test_odd_rows_get_defined_copies(spark):
 def test_words_end_only_at_ascii_white_space(spark):
     texts = [None, "", " a\tb\r\nc\v\fd ", "a\xa0b\x1cc", "word " * 300_000, "ab!!"]
     measured = documents(spark, enumerate(texts)).select("doc_id", word_count(), prose_share())
-    assert [row[1:] for row in sorted(measured.collect())] == [(0, None), (0, None), (4, 1), (1, 1), (300_000, 1), (1, 0.5)]
+    expected = [(0, None), (0, None), (4, 1), (1, 1), (300_000, 1), (1, 0.5)]
+    assert [row[1:] for row in sorted(measured.collect())] == expected
 
 
 def test_the_job_brings_every_source_near_its_target(spark, larger_shop):

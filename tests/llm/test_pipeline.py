@@ -23,7 +23,8 @@ def corpus(spark, tmp_path_factory) -> str:
     texts |= {at: texts[at - 190] + " more" * (at % 2) for at in COPIES}
     texts |= {at: f"{prose(chance, 90)} {item} {prose(chance, 9)}" for at in LEAKS}
     rows = [(at, text, ("web", "web", "books", None)[at % 4]) for at, text in texts.items()]
-    table = documents(spark, [*rows, rows[5], (None, prose(chance, 120), "web")], "doc_id long, text string, source string")
+    rows += [rows[5], (None, prose(chance, 120), "web")]
+    table = documents(spark, rows, "doc_id long, text string, source string")
     tables = {
         "documents": with_clashing_columns(table, "score", "predicted", "contaminated", "size", "copies", "epoch"),
         "labels": documents(spark, [(at, int(at in CLEAN)) for at in (*CLEAN, *JUNK[::2])], "doc_id long, quality int"),
