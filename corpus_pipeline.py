@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, with a Parquet table between each two. Shards go to ``<output_dir>/tokens``."""
+    """Apply the stages to ``documents``, by way of a Parquet table each. Shards go to ``<output_dir>/tokens``."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     *selecting, (_, write) = STAGES
     for name, stage in selecting:
