@@ -53,7 +53,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, strictness: S
     """Add to each row whether its ``text`` is ``contaminated``, and by how many benchmark items (``n_items``).
 
     Of the best covered item, the smallest id on a tie, it adds the ``item_id``, the ``coverage`` of its tokens and the
-    ``changed_slots``. Each row is judged by its whole text alone, so repeated rows and null ids need no care. Null and
+    ``changed_slots``. Only a row's whole text matters, so repeated rows and null ids need no care. Null and
     empty texts match nothing on either side, and items with equal texts count once. Other columns pass through, unless
     they have the name of a result.
     """

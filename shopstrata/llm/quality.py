@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shopstrata.llm import tasks
 from shopstrata.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks, train
 from shopstrata.llm.frames import whole_text
-from shopstrata.llm.training import labelled_sample, with_verdict
+from shopstrata.llm.training import labelled_sample, with_prediction
 
 
 def fit_quality_classifier(
@@ -53,4 +53,4 @@ def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     scored as an empty one. Other columns pass through, unless they have the name of a result.
     """
     score = tasks.text_function(documents.sparkSession, lambda texts: pa.array(network.probabilities(texts)), "double")
-    return with_verdict(documents, score(whole_text()))
+    return with_prediction(documents, score(whole_text()))

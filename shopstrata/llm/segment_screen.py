@@ -40,14 +40,14 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = max(4 * tasks.task_count(texts.sparkSession), texts.count() // _DOCUMENTS_PER_BUCKET)
     schema = f"{_DOCUMENT}, spare_units array<long>, sender long, records binary"
     # Packets and documents refer to each other by slice, so both must come from one and the same attempt of a task.
-    surveyed = staged(tasks.map_partitions(texts, partial(_survey, similarity, buckets), schema), "segments")
-    sightings = surveyed.where("records IS NOT NULL").select("to", "sender", "records")
+    reported = staged(tasks.map_partitions(texts, partial(_report_segments, similarity, buckets), schema), "segments")
+    sightings = reported.where("records IS NOT NULL").select("to", "sender", "records")
     answers = tasks.map_groups(sightings, ["to"], _name_shared_segments, "to long, records binary")
-    by_slice = surveyed.where("n_shingles IS NOT NULL").drop("sender", "records").unionByName(answers, True)
-    judged = tasks.map_groups(by_slice, ["to"], _judge, f"{_DOCUMENT}, may_link boolean")
+    by_slice = reported.where("n_shingles IS NOT NULL").drop("sender", "records").unionByName(answers, True)
+    settled = tasks.map_groups(by_slice, ["to"], _settle, f"{_DOCUMENT}, may_link boolean")
     apart = F.when(F.col("doc_id").isNull(), F.struct("to", "place"))
     largest = F.max(F.struct("n_shingles", "fingerprint", "may_link")).alias("largest")
-    documents = judged.groupBy("doc_id", apart).agg(largest, F.count("*").alias("n_rows"))
+    documents = settled.groupBy("doc_id", apart).agg(largest, F.count("*").alias("n_rows"))
     return documents.select("doc_id", "largest.*", "n_rows")
 
 
@@ -58,7 +58,7 @@ def packets(addresses: np.ndarray, records: np.ndarray, **header: int) -> tasks.
     return {"to": distinct.astype(np.int64), "records": as_binaries(records[np.argsort(addresses)], counts), **repeated}
 
 
-def _survey(similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+def _report_segments(similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     """Report each segment once per slice, so that even the most common one cannot overload a bucket."""
     for batch in tasks.sliced(batches, _SLICE_BYTES):
         sets, slice_id = ShingleSets(batch["text"], similarity), secrets.randbits(63)
@@ -90,7 +90,7 @@ def _name_shared_segments(bucket: pa.Table) -> tasks.Columns:
     return packets(np.repeat(bucket["sender"].to_numpy(), counts)[answered], sightings["view"][answered])
 
 
-def _judge(mail: pa.Table) -> tasks.Columns:
+def _settle(mail: pa.Table) -> tasks.Columns:
     documents = mail.filter(pc.is_null(mail["records"])).sort_by("place")
     spare_units, views_per_set = from_lists(documents["spare_units"])
     shared, _ = from_binaries(mail["records"].drop_null(), _SIGHTING["view"])

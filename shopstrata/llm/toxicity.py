@@ -24,7 +24,7 @@ from shopstrata.llm.arrays import SpanHashes, as_lists, from_lists, row_numbers,
 from shopstrata.llm.character_model import fit_character_model
 from shopstrata.llm.deobfuscation import Deobfuscator
 from shopstrata.llm.frames import whole_text
-from shopstrata.llm.training import fit_logistic, labelled_sample, sigmoid, with_verdict
+from shopstrata.llm.training import fit_logistic, labelled_sample, sigmoid, with_prediction
 from shopstrata.sources.scratch import scratch_scope, staged
 
 STEM_LENGTHS = range(3, 9)
@@ -135,7 +135,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(texts.to_pylist()))
 
-    return with_verdict(documents, tasks.text_function(documents.sparkSession, score, "double")(whole_text()))
+    return with_prediction(documents, tasks.text_function(documents.sparkSession, score, "double")(whole_text()))
 
 
 def restore_texts(documents: DataFrame, character_costs: np.ndarray) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the classifiers share: a bounded sample of labelled texts, a small logistic fit and the form of a verdict."""
+"""What the classifiers share: a bounded sample of labelled texts, a small logistic fit and the result's form."""
 
 from __future__ import annotations
 
@@ -48,6 +48,6 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray, st
     return weights
 
 
-def with_verdict(documents: DataFrame, score: Column) -> DataFrame:
+def with_prediction(documents: DataFrame, score: Column) -> DataFrame:
     """Add the ``score`` and, as ``predicted``, 1 if it is at least one half and else 0."""
     return documents.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

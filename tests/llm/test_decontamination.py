@@ -54,7 +54,7 @@ def test_copies_and_consistent_rewrites_are_found_and_nothing_else(spark, monkey
     assert dict(zip(PASSAGES, found)) == PASSAGES
 
 
-def test_odd_rows_are_judged_by_their_text(spark):
+def test_odd_rows_are_marked_by_their_text(spark):
     endless = f"{prose(random.Random(2), 300_000)} {CHINESE} {ITEM}"
     rows = [(1, None), (2, ""), (None, ITEM), (3, ITEM), (3, ITEM), (3, "clean"), (4, endless)]
     rows += [(5, "which gas do"), (6, "plants give off")]
