@@ -28,6 +28,8 @@ from shopstrata.llm.training import fit_logistic
 REGION_EVIDENCE = {Region.FURNITURE: -20.0, Region.BESIDE_ARTICLE: -6.0, Region.UNMARKED: 0.0, Region.ARTICLE: 6.0}
 MOST_SHAPE_EVIDENCE = 4.0
 NEIGHBOUR_TIE, SIBLING_TIE = 2.5, 1.0
+# Mislabelling a block costs its log-odds once, and once more for every so many characters.
+CHARACTERS_PER_STAKE = 100
 _CAPACITY_UNITS = 1000
 _BLOCKS_PER_EXAMPLE = 32
 
@@ -91,7 +93,8 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier = BlockClass
 
 def main_text(html: str, classifier: BlockClassifier = BlockClassifier()) -> str:
     blocks, places = _read(html)
-    terminals = [round(_CAPACITY_UNITS * log_odds) for log_odds in map(classifier.log_odds, blocks, places)]
+    stakes = (_CAPACITY_UNITS * (1 + len(block.text) / CHARACTERS_PER_STAKE) for block in blocks)
+    terminals = [round(stake * log_odds) for stake, log_odds in zip(stakes, map(classifier.log_odds, blocks, places))]
     is_content = source_side(terminals, _ties(blocks, places))
     return " ".join(block.text for block, kept in zip(blocks, is_content) if kept)
 
