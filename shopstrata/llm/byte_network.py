@@ -1,8 +1,9 @@
 """A small convolutional network over the bytes of a text, with its gradients and optimizer.
 
 A text is covered by overlapping chunks. Each byte becomes a short vector, filters slide over these, and the strongest
-response of each filter in a chunk is kept. A hidden layer turns the responses into the chunk's log-odds, and the mean
-over all chunks is the text's log-odds.
+response of each filter in a chunk is kept. A hidden layer turns these into the chunk's log-odds, and the mean over all
+chunks is the text's log-odds. Pooling goes by way of short strips, and the hidden layer also learns how often a strip
+has the same maxima as the one before. That shows repetition, whatever it is that repeats.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ CHUNK_STRIDE = 240
 FILTER_BYTES = 8
 BYTE_DIMENSIONS = 8
 FILTERS = 24
+STRIP_BYTES = 20
 HIDDEN_UNITS = 24
 # Fills the one chunk of a short text. UTF-8 never uses this byte.
 PADDING = 0xFF
@@ -63,7 +65,7 @@ class ByteNetwork:
         return cls(
             embedding=drawn(0.5, 256, BYTE_DIMENSIONS),
             filters=drawn(0.1, FILTERS, FILTER_BYTES * BYTE_DIMENSIONS),
-            hidden=drawn(FILTERS**-0.5, FILTERS, HIDDEN_UNITS),
+            hidden=drawn(FILTERS**-0.5, FILTERS + 1, HIDDEN_UNITS),
             hidden_bias=drawn(0, HIDDEN_UNITS),
             output=drawn(0, HIDDEN_UNITS),
             output_bias=drawn(0, 1),
@@ -72,7 +74,7 @@ class ByteNetwork:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         chunks, counts = cut_chunks(texts)
         groups = (chunks[first : first + _CHUNKS_AT_ONCE] for first in range(0, len(chunks), _CHUNKS_AT_ONCE))
-        pooled = np.concatenate([self._responses(group).max(axis=0).T for group in groups])
+        pooled = np.concatenate([_pool(self._responses(group), group) for group in groups])
         log_odds = self._activations(pooled) @ self.output + self.output_bias
         return sigmoid(np.bincount(row_numbers(counts), log_odds) / counts)
 
@@ -80,13 +82,13 @@ class ByteNetwork:
         """The mean cross-entropy and its gradient by parameter. Each label has equally many consecutive chunks."""
         responses = self._responses(chunks)
         peaks = responses.argmax(axis=0).T
-        pooled = responses.max(axis=0).T
+        pooled = _pool(responses, chunks)
         active = self._activations(pooled)
         log_odds = (active @ self.output + self.output_bias).reshape(len(labels), -1).mean(axis=1)
 
         at_output = np.repeat(sigmoid(log_odds) - labels, len(chunks) // len(labels)) / len(chunks)
         at_hidden = np.outer(at_output, self.output) * (active > 0)
-        at_pooled = at_hidden @ self.hidden.T
+        at_pooled = at_hidden @ self.hidden[:FILTERS].T
         peak_bytes = chunks[np.arange(len(chunks))[:, None, None], peaks[:, :, None] + np.arange(FILTER_BYTES)]
         peak_inputs = self.embedding[peak_bytes].reshape(len(chunks), FILTERS, -1)
         at_inputs = (at_pooled[:, :, None] * self.filters).reshape(-1, BYTE_DIMENSIONS)
@@ -109,6 +111,16 @@ class ByteNetwork:
         return np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
 
 
+def _pool(responses: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    """Per chunk, each filter's maximum and the mean number of filters whose maximum recurs in the next strip."""
+    whole = len(responses) // STRIP_BYTES * STRIP_BYTES
+    strips = responses[:whole].reshape(-1, STRIP_BYTES, FILTERS, len(chunks)).max(axis=1)
+    is_text = chunks[:, STRIP_BYTES:whole:STRIP_BYTES].T != PADDING
+    recurring = ((strips[1:] == strips[:-1]).sum(axis=1) * is_text).sum(axis=0) / (is_text.sum(axis=0) + 1)
+    maxima = np.maximum(strips.max(axis=0), responses[whole:].max(axis=0))
+    return np.vstack([maxima, recurring.astype(maxima.dtype)]).T
+
+
 def train(chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
     """Fit by Adam on batches with equally many texts of each label, then restore the labels' real odds in the bias.
 

@@ -68,6 +68,18 @@ def test_the_end_of_a_very_long_text_counts_as_much_as_its_start(spark, network)
     ]
 
 
+def test_a_few_examples_of_repetition_carry_over_to_other_words(spark):
+    def stutter(chance: random.Random, count: int) -> str:
+        return "".join(f"{word} " * 20 for word in prose(chance, count // 20).split())
+
+    chance = random.Random(3)
+    rows = [(at, (prose if at >= 5 else stutter)(chance, 100), int(at >= 5)) for at in range(100)]
+    examples = documents(spark, rows, "doc_id long, text string, quality int")
+    network = fit_quality_classifier(examples, examples, steps=100)
+    assert (network.probabilities(pa.array([stutter(chance, 100) for _ in range(100)])) < 0.5).mean() >= 0.98
+    assert (network.probabilities(pa.array([prose(chance, 100) for _ in range(100)])) > 0.5).all()
+
+
 def test_odd_rows_are_all_scored(spark, network):
     rows = documents(spark, [(1, None), (2, ""), (None, "é\0\N{WRAPPED PRESENT}"), (3, "same"), (3, "same")])
     scored = score_quality(with_clashing_columns(rows, "score", "label"), network).collect()
