@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm import segment_blocks, tasks
@@ -34,6 +34,8 @@ SHINGLES_PER_BLOCK = 1 << 18
 # A document weighs this many shingles more than it has, which bounds the number of short ones in a block.
 _BASE_WEIGHT = 64
 _MINIMA = 4
+# Owners from this number on are groups that fill blocks of their own.
+_FIRST_LARGE_GROUP = 1 << 62
 
 
 @keeps_only_result
@@ -107,25 +109,23 @@ class _Blocks:
     def link_likely_partners(self) -> DataFrame:
         """Join those who share their first MinHash value. Crowds meet by every value, which ties their blocks."""
         families = self._members.select("doc_id", "text", "weight", F.posexplode("minima").alias("turn", "family"))
-        dealt = self._deal(families).where((F.col("turn") == 0) | self._is_crowded())
+        dealt = self._deal(families, "doc_id").where("turn = 0 OR pieces IS NOT NULL")
         meetings = dealt.withColumns({"component": F.col("doc_id"), "is_indexed": F.lit(True), "probes": F.lit(True)})
         return self._link(meetings, "block")
 
     def link_the_rest(self, known: DataFrame) -> DataFrame:
         """Links that connect all similar documents which the ``known`` components leave apart."""
-        labelled = self._members.join(broadcast_if_small(known.withColumnRenamed("node", "doc_id")), "doc_id", "left")
-        dealt = self._deal(labelled.select("doc_id", "text", "weight", F.expr("nvl(component, doc_id) AS family")))
-        dealt = staged(dealt.withColumnRenamed("family", "component"), "blocks")
+        dealt, is_mixed = self._deal_components(known), F.col("owner") < _FIRST_LARGE_GROUP
         visitors = self._visits(dealt).join(dealt.drop("block", "owner"), "doc_id")
 
         load = F.ceil(F.sum("weight") / (2 * self._capacity)).cast("int").alias("parts")
         venues = dealt.select("owner", "block").distinct().join(visitors.groupBy("owner").agg(load), "owner", "left")
-        venues = staged(venues.where(F.col("parts").isNotNull() | ~self._is_crowded()).fillna({"parts": 1}), "venues")
+        venues = staged(venues.where(F.col("parts").isNotNull() | is_mixed).fillna({"parts": 1}), "venues")
         venues = broadcast_if_small(venues)
         guests = visitors.join(venues, "owner").withColumn("part", F.pmod(F.hash("doc_id"), "parts"))
         hosts = dealt.join(venues, ["owner", "block"]).withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
         guests = guests.withColumns({"is_indexed": F.lit(False), "probes": F.lit(True)})
-        hosts = hosts.withColumns({"is_indexed": F.lit(True), "probes": (F.col("part") == 0) & ~self._is_crowded()})
+        hosts = hosts.withColumns({"is_indexed": F.lit(True), "probes": (F.col("part") == 0) & is_mixed})
         return self._link(hosts.unionByName(guests), "block", "part")
 
     def _visits(self, dealt: DataFrame) -> DataFrame:
@@ -144,20 +144,38 @@ class _Blocks:
         visits = hits.groupBy("block", "host").agg(callers).selectExpr("explode(callers) AS doc_id", "host AS owner")
         return staged(visits, "visits")
 
-    def _deal(self, rows: DataFrame) -> DataFrame:
-        """Add a ``block`` and its ``owner``, keeping each ``family`` together unless it is too heavy for one block."""
-        families = rows.groupBy("family").agg(F.ceil(F.sum("weight") / self._capacity).alias("pieces"))
-        sized = lookup_stored(rows, staged(families.where("pieces > 1"), "crowds"), "family", "doc_id")
-
-        def numbered(*keys: Column | str) -> Column:
-            own_number = self._count + F.shiftrightunsigned(F.xxhash64(*keys), 2)
-            return F.when(F.col("pieces").isNull(), F.pmod(F.xxhash64("family"), self._count)).otherwise(own_number)
+    def _deal_components(self, known: DataFrame) -> DataFrame:
+        """Each member with its ``component``, ``block`` and ``owner``.
 
-        piece = F.pmod(F.xxhash64("family", "doc_id"), "pieces")
-        return sized.withColumns({"block": numbered("family", piece), "owner": numbered("family")}).drop("pieces")
-
-    def _is_crowded(self) -> Column:
-        return F.col("owner") >= self._count
+        A component goes with its most widespread MinHash value. That brings together what is nearly similar, such as
+        the documents that consist mostly of one passage, so that they have few blocks to visit.
+        """
+        labelled = self._members.join(broadcast_if_small(known.withColumnRenamed("node", "doc_id")), "doc_id", "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+        least = F.array(*(F.min(F.col("minima")[turn]) for turn in range(_MINIMA))).alias("minima")
+        groups = staged(labelled.groupBy("component").agg(F.sum("weight").alias("weight"), least), "groups")
+        choices = groups.select("component", "weight", F.explode("minima").alias("family"))
+        widespread = staged(choices.groupBy("family").count().where("count > 1"), "widespread")
+        best = F.max(F.struct("count", "family"))["family"].alias("family")
+        chosen = lookup_stored(choices, widespread, "family", "component").groupBy("component", "weight").agg(best)
+        own_blocks = F.ceil(F.col("weight") / self._capacity).alias("own_blocks")
+        homes = self._deal(staged(chosen, "families"), "component").select("component", "block", own_blocks)
+
+        share, is_large = F.pmod(F.xxhash64("doc_id"), "own_blocks"), F.col("own_blocks") > 1
+        places = (
+            F.when(is_large, _FIRST_LARGE_GROUP + F.shiftrightunsigned(key, 3)).otherwise(F.col("block")).alias(name)
+            for name, key in {"block": F.xxhash64("component", share), "owner": F.xxhash64("component")}.items()
+        )
+        placed = lookup_stored(labelled, homes, "component", "doc_id")
+        return staged(placed.select("doc_id", "text", "weight", "component", *places), "blocks")
+
+    def _deal(self, rows: DataFrame, unit: str) -> DataFrame:
+        """Add a ``block``. A ``family`` stays together unless it is too heavy, and is then cut into ``pieces``."""
+        families = rows.groupBy("family").agg(F.ceil(F.sum("weight") / self._capacity).alias("pieces"))
+        sized = lookup_stored(rows, staged(families.where("pieces > 1"), "crowds"), "family", unit)
+        shared_block = F.when(F.col("pieces").isNull(), F.pmod(F.xxhash64("family"), self._count))
+        piece = F.xxhash64("family", F.pmod(F.xxhash64("family", unit), "pieces"))
+        return sized.withColumn("block", F.coalesce(shared_block, self._count + F.shiftrightunsigned(piece, 3)))
 
     def _link(self, meetings: DataFrame, *by: str) -> DataFrame:
         needed = meetings.select(*by, "doc_id", "text", "component", "is_indexed", "probes")

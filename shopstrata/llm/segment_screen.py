@@ -40,7 +40,7 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = max(4 * tasks.task_count(texts.sparkSession), texts.count() // _DOCUMENTS_PER_BUCKET)
     schema = f"{_DOCUMENT}, spare_units array<long>, sender long, records binary"
     # Packets and documents refer to each other by slice, so both must come from one and the same attempt of a task.
-    reported = staged(tasks.map_partitions(texts, partial(_report_segments, similarity, buckets), schema), "segments")
+    reported = staged(tasks.map_partitions(texts, partial(_report, similarity, buckets), schema), "segments")
     sightings = reported.where("records IS NOT NULL").select("to", "sender", "records")
     answers = tasks.map_groups(sightings, ["to"], _name_shared_segments, "to long, records binary")
     by_slice = reported.where("n_shingles IS NOT NULL").drop("sender", "records").unionByName(answers, True)
@@ -58,7 +58,7 @@ def packets(addresses: np.ndarray, records: np.ndarray, **header: int) -> tasks.
     return {"to": distinct.astype(np.int64), "records": as_binaries(records[np.argsort(addresses)], counts), **repeated}
 
 
-def _report_segments(similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+def _report(similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     """Report each segment once per slice, so that even the most common one cannot overload a bucket."""
     for batch in tasks.sliced(batches, _SLICE_BYTES):
         sets, slice_id = ShingleSets(batch["text"], similarity), secrets.randbits(63)

@@ -84,18 +84,35 @@ def test_the_result_rests_neither_on_likely_partners_nor_on_broadcasts(spark, mo
     assert_exact_classes(spark, edited_texts(8), Similarity(), shingles_per_block=1500)
 
 
-def test_members_of_a_large_group_of_near_copies_visit_no_block(spark, monkeypatch):
+@pytest.fixture
+def work(monkeypatch) -> dict:
+    """The number of blocks and of visits in the last join."""
+
     def counting(blocks, dealt):
         visits = original(blocks, dealt)
-        counts.extend([dealt.select("block").distinct().count(), visits.count()])
+        counts.update(blocks=dealt.select("block").distinct().count(), visits=visits.count())
         return visits
 
-    original, counts, chance = jaccard_join._Blocks._visits, [], random.Random(2)
+    original, counts = jaccard_join._Blocks._visits, {}
     monkeypatch.setattr(jaccard_join._Blocks, "_visits", counting)
-    base = " ".join(words(chance, 80))
+    return counts
+
+
+def test_members_of_a_large_group_of_near_copies_visit_no_block(spark, work):
+    base = " ".join(words(random.Random(2), 80))
     group = documents(spark, [(at, f"{base} copy{at % 1500}") for at in range(3000)])
     assert similarity_classes(group, shingles_per_block=20_000).where("component_id = 0").count() == 3000
-    assert counts[0] > 10 and counts[1] == 0
+    assert work["blocks"] > 10 and work["visits"] == 0
+
+
+def test_documents_that_are_mostly_one_passage_meet_in_one_block(spark, work):
+    chance = random.Random(4)
+    passage = " ".join(words(chance, 60))
+    texts = [f"{passage} own{at} {' '.join(words(chance, 8))}" for at in range(100)]
+    texts += [" ".join(words(chance, 300)) for _ in range(1000)] * 2
+    classes = similarity_classes(documents(spark, enumerate(texts)), shingles_per_block=20_000)
+    assert classes.where("doc_id = component_id").count() == 1100
+    assert work["blocks"] > 10 and work["visits"] < 100
 
 
 def test_the_job_matches_its_definition(spark, larger_shop):
