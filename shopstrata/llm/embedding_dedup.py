@@ -1,8 +1,8 @@
 """Near duplicates among embeddings, by cosine.
 
-Only short codes travel to the cells of ``vector_index``. Their estimates and confidence bounds leave a few pairs
-undecided, and only the vectors of those are fetched and compared exactly. A crowded cell is cut into slices, and each
-two slices form a tile for one task. Tasks report counts and stars, never the pairs themselves.
+Equal vectors count as one, and only short codes travel to the cells of ``vector_index``. Their estimates and confidence
+bounds leave a few pairs undecided, and only the vectors of those are fetched and compared exactly. A crowded cell is
+cut into slices, and each two slices form a tile for one task. Tasks report counts and stars, never pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from shopstrata.errors import SettingsError
 from shopstrata.llm import tasks
 from shopstrata.llm.components import connected_components
 from shopstrata.llm.vector_index import NO_BALL, VectorIndex
-from shopstrata.operators.joins import broadcast_if_small, lookup_stored
+from shopstrata.operators.joins import lookup_stored
 from shopstrata.sources.scratch import keeps_only_result, staged
 
 _TILE = "tile struct<dimensions:int,table:int,cell:long,low_slice:long,high_slice:long>"
@@ -46,26 +46,36 @@ def near_duplicate_vectors(
     vectors = staged(vectors, "vectors")
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).toArrow()["embedding"]
     index = VectorIndex.fit(sample.combine_chunks(), vectors.count(), min_cosine, miss_rate, slice_size, seed)
-    schema = "vec_id long, dimensions int, code binary, cells array<long>, ball int"
+    schema = "vec_id long, fingerprint binary, dimensions int, code binary, cells array<long>, ball int"
     coded = staged(tasks.map_partitions(vectors, index.describe, schema), "codes")
+    first = F.min(F.struct(*coded.columns)).alias("first")
+    distinct = coded.groupBy("fingerprint").agg(first, F.count("*").alias("copies")).select("first.*", "copies")
 
-    listed = tasks.map_groups(_tiles(coded, slice_size), ["tile"], index.shortlist, f"{_TILE}, slice long, vec_id long")
-    fetched = listed.join(coded, "vec_id").join(vectors, "vec_id")
-    verified = tasks.map_groups(fetched, ["tile"], index.verify, "vec_id long, n_links long, reaches long")
-    links = staged(verified.union(_links_inside_balls(coded)), "links")
-
-    counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(links.select("vec_id", "reaches")).withColumnRenamed("node", "vec_id")
-    everyone = vectors.select("vec_id").join(counts, "vec_id", "left")
-    everyone = everyone.join(broadcast_if_small(components), "vec_id", "left")
+    linked = _link(staged(distinct, "distinct_codes"), vectors, index, slice_size)
+    linked = lookup_stored(coded.select("vec_id", "fingerprint"), linked, "fingerprint", "vec_id", "inner")
+    everyone = vectors.select("vec_id").join(linked, "vec_id", "left")
     return everyone.unionByName(rows.where("vec_id IS NULL").select("vec_id"), True).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
-        F.col("component").isNull().alias("kept"),
+        F.expr("component IS NULL OR component = vec_id").alias("kept"),
     )
 
 
+@keeps_only_result
+def _link(coded: DataFrame, vectors: DataFrame, index: VectorIndex, slice_size: int) -> DataFrame:
+    """The ``n_links`` and ``component`` of each ``fingerprint`` that has a link, if only among its own copies."""
+    listed = tasks.map_groups(_tiles(coded, slice_size), ["tile"], index.shortlist, f"{_TILE}, slice long, vec_id long")
+    fetched = listed.join(coded, "vec_id").join(vectors, "vec_id")
+    verified = tasks.map_groups(fetched, ["tile"], index.verify, "vec_id long, n_links long, reaches long")
+    among_copies = coded.where("copies > 1").selectExpr("vec_id", "copies - 1", "vec_id AS reaches")
+    links = staged(verified.union(among_copies).union(_links_inside_balls(coded)), "links")
+    components = connected_components(links.select("vec_id", "reaches")).withColumnRenamed("node", "vec_id")
+    counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    named = counts.join(coded, "vec_id").join(components, "vec_id", "left")
+    return named.select("fingerprint", "n_links", F.coalesce("component", "vec_id").alias("component"))
+
+
 def _tiles(coded: DataFrame, slice_size: int) -> DataFrame:
     """Each code once for every ``tile`` that it takes part in, with its own ``slice`` of the cell.
 
@@ -96,6 +106,6 @@ def _tiles(coded: DataFrame, slice_size: int) -> DataFrame:
 
 def _links_inside_balls(coded: DataFrame) -> DataFrame:
     """There are fewer balls than vectors in the sample, so their totals can be broadcast."""
-    members = coded.where(F.col("ball") != NO_BALL).select("vec_id", "ball")
-    balls = members.groupBy("ball").agg((F.count("*") - 1).alias("n_links"), F.min("vec_id").alias("reaches"))
-    return members.join(F.broadcast(balls), "ball").drop("ball")
+    members = coded.where(F.col("ball") != NO_BALL)
+    balls = members.groupBy("ball").agg(F.sum("copies").alias("size"), F.min("vec_id").alias("reaches"))
+    return members.join(F.broadcast(balls), "ball").selectExpr("vec_id", "size - copies", "reaches")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_128_digest
 
 from shopstrata.llm import vector_codes
 from shopstrata.llm.arrays import as_binaries, as_lists, from_binaries, from_lists
@@ -56,8 +57,9 @@ class VectorIndex:
         return math.ceil(math.log(self.miss_rate / 2) / math.log1p(-together)) if together < 1 else 1
 
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each usable vector's ``code``, its ``cells`` by table and its ``ball``."""
-        for batch in (all[at : at + _ROWS_AT_ONCE] for all in batches for at in range(0, len(all), _ROWS_AT_ONCE)):
+        """Each usable vector's ``fingerprint``, its ``code``, its ``cells`` by table and its ``ball``."""
+        portions = (whole[at : at + _ROWS_AT_ONCE] for whole in batches for at in range(0, len(whole), _ROWS_AT_ONCE))
+        for batch in portions:
             for rows, units in unit_vectors(batch["embedding"]):
                 dimensions = units.shape[1]
                 planes = np.random.default_rng(self.seed).standard_normal((dimensions, self.tables * self.cell_bits))
@@ -65,6 +67,7 @@ class VectorIndex:
                 cells = sides @ (1 << np.arange(self.cell_bits))
                 yield {
                     "vec_id": batch["vec_id"].take(rows),
+                    "fingerprint": list(map(xxh3_128_digest, units)),
                     "dimensions": np.full(len(rows), dimensions),
                     "code": as_binaries(vector_codes.encode(units, self.seed), np.ones(len(rows), int)),
                     "cells": as_lists(cells.ravel(), np.full(len(rows), self.tables)),
@@ -79,7 +82,8 @@ class VectorIndex:
     def verify(self, tile: pa.Table) -> Columns:
         """Recompute undecided pairs exactly: each linked vector's ``n_links`` here, and the least id that it reaches.
 
-        A pair counts in the first table in which it shares a cell, and there it lies in one tile only.
+        A pair counts in the first table in which it shares a cell, and there it lies in one tile only. It counts once
+        for each of the partner's ``copies``.
         """
         pairs = self._undecided_pairs(tile)
         cells = from_lists(tile["cells"])[0].reshape(len(tile), -1)
@@ -92,7 +96,8 @@ class VectorIndex:
 
         ids, numbered = np.unique(tile["vec_id"].to_numpy()[links], return_inverse=True)
         least = ids[smallest_connected(len(ids), *numbered.reshape(links.shape))]
-        return {"vec_id": ids, "n_links": np.bincount(numbered.ravel()), "reaches": least}
+        counts = np.bincount(numbered.ravel(), tile["copies"].to_numpy()[links[::-1]].ravel())
+        return {"vec_id": ids, "n_links": counts.astype(np.int64), "reaches": least}
 
     def _undecided_pairs(self, tile: pa.Table) -> np.ndarray:
         """Row numbers of pairs between the tile's two slices, or inside its only one, other than those in one ball."""

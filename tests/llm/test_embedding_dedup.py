@@ -61,8 +61,8 @@ def test_links_are_those_of_comparing_all_pairs(spark, sample_size):
     singles = unit(chance.standard_normal((400, 64)))
     borderline = turned(chance, singles, chance.uniform(0.94, 0.96, 400))
     crowd = turned(chance, singles[[0] * 400], np.minimum(chance.uniform(0.96, 1.06, 400), 1))
-    units = chance.permutation(np.concatenate([singles, borderline, crowd]))
-    table = documents(spark, enumerate((units * chance.uniform(0.1, 9, (len(units), 1))).tolist()), SCHEMA)
+    units = chance.permutation(np.concatenate([singles, borderline, crowd, *[borderline[:20]] * 5]))
+    table = documents(spark, enumerate((units * chance.choice([1, 0.3, 7], (len(units), 1))).tolist()), SCHEMA)
     result = near_duplicate_vectors(table, slice_size=64, sample_size=sample_size)
     assert sorted(result.collect()) == by_brute_force(units)
 
