@@ -1,7 +1,8 @@
 """Formatting conversations as training text with a mask over what the model is to learn.
 
 No conversation has to fit into a task. Its turns are grouped into stretches by their number, counting the stretches
-tells each turn its place, and a long conversation is rendered in several parts that are simply put end to end.
+tells each turn its place, and a long conversation is rendered in several parts that are simply put end to end. Only
+rows that share a turn number are always sorted together, on disk if need be.
 """
 
 from __future__ import annotations

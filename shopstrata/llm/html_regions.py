@@ -56,8 +56,11 @@ def regions(elements: Sequence[Element], blocks: Sequence[Block]) -> list[Region
     furniture, claim = [False] * len(elements), [Role.NONE] * len(elements)
     for element in elements[1:]:
         own, parent = element.number, element.parent.number
-        wraps_page = has_title[own] and 2 * prose[own] > prose[0] and element.tag not in FURNITURE_TAGS - {"form"}
-        furniture[own] = furniture[parent] or (roles[own] is Role.FURNITURE and not wraps_page)
+        if roles[own] is Role.FURNITURE and has_title[own] and element.tag not in FURNITURE_TAGS - {"form"}:
+            # Whatever its name, neither the article with the title nor a wrapper of most of the page is furniture.
+            if element.tag == "article" or 2 * prose[own] > prose[0]:
+                roles[own] = Role.ARTICLE if element.tag == "article" else Role.NONE
+        furniture[own] = furniture[parent] or roles[own] is Role.FURNITURE
         claim[own] = claim[parent] if furniture[own] else max(claim[parent], roles[own])
         # An article keeps its title even if that stands in a header of its own.
         furniture[own] &= not (element.tag == "h1" and claim[own] >= Role.MAIN)

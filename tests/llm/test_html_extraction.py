@@ -34,6 +34,10 @@ PAGES = {
         f"Flood {FIRST} Then rain {SECOND}",
     ),
     "class names": (f"<div id=sidebar>{SECOND}</div><div class='post tag-social'>{FIRST}<p>Ok</div>", f"{FIRST} Ok"),
+    "a misleading class and many comments": (
+        f"<article class=comments-open><h1>Flood</h1><p>Ok</article><div class=comments>{f'<p>{FIRST}' * 9}",
+        "Flood Ok",
+    ),
     "a form around everything": (f"<form>{MENU}<h1>Flood</h1><p>{FIRST}<p>{SECOND}</form>", f"Flood {BOTH}"),
     "teasers as the only articles": (f"<div><p>{FIRST}<p>{SECOND}</div><div><article>More</article></div>", BOTH),
     "a table layout": (f"<table><tr><td>{MENU}<td>{FIRST}<br>{SECOND}</table>", BOTH),
