@@ -25,6 +25,8 @@ from shopstrata.sources.scratch import shared_folder
 SLICE_BYTES = 1 << 20
 # Counted for each text besides its length, so that a slice of very short texts is bounded in rows too.
 ROW_BYTES = 512
+# Spark's default of 64 MB per Arrow batch is held several times over per task, outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 Columns = Mapping[str, object]
 
@@ -43,7 +45,7 @@ def sliced(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
 
 def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], kind: str) -> Callable[[Column], Column]:
     """A column function that turns slices of non-null texts into one value of the Spark type ``kind`` each."""
-    _ship_library(spark)
+    _prepare(spark)
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(texts[rows]) for rows in text_slices(texts)])
@@ -55,19 +57,20 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``work``, which yields arrays by column name. Columns left out are null."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield from _table(columns, layout).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, by: Sequence[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to each group as a whole. The caller must have bounded the size of the groups."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
@@ -87,6 +90,12 @@ def _table(columns: Columns, layout: pa.Schema) -> pa.Table:
     return pa.Table.from_pydict({**columns, **absent}, layout)
 
 
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library. If it runs from an archive, ``--py-files`` has done so already."""
     package = Path(__file__).parent.parent
