@@ -6,8 +6,8 @@
 3. The lengths of all lists are counted over all blocks. Each document picks its cheapest lists by these, and visits the
    blocks that have something on them. There it is verified exactly. This step alone makes the result complete.
 
-A block's owner is the block itself, or a group so large that it fills blocks of its own. Documents visit
-only later owners, and such groups come last. Pairs exist only inside tasks, for one document at a time.
+A block's owner is the block itself, or a group so large that it fills blocks of its own. Documents visit only later
+owners, and such groups come last. Pairs exist only inside tasks, for one document at a time.
 """
 
 from __future__ import annotations
@@ -116,12 +116,13 @@ class _Blocks:
     def link_the_rest(self, known: DataFrame) -> DataFrame:
         """Links that connect all similar documents which the ``known`` components leave apart."""
         dealt, is_mixed = self._deal_components(known), F.col("owner") < _FIRST_LARGE_GROUP
-        visitors = self._visits(dealt).join(dealt.drop("block", "owner"), "doc_id")
+        visitors = dealt.drop("block", "owner").join(broadcast_if_small(self._visits(dealt)), "doc_id")
 
+        # A block with many visitors receives them in several parts, each in a task of its own.
         load = F.ceil(F.sum("weight") / (2 * self._capacity)).cast("int").alias("parts")
-        venues = dealt.select("owner", "block").distinct().join(visitors.groupBy("owner").agg(load), "owner", "left")
-        venues = staged(venues.where(F.col("parts").isNotNull() | is_mixed).fillna({"parts": 1}), "venues")
-        venues = broadcast_if_small(venues)
+        owners = dealt.select("owner", "block").unionByName(visitors.select("owner", "weight"), True).groupBy("owner")
+        venues = owners.agg(F.collect_set("block").alias("block"), load).where(F.col("parts").isNotNull() | is_mixed)
+        venues = broadcast_if_small(staged(venues.fillna(1).withColumn("block", F.explode("block")), "venues"))
         guests = visitors.join(venues, "owner").withColumn("part", F.pmod(F.hash("doc_id"), "parts"))
         hosts = dealt.join(venues, ["owner", "block"]).withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
         guests = guests.withColumns({"is_indexed": F.lit(False), "probes": F.lit(True)})
@@ -133,13 +134,13 @@ class _Blocks:
         texts = dealt.select("block", "owner", "doc_id", "text")
         count = partial(segment_blocks.count_postings, self._similarity, self._count)
         counted = tasks.map_groups(texts, ["block"], count, "to long, block long, owner long, records binary")
-        schema = "block long, owner long, list long, later_whole long, later_less_one long"
+        schema = "block long, owner long, list long, later_whole long, later_less_one long, is_first boolean"
         measured = staged(tasks.map_groups(counted, ["to"], segment_blocks.measure_lists, schema), "lists")
 
         choose = partial(segment_blocks.choose_probes, self._similarity)
         schema = "block long, owner long, list long, doc_ids array<long>"
         probes = tasks.map_groups(texts.unionByName(measured, True), ["block"], choose, schema)
-        hits = probes.join(measured.selectExpr("list", "owner AS host").distinct(), "list").where("host > owner")
+        hits = probes.join(measured.where("is_first").selectExpr("list", "owner AS host"), "list").where("host > owner")
         callers = F.array_distinct(F.flatten(F.collect_set("doc_ids"))).alias("callers")
         visits = hits.groupBy("block", "host").agg(callers).selectExpr("explode(callers) AS doc_id", "host AS owner")
         return staged(visits, "visits")

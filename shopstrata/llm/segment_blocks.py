@@ -27,7 +27,10 @@ def count_postings(similarity: Similarity, buckets: int, block: pa.Table) -> Col
 
 
 def measure_lists(bucket: pa.Table) -> Columns:
-    """Keep the postings that documents of another owner could read, with the lists' lengths among later owners."""
+    """Keep the postings that documents of another owner could read, with the lists' lengths among later owners.
+
+    Of an owner's several blocks on one list, one ``is_first``.
+    """
     holdings, per_packet = from_binaries(bucket["records"], _HOLDING)
     senders = {name: np.repeat(bucket[name].to_numpy(), per_packet) for name in ("block", "owner")}
     held = pd.DataFrame({"list": holdings["list"], "count": holdings["count"].astype(np.int64), **senders})
@@ -42,8 +45,8 @@ def measure_lists(bucket: pa.Table) -> Columns:
     later = (everyone - own.groupby(level="signature").cumsum()).to_numpy()[by_owner.ngroup()]
     others = (everyone - own).to_numpy()[by_owner.ngroup()] > 0
     matters = others[:, WHOLE] | (others[:, LESS_ONE] & is_whole.to_numpy())
-    kept = {name: held[name].to_numpy()[matters] for name in ("block", "owner", "list")}
-    return {**kept, "later_whole": later[matters, WHOLE], "later_less_one": later[matters, LESS_ONE]}
+    kept = held[matters].assign(later_whole=later[matters, WHOLE], later_less_one=later[matters, LESS_ONE])
+    return dict(kept.assign(is_first=~kept.duplicated(["list", "owner"])))
 
 
 def choose_probes(similarity: Similarity, block: pa.Table) -> Columns:
