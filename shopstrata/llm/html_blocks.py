@@ -128,7 +128,9 @@ class _BlockReader(HTMLParser):
         element = Element(len(self.elements), tag, "", parent, len(self._open), parent.is_unread, parent.is_link)
         element.is_unread |= tag in UNREAD
         if attributes:
-            element.names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
+            # A heading's id repeats its words, and classes in source code only colour it.
+            if tag not in HEADINGS and not self._innermost({"pre", "code"}):
+                element.names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
             element.is_unread |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
             element.is_link |= tag == "a" and "href" in attributes
         if not element.is_unread and (tag in BLOCKS or self._starts_block(element)):

@@ -40,6 +40,10 @@ PAGES = {
     ),
     "a form around everything": (f"<form>{MENU}<h1>Flood</h1><p>{FIRST}<p>{SECOND}</form>", f"Flood {BOTH}"),
     "teasers as the only articles": (f"<div><p>{FIRST}<p>{SECOND}</div><div><article>More</article></div>", BOTH),
+    "names that only look like boilerplate": (
+        "<article><h2 id=related-work>Related work</h2><pre>x = 1 <span class=comment># one</span></pre>",
+        "Related work x = 1 # one",
+    ),
     "a table layout": (f"<table><tr><td>{MENU}<td>{FIRST}<br>{SECOND}</table>", BOTH),
     "links in the article": (f"<article><p>{FIRST}<p><a href=x>Map</a><p>{SECOND}{MENU}", f"{FIRST} Map {SECOND}"),
     "an inline advert": (f"<article><p>{FIRST} <span class=advert>Buy</span> {SECOND}", BOTH),
