@@ -76,7 +76,7 @@ def link(similarity: Similarity, meeting: pa.Table) -> Columns:
     shingles, universe = pd.factorize(sets.hashes)
     offsets, is_own = offsets_of(sets.sizes), np.zeros(len(universe), bool)
     links = []
-    for one, found in _candidates(Segments(sets), meeting["is_indexed"].to_numpy(), meeting["probes"].to_numpy()):
+    for one, found in _candidates(Segments(sets), meeting, component):
         size = sets.sizes[one]
         others = pd.unique(found[(found < one) & (component[found] != component[one])])
         others = others[similarity.is_met(np.minimum(size, sets.sizes[others]), size, sets.sizes[others])]
@@ -94,8 +94,12 @@ def link(similarity: Similarity, meeting: pa.Table) -> Columns:
     return {"one": ones, "other": others}
 
 
-def _candidates(segments: Segments, is_indexed: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each probing set with the sets on its cheapest lists, one set at a time."""
+def _candidates(segments: Segments, meeting: pa.Table, component: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each probing set with the sets on its cheapest lists, while the caller keeps ``component`` up to date.
+
+    The head of each list comes first. If that connects the set with all indexed ones before it, the rest is not needed.
+    """
+    is_indexed, probes = meeting["is_indexed"].to_numpy(), meeting["probes"].to_numpy()
     lists, holders = segments.postings()
     numbers, distinct = pd.factorize(lists[is_indexed[holders]])
     holders = holders[is_indexed[holders]][np.argsort(numbers, kind="stable")]
@@ -105,7 +109,9 @@ def _candidates(segments: Segments, is_indexed: np.ndarray, probes: np.ndarray)
     firsts = offsets_of(np.bincount(readers, minlength=len(probes)))
     for reader in np.flatnonzero(probes):
         read = wanted[firsts[reader] : firsts[reader + 1]]
-        yield reader, holders[ranges(starts[read], lengths[read])]
+        yield reader, holders[starts[read]]
+        if (is_indexed[:reader] & (component[:reader] != component[reader])).any():
+            yield reader, holders[ranges(starts[read] + 1, lengths[read] - 1)]
 
 
 def _lengths_by_id(lists: pd.Index, lengths: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
