@@ -113,8 +113,12 @@ def _numbered_groups(metrics: DataFrame, by: Sequence[str] = ()) -> tuple[DataFr
 
 
 def _points(metrics: DataFrame, groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Customers with equal metrics as one weighted point. The larger the shop, the more this saves on every pass."""
+    """Customers with equal metrics as one weighted point. The larger the shop, the more this saves on every pass.
+
+    Every pass multiplies the points by the starts, so they are divided among all cores however few they are.
+    """
     numbers = (F.col(name).cast("double").alias(name) for name in METRICS)
     distinct = metrics.groupBy(*by, *numbers).agg(F.count("*").alias("weight"))
     points = with_features(distinct, groups, by).withColumn("identity", F.xxhash64(*by, *METRICS))
-    return staged(points.select("batch", "group", "identity", "weight", *METRICS, *FEATURES), "points")
+    points = points.select("batch", "group", "identity", "weight", *METRICS, *FEATURES)
+    return staged(points.repartition(metrics.sparkSession.sparkContext.defaultParallelism, "identity"), "points")
