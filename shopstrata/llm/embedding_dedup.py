@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopstrata.errors import SettingsError
 from shopstrata.llm import tasks
 from shopstrata.llm.components import connected_components
+from shopstrata.llm.training import hash_sample
 from shopstrata.llm.vector_index import NO_BALL, VectorIndex
 from shopstrata.operators.joins import lookup_stored
 from shopstrata.sources.scratch import keeps_only_result, staged
@@ -44,7 +45,7 @@ def near_duplicate_vectors(
     rows = embeddings.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
     vectors = rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     vectors = staged(vectors, "vectors")
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).toArrow()["embedding"]
+    sample = hash_sample(vectors, "vec_id", sample_size).toArrow()["embedding"]
     index = VectorIndex.fit(sample.combine_chunks(), vectors.count(), min_cosine, miss_rate, slice_size, seed)
     schema = "vec_id long, fingerprint binary, dimensions int, code binary, cells array<long>, ball int"
     coded = staged(tasks.map_partitions(vectors, index.describe, schema), "codes")

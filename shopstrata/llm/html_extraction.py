@@ -22,7 +22,7 @@ from shopstrata.llm.frames import whole_text
 from shopstrata.llm.html_blocks import HEADINGS, Block, parse_page
 from shopstrata.llm.html_regions import Region, is_furniture, regions
 from shopstrata.llm.minimum_cut import source_side
-from shopstrata.llm.training import fit_logistic
+from shopstrata.llm.training import fit_logistic, hash_sample
 
 # All in log-odds. The shape of a block's text can add or take less than an article's own markup adds.
 REGION_EVIDENCE = {Region.FURNITURE: -20.0, Region.BESIDE_ARTICLE: -6.0, Region.UNMARKED: 0.0, Region.ARTICLE: 6.0}
@@ -66,7 +66,7 @@ def fit_block_classifier(pages: DataFrame, max_pages: int = 1000) -> BlockClassi
             labels = [place is Region.ARTICLE for _, place in examples]
             yield {"label": labels, "features": [_features(block) for block, _ in examples]}
 
-    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    chosen = hash_sample(pages.select("page_id").distinct(), "page_id", max_pages)
     sample = pages.join(F.broadcast(chosen), "page_id", "left_semi").groupBy("page_id")
     sample = sample.agg(F.max(whole_text("html")).alias("text"))
     examples = sorted(tasks.map_partitions(sample, labelled_blocks, "label boolean, features array<double>").collect())

@@ -1,4 +1,4 @@
-"""What the classifiers share: a bounded sample of labelled texts, a small logistic fit and the result's form."""
+"""What the fitted models share: bounded samples, a small logistic fit and the form of a classifier's result."""
 
 from __future__ import annotations
 
@@ -9,6 +9,17 @@ from pyspark.sql import functions as F
 from shopstrata.llm.frames import whole_text
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose unique ``key`` has the least hash, or all if there are fewer.
+
+    A plain top-k would send that many rows from every partition to one task. A bound on the hash first leaves about
+    twice the sample in all, with so wide a margin that it falls short less than once in 10**20 times.
+    """
+    order, share = F.xxhash64(key), (2 * size + 100) / max(rows.count(), 1)
+    likely = rows.where(order < int(share * 2**64) - 2**63) if share < 1 else rows
+    return likely.orderBy(order, key).limit(size)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """The ``doc_id``, ``label`` and ``text`` of at most ``max_examples`` labelled documents, the same on every run.
 
@@ -18,7 +29,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_exa
     value = F.col(label).cast("int")
     votes = labels.where(F.col("doc_id").isNotNull() & value.isin(0, 1)).groupBy("doc_id")
     agreed = votes.agg(F.min(value).alias("label"), F.max(value).alias("highest")).where("label = highest")
-    chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = hash_sample(agreed, "doc_id", max_examples)
     texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
