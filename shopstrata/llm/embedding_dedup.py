@@ -34,7 +34,7 @@ def near_duplicate_vectors(
     """Each ``vec_id`` with its ``n_links``, the least id it reaches as ``component_id``, and whether it is ``kept``.
 
     No pair below ``min_cosine`` is linked, and one at or above it is missed with at most the ``miss_rate``, at any size
-    of table. At most ``sample_size`` vectors are sampled to find large groups of near copies, which only saves work.
+    of table. At most ``sample_size`` vectors are sampled to see where the table is dense, which only saves work.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Nor do vectors of
     different lengths. Rows that share an id are one vector, the greatest. Each row without an id is kept, with a null

@@ -1,8 +1,8 @@
 """Which vectors meet in the search for near duplicates, and what a task does with those that meet in it.
 
-Random hyperplanes cut the space into cells, in several independent tables. Cells get finer as the vectors get more, and
-tables are added so that the chance of missing a link stays the same. Large groups of near copies are also set aside as
-balls, so small that all their members are linked with each other by the triangle inequality.
+Random hyperplanes cut the space into cells, in several independent tables. Cells get finer as the vectors get more or
+lie closer together, and tables are added so that the chance of missing a link stays the same. Large groups of near
+copies are also set aside as balls, so small that all their members are linked by the triangle inequality.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from shopstrata.llm.vector_codes import unit_vectors
 NO_BALL = -1
 _LEAST_SIGHTINGS = 4
 _ROWS_AT_ONCE = 1024
+# A cell's number is a 64-bit integer.
+_MOST_CELL_BITS = 62
 
 
 @dataclass(frozen=True)
@@ -38,39 +40,55 @@ class VectorIndex:
     def fit(
         cls, sample: pa.Array, count: int, min_cosine: float, miss_rate: float, slice_size: int, seed: int
     ) -> VectorIndex:
-        """Size the cells for ``count`` vectors, and centre a ball on each group in the sample that would crowd one."""
-        centres = []
+        """Size the cells for ``count`` vectors, and centre a ball on each group in the sample that would crowd one.
+
+        The embeddings of one model tend to share a direction, so that unrelated ones meet more often than by chance.
+        The cosines within the sample tell how often, and thus how many hyperplanes keep the work least.
+        """
+        centres, cosines = [], [np.zeros(0)]
         least = max(_LEAST_SIGHTINGS, slice_size / 2 * len(sample) / max(count, 1))
         for _, units in unit_vectors(sample):
-            near = units @ units.T >= min_cosine
+            products = units @ units.T
+            near = products >= min_cosine
+            cosines.append(products[~near])
             while (members := near[near.sum(axis=1).argmax()].copy()).sum() >= least:
                 total = units[members].sum(axis=0)
                 centres.append(total / np.linalg.norm(total))
                 near[:, members] = False
-        cell_bits = math.ceil(math.log2(max(2 * count / slice_size, 1)))
-        return cls(min_cosine, miss_rate, seed, cell_bits, tuple(centres))
+        pairs, edges = np.histogram(np.concatenate(cosines), bins=1000, range=(-1, 1))
+        strangers = count * pairs / max(len(sample), 1) ** 2
+
+        def tiles_per_vector(index: VectorIndex) -> float:
+            """A code travels once per table, and in a crowded cell once per slice."""
+            return index.tables * max(1, strangers @ _on_same_side(edges[1:]) ** index.cell_bits / slice_size)
+
+        if_spread_evenly = math.ceil(math.log2(max(2 * count / slice_size, 1)))
+        choices = range(if_spread_evenly, _MOST_CELL_BITS + 1)
+        return min((cls(min_cosine, miss_rate, seed, bits, tuple(centres)) for bits in choices), key=tiles_per_vector)
 
     @property
     def tables(self) -> int:
         """Half of the miss rate is spent here, and the other half on the confidence bounds."""
-        together = (1 - math.acos(self.min_cosine) / math.pi) ** self.cell_bits
+        together = _on_same_side(self.min_cosine) ** self.cell_bits
         return math.ceil(math.log(self.miss_rate / 2) / math.log1p(-together)) if together < 1 else 1
 
+    def cells(self, units: np.ndarray) -> np.ndarray:
+        """A row per vector with its cell in each table."""
+        random, shape = np.random.default_rng(self.seed), (units.shape[1], self.cell_bits)
+        sides = (units @ random.standard_normal(shape) > 0 for _ in range(self.tables))
+        return np.stack([own @ (1 << np.arange(self.cell_bits)) for own in sides], axis=1)
+
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Each usable vector's ``fingerprint``, its ``code``, its ``cells`` by table and its ``ball``."""
         portions = (whole[at : at + _ROWS_AT_ONCE] for whole in batches for at in range(0, len(whole), _ROWS_AT_ONCE))
         for batch in portions:
             for rows, units in unit_vectors(batch["embedding"]):
-                dimensions = units.shape[1]
-                planes = np.random.default_rng(self.seed).standard_normal((dimensions, self.tables * self.cell_bits))
-                sides = (units @ planes > 0).reshape(len(rows), self.tables, self.cell_bits)
-                cells = sides @ (1 << np.arange(self.cell_bits))
                 yield {
                     "vec_id": batch["vec_id"].take(rows),
                     "fingerprint": list(map(xxh3_128_digest, units)),
-                    "dimensions": np.full(len(rows), dimensions),
+                    "dimensions": np.full(len(rows), units.shape[1]),
                     "code": as_binaries(vector_codes.encode(units, self.seed), np.ones(len(rows), int)),
-                    "cells": as_lists(cells.ravel(), np.full(len(rows), self.tables)),
+                    "cells": as_lists(self.cells(units).ravel(), np.full(len(rows), self.tables)),
                     "ball": self._balls(units),
                 }
 
@@ -121,3 +139,8 @@ class VectorIndex:
             if len(centre) == units.shape[1]:
                 balls[units @ centre >= at_half_the_angle] = number
         return balls
+
+
+def _on_same_side(cosine: np.ndarray | float) -> np.ndarray | float:
+    """The chance that a random hyperplane does not part two vectors."""
+    return 1 - np.arccos(cosine) / np.pi

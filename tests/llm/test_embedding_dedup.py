@@ -55,6 +55,33 @@ def test_the_chance_of_a_miss_does_not_grow_with_the_table(count):
     assert count / 2**index.cell_bits <= 512
 
 
+def leaning_one_way(chance: np.random.Generator, count: int) -> np.ndarray:
+    """Vectors of which any two have a cosine of about 0.7."""
+    return turned(chance, np.eye(64)[[0] * count], math.sqrt(0.7))
+
+
+def test_a_direction_that_all_vectors_share_does_not_crowd_the_cells():
+    units = leaning_one_way(np.random.default_rng(2), 100_000)
+    fitted, unaware = (
+        VectorIndex.fit(pa.array(units[:size].tolist(), pa.list_(pa.float64())), len(units), 0.95, 1e-4, 1024, 0)
+        for size in (2048, 0)
+    )
+
+    def mean_company(index: VectorIndex) -> float:
+        sizes = (np.unique(table, return_counts=True)[1] for table in index.cells(units).T)
+        return np.mean([own @ own / len(units) for own in sizes])
+
+    assert mean_company(fitted) < 2048 and mean_company(unaware) > 8192
+
+
+def test_links_are_complete_among_vectors_that_share_a_direction(spark):
+    chance = np.random.default_rng(3)
+    singles = leaning_one_way(chance, 500)
+    units = np.concatenate([singles, turned(chance, singles[:200], chance.uniform(0.94, 0.96, 200))])
+    result = near_duplicate_vectors(documents(spark, enumerate(units.tolist()), SCHEMA), slice_size=128)
+    assert sorted(result.collect()) == by_brute_force(units)
+
+
 @pytest.mark.parametrize("sample_size", [0, 2048])
 def test_links_are_those_of_comparing_all_pairs(spark, sample_size):
     chance = np.random.default_rng(1)
