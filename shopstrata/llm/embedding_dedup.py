@@ -15,7 +15,7 @@ from shopstrata.llm import tasks
 from shopstrata.llm.components import connected_components
 from shopstrata.llm.training import hash_sample
 from shopstrata.llm.vector_index import NO_BALL, VectorIndex
-from shopstrata.operators.joins import lookup_stored
+from shopstrata.operators.joins import broadcast_if_small, lookup_stored
 from shopstrata.sources.scratch import keeps_only_result, staged
 
 _TILE = "tile struct<dimensions:int,table:int,cell:long,low_slice:long,high_slice:long>"
@@ -43,8 +43,7 @@ def near_duplicate_vectors(
     if not (0 < min_cosine < 1 and 0 < miss_rate < 1):
         raise SettingsError("The cosine and the miss rate must lie between 0 and 1.")
     rows = embeddings.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
-    vectors = rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-    vectors = staged(vectors, "vectors")
+    vectors = _one_per_id(rows.where("vec_id IS NOT NULL"))
     sample = hash_sample(vectors, "vec_id", sample_size).toArrow()["embedding"]
     index = VectorIndex.fit(sample.combine_chunks(), vectors.count(), min_cosine, miss_rate, slice_size, seed)
     schema = "vec_id long, fingerprint binary, dimensions int, code binary, cells array<long>, ball int"
@@ -63,11 +62,21 @@ def near_duplicate_vectors(
     )
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """The ids alone show whether any repeats. If none does, the vectors are read where they lie."""
+    if rows.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return rows
+    return staged(rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding")), "vectors")
+
+
 @keeps_only_result
 def _link(coded: DataFrame, vectors: DataFrame, index: VectorIndex, slice_size: int) -> DataFrame:
     """The ``n_links`` and ``component`` of each ``fingerprint`` that has a link, if only among its own copies."""
     listed = tasks.map_groups(_tiles(coded, slice_size), ["tile"], index.shortlist, f"{_TILE}, slice long, vec_id long")
-    fetched = listed.join(coded, "vec_id").join(vectors, "vec_id")
+    listed = staged(listed, "shortlist")
+    wanted = broadcast_if_small(listed.select("vec_id").distinct())
+    details = coded.join(wanted, "vec_id", "left_semi").join(vectors.join(wanted, "vec_id", "left_semi"), "vec_id")
+    fetched = listed.join(details, "vec_id")
     verified = tasks.map_groups(fetched, ["tile"], index.verify, "vec_id long, n_links long, reaches long")
     among_copies = coded.where("copies > 1").selectExpr("vec_id", "copies - 1", "vec_id AS reaches")
     links = staged(verified.union(among_copies).union(_links_inside_balls(coded)), "links")
