@@ -27,6 +27,7 @@ IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
     "tr": ({"tr"}, {"table"}),
 }
+_MARKUP_START = re.compile("<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read thousands of digits. Eight that count are already beyond every character.
 _ENDLESS_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -43,6 +44,7 @@ class Element:
     depth: int = 0
     is_unread: bool = False
     is_link: bool = False
+    has_ended: bool = False
 
 
 @dataclass(slots=True)
@@ -57,6 +59,8 @@ class Block:
 
 def parse_page(html: str, starts_block=lambda element: False) -> tuple[list[Element], list[Block]]:
     """All elements and all visible text. ``starts_block`` may make further elements blocks of their own."""
+    if cut_off := _MARKUP_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
     reader = _BlockReader(starts_block)
     reader.feed(_ENDLESS_NUMBER.sub(r"&#\1", html))
     reader.close()
@@ -79,11 +83,11 @@ class _BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
-            self.handle_endtag("p")
+            self._close_implied({"p"}, UNREAD)
+            if not self._open[-1].is_unread:
+                self.end_block()
         if tag in IMPLIED_ENDS:
-            closed, shields = IMPLIED_ENDS[tag]
-            if (depth := self._innermost(closed)) and depth > self._innermost(shields):
-                self._close_from(depth)
+            self._close_implied(*IMPLIED_ENDS[tag])
         if tag == "br":
             self.handle_data(" ")
         if tag not in VOID:
@@ -92,13 +96,20 @@ class _BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS and not self._open[-1].is_unread:
             self.end_block()
+        if tag == "br":
+            self.handle_data(" ")
         if depths := self._depths_by_tag.get(tag):
-            self._close_from(depths[-1])
+            if self._open[-1].tag == tag or tag in BLOCKS or tag in UNREAD or self._innermost(BLOCKS) < depths[-1]:
+                self._close_from(depths[-1])
+            else:
+                # As in a browser, an inline element that ends too early leaves the blocks inside it open.
+                self._open[depths.pop()].has_ended = True
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unread:
             self._pieces.append(data)
-            self._linked += len(data.strip()) * self._open[-1].is_link
+            if (anchors := self._depths_by_tag["a"]) and self._open[anchors[-1]].is_link:
+                self._linked += len(data.strip())
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """HTML reads ``<![...>`` as a comment, where the base class would refuse what it does not know."""
@@ -110,7 +121,7 @@ class _BlockReader(HTMLParser):
         return end if end >= 0 else len(self.rawdata)
 
     def parse_starttag(self, start: int) -> int:
-        """A tag that never ends is markup up to the next ``>``, or to the end of a truncated page."""
+        """A tag with a quote that never ends is markup up to the next ``>``."""
         end = super().parse_starttag(start)
         return end if end >= 0 else self.rawdata.find(">", start) + 1 or len(self.rawdata)
 
@@ -125,14 +136,13 @@ class _BlockReader(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent = self._open[-1]
-        element = Element(len(self.elements), tag, "", parent, len(self._open), parent.is_unread, parent.is_link)
-        element.is_unread |= tag in UNREAD
+        element = Element(len(self.elements), tag, "", parent, len(self._open), parent.is_unread or tag in UNREAD)
         if attributes:
             # A heading's id repeats its words, and classes in source code only colour it.
             if tag not in HEADINGS and not self._innermost({"pre", "code"}):
                 element.names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
             element.is_unread |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-            element.is_link |= tag == "a" and "href" in attributes
+            element.is_link = tag == "a" and "href" in attributes
         if not element.is_unread and (tag in BLOCKS or self._starts_block(element)):
             self.end_block()
             self._open_blocks.append(element)
@@ -143,10 +153,15 @@ class _BlockReader(HTMLParser):
     def _innermost(self, tags: set[str]) -> int:
         return max((depths[-1] for tag in tags if (depths := self._depths_by_tag.get(tag))), default=0)
 
+    def _close_implied(self, closed: set[str], shields: set[str]) -> None:
+        if (depth := self._innermost(closed)) and depth > self._innermost(shields):
+            self._close_from(depth)
+
     def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
+        while len(self._open) > depth or self._open[-1].has_ended:
             element = self._open.pop()
-            self._depths_by_tag[element.tag].pop()
+            if not element.has_ended:
+                self._depths_by_tag[element.tag].pop()
             if element is self._open_blocks[-1]:
                 self.end_block()
                 self._open_blocks.pop()

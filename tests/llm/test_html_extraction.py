@@ -56,6 +56,18 @@ PAGES = {
         "<p hidden>x<p style='display: none'>x</p><![x]><button>x</button><svg/><p title='a>b'>Kept",
         "Kept",
     ),
+    "fallback blocks inside a paragraph": (
+        "<article><p>Ke<noscript><div>x</div></noscript><video><p>x</p></video><button><div>x</div></button>pt<hr>too",
+        "Kept too",
+    ),
+    "inline elements that end inside boilerplate": (
+        f"<article><b><aside><p>x</b> {SECOND}</aside><span><div class=comments>x</span> {SECOND}</div><p>{FIRST}",
+        FIRST,
+    ),
+    "a link that ends inside a block": (f"<a href=x><div>Home</a><p>{FIRST}<p>{SECOND}", BOTH),
+    "a line break written as an end tag": ("<article><p>one</br>two", "one two"),
+    "cut off in an end tag": ("<article><p>Kept</p", "Kept"),
+    "endless markup without an end": ("<article><p>Kept" + "<?<!</a" * 100_000, "Kept"),
     "cut off in a tag": ("<article><p>Kept <a href='x", "Kept"),
     "cut off in a comment": ("<article><p>Kept <!-- note <p>more", "Kept"),
     "only boilerplate": (f"<nav>{MENU}</nav><footer>{FIRST}</footer>", ""),
