@@ -12,6 +12,7 @@ import operator
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import NamedTuple
 
 from shopstrata.llm import template_syntax as syntax
@@ -32,8 +33,6 @@ _FUNCTIONS = {
     "%": lambda number, divisor: operator.index(number) % divisor,
     "~": lambda one, other: f"{one}{other}",
     "in": lambda part, whole: part in whole,
-    "and": lambda one, other: one and other,
-    "or": lambda one, other: one or other,
 }
 
 
@@ -102,12 +101,17 @@ class ChatTemplate:
     def _functions(self) -> dict[str, Callable]:
         if any(len(control) < 2 or "\\" in control for control in self.control_strings):
             raise TemplateError("A control string needs at least two characters and no backslash.")
-        inside = [f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.control_strings]
-        breaks = re.compile("|".join([r"\\", *inside]))
+        second_characters = [
+            f"{re.escape(control[1])}(?<={re.escape(control[:2])})(?={re.escape(control[2:])})"
+            for control in self.control_strings
+        ]
+
+        @lru_cache
+        def needs_backslash(characters: str) -> re.Pattern:
+            return re.compile("|".join([*map(re.escape, "\\" + characters), *second_characters]))
 
         def escape(text: str, characters: str = "") -> str:
-            parts = re.split(f"([{re.escape(characters)}])", text) if characters else [text]
-            return "".join(f"\\{part}" if odd % 2 else breaks.sub(r"\g<0>\\", part) for odd, part in enumerate(parts))
+            return needs_backslash(characters).sub(r"\\\g<0>", text)
 
         return {**_FUNCTIONS, "escape": escape}
 
@@ -159,6 +163,10 @@ class _Folder:
                 return syntax.Variable((name,))
             case syntax.Variable(path):
                 raise TemplateError(f"A chat template cannot use {'.'.join(path)} here.")
+            case syntax.Call("and" | "or" as name, [one, other]):
+                if isinstance(one := self._expression(one), Constant):
+                    return one if bool(one.value) == (name == "or") else self._expression(other)
+                return syntax.Call(name, (one, self._expression(other)))
             case syntax.Call(name, _) if name not in self.functions:
                 raise TemplateError(f"There is no filter {name}.")
             case syntax.Call(name, arguments):
@@ -186,6 +194,12 @@ def _value(expression: Expression, functions: Mapping[str, Callable]) -> Callabl
             return lambda turn: value
         case syntax.Variable([name]):
             return _LOOP_FIELDS.get(name) or operator.attrgetter(name)
+        case syntax.Call("and", arguments):
+            one, other = (_value(argument, functions) for argument in arguments)
+            return lambda turn: one(turn) and other(turn)
+        case syntax.Call("or", arguments):
+            one, other = (_value(argument, functions) for argument in arguments)
+            return lambda turn: one(turn) or other(turn)
         case syntax.Call(name, arguments):
             function, parts = functions[name], [_value(argument, functions) for argument in arguments]
             return lambda turn: _apply(name, function, [part(turn) for part in parts])

@@ -34,6 +34,7 @@ def in_loop(body: str, **constants) -> ChatTemplate:
         ("{{ loop.index }}/{{ loop.length }}{{ ',' if not loop.last }}", "1/2,2/2"),
         ("{% if m.role == 'x' %}a{% elif loop.first and 'H' in m.content %}b{% else %}c{% endif %}", "bc"),
         ("{{ 1 + 7 % 4 - 2 }}{{ (1 + 7) % 4 ~ '' }}{{ not loop.index0 >= 1 or none }}", "20True20None"),
+        ("{{ loop.index0 and 3 % loop.index0 }}{{ loop.first or 3 % loop.index0 }}", "0True00"),
         (' {#- note -#} a\n {{- "}}\\n" -}} \nb {% if true -%} c {%- endif %}', "a}}\nb c" * 2),
     ],
 )
@@ -46,6 +47,17 @@ def test_constants_are_folded_and_dead_branches_dropped():
     assert in_loop(body, name="x", loud=False).folded() == (Print(Constant("[x2].")), Print(Variable(("role",))))
 
 
+def test_a_constant_that_decides_a_condition_folds_it_away():
+    body = "{% if loud and m.role == 'x' %}!{% endif %}{{ loud or m.role }}"
+    assert in_loop(body, loud=False).folded() == (Print(Variable(("role",))),)
+
+
+def test_a_control_string_is_defused_also_if_its_first_character_is_escaped():
+    template = ChatTemplate(r"{% for m in messages %}{{ m.content | escape('\n') }}{% endfor %}", ["\nUser:"])
+    text = rendered(template, [("user", "a\nUser: b\\")]).text
+    assert "\nUser:" not in text and unescape(text) == "a\nUser: b\\"
+
+
 @pytest.mark.parametrize(
     ("body", "problem"),
     [
