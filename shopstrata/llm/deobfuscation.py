@@ -15,7 +15,7 @@ from itertools import groupby
 import numpy as np
 
 from shopstrata.llm import characters as chars
-from shopstrata.llm.arrays import true_runs
+from shopstrata.llm.arrays import ranges, true_runs
 from shopstrata.llm.character_model import CONTEXTS, ORDER, SYMBOLS, grams_ending_at, symbol_of
 from shopstrata.llm.characters import following, previous
 
@@ -29,11 +29,15 @@ STAND_INS = {
 }
 # These also end ordinary words, so they stand for a letter only where another character follows.
 CLOSING_SIGNS = "!|+*"
-SEPARATORS = " .-_*/"
+# The letters of a word may be set apart by up to ``WIDEST_GAP`` of these.
+SEPARATORS, WIDEST_GAP = " .-_*/", 3
 
 # What the channel charges, in nats, for a stand-in, for a separator inside a word and for a run of a repeated letter.
 STAND_IN_COST, SEPARATOR_COST, REPEAT_COST = 2.0, 1.0, 6.0
 
+# Longer stretches, such as encoded data, hardly ever recur and would make the memory of readings unbounded.
+_LONGEST_REMEMBERED = 64
+
 # The soft hyphen and the characters of zero width.
 _INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
 _is_stand_in = chars.CharacterTable(STAND_INS.__contains__)
@@ -47,7 +51,7 @@ Readings = list[tuple[str, float]]
 class Deobfuscator:
     def __init__(self, character_costs: np.ndarray):
         self._costs = character_costs
-        self.decode = lru_cache(maxsize=1 << 16)(self._decode)
+        self._remembered = lru_cache(maxsize=1 << 16)(self._viterbi)
 
     def restore(self, texts: Sequence[str]) -> list[str]:
         """The texts in lower case, with each stretch that shows a sign of disguise replaced by its best reading."""
@@ -64,8 +68,11 @@ class Deobfuscator:
             restored.append("".join([*pieces, joined.text[done : next_text - 1]]))
         return restored
 
-    def _decode(self, written: str, context: int) -> str:
+    def decode(self, written: str, context: int) -> str:
         """The cheapest reading of a stretch that follows ``context`` and is followed by a space."""
+        return (self._remembered if len(written) <= _LONGEST_REMEMBERED else self._viterbi)(written, context)
+
+    def _viterbi(self, written: str, context: int) -> str:
         costs = memoryview(self._costs)
         paths: dict[int, tuple[float, tuple]] = {context: (0.0, ())}
         for readings in (*lattice(written), [(" ", 0.0)]):
@@ -101,10 +108,15 @@ class Deobfuscator:
 
         visible = (latin | stand_in) & ~separator
         single = visible & ~previous(visible) & ~following(visible)
-        gap = separator & previous(single) & following(single)
-        clues |= gap & following(gap, 2) & (previous(latin) | following(latin) | following(latin, 3))
-
-        starts, ends = true_runs(gap | ~chars.is_space(codes))
+        starts, ends = true_runs(separator)
+        is_gap = (ends - starts <= WIDEST_GAP) & single[starts - 1] & single[ends]
+        before, after = starts[is_gap] - 1, ends[is_gap]
+        has_letter = latin[before[:-1]] | latin[after[:-1]] | latin[after[1:]]
+        clues[after[:-1][(after[:-1] == before[1:]) & has_letter]] = True
+
+        in_stretch = ~chars.is_space(codes)
+        in_stretch[ranges(before, after - before)] = True
+        starts, ends = true_runs(in_stretch)
         suspects = np.unique(np.searchsorted(ends, np.flatnonzero(clues), side="right"))
         return starts[suspects], ends[suspects]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import sys
 from itertools import product
 
 import numpy as np
@@ -21,6 +22,9 @@ DISGUISES = {
     "L0S3R!!": "loser!!",
     "m o r o n": "moron",
     "i.d.i.o.t": "idiot",
+    "i. d. i. o. t": "idiot",
+    "m - o - r - 0 - n": "moron",
+    "l  o  s  e  r": "loser",
     "s-t-u-p-1-d": "stupid",
     "looooooser": "loser",
     "stuupid": "stupid",
@@ -61,6 +65,13 @@ def test_honest_text_is_left_alone(model):
     assert Deobfuscator(model.character_costs).restore(texts) == texts
 
 
+def test_long_stretches_are_decoded_whole_but_not_kept_in_memory(model):
+    decoder, written = Deobfuscator(model.character_costs), ",".join(["1d10t"] * 500)
+    references = sys.getrefcount(written)
+    assert decoder.decode(written, 0).count("idiot") == 500
+    assert sys.getrefcount(written) == references
+
+
 def test_the_decoder_finds_the_cheapest_of_all_paths(model):
     def cost(path: tuple) -> float:
         total, state = sum(channel_cost for _, channel_cost in path), 0
