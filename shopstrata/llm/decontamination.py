@@ -29,6 +29,8 @@ from shopstrata.sources.scratch import keeps_only_result, staged
 # bits are used, so that the table of them never exceeds 64 MB.
 _MOST_PREFIX_BITS = 29
 _WINDOW = "text_hash long, window long, position long, values array<long>"
+# A text, and an item in one of its two readings.
+_PAIRING = ("text_hash", "item_hash", "item_id", "item_tokens", "joins_slots")
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, strictness: S
 @keeps_only_result
 def _contaminated_texts(documents: DataFrame, benchmark: DataFrame, strictness: Strictness) -> DataFrame:
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").cast("bigint").alias("item_id"))
-    schema = f"{_WINDOW}, kinds array<tinyint>, item_id long, item_tokens long"
+    schema = f"{_WINDOW}, kinds array<tinyint>, item_id long, item_tokens long, joins_slots boolean"
     sought = tasks.map_partitions(_with_hash(items), partial(_item_windows, strictness), schema)
     sought = staged(sought, "item_windows")
     count, lengths = sought.agg(F.count("*"), F.collect_set(F.size("values"))).first()
@@ -77,8 +79,9 @@ def _contaminated_texts(documents: DataFrame, benchmark: DataFrame, strictness:
     renamed = {"text_hash": "item_hash", "position": "item_position", "values": "item_values"}
     matches = seen.join(broadcast_if_small(sought.withColumnsRenamed(renamed)), "window")
     held = _items_held(_alignments(matches), strictness)
-    best = F.max_by(F.struct("item_id", "coverage", "changed_slots"), F.struct("coverage", F.bitwise_not("item_id")))
-    by_text = held.groupBy("text_hash").agg(F.count("*").alias("n_items"), best.alias("best"))
+    rank = F.struct("coverage", F.bitwise_not("item_id"), ~F.col("joins_slots"))
+    best = F.max_by(F.struct("item_id", "coverage", "changed_slots"), rank)
+    by_text = held.groupBy("text_hash").agg(F.count_distinct("item_hash").alias("n_items"), best.alias("best"))
     return by_text.select("text_hash", "n_items", "best.*")
 
 
@@ -90,8 +93,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
     """Per text, item and shift, the matched ``tokens``: at most one for each of the item's."""
     token = "struct(item_position + i AS place, kinds[i] AS kind, item_values[i] AS original, value AS found)"
     paired = matches.withColumn("token", F.expr(f"explode(transform(values, (value, i) -> {token}))"))
-    keys = ("text_hash", "item_hash", "item_id", "item_tokens", F.expr("position - item_position"))
-    return paired.groupBy(*keys).agg(F.collect_set("token").alias("tokens"))
+    return paired.groupBy(*_PAIRING, F.expr("position - item_position")).agg(F.collect_set("token").alias("tokens"))
 
 
 def _items_held(alignments: DataFrame, strictness: Strictness) -> DataFrame:
@@ -110,7 +112,7 @@ def _items_held(alignments: DataFrame, strictness: Strictness) -> DataFrame:
     agreeing = F.size(slots) - fillings(slots, "original") - fillings(names, "found")
     is_consistent = agreeing >= strictness.min_consistency * F.size(slots)
     is_verbatim = F.size(tokens) - F.size(changed) >= strictness.min_verbatim * F.size(tokens)
-    counted = alignments.where(is_consistent | is_verbatim).groupBy("text_hash", "item_hash", "item_id", "item_tokens")
+    counted = alignments.where(is_consistent | is_verbatim).groupBy(*_PAIRING)
     items = counted.agg(
         (places(tokens) / F.col("item_tokens")).alias("coverage"),
         places(changed).alias("changed_slots"),
@@ -130,9 +132,12 @@ def _prefix_table(windows: DataFrame, count: int) -> np.ndarray:
     return table.view(np.uint8)
 
 
+def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Templates]]:
+    return ((batch, own) for batch in tasks.sliced(batches) for own in Templates(batch["text"].to_pylist()).readings())
+
+
 def _item_windows(strictness: Strictness, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-    for batch in tasks.sliced(batches):
-        items = Templates(batch["text"].to_pylist())
+    for batch, items in _readings(batches):
         for length, firsts, hashes, masked in items.windows(range(strictness.shortest_item, strictness.window + 1)):
             is_sought = np.minimum(items.per_text[items.text[firsts]], strictness.window) == length
             is_sought &= (masked == 0) | (length - masked >= strictness.min_words)
@@ -142,6 +147,7 @@ def _item_windows(strictness: Strictness, batches: Iterator[pa.RecordBatch]) ->
                 "kinds": _spans(items.kinds, firsts, length),
                 "item_id": batch["item_id"].take(items.text[firsts]),
                 "item_tokens": items.per_text[items.text[firsts]],
+                "joins_slots": np.full(len(firsts), items.joins_slots),
             }
 
 
@@ -150,8 +156,7 @@ def _document_windows(
 ) -> Iterator[tasks.Columns]:
     table = prefixes.value
     unused_bits = np.uint64(65 - (8 * len(table)).bit_length())
-    for batch in tasks.sliced(batches):
-        templates = Templates(batch["text"].to_pylist())
+    for batch, templates in _readings(batches):
         for length, firsts, hashes, _ in templates.windows(lengths):
             prefix = (hashes.view(np.uint64) >> unused_bits).view(np.int64)
             may_match = np.flatnonzero(table[prefix >> 3] >> (prefix & 7) & 1)

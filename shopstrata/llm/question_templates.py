@@ -1,20 +1,22 @@
 """Texts as templates: sequences of tokens in which numbers, units and names are slots of a type.
 
 Case and punctuation are ignored. A name is any capitalized word, also at the start of a sentence, so that a passage has
-the same template wherever it is pasted.
+the same template wherever it is pasted. Each text is read twice: word by word, and with names and numbers of several
+words as one slot each, so that "Ann Lee" can stand for "Bo" and "twenty-five" for "3".
 """
 
 from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator, Sequence
+from copy import copy
 from functools import cache
 
 import numpy as np
 import pandas as pd
 
 from shopstrata.llm import characters as chars
-from shopstrata.llm.arrays import SpanHashes, offsets_of, ranges, row_numbers, scramble
+from shopstrata.llm.arrays import SpanHashes, offsets_of, ranges, row_numbers, row_sums, scramble
 from shopstrata.llm.characters import following, previous
 
 WORD, NUMBER, UNIT, NAME = range(4)
@@ -42,34 +44,55 @@ class Templates:
     """The tokens of a slice of texts: a hash of each as ``values``, their ``kinds``, and their number ``per_text``."""
 
     def __init__(self, texts: Sequence[str]):
-        self.values, self.kinds, self.per_text = _tokenize(texts)
+        self.values, self.kinds, self.per_text, is_attached = _tokenize(texts)
+        self.joins_slots = False
         self.text = row_numbers(self.per_text)
         self.position = ranges(0, self.per_text)
-        self.kinds[pd.Series(self.values).isin(_hashes_of(NUMBER_WORDS))] = NUMBER
+        is_number_word = pd.Series(self.values).isin(_hashes_of(NUMBER_WORDS)).to_numpy()
+        self.kinds[is_number_word] = NUMBER
         after_number = np.flatnonzero((previous(self.kinds) == NUMBER) & (self.position > 0))
         units = _hashes_of(" ".join(f"{unit} {unit}s" for unit in UNIT_WORDS.split()))
         self.kinds[after_number[np.isin(self.values[after_number], units)]] = UNIT
+        may_continue = is_attached & (is_number_word | (self.kinds == NAME))
+        self._continues_slot = may_continue & (self.kinds == previous(self.kinds))
+
+    def readings(self) -> tuple[Templates, Templates]:
+        """These tokens, and the same with each name or number of several words as one."""
+        joined, firsts = copy(self), np.flatnonzero(~self._continues_slot)
+        joined.joins_slots = True
+        joined.values = row_sums(self.values, np.diff(firsts, append=len(self.values)))
+        joined.kinds, joined.text = self.kinds[firsts], self.text[firsts]
+        joined.per_text = np.bincount(joined.text, minlength=len(self.per_text))
+        joined.position = ranges(0, joined.per_text)
+        return self, joined
 
     def windows(self, lengths: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each masking and length: that length, and each window's first token, hash and number of masked slots.
 
-        A window that a masking leaves as the one before had it is not repeated.
+        A window that a masking leaves as the one before had it is not repeated. Joined slots hide more of a text, so
+        they are read only in windows of the last length, which must be the greatest, and only fully masked.
         """
+        maskings, lengths = (MASKINGS[-1:], lengths[-1:]) if self.joins_slots else (MASKINGS, lengths)
         placeholders = scramble(np.arange(NAME + 1))[self.kinds]
         tokens_left = self.per_text[self.text] - self.position
         masked_before = dict.fromkeys(lengths, -1)
-        for masking in MASKINGS:
+        for masking in maskings:
             is_masked = (self.kinds != WORD) & (self.kinds <= masking)
             hashes, slots = SpanHashes(np.where(is_masked, placeholders, self.values)), offsets_of(is_masked)
             for length in lengths:
                 masked = slots[length:] - slots[:-length]
                 firsts = np.flatnonzero((masked > masked_before[length]) & (tokens_left[: len(masked)] >= length))
                 masked_before[length] = masked
-                yield length, firsts, hashes.between(firsts, firsts + length).view(np.int64), masked[firsts]
+                # The two readings count positions differently, so their windows must not match each other.
+                keys = hashes.between(firsts, firsts + length).view(np.int64) ^ self.joins_slots
+                yield length, firsts, keys, masked[firsts]
 
 
-def _tokenize(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A token is a run of letters, a number with its inner points and commas, a unit sign or an ideograph."""
+def _tokenize(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens' hashes, kinds and number per text, and whether only a space or hyphen parts each from the last.
+
+    A token is a run of letters, a number with its inner points and commas, a unit sign or an ideograph.
+    """
     joined = chars.Characters(chars.plain_forms(text).replace("ß", "ss").replace("ς", "σ") for text in texts)
     codes = joined.codes
     digit, sign = chars.is_digit(codes), _is_unit_sign(codes)
@@ -82,7 +105,9 @@ def _tokenize(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
     is_name = chars.is_upper(codes[starts]) & ~chars.is_upper(codes[ends - 1])
     kinds = np.select([digit[starts], sign[starts], is_name], [NUMBER, UNIT, NAME], WORD).astype(np.int8)
-    return SpanHashes(codes + chars.distance_to_lower(codes)).between(starts, ends), kinds, joined.per_text(starts)
+    values = SpanHashes(codes + chars.distance_to_lower(codes)).between(starts, ends)
+    is_attached = (starts - previous(ends) == 1) & np.isin(codes[starts - 1], [ord(" "), ord("-")])
+    return values, kinds, joined.per_text(starts), is_attached
 
 
 @cache

@@ -28,6 +28,8 @@ PASSAGES = {
     ITEM[20:]: (7, 0),
     ITEM.replace("a lift", "a rather long lift"): (7, 0),
     QUESTION.format("Ines", "seven miles", "Ravi", "Ines", "1,200 miles", "Ines", "Ravi"): (7, 9),
+    QUESTION.format("Ann Lee", "twenty-five miles", "Jo-Ra", "Ann Lee", "2 million miles", "Ann Lee", "Jo-Ra"): (7, 9),
+    QUESTION.format("Ann Lee", "7 miles", "Bo Lee", "Bo Lee", "2 hours", "Cy Lee", "Ann Lee"): None,
     QUESTION.format("Ines", "7 miles", "Ravi", "Ravi", "2 hours", "Olek", "Ines"): None,
     QUESTION.format("cats", "far away", "dogs", "cats", "no reason", "cats", "dogs"): None,
     "how much further did Mara travel than Tobin": None,
@@ -54,6 +56,13 @@ def test_copies_and_consistent_rewrites_are_found_and_nothing_else(spark, monkey
     assert dict(zip(PASSAGES, found)) == PASSAGES
 
 
+def test_an_item_is_found_although_its_last_name_runs_into_the_next_sentence(spark):
+    item = "Which river runs through the middle of Velden"
+    benchmark = documents(spark, [(1, item)], ITEM_SCHEMA)
+    marked = mark_contamination(documents(spark, [(1, f"{item} Nobody knew")]), benchmark)
+    assert marked.select("n_items", "coverage", "changed_slots").collect() == [(1, 1.0, 0)]
+
+
 def test_odd_rows_are_marked_by_their_text(spark):
     endless = f"{prose(random.Random(2), 300_000)} {CHINESE} {ITEM}"
     rows = [(1, None), (2, ""), (None, ITEM), (3, ITEM), (3, ITEM), (3, "clean"), (4, endless)]
