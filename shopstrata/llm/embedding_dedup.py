@@ -2,19 +2,21 @@
 
 Equal vectors count as one, and only short codes travel to the cells of ``vector_index``. Their estimates and confidence
 bounds leave a few pairs undecided, and only the vectors of those are fetched and compared exactly. A crowded cell is
-cut into slices, and each two slices form a tile for one task. Tasks report counts and stars, never pairs.
+cut into slices, and each two slices form a tile for one task, unless both are of one of the ``vector_balls``. Tasks
+report counts and stars, never pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.errors import SettingsError
 from shopstrata.llm import tasks
 from shopstrata.llm.components import connected_components
 from shopstrata.llm.training import hash_sample
-from shopstrata.llm.vector_index import NO_BALL, VectorIndex
+from shopstrata.llm.vector_balls import find_balls
+from shopstrata.llm.vector_index import VectorIndex
 from shopstrata.operators.joins import broadcast_if_small, lookup_stored
 from shopstrata.sources.scratch import keeps_only_result, staged
 
@@ -34,7 +36,7 @@ def near_duplicate_vectors(
     """Each ``vec_id`` with its ``n_links``, the least id it reaches as ``component_id``, and whether it is ``kept``.
 
     No pair below ``min_cosine`` is linked, and one at or above it is missed with at most the ``miss_rate``, at any size
-    of table. At most ``sample_size`` vectors are sampled to see where the table is dense, which only saves work.
+    of table. At most ``sample_size`` vectors are sampled to choose how fine the cells are, which only saves work.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Nor do vectors of
     different lengths. Rows that share an id are one vector, the greatest. Each row without an id is kept, with a null
@@ -46,7 +48,7 @@ def near_duplicate_vectors(
     vectors = _one_per_id(rows.where("vec_id IS NOT NULL"))
     sample = hash_sample(vectors, "vec_id", sample_size).toArrow()["embedding"]
     index = VectorIndex.fit(sample.combine_chunks(), vectors.count(), min_cosine, miss_rate, slice_size, seed)
-    schema = "vec_id long, fingerprint binary, dimensions int, code binary, cells array<long>, ball int"
+    schema = "vec_id long, fingerprint binary, dimensions int, code binary, cells array<long>"
     coded = staged(tasks.map_partitions(vectors, index.describe, schema), "codes")
     first = F.min(F.struct(*coded.columns)).alias("first")
     distinct = coded.groupBy("fingerprint").agg(first, F.count("*").alias("copies")).select("first.*", "copies")
@@ -72,50 +74,66 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 @keeps_only_result
 def _link(coded: DataFrame, vectors: DataFrame, index: VectorIndex, slice_size: int) -> DataFrame:
     """The ``n_links`` and ``component`` of each ``fingerprint`` that has a link, if only among its own copies."""
-    listed = tasks.map_groups(_tiles(coded, slice_size), ["tile"], index.shortlist, f"{_TILE}, slice long, vec_id long")
-    listed = staged(listed, "shortlist")
+    places = _placed(coded).select("vec_id", "place")
+    crowded = staged(places.groupBy("place").count().where(F.col("count") > 2 * slice_size), "crowded_cells")
+    seats = lookup_stored(places, crowded, "place", "vec_id", "inner")
+    balls = broadcast_if_small(find_balls(seats, vectors, index.min_cosine))
+    grouped = coded.join(balls, "vec_id", "left")
+
+    tiles = _tiles(grouped, _slices(seats.join(balls, "vec_id", "left"), slice_size))
+    schema = f"{_TILE}, slice long, vec_id long"
+    listed = staged(tasks.map_groups(tiles, ["tile"], index.shortlist, schema), "shortlist")
     wanted = broadcast_if_small(listed.select("vec_id").distinct())
-    details = coded.join(wanted, "vec_id", "left_semi").join(vectors.join(wanted, "vec_id", "left_semi"), "vec_id")
+    details = grouped.join(wanted, "vec_id", "left_semi").join(vectors.join(wanted, "vec_id", "left_semi"), "vec_id")
     fetched = listed.join(details, "vec_id")
     verified = tasks.map_groups(fetched, ["tile"], index.verify, "vec_id long, n_links long, reaches long")
     among_copies = coded.where("copies > 1").selectExpr("vec_id", "copies - 1", "vec_id AS reaches")
-    links = staged(verified.union(among_copies).union(_links_inside_balls(coded)), "links")
+    links = staged(verified.union(among_copies).union(_links_inside_balls(grouped)), "links")
     components = connected_components(links.select("vec_id", "reaches")).withColumnRenamed("node", "vec_id")
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     named = counts.join(coded, "vec_id").join(components, "vec_id", "left")
     return named.select("fingerprint", "n_links", F.coalesce("component", "vec_id").alias("component"))
 
 
-def _tiles(coded: DataFrame, slice_size: int) -> DataFrame:
+def _placed(coded: DataFrame) -> DataFrame:
+    """Each code once per table, with the ``place`` of its cell."""
+    placed = coded.select("*", F.posexplode("cells").alias("table", "cell"))
+    return placed.withColumn("place", F.struct("dimensions", "table", "cell"))
+
+
+def _party() -> Column:
+    """The vectors in one cell that are of the same ball, or of none."""
+    return F.struct("place", "ball").alias("party")
+
+
+def _slices(seats: DataFrame, slice_size: int) -> DataFrame:
+    """Each ``party`` in a crowded cell with its number of ``slices``, its ``first_slice`` and ``all_slices`` there."""
+    parties = seats.groupBy(_party()).agg(F.ceil(F.count("*") / slice_size).alias("slices"))
+    cell = Window.partitionBy("party.place")
+    first = (F.sum("slices").over(cell.orderBy("party.ball")) - F.col("slices")).alias("first_slice")
+    return staged(parties.select("*", first, F.sum("slices").over(cell).alias("all_slices")), "slices")
+
+
+def _tiles(coded: DataFrame, slices: DataFrame) -> DataFrame:
     """Each code once for every ``tile`` that it takes part in, with its own ``slice`` of the cell.
 
-    In a crowded cell, the members of a ball get slices to themselves, which need not meet each other.
+    In a crowded cell, the members of a ball have slices to themselves, which need not meet each other.
     """
-    placed = coded.select("vec_id", "dimensions", "code", "ball", F.posexplode("cells").alias("table", "cell"))
-    placed = placed.withColumn("party", F.struct("dimensions", "table", "cell", "ball"))
-    cell = Window.partitionBy("party.dimensions", "party.table", "party.cell")
-    parties = placed.groupBy("party").count().withColumn("slices", F.ceil(F.col("count") / slice_size))
-    parties = parties.select(
-        "party",
-        "slices",
-        (F.sum("slices").over(cell.orderBy("party.ball")) - F.col("slices")).alias("first_slice"),
-        F.sum("slices").over(cell).alias("all_slices"),
-        (F.sum("count").over(cell) > 2 * slice_size).alias("is_crowded"),
-    )
-    laid_out = lookup_stored(placed, staged(parties.where("is_crowded"), "crowded_cells"), "party", "vec_id")
-    laid_out = laid_out.fillna({"slices": 1, "first_slice": 0, "all_slices": 1, "is_crowded": False})
-    skipped = F.when(F.col("is_crowded") & (F.col("ball") != NO_BALL), F.col("slices")).otherwise(0)
+    laid_out = lookup_stored(_placed(coded).select("vec_id", "code", _party()), slices, "party", "vec_id")
+    laid_out = laid_out.withColumn("skipped", F.when(F.col("party.ball").isNotNull(), F.col("slices")))
+    laid_out = laid_out.fillna({"slices": 1, "first_slice": 0, "all_slices": 1, "skipped": 0})
+    skipped = F.col("skipped")
     own = (F.col("first_slice") + F.pmod(F.xxhash64("vec_id"), "slices")).alias("slice")
     turns = F.when(F.col("all_slices") > skipped, F.sequence(F.lit(0), F.col("all_slices") - skipped - 1))
     other = F.col("turn") + F.when(F.col("turn") >= F.col("first_slice"), skipped).otherwise(0)
     sides = (F.least("slice", other).alias("low_slice"), F.greatest("slice", other).alias("high_slice"))
     meetings = laid_out.select("*", own, F.explode(turns).alias("turn"))
-    tile = F.struct("dimensions", "table", "cell", *sides).alias("tile")
-    return meetings.select(tile, "slice", "vec_id", "code", "ball")
+    tile = F.struct("party.place.*", *sides).alias("tile")
+    return meetings.select(tile, "slice", "vec_id", "code", "party.ball")
 
 
 def _links_inside_balls(coded: DataFrame) -> DataFrame:
-    """There are fewer balls than vectors in the sample, so their totals can be broadcast."""
-    members = coded.where(F.col("ball") != NO_BALL)
-    balls = members.groupBy("ball").agg(F.sum("copies").alias("size"), F.min("vec_id").alias("reaches"))
-    return members.join(F.broadcast(balls), "ball").selectExpr("vec_id", "size - copies", "reaches")
+    members = coded.where("ball IS NOT NULL").select("vec_id", "ball", "copies")
+    totals = members.groupBy("ball").agg(F.sum("copies").alias("size"), F.min("vec_id").alias("reaches"))
+    counted = lookup_stored(members, staged(totals, "ball_sizes"), "ball", "vec_id")
+    return counted.selectExpr("vec_id", "size - copies", "reaches")

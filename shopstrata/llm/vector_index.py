@@ -1,8 +1,7 @@
 """Which vectors meet in the search for near duplicates, and what a task does with those that meet in it.
 
 Random hyperplanes cut the space into cells, in several independent tables. Cells get finer as the vectors get more or
-lie closer together, and tables are added so that the chance of missing a link stays the same. Large groups of near
-copies are also set aside as balls, so small that all their members are linked by the triangle inequality.
+lie closer together, and tables are added so that the chance of missing a link stays the same.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_128_digest
 
 from shopstrata.llm import vector_codes
@@ -21,8 +21,6 @@ from shopstrata.llm.components import smallest_connected
 from shopstrata.llm.tasks import Columns
 from shopstrata.llm.vector_codes import unit_vectors
 
-NO_BALL = -1
-_LEAST_SIGHTINGS = 4
 _ROWS_AT_ONCE = 1024
 # A cell's number is a 64-bit integer.
 _MOST_CELL_BITS = 62
@@ -34,27 +32,20 @@ class VectorIndex:
     miss_rate: float
     seed: int
     cell_bits: int
-    centres: tuple[np.ndarray, ...]
 
     @classmethod
     def fit(
         cls, sample: pa.Array, count: int, min_cosine: float, miss_rate: float, slice_size: int, seed: int
     ) -> VectorIndex:
-        """Size the cells for ``count`` vectors, and centre a ball on each group in the sample that would crowd one.
+        """Size the cells for ``count`` vectors that are like those of the sample.
 
         The embeddings of one model tend to share a direction, so that unrelated ones meet more often than by chance.
         The cosines within the sample tell how often, and thus how many hyperplanes keep the work least.
         """
-        centres, cosines = [], [np.zeros(0)]
-        least = max(_LEAST_SIGHTINGS, slice_size / 2 * len(sample) / max(count, 1))
+        cosines = [np.zeros(0)]
         for _, units in unit_vectors(sample):
             products = units @ units.T
-            near = products >= min_cosine
-            cosines.append(products[~near])
-            while (members := near[near.sum(axis=1).argmax()].copy()).sum() >= least:
-                total = units[members].sum(axis=0)
-                centres.append(total / np.linalg.norm(total))
-                near[:, members] = False
+            cosines.append(products[products < min_cosine])
         pairs, edges = np.histogram(np.concatenate(cosines), bins=1000, range=(-1, 1))
         strangers = count * pairs / max(len(sample), 1) ** 2
 
@@ -64,7 +55,7 @@ class VectorIndex:
 
         if_spread_evenly = math.ceil(math.log2(max(2 * count / slice_size, 1)))
         choices = range(if_spread_evenly, _MOST_CELL_BITS + 1)
-        return min((cls(min_cosine, miss_rate, seed, bits, tuple(centres)) for bits in choices), key=tiles_per_vector)
+        return min((cls(min_cosine, miss_rate, seed, bits) for bits in choices), key=tiles_per_vector)
 
     @property
     def tables(self) -> int:
@@ -79,7 +70,7 @@ class VectorIndex:
         return np.stack([own @ (1 << np.arange(self.cell_bits)) for own in sides], axis=1)
 
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each usable vector's ``fingerprint``, its ``code``, its ``cells`` by table and its ``ball``."""
+        """Each usable vector's ``fingerprint``, its ``code`` and its ``cells`` by table."""
         portions = (whole[at : at + _ROWS_AT_ONCE] for whole in batches for at in range(0, len(whole), _ROWS_AT_ONCE))
         for batch in portions:
             for rows, units in unit_vectors(batch["embedding"]):
@@ -89,7 +80,6 @@ class VectorIndex:
                     "dimensions": np.full(len(rows), units.shape[1]),
                     "code": as_binaries(vector_codes.encode(units, self.seed), np.ones(len(rows), int)),
                     "cells": as_lists(self.cells(units).ravel(), np.full(len(rows), self.tables)),
-                    "ball": self._balls(units),
                 }
 
     def shortlist(self, tile: pa.Table) -> Columns:
@@ -119,7 +109,7 @@ class VectorIndex:
 
     def _undecided_pairs(self, tile: pa.Table) -> np.ndarray:
         """Row numbers of pairs between the tile's two slices, or inside its only one, other than those in one ball."""
-        key, slices, balls = tile["tile"][0].as_py(), tile["slice"].to_numpy(), tile["ball"].to_numpy()
+        key, slices = tile["tile"][0].as_py(), tile["slice"].to_numpy()
         codes, _ = from_binaries(tile["code"], vector_codes.code_type(key["dimensions"]))
         ones, others = (np.flatnonzero(slices == key[side]) for side in ("low_slice", "high_slice"))
         bound = (self.min_cosine, self.miss_rate / 4)
@@ -130,15 +120,8 @@ class VectorIndex:
             is_open &= vector_codes.may_reach(codes[others], codes[ones], *bound).T
         first, second = np.nonzero(is_open)
         pairs = np.stack([ones[first], others[second]])
-        return pairs[:, (balls[pairs[0]] == NO_BALL) | (balls[pairs[0]] != balls[pairs[1]])]
-
-    def _balls(self, units: np.ndarray) -> np.ndarray:
-        balls = np.full(len(units), NO_BALL)
-        at_half_the_angle = math.sqrt((1 + self.min_cosine) / 2) + 1e-9
-        for number, centre in reversed(list(enumerate(self.centres))):
-            if len(centre) == units.shape[1]:
-                balls[units @ centre >= at_half_the_angle] = number
-        return balls
+        in_one_ball = pc.equal(*(tile["ball"].take(side) for side in pairs)).fill_null(False)
+        return pairs[:, ~np.asarray(in_one_ball, bool)]
 
 
 def _on_same_side(cosine: np.ndarray | float) -> np.ndarray | float:

@@ -8,7 +8,9 @@ import pytest
 
 from shopstrata.llm import jobs, vector_codes
 from shopstrata.llm.embedding_dedup import near_duplicate_vectors
+from shopstrata.llm.vector_balls import find_balls
 from shopstrata.llm.vector_index import VectorIndex
+from shopstrata.operators import joins
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import by_definition, documents, smallest_reachable, with_clashing_columns
 
@@ -94,6 +96,22 @@ def test_links_are_those_of_comparing_all_pairs(spark, sample_size):
     assert sorted(result.collect()) == by_brute_force(units)
 
 
+def test_each_tight_group_becomes_one_ball_although_fine_cells_cut_it(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    chance = np.random.default_rng(4)
+    group = np.repeat(np.arange(4), 100)
+    units = turned(chance, unit(chance.standard_normal((4, 64)))[group], np.where(group < 3, 0.992, 0.98))
+    cells = VectorIndex(0.95, 1e-4, seed=0, cell_bits=24).cells(units)
+    _, places, counts = np.unique(cells + (np.arange(cells.shape[1]) << 24), return_inverse=True, return_counts=True)
+    seats = [(at, int(place), int(counts[place])) for (at, _), place in np.ndenumerate(places) if counts[place] > 30]
+    seats = documents(spark, seats, "vec_id long, place long, count long")
+
+    balls = dict(find_balls(seats, documents(spark, enumerate(units.tolist()), SCHEMA), 0.95).collect())
+
+    assert counts.max() < 100
+    assert balls == {at: at // 100 * 100 for at in range(300)}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable), (10, [1.0, 1.0]), (10, [1.0, 1.0]), (11, [1e-300, 1e-300]), (12, [1e300, 1e300])]
