@@ -1,8 +1,8 @@
 """Formatting conversations as training text with a mask over what the model is to learn.
 
 No conversation has to fit into a task. Its turns are grouped into stretches by their number, counting the stretches
-tells each turn its place, and a long conversation is rendered in several parts that are simply put end to end. Only
-rows that share a turn number are always sorted together, on disk if need be.
+tells each turn its place, and a long conversation is rendered in several parts that are simply put end to end. A
+stretch that is crowded, because its rows share their turn numbers or have none, is cut further into sorted ranges.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from shopstrata.llm import tasks
 from shopstrata.llm.frames import whole_text
 from shopstrata.llm.template_compiler import ChatTemplate, Turn, unescape
+from shopstrata.operators.joins import broadcast_if_small
+from shopstrata.operators.selection import KEY_RANGE, with_key_ranges
+from shopstrata.sources.scratch import staged
 
 CHATML = ChatTemplate(
     source=r"""
@@ -47,7 +50,9 @@ CHATML = ChatTemplate(
 _CHATML_TURN = re.compile(r"<\|im_start\|>((?:[^\\\n]|\\.)*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 TURNS_PER_STRETCH = 128
+MOST_ROWS_PER_STRETCH = 1 << 13
 CHARACTERS_PER_PART = 1 << 20
+_STRETCH, _TURN_ORDER = ["conversation", "stretch"], ["turn", "role", "text"]
 _PART = "conv_id long, first_turn long, is_whole boolean, text string, loss_spans array<struct<start:int,end:int>>"
 _DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
@@ -66,12 +71,14 @@ def format_conversations(
     number = F.coalesce(F.floor(F.col("turn") / turns_per_stretch), F.lit(2**63 - 1))
     rows = turns.select(conversation, number, "turn", whole_text("role"), whole_text())
     rows = rows.toDF("conversation", "stretch", "turn", "role", "text")
-
-    key, whole = ("conversation", "stretch"), Window.partitionBy("conversation")
-    before = (F.sum("count").over(whole.orderBy("stretch")) - F.col("count")).alias("before")
-    stretches = rows.groupBy(*key).count().select(*key, before, F.sum("count").over(whole).alias("length"))
-    position = F.col("before") + F.row_number().over(Window.partitionBy(*key).orderBy("turn", "role", "text")) - 1
-    placed = rows.join(stretches, list(key))
+    rows, counts = _cut_crowded_stretches(rows)
+
+    key, whole = [*_STRETCH, KEY_RANGE], Window.partitionBy("conversation")
+    before = (F.sum("count").over(whole.orderBy("stretch", KEY_RANGE)) - F.col("count")).alias("before")
+    stretches = counts.select(*key, before, F.sum("count").over(whole).alias("length"))
+    position = F.col("before") + F.row_number().over(Window.partitionBy(*key).orderBy(*_TURN_ORDER)) - 1
+    # The stretches grow with the table, and the rows have to be shuffled by this key anyway.
+    placed = rows.join(stretches.hint("merge"), key)
     placed = placed.select("conversation.conv_id", "stretch", "role", "text", position.alias("position"), "length")
     return tasks.map_partitions(placed, partial(_render, template), _PART)
 
@@ -91,6 +98,22 @@ def read_chatml(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(content)) for role, content in _CHATML_TURN.findall(text)]
 
 
+def _cut_crowded_stretches(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``key_range`` that rises with their order inside a stretch, and the ``count`` of each range."""
+    counts = staged(rows.groupBy(*_STRETCH).count(), "stretches")
+    is_crowded, uncut = F.col("count") > MOST_ROWS_PER_STRETCH, {KEY_RANGE: F.lit(0)}
+    if counts.where(is_crowded).isEmpty():
+        return rows.withColumns(uncut), counts.withColumns(uncut)
+    crowded = broadcast_if_small(counts.where(is_crowded).select(*_STRETCH))
+    # Equal rows are told apart by the partition that they come from, which stays the same if a task is repeated.
+    tied = rows.withColumn("origin", F.spark_partition_id()).join(crowded, _STRETCH, "left_semi")
+    cut = with_key_ranges(tied, *_STRETCH, *_TURN_ORDER, "origin").drop("origin")
+    return (
+        cut.unionByName(rows.join(crowded, _STRETCH, "left_anti").withColumns(uncut)),
+        cut.groupBy(*_STRETCH, KEY_RANGE).count().unionByName(counts.where(~is_crowded).withColumns(uncut)),
+    )
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     return (row for batch in tasks.sliced(batches) for row in zip(*batch.to_pydict().values()))
 

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shopstrata.llm import chat
 from shopstrata.llm.chat import CHATML, chatml_digests, format_conversations, read_chatml
 from shopstrata.llm.template_compiler import ChatTemplate, Turn, unescape
 from shopstrata.llm.template_syntax import Constant, Print, TemplateError, Variable
@@ -105,6 +106,22 @@ def test_a_long_conversation_is_rendered_in_parts_that_add_up_to_the_whole(spark
     assert "".join(part.text for part in sorted(parts)) == rendered(template, [row[2:] for row in rows]).text
 
 
+def test_rows_that_share_a_turn_number_are_spread_over_tasks_and_keep_their_order(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(chat, "MOST_ROWS_PER_STRETCH", 200)
+    template = in_loop("{{ loop.index }}/{{ loop.length }} {{ m.content }} ")
+    rows = [(None, -500, "user", "first"), *[(None, 0, "user", "a copy")] * 900, (None, 500, "user", "between")]
+    rows += [(None, None, "user", f"t{at:03}") for at in range(600)]
+    table = documents(spark, [*random.Random(1).sample(rows, len(rows)), (1, 0, "user", "alone")], SCHEMA)
+
+    parts = format_conversations(table.repartition(8), template).collect()
+
+    assert [part.text for part in parts if part.is_whole] == ["1/1 alone "]
+    texts = [part.text for part in sorted(parts, key=lambda part: part.first_turn) if part.conv_id is None]
+    assert "".join(texts) == rendered(template, [row[2:] for row in rows]).text
+    assert max(text.count("/") for text in texts) < 600
+
+
 def test_digests_of_odd_conversations(spark):
     def digest(conv_id: int | None, turns: list[tuple]) -> tuple:
         messages = [(role or "", text or "") for _, role, text in turns]
