@@ -43,13 +43,14 @@ def write_token_shards(
     text, and rows without one come last. A null or empty text is just the end id. Other columns are ignored.
     """
     output = Output(documents.sparkSession, folder)
-    order = (F.col("doc_id").asc_nulls_last(), F.col("tie"))
+    order = (F.col("doc_id").asc_nulls_last(), F.col("tie"), F.col("origin"))
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
-    in_order = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal rows are told apart by the partition that they come from, so that ranges can split a large group of them.
+    keyed = texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
     write = partial(_write_shards, output.folder, Path(tokenizer_file).read_text("utf-8"), end_id, tokens_per_shard)
-    shards = tasks.map_partitions(
-        in_order, write, "file string, doc_id long, tie long, sequence int, n_documents long, n_tokens long"
-    )
+    schema = "file string, doc_id long, tie long, origin int, sequence int, n_documents long, n_tokens long"
+    shards = tasks.map_partitions(in_order, write, schema)
     so_far = Window.orderBy(*order, "sequence").rowsBetween(Window.unboundedPreceding, 0)
     start = (F.sum("n_tokens").over(so_far) - F.col("n_tokens")).alias("start")
     manifest = shards.select("file", F.col("doc_id").alias("first_doc_id"), "n_documents", "n_tokens", start)
@@ -82,7 +83,8 @@ def _write_shards(
                 break
         shard.finish()
         sizes = {"n_documents": [shard.n_documents], "n_tokens": [shard.n_tokens]}
-        yield {"file": [name], "doc_id": first["doc_id"][:1], "tie": first["tie"][:1], "sequence": [sequence], **sizes}
+        first_key = {column: first[column][:1] for column in ("doc_id", "tie", "origin")}
+        yield {"file": [name], **first_key, "sequence": [sequence], **sizes}
 
 
 def _read_shards(folder: str, as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:

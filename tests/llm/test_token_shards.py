@@ -86,6 +86,18 @@ def test_odd_rows_come_back_in_order_across_shards(spark, tmp_path, configure, e
     assert manifest.count() > 20
 
 
+def test_a_large_group_of_equal_rows_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(1, "before"), *[(2, "one of many copies")] * 800, (3, "after")]
+
+    manifest = write_token_shards(documents(spark, rows).repartition(8), str(tmp_path), tokenizer_file(), end_id=2)
+
+    assert max(entry.n_documents for entry in manifest.collect()) < 400
+    starts = accumulate((len(own) + 1 for own in ids_of([text for _, text in rows])), initial=0)
+    stored = read_token_shards(spark, str(tmp_path)).select("start", "doc_id")
+    assert sorted(stored.collect()) == [(start, doc_id) for start, (doc_id, _) in zip(starts, rows)]
+
+
 def test_a_shard_can_be_searched_and_mapped_without_spark(spark, tmp_path):
     texts = [f"document number {at}" for at in range(600)]
     table = documents(spark, [(3 * at, text) for at, text in enumerate(texts)])
