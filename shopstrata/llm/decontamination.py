@@ -22,7 +22,7 @@ from shopstrata.llm import tasks
 from shopstrata.llm.arrays import as_lists
 from shopstrata.llm.frames import pack, unpack, whole_text
 from shopstrata.llm.question_templates import NAME, WORD, Templates
-from shopstrata.operators.joins import broadcast_if_small, lookup_stored
+from shopstrata.operators.joins import fits_broadcast, lookup, lookup_stored
 from shopstrata.sources.scratch import keeps_only_result, staged
 
 # A task hands a window to the join only if the leading bits of its hash occur among the benchmark's. At most this many
@@ -77,8 +77,7 @@ def _contaminated_texts(documents: DataFrame, benchmark: DataFrame, strictness:
     seen = tasks.map_partitions(texts, partial(_document_windows, sorted(lengths), prefixes), _WINDOW)
 
     renamed = {"text_hash": "item_hash", "position": "item_position", "values": "item_values"}
-    matches = seen.join(broadcast_if_small(sought.withColumnsRenamed(renamed)), "window")
-    held = _items_held(_alignments(matches), strictness)
+    held = _items_held(_alignments(_matches(seen, sought.withColumnsRenamed(renamed))), strictness)
     rank = F.struct("coverage", F.bitwise_not("item_id"), ~F.col("joins_slots"))
     best = F.max_by(F.struct("item_id", "coverage", "changed_slots"), rank)
     by_text = held.groupBy("text_hash").agg(F.count_distinct("item_hash").alias("n_items"), best.alias("best"))
@@ -89,6 +88,13 @@ def _with_hash(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text_hash", F.xxhash64("text"))
 
 
+def _matches(seen: DataFrame, sought: DataFrame) -> DataFrame:
+    """Join the windows. If the benchmark's are too many to broadcast, copies count once and common ones are salted."""
+    if fits_broadcast(sought):
+        return seen.join(F.broadcast(sought), "window")
+    return lookup(staged(seen.distinct(), "document_windows"), sought, "window", "text_hash", "inner")
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """Per text, item and shift, the matched ``tokens``: at most one for each of the item's."""
     token = "struct(item_position + i AS place, kinds[i] AS kind, item_values[i] AS original, value AS found)"

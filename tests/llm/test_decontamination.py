@@ -56,6 +56,20 @@ def test_copies_and_consistent_rewrites_are_found_and_nothing_else(spark, monkey
     assert dict(zip(PASSAGES, found)) == PASSAGES
 
 
+def test_an_item_in_most_documents_is_found_in_each_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE_RATE", 1.0)
+    salted, with_pieces = set(), joins.with_pieces
+    monkeypatch.setattr(joins, "with_pieces", lambda rows, key, hot: salted.add(key) or with_pieces(rows, key, hot))
+    chance = random.Random(3)
+    texts = [f"{prose(chance, 20)} which gas do plants give off" for _ in range(100)] * 2 + [prose(chance, 20)]
+
+    marked = mark_contamination(documents(spark, enumerate(texts)), documents(spark, ITEMS, ITEM_SCHEMA))
+
+    assert [row.item_id for row in sorted(marked.collect())] == [1] * 200 + [None]
+    assert "window" in salted
+
+
 def test_an_item_is_found_although_its_last_name_runs_into_the_next_sentence(spark):
     item = "Which river runs through the middle of Velden"
     benchmark = documents(spark, [(1, item)], ITEM_SCHEMA)
