@@ -2,6 +2,7 @@
 
 ``ntile`` over all customers would sort them in one task, three times. Here the last customer of each of the four lower
 groups is found by counting (see :mod:`shopstrata.operators.selection`), and everyone is compared with those four.
+Counting takes several scans, so the metrics should be a stored table, as those of :mod:`shopstrata.operators.rfm` are.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.numbers import to_cents
 from shopstrata.operators.joins import attach, fits_broadcast
 from shopstrata.operators.rfm import METRICS
-from shopstrata.operators.selection import KEY_RANGE, rows_at, with_key_ranges
+from shopstrata.operators.selection import KEY_RANGE, key_range_of, rows_at
 
 SCORES = ("r_score", "f_score", "m_score")
 
@@ -49,10 +50,11 @@ def quantile_scores(customers: DataFrame) -> DataFrame:
 
 def _with_cuts(rows: DataFrame, recency_key: Column, ends: list[str], by: Sequence[str]) -> DataFrame:
     """Add each row's three sort keys and its group's ``cuts``: per metric, the four customers at ``ends``."""
-    ranged = rows if KEY_RANGE in rows.columns else with_key_ranges(rows, "customer_id")
-    keyed = ranged.withColumns(dict(zip(_SORT_KEYS, (recency_key, F.col("frequency"), to_cents("monetary")))))
-    values = keyed.select(*by, KEY_RANGE, "customer_id", F.posexplode(F.array(*_SORT_KEYS)).alias("metric", "value"))
-    few_groups = not by or fits_broadcast(ranged.select(*by).distinct(), copies=len(METRICS) * _CUTS)
+    key_range = KEY_RANGE if KEY_RANGE in rows.columns else key_range_of(rows, "customer_id")
+    keyed = rows.withColumns(dict(zip(_SORT_KEYS, (recency_key, F.col("frequency"), to_cents("monetary")))))
+    values = keyed.select(*by, key_range, "customer_id", F.array(*_SORT_KEYS).alias("values"))
+    values = values.select("*", F.posexplode("values").alias("metric", "value")).drop("values")
+    few_groups = not by or fits_broadcast(rows.select(*by).distinct(), copies=len(METRICS) * _CUTS)
     cuts = rows_at(values, [*by, "metric"], f"array({', '.join(ends)})", "customer_id", few_groups=few_groups)
     in_order = F.sort_array(F.collect_list(F.struct("metric", "slot", "value", "customer_id")))
     return attach(keyed, cuts.groupBy(*by).agg(in_order.alias("cuts")), by)

@@ -14,13 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstrata.functions.columns import nested_literal
 from shopstrata.operators.joins import join_null_safe
 from shopstrata.sources.scratch import staged
 
 KEY_RANGE = "key_range"
+_SAMPLED_KEYS_PER_RANGE = 8
 
 # Banding by square root keeps both the number of bands and the distinct values per band near the cube root of the
 # sum of all absolute values: a few million at the very most for 64-bit sums, however many rows there are.
@@ -37,6 +39,24 @@ def with_key_ranges(rows: DataFrame, *columns: str) -> DataFrame:
     return staged(rows.repartitionByRange(*columns).withColumn(KEY_RANGE, F.spark_partition_id()), "ranges")
 
 
+def key_range_of(stored: DataFrame, key: str) -> Column:
+    """A ``key_range`` over the unique ``key`` of a stored table, for which no row is moved or written.
+
+    It is found by binary search among sampled keys, about one per shuffle partition however large the table is.
+    """
+    ranges = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spacing = max(stored.count() // (_SAMPLED_KEYS_PER_RANGE * ranges), 1)
+    sampled = stored.where(F.xxhash64(key) % spacing == 0).agg(F.sort_array(F.collect_set(key)))
+    chosen = sampled.first()[0][_SAMPLED_KEYS_PER_RANGE::_SAMPLED_KEYS_PER_RANGE]
+    bounds = nested_literal(chosen, sampled.dtypes[0][1])
+    steps = nested_literal([1 << bit for bit in reversed(range(len(chosen).bit_length()))], "array<int>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= F.col(key), passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance).alias(KEY_RANGE)
+
+
 def values_at(rows: DataFrame, by: Sequence[str], positions: str, *, few_groups: bool) -> DataFrame:
     """One row per group and ``slot`` (index into ``positions``) with the ``position`` and the ``value`` found there.
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators import joins
 from shopstrata.operators.scores import SCORES, quantile_scores, tile_scores
-from shopstrata.operators.selection import values_at
+from shopstrata.operators.selection import key_range_of, values_at
 from shopstrata.sources.tables import local_table
 from tests.comparison import assert_same_rows, physical_plan
 
@@ -67,6 +68,14 @@ def test_equal_recencies_share_the_best_score_and_scoring_shuffles_no_customer(s
     assert "Exchange" not in physical_plan(scored)
 
 
+def test_key_ranges_rise_with_the_key_and_are_even_without_a_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("concat('C', id) AS customer_id")
+    ranged = rows.select("customer_id", key_range_of(rows, "customer_id"))
+    ranges = [row.key_range for row in sorted(ranged.collect())]
+    assert ranges == sorted(ranges) and max(Counter(ranges).values()) < len(ranges) / 3
+    assert "Exchange" not in physical_plan(ranged) and "from_json" not in physical_plan(ranged)
+
+
 def test_every_position_is_found_with_the_sum_below_it(spark):
     chance = random.Random(3)
     values = sorted(chance.choice([0, chance.randint(-9, 9), chance.randint(-(10**15), 10**15)]) for _ in range(300))
