@@ -2,7 +2,8 @@
 
 A text is covered by overlapping windows of word shingles, and a template is cut into pieces so short that each lies
 whole in some window wherever the template stands. MinHash bands of windows and pieces retrieve the templates worth
-checking. A template matches if the document contains enough of its shingles, which is counted exactly.
+checking. A template is laid over the text at the window that retrieved it, and matches if enough of its shingles stand
+near their places, which is counted exactly. Phrases from different passages therefore do not add up.
 
 If a passage has the required share of a template's shingles in their places, so has one of the pieces. That bounds the
 Jaccard index between the piece and its window from below, and each piece gets the longest bands that still make them
@@ -26,8 +27,11 @@ from shopstrata.llm.license_templates import COMMON_LICENSES, LicenseTemplate
 
 # Templates become part of the query and their bands are broadcast, so their size is limited.
 MOST_TEMPLATE_CHARACTERS = 250_000
-# A match is a weaker reading of another if that one accounts for this share of its shingles.
+# A match is a weaker reading of another if that one accounts for this share of its positions in the text.
 _SAME_PASSAGE = 0.9
+# Added or omitted words may move a shingle from its place by this share of the template's length.
+_DRIFT = 0.25
+_TEXT = ("doc_id", "text_hash")
 
 
 @dataclass(frozen=True)
@@ -65,8 +69,9 @@ def find_licenses(
     """One row per ``doc_id`` and ``license`` found, with its ``category`` and its best template's ``containment``.
 
     Case and punctuation are ignored. A passage that fits several licenses, such as two versions of one, is reported as
-    the one that it fits best, or as all that tie. A text that is null, empty or has no notice gives no row. Rows that
-    share an id, null included, are scanned one by one and reported together. Other columns are ignored.
+    the one that it fits best, or as all that tie. Separate passages are judged separately. A text that is null, empty
+    or has no notice gives no row. Rows that share an id, null included, are scanned one by one and reported together.
+    Other columns are ignored.
     """
     if not templates or sum(len(template.text) for template in templates) > MOST_TEMPLATE_CHARACTERS:
         raise SettingsError(f"A scan needs templates, of at most {MOST_TEMPLATE_CHARACTERS} characters in all.")
@@ -76,22 +81,33 @@ def find_licenses(
     if not all(shingled):
         raise SettingsError(f"Every template needs at least {settings.shingle_words} words.")
 
-    windows = _windows(documents, sorted({shingle for own in shingled for shingle in own}), settings)
+    reach = max(len(own) + _drift(own) for own in shingled)
+    windows = _windows(documents, sorted({shingle for own in shingled for shingle in own}), reach, settings)
     index, band_sizes = _band_index(spark, shingled, settings)
     bands = F.flatten(F.array(*(_bands(F.col("signature"), F.lit(size), settings) for size in band_sizes)))
-    signed = windows.select("doc_id", "known", _signature(F.col("window"), settings).alias("signature"))
-    retrieved = signed.select("doc_id", "known", F.explode(bands).alias("band")).join(F.broadcast(index), "band")
-    candidates = retrieved.select("doc_id", "known", "templates").distinct()
+    passage = (*_TEXT, "start", "nearby")
+    signed = windows.select(*passage, _signature(F.col("window"), settings).alias("signature"))
+    retrieved = signed.select(*passage, F.explode(bands).alias("band")).join(F.broadcast(index), "band")
+    candidates = retrieved.select(*passage, "templates").distinct().withColumn("template", F.explode("templates"))
+    matches = _matches(candidates.join(F.broadcast(_catalogue(spark, templates, shingled)), "template"), settings)
+    return _best_readings(matches, 2 * reach)
 
-    described = [
-        {"template": number, "license": license, "category": category, "shingles": sorted(set(shingles))}
-        for number, ((license, category, _), shingles) in enumerate(zip(templates, shingled))
-    ]
-    catalogue = _table(spark, described, "template int, license string, category string, shingles array<string>")
-    checked = candidates.withColumn("template", F.explode("templates")).join(F.broadcast(catalogue), "template")
-    checked = checked.withColumn("matched", F.array_intersect("shingles", "known"))
-    checked = checked.withColumn("containment", F.size("matched") / F.size("shingles"))
-    return _best_readings(checked.where(F.col("containment") >= settings.min_containment))
+
+def _drift(shingles: list[str]) -> int:
+    return math.ceil(_DRIFT * len(shingles))
+
+
+def _catalogue(spark: SparkSession, templates: Sequence[LicenseTemplate], shingled: list[list[str]]) -> DataFrame:
+    """Each template's distinct ``shingles``, the ``places`` at which each stands in it, and its ``drift``."""
+    rows = []
+    for number, ((license, category, _), shingles) in enumerate(zip(templates, shingled)):
+        places: dict[str, list[int]] = {}
+        for place, shingle in enumerate(shingles):
+            places.setdefault(shingle, []).append(place)
+        layout = {"shingles": list(places), "places": list(places.values()), "drift": _drift(shingles)}
+        rows.append({"template": number, "license": license, "category": category, **layout})
+    fields = "shingles array<string>, places array<array<int>>, drift int"
+    return _table(spark, rows, f"template int, license string, category string, {fields}")
 
 
 def _table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
@@ -117,23 +133,40 @@ def _shingles(text: Column, settings: ScanSettings, keep: Callable[[Column], Col
     return _let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), of)
 
 
-def _windows(documents: DataFrame, vocabulary: list[str], settings: ScanSettings) -> DataFrame:
-    """Each distinct ``window`` that has a template's shingle, beside all such shingles ``known`` in its document."""
+def _windows(documents: DataFrame, vocabulary: list[str], reach: int, settings: ScanSettings) -> DataFrame:
+    """Each ``window`` that has a template's shingle, its ``start``, and all such shingles ``nearby`` with positions.
+
+    Texts are first cut into sections with margins of ``reach``, so that no row holds the surroundings of all windows.
+    """
+    length = settings.stride * reach
+
+    def sections(shingles: Column) -> Column:
+        def section(start: Column) -> Column:
+            first = F.greatest(start - reach, F.lit(0))
+            span = F.slice(shingles, first + 1, start - first + length + settings.window + reach)
+            placed = F.transform(span, lambda own, at: F.struct((first + at).alias("position"), own.alias("shingle")))
+            known = F.filter(placed, lambda own: own["shingle"].isNotNull())
+            return F.struct(start.alias("section"), known.alias("known"))
 
-    def of(shingles: Column) -> Column:
-        def window(number: Column) -> Column:
-            return F.array_compact(F.slice(shingles, number * settings.stride + 1, settings.window))
+        starts = F.sequence(F.lit(0), F.size(shingles) - 1, F.lit(length))
+        return F.when(F.exists(shingles, lambda own: own.isNotNull()), F.transform(starts, section))
 
-        def with_windows(known: Column) -> Column:
-            windows = F.transform(_count_to(F.ceil(F.size(shingles) / settings.stride).cast("int")), window)
-            filled = F.array_distinct(F.filter(windows, lambda own: F.size(own) > 0))
-            return F.struct(known.alias("known"), F.when(F.size(known) > 0, filled).alias("windows"))
+    in_place = _shingles(F.col("text"), settings, keep=lambda shingle: F.when(shingle.isin(vocabulary), shingle))
+    texts = documents.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    cut = texts.select(*_TEXT, F.inline(_let(in_place, sections)))
 
-        return F.transform(F.array(F.array_distinct(F.array_compact(shingles))), with_windows)
+    section, known, start = F.col("section"), F.col("known"), F.col("start")
+    latest = F.array_distinct(F.transform(known["position"], lambda position: position - position % settings.stride))
+    steps_back = range(0, settings.window, settings.stride)
+    covering = F.flatten(F.transform(latest, lambda own: F.array(*(own - back for back in steps_back))))
+    starts = F.filter(F.array_distinct(covering), lambda own: (own >= section) & (own < section + length))
+    window = _within(known, start, start + settings.window)["shingle"].alias("window")
+    nearby = _within(known, start - reach, start + settings.window + reach).alias("nearby")
+    return cut.withColumn("start", F.explode(starts)).select(*_TEXT, "start", window, nearby)
 
-    in_place = _shingles(whole_text(), settings, keep=lambda shingle: F.when(shingle.isin(vocabulary), shingle))
-    scanned = documents.select("doc_id", F.inline(_let(in_place, of)))
-    return scanned.select("doc_id", "known", F.explode("windows").alias("window"))
+
+def _within(placed: Column, first: Column, end: Column) -> Column:
+    return F.filter(placed, lambda own: (own["position"] >= first) & (own["position"] < end))
 
 
 def _signature(shingles: Column, settings: ScanSettings) -> Column:
@@ -167,16 +200,49 @@ def _band_index(spark: SparkSession, shingled: list[list[str]], settings: ScanSe
     return index, sorted({piece["band_size"] for piece in pieces})
 
 
-def _best_readings(matches: DataFrame) -> DataFrame:
-    fit = F.struct("containment", F.size("matched")).alias("fit")
-    found = matches.groupBy("doc_id").agg(F.collect_set(F.struct("license", "category", fit, "matched")).alias("all"))
+def _matches(candidates: DataFrame, settings: ScanSettings) -> DataFrame:
+    """Lay each template over the text at every shift that puts one of the window's shingles in its place."""
+    shingles, start = F.col("shingles"), F.col("start")
+
+    def is_enough(count: Column) -> Column:
+        return count / F.size(shingles) >= settings.min_containment
+
+    def hits_of(known: Column) -> Column:
+        def hit(place: Column) -> Column:
+            return known.withField("shift", known["position"] - place)
+
+        return F.transform(F.get("places", F.array_position(shingles, known["shingle"]).cast("int") - 1), hit)
+
+    def measured(near: Column) -> Column:
+        matched, positions = F.size(F.array_distinct(near["shingle"])), F.array_distinct(near["position"])
+        return F.struct(matched.alias("matched"), positions.alias("positions"))
+
+    def alignments(hits: Column) -> Column:
+        def at(shift: Column) -> Column:
+            return _let(F.filter(hits, lambda hit: F.abs(hit["shift"] - shift) <= F.col("drift")), measured)
+
+        return F.transform(F.array_distinct(_within(hits, start, start + settings.window)["shift"]), at)
+
+    may_match = is_enough(F.size(F.array_intersect(shingles, F.col("nearby.shingle"))))
+    all_hits = F.flatten(F.array_compact(F.transform("nearby", hits_of)))
+    aligned = candidates.select("*", F.inline(F.when(may_match, _let(all_hits, alignments))))
+    return aligned.where(is_enough(F.col("matched"))).withColumn("containment", F.col("matched") / F.size(shingles))
+
+
+def _best_readings(matches: DataFrame, longest_match: int) -> DataFrame:
+    """Matches that overlap begin in the same block of a text or in neighbouring ones, so only those are compared."""
+    fit = F.struct("containment", "matched").alias("fit")
+    home = F.floor(F.array_min("positions") / longest_match)
+    described = F.struct("license", "category", fit, "positions", home.alias("home"))
+    blocks = matches.withColumn("block", F.explode(F.sequence(home - 1, home + 1))).groupBy(*_TEXT, "block")
+    found = blocks.agg(F.collect_set(described).alias("all"))
 
     def is_best(match: Column) -> Column:
         def outdoes(other: Column) -> Column:
-            shared = F.size(F.array_intersect(match["matched"], other["matched"]))
-            return (other["fit"] > match["fit"]) & (shared >= _SAME_PASSAGE * F.size(match["matched"]))
+            shared = F.size(F.array_intersect(match["positions"], other["positions"]))
+            return (other["fit"] > match["fit"]) & (shared >= _SAME_PASSAGE * F.size(match["positions"]))
 
-        return ~F.exists("all", outdoes)
+        return (match["home"] == F.col("block")) & ~F.exists("all", outdoes)
 
     best = found.select("doc_id", F.inline(F.filter("all", is_best)))
     return best.groupBy("doc_id", "license", "category").agg(F.max("fit.containment").alias("containment"))

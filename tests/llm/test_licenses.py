@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,38 @@ def containment(template: str, text: str) -> float:
     return len(wanted & present) / len(wanted)
 
 
+def full_text(license: str) -> str:
+    return (Path(__file__).parent / "license_texts" / f"{license}.txt").read_text()
+
+
+def licenses_of(spark, texts: list[str]) -> list[dict[str, float]]:
+    rows = find_licenses(documents(spark, enumerate(texts))).collect()
+    return [{row.license: row.containment for row in rows if row.doc_id == at} for at in range(len(texts))]
+
+
+def test_a_long_text_is_not_mistaken_for_the_licenses_that_it_mentions(spark):
+    names = ["GPL-2.0", "GPL-3.0"]
+    assert licenses_of(spark, [full_text(name) for name in names]) == [{name: 1.0} for name in names]
+
+
+def test_separate_passages_keep_their_own_licenses_wherever_they_stand(spark):
+    chance, names = random.Random(4), ["BSD-2-Clause", "BSD-3-Clause"]
+    two, three = (max((own.text for own in COMMON_LICENSES if own.license == name), key=len) for name in names)
+    pairs = [f" {prose(chance, gap)} ".join(pair) for gap in (0, 5, 500) for pair in ((two, three), (three, two))]
+    moved = [f"{prose(chance, before)} {three}" for before in range(0, 900, 37)]
+    expected = [dict.fromkeys(names, 1.0)] * len(pairs) + [{"BSD-3-Clause": 1.0}] * len(moved)
+    assert licenses_of(spark, pairs + moved) == expected
+    assert sorted(row.license for row in find_licenses(documents(spark, [(1, two), (1, three)])).collect()) == names
+
+
+def test_a_few_added_words_are_tolerated_but_distant_halves_do_not_add_up(spark):
+    chance = random.Random(5)
+    halves = [" ".join(words(chance, 30)) for _ in range(2)]
+    table = documents(spark, [(gap, f" {prose(chance, gap)} ".join(halves)) for gap in (0, 10, 60, 1000)])
+    found = find_licenses(table, [LicenseTemplate("Halves", "made up", " ".join(halves))])
+    assert sorted(found.select("doc_id", "containment").collect()) == [(0, 1.0), (10, 56 / 58)]
+
+
 def test_every_template_is_recognized_as_its_own_license_alone(spark):
     chance = random.Random(1)
     numbered = list(enumerate(COMMON_LICENSES))
