@@ -1,4 +1,4 @@
-"""The wording by which common licenses are recognized: the usual notices, and the opening of well-known texts."""
+"""The wording by which common licenses are recognized: the usual notices, and the title or opening of each text."""
 
 from __future__ import annotations
 
@@ -14,26 +14,29 @@ class LicenseTemplate(NamedTuple):
 
 
 def _notices(license: str, category: str, *names: str) -> list[LicenseTemplate]:
-    verbs = ("Licensed", "Released", "Distributed")
-    texts = [f"{verb} under {name}" for name in names for verb in verbs] + [f"SPDX-License-Identifier: {license}"]
+    leads = ("Licensed under", "Released under", "Distributed under", "terms of")
+    texts = [f"{lead} {name}" for name in names for lead in leads] + [f"SPDX-License-Identifier: {license}"]
+    # Without a verb, a name of one word would be too short to make a shingle.
+    texts += [f"under {name}" for name in names if " " in name]
     return [LicenseTemplate(license, category, text) for text in texts]
 
 
-def _gnu(short_name: str, name: str, version: str) -> list[LicenseTemplate]:
+def _gnu(short_name: str, name: str, version: str, date: str) -> list[LicenseTemplate]:
     license = f"{short_name}-{float(version)}"
     header = f"under the terms of the {name} as published by the Free Software Foundation, either version {version}"
     names = (f"the {name}, version {version}", f"the {name} v{version}")
-    return [*_notices(license, "copyleft", *names), LicenseTemplate(license, "copyleft", f"{header} of the License")]
+    texts = (f"{header} of the License", f"{name} Version {version}, {date}")
+    return [*_notices(license, "copyleft", *names), *(LicenseTemplate(license, "copyleft", text) for text in texts)]
 
 
 def _creative_commons(code: str, name: str, category: str) -> list[LicenseTemplate]:
-    return [
-        template
-        for version in ("3.0", "4.0")
-        for template in _notices(
-            f"CC-{code}-{version}", category, f"CC {code} {version}", f"a Creative Commons {name} {version}"
-        )
-    ]
+    templates = []
+    for version, edition in (("3.0", "Unported"), ("4.0", "International")):
+        license = f"CC-{code}-{version}"
+        templates += _notices(license, category, f"CC {code} {version}", f"a Creative Commons {name} {version}")
+        title = name.replace("NoDerivatives", "NoDerivs") if version == "3.0" else name
+        templates.append(LicenseTemplate(license, category, f"{title} {version} {edition}"))
+    return templates
 
 
 _BSD_CONDITIONS = """
@@ -56,6 +59,15 @@ _ISC_GRANT = """
     Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
     granted, provided that the above copyright notice and this permission notice appear in all copies.
 """
+_APACHE_GRANT = """
+    each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable
+    copyright license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and
+    distribute the Work and such Derivative Works in Source or Object form.
+"""
+_CC0_WAIVER = """
+    Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of
+    Affirmer's Copyright and Related Rights and associated claims and causes of action
+"""
 
 COMMON_LICENSES = (
     *_notices("MIT", "permissive", "the MIT License"),
@@ -63,24 +75,29 @@ COMMON_LICENSES = (
     *_notices("ISC", "permissive", "the ISC License"),
     LicenseTemplate("ISC", "permissive", _ISC_GRANT),
     *_notices("Apache-2.0", "permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
+    LicenseTemplate("Apache-2.0", "permissive", "Apache License Version 2.0, January 2004"),
+    LicenseTemplate("Apache-2.0", "permissive", _APACHE_GRANT),
     *_notices("BSD-2-Clause", "permissive", "the BSD 2-Clause License"),
     LicenseTemplate("BSD-2-Clause", "permissive", _BSD_CONDITIONS),
     *_notices("BSD-3-Clause", "permissive", "the BSD 3-Clause License"),
     LicenseTemplate("BSD-3-Clause", "permissive", _BSD_CONDITIONS + _BSD_ENDORSEMENT),
-    *_gnu("GPL", "GNU General Public License", "2"),
-    *_gnu("GPL", "GNU General Public License", "3"),
-    *_gnu("LGPL", "GNU Lesser General Public License", "2.1"),
-    *_gnu("LGPL", "GNU Lesser General Public License", "3"),
-    *_gnu("AGPL", "GNU Affero General Public License", "3"),
+    *_gnu("GPL", "GNU General Public License", "2", "June 1991"),
+    *_gnu("GPL", "GNU General Public License", "3", "29 June 2007"),
+    *_gnu("LGPL", "GNU Lesser General Public License", "2.1", "February 1999"),
+    *_gnu("LGPL", "GNU Lesser General Public License", "3", "29 June 2007"),
+    *_gnu("AGPL", "GNU Affero General Public License", "3", "19 November 2007"),
     *_notices("MPL-2.0", "copyleft", "the Mozilla Public License 2.0"),
     LicenseTemplate("MPL-2.0", "copyleft", "is subject to the terms of the Mozilla Public License, v. 2.0"),
+    LicenseTemplate("MPL-2.0", "copyleft", "Mozilla Public License Version 2.0"),
     *_creative_commons("BY", "Attribution", "permissive"),
     *_creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
     *_creative_commons("BY-ND", "Attribution-NoDerivatives", "restricted"),
     *_creative_commons("BY-NC", "Attribution-NonCommercial", "restricted"),
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
-    *_notices("CC0-1.0", "public domain", "CC0"),
+    *_notices("CC0-1.0", "public domain", "CC0", "CC0 1.0"),
+    LicenseTemplate("CC0-1.0", "public domain", "CC0 1.0 Universal"),
+    LicenseTemplate("CC0-1.0", "public domain", _CC0_WAIVER),
     LicenseTemplate("Unlicense", "public domain", "free and unencumbered software released into the public domain"),
     LicenseTemplate("All-Rights-Reserved", "restricted", "All rights reserved"),
 )

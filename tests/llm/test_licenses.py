@@ -34,6 +34,25 @@ def test_a_long_text_is_not_mistaken_for_the_licenses_that_it_mentions(spark):
     assert licenses_of(spark, [full_text(name) for name in names]) == [{name: 1.0} for name in names]
 
 
+def test_license_texts_are_recognized_without_a_notice(spark):
+    apache, cc0 = full_text("Apache-2.0").split("APPENDIX")[0], full_text("CC0-1.0")
+    texts = [apache, apache[500:], cc0, cc0[500:], full_text("LGPL-3.0")]
+    texts += [full_text(name).split("END OF TERMS")[0] for name in ("GPL-2.0", "GPL-3.0")]
+    names = ["Apache-2.0", "Apache-2.0", "CC0-1.0", "CC0-1.0", "LGPL-3.0", "GPL-2.0", "GPL-3.0"]
+    assert licenses_of(spark, texts) == [{name: 1.0} for name in names]
+
+
+def test_a_notice_needs_no_particular_verb(spark):
+    # These notices are made up for the test.
+    notices = {
+        "licensed under the terms of the MIT license": {"MIT": 1.0},
+        "available under the Apache License, Version 2.0": {"Apache-2.0": 1.0},
+        "shared under CC BY-SA 4.0": {"CC-BY-SA-4.0": 1.0},
+        "under the terms of the MIT scholarship": {},
+    }
+    assert licenses_of(spark, list(notices)) == list(notices.values())
+
+
 def test_separate_passages_keep_their_own_licenses_wherever_they_stand(spark):
     chance, names = random.Random(4), ["BSD-2-Clause", "BSD-3-Clause"]
     two, three = (max((own.text for own in COMMON_LICENSES if own.license == name), key=len) for name in names)
