@@ -10,13 +10,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 
 from shopstrata.llm import characters as chars
 from shopstrata.llm.arrays import ranges, true_runs
-from shopstrata.llm.character_model import CONTEXTS, ORDER, SYMBOLS, grams_ending_at, symbol_of
+from shopstrata.llm.character_model import CONTEXTS, ORDER, SPACE, SYMBOLS, grams_ending_at, symbol_of, symbols_of
 from shopstrata.llm.characters import following, previous
 
 # Characters that are written in place of letters, and the letters that each may stand for: digits and signs, then the
@@ -34,13 +34,18 @@ SEPARATORS, WIDEST_GAP = " .-_*/", 3
 
 # What the channel charges, in nats, for a stand-in, for a separator inside a word and for a run of a repeated letter.
 STAND_IN_COST, SEPARATOR_COST, REPEAT_COST = 2.0, 1.0, 6.0
+# Honest neighbours are often a little cheaper as one word, so a gap beside a longer piece costs more to close.
+SPLIT_COST = 6.0
 
 # Longer stretches, such as encoded data, hardly ever recur and would make the memory of readings unbounded.
 _LONGEST_REMEMBERED = 64
 
 # The soft hyphen and the characters of zero width.
 _INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
+_GAP, _LONGER_PIECE = f"[{re.escape(SEPARATORS)}]", r"[^\W_]{2}"
+_SPLIT = re.compile(f"(?<={_LONGER_PIECE}){_GAP}|(?<!{_GAP}){_GAP}+(?={_LONGER_PIECE})")
 _is_stand_in = chars.CharacterTable(STAND_INS.__contains__)
+_usual_letter = chars.CharacterTable(lambda character: ord(STAND_INS.get(character, character)[0]), np.int32)
 _is_closing_sign = chars.CharacterTable(CLOSING_SIGNS.__contains__)
 _is_separator = chars.CharacterTable(SEPARATORS.__contains__)
 _is_latin = chars.CharacterTable(lambda character: character.isalpha() and ord(character) < 0x250)
@@ -95,12 +100,18 @@ class Deobfuscator:
         return "".join(reversed(pieces))
 
     def _suspect_stretches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The words with a stand-in or an unlikely repeat, and the rows of three or more separated characters."""
+        """The stretches with a sign of disguise.
+
+        These are words with a stand-in, an unlikely repeat or a separator between two letters, neighbouring pieces that
+        are clearly cheaper as one word, and rows of three or more separated characters.
+        """
         latin, stand_in, separator = _is_latin(codes), _is_stand_in(codes), _is_separator(codes)
         repeat = codes == previous(codes)
         is_ornament = following(repeat) & following(repeat, 2)
         ends_word = previous(latin) & ~_is_closing_sign(codes) & ~is_ornament
         clues = stand_in & (following(latin) | ends_word)
+        letter, symbols = latin | clues, symbols_of(codes)
+        symbols[clues] = symbols_of(_usual_letter(codes[clues]))
 
         doubles = np.flatnonzero(latin & repeat)
         surprise = np.max([self._costs[grams_ending_at(codes, doubles + ahead)] for ahead in range(ORDER - 1)], axis=0)
@@ -115,16 +126,35 @@ class Deobfuscator:
         clues[after[:-1][(after[:-1] == before[1:]) & has_letter]] = True
 
         in_stretch = ~chars.is_space(codes)
+        between_letters = (ends - starts <= WIDEST_GAP) & letter[starts - 1] & letter[ends]
+        starts, ends = starts[between_letters], ends[between_letters]
+        has_no_space = np.all([in_stretch[np.minimum(starts + step, ends)] for step in range(WIDEST_GAP)], axis=0)
+        is_split = has_no_space | (self._saved_by_joining(symbols, starts, ends) > SPLIT_COST)
+        clues[starts[is_split]] = True
+
+        in_stretch[ranges(starts[is_split], (ends - starts)[is_split])] = True
         in_stretch[ranges(before, after - before)] = True
         starts, ends = true_runs(in_stretch)
         suspects = np.unique(np.searchsorted(ends, np.flatnonzero(clues), side="right"))
         return starts[suspects], ends[suspects]
 
+    def _saved_by_joining(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each gap, how much cheaper the text is without it than with a space in its place."""
+        joined = sum(symbols.take(starts - 1 - back, mode="clip") * SYMBOLS**back for back in range(ORDER - 1))
+        apart = joined * SYMBOLS + SPACE
+        saved = self._costs[apart]
+        for ahead in range(ORDER - 1):
+            symbol = symbols.take(ends + ahead, mode="clip")
+            apart, joined = (gram % CONTEXTS * SYMBOLS + symbol for gram in (apart, joined))
+            saved += self._costs[apart] - self._costs[joined]
+        return saved
+
 
 def lattice(written: str) -> Iterator[Readings]:
     """For each run of one character, what it may have been and what the channel charges for that."""
     runs = ["".join(run) for _, run in groupby(written)]
-    for place, run in enumerate(runs):
+    splits = {gap.start() for gap in _SPLIT.finditer(written)}
+    for place, (run, start) in enumerate(zip(runs, accumulate(map(len, runs), initial=0))):
         character, is_last = run[0], place == len(runs) - 1
         letters = [(character, 0.0)] if character.isalpha() else []
         if not (is_last and character in CLOSING_SIGNS):
@@ -134,5 +164,7 @@ def lattice(written: str) -> Iterator[Readings]:
             readings[letter * len(run)] = cost
             readings.update({letter * fewer: cost + REPEAT_COST for fewer in (1, 2) if fewer < len(run)})
         if character in SEPARATORS and place and not is_last:
-            readings[""] = SEPARATOR_COST
+            readings[""] = SPLIT_COST if start in splits else SEPARATOR_COST
+            # It may also part two words, which would otherwise be merged just to be rid of an unlikely sign.
+            readings.setdefault(" ", SEPARATOR_COST)
         yield list(readings.items())

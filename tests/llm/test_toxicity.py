@@ -13,7 +13,7 @@ from shopstrata.llm import jobs
 from shopstrata.llm.character_model import CONTEXTS, SYMBOLS, fit_character_model, symbol_of
 from shopstrata.llm.deobfuscation import Deobfuscator, lattice
 from shopstrata.llm.toxicity import ToxicityModel, fit_toxicity_model, restore_texts, score_toxicity
-from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.llm.corpora import documents, prose, with_clashing_columns, words
 
 INSULTS = ["idiot", "stupid", "loser", "moron", "worthless"]
 DISGUISES = {
@@ -34,6 +34,13 @@ DISGUISES = {
     "m\N{CYRILLIC SMALL LETTER O}r\N{ZERO WIDTH SPACE}on": "moron",
     "\N{FULLWIDTH LATIN SMALL LETTER I}diot": "idiot",
     "s t u p i d i d i o t": "stupid idiot",
+    "stu-pid": "stupid",
+    "id.iot": "idiot",
+    "mo ron": "moron",
+    "m0 ron": "moron",
+    "stu - pid": "stupid",
+    "wor th less": "worthless",
+    "st_up_id": "stupid",
 }
 
 
@@ -65,6 +72,14 @@ def test_honest_text_is_left_alone(model):
     assert Deobfuscator(model.character_costs).restore(texts) == texts
 
 
+def test_whole_words_stay_apart_when_a_sign_links_them(model):
+    restored = Deobfuscator(model.character_costs).restore(["bake-idiot", "stupid/loser", "limo.stupid"])
+    assert restored == ["bake idiot", "stupid loser", "limo stupid"]
+    linked = [f"{word}-{insult}-{word}" for word in words(random.Random(7), 50) for insult in INSULTS]
+    restored = Deobfuscator(model.character_costs).restore(linked)
+    assert [text.replace(" ", "-") for text in restored] == linked
+
+
 def test_long_stretches_are_decoded_whole_but_not_kept_in_memory(model):
     decoder, written = Deobfuscator(model.character_costs), ",".join(["1d10t"] * 500)
     references = sys.getrefcount(written)
