@@ -70,9 +70,9 @@ class Templates:
         """For each masking and length: that length, and each window's first token, hash and number of masked slots.
 
         A window that a masking leaves as the one before had it is not repeated. Joined slots hide more of a text, so
-        they are read only in windows of the last length, which must be the greatest, and only fully masked.
+        they are read only fully masked.
         """
-        maskings, lengths = (MASKINGS[-1:], lengths[-1:]) if self.joins_slots else (MASKINGS, lengths)
+        maskings = MASKINGS[-1:] if self.joins_slots else MASKINGS
         placeholders = scramble(np.arange(NAME + 1))[self.kinds]
         tokens_left = self.per_text[self.text] - self.position
         masked_before = dict.fromkeys(lengths, -1)

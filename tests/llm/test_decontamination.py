@@ -77,6 +77,22 @@ def test_an_item_is_found_although_its_last_name_runs_into_the_next_sentence(spa
     assert marked.select("n_items", "coverage", "changed_slots").collect() == [(1, 1.0, 0)]
 
 
+@pytest.mark.parametrize("longer_items", [[], [(9, ITEM)]])
+def test_short_items_are_found_with_names_and_numbers_of_another_length(spark, longer_items):
+    items = [(1, "In what year was Abraham Lincoln born?"), (2, "Where was Velden first settled?")]
+    items += [(3, "How many legs do twenty-five spiders have?"), (4, "Did Ann Lee meet Bo in Velden?")]
+    rewrites = {
+        "In what year was Napoleon born?": 1,
+        "Where was Upper Marn first settled?": 2,
+        "How many legs do 3 spiders have?": 3,
+        "In what year was Napoleon crowned?": None,
+        "Did Ines meet Ravi in Marn?": None,
+    }
+    benchmark = documents(spark, items + longer_items, ITEM_SCHEMA)
+    marked = mark_contamination(documents(spark, enumerate(rewrites)), benchmark)
+    assert [row.item_id for row in sorted(marked.collect())] == list(rewrites.values())
+
+
 def test_odd_rows_are_marked_by_their_text(spark):
     endless = f"{prose(random.Random(2), 300_000)} {CHINESE} {ITEM}"
     rows = [(1, None), (2, ""), (None, ITEM), (3, ITEM), (3, ITEM), (3, "clean"), (4, endless)]
