@@ -52,6 +52,6 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return rounded_ratio(as_column(part) * 100, whole, 5, 2)
 
 
-def uniform_hash(*columns: str, seed: int) -> Column:
+def uniform_hash(*columns: ColumnOrName, seed: int) -> Column:
     """A number from 0 up to 1 that looks random but, unlike ``rand``, is the same wherever the row is computed."""
     return F.shiftrightunsigned(F.xxhash64(*columns, F.lit(seed)), 11) / float(2**53)

@@ -11,17 +11,18 @@ hash of the group's own key and the metrics, from which all chance is derived.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.columns import nested_literal
 from shopstrata.functions.numbers import uniform_hash
-from shopstrata.operators.features import FEATURES, coordinates, squared_distance
+from shopstrata.operators import cluster_sums
+from shopstrata.operators.features import FEATURES
 from shopstrata.operators.rfm import METRICS
 
 # How a model is fitted unless the caller says otherwise.
@@ -86,33 +87,34 @@ class Clustering:
         return [(at, *centre, size, squares, *means) for at, (centre, size, squares, means) in enumerate(clusters)]
 
 
+def side_by_side(points: DataFrame, tasks: int) -> DataFrame:
+    """Order the points so that neighbours follow each other, which lets :func:`measure` place most of them in bulk."""
+    cell = ["batch", "group", *(F.floor(F.col(name) / cluster_sums.CELL_SIDE) for name in FEATURES)]
+    return points.repartition(tasks, *cell).sortWithinPartitions(*cell, *METRICS)
+
+
 def measure(points: DataFrame, starts: Sequence[Start], iteration: int = 1) -> list[Clustering]:
-    """One pass: find each point's nearest centre in every start of its group, and add up each cluster."""
-    sums = ["sum(weight)", *(f"sum(weight * {value})" for value in ("distance", *FEATURES, *METRICS))]
+    """One pass: find each point's nearest centre in every start of its group, and add up each cluster.
+
+    The earlier centre wins a tie. Groups without a start are not read.
+    """
+    models = {}
+    for model, start in enumerate(starts):
+        models.setdefault(start.group, {})[model] = start.centres
+    sums = ["weight", "distance", *FEATURES, *METRICS]
+    unfinished = points.where(F.col("group").isin(*models)).select("group", "weight", *FEATURES, *METRICS)
+    per_task = _in_each_task(unfinished, cluster_sums.of_partition, models, ["model", "cluster"], sums)
+    clusters = per_task.groupBy("model", "cluster").sum(*sums)
     totals = [np.zeros((len(start.centres), len(sums))) for start in starts]
-    clusters = _nearest_centres(points, starts).groupBy("model", "cluster").agg(*map(F.expr, sums))
     for model, cluster, *values in clusters.collect():
         totals[model][cluster] = values
     return [_clustering(start, total, iteration) for start, total in zip(starts, totals)]
 
 
-def _nearest_centres(points: DataFrame, starts: Sequence[Start]) -> DataFrame:
-    """Each point once per start (``model``) of its group, with its ``cluster`` and squared ``distance``.
-
-    The centres enter as data, so every iteration reuses the same compiled query. The earlier centre wins a tie.
-    """
-    by_group = [[] for _ in range(max(start.group for start in starts) + 1)]
-    for model, start in enumerate(starts):
-        by_group[start.group].append({"model": model, "number": start.number, "centres": start.centres.tolist()})
-    models = nested_literal(by_group, "array<array<struct<model: int, number: int, centres: array<array<double>>>>>")
-    clusters = range(max(1, *(len(start.centres) for start in starts)))
-    distances = [f"{squared_distance(coordinates(f'get(centres, {index})'))} AS to_{index}" for index in clusters]
-    return (
-        points.select("*", F.inline(F.get(models, F.col("group"))))
-        .selectExpr("*", *distances)
-        .selectExpr("*", f"least({', '.join(f'to_{index}' for index in clusters)}, NULL) AS distance")
-        .selectExpr("*", f"CASE distance {' '.join(f'WHEN to_{at} THEN {at}' for at in clusters)} END AS cluster")
-    )
+def _in_each_task(points: DataFrame, work: Callable, models: dict, keys: list[str], amounts: list[str]) -> DataFrame:
+    """Reduce each partition by array code. As SQL, the distances to five or more centres are too long to run fast."""
+    ddl = ", ".join([*(f"{name} long" for name in keys), *(f"{name} double" for name in amounts)])
+    return points.mapInArrow(partial(work, models, len(FEATURES), [*keys, *amounts]), ddl)
 
 
 def _clustering(start: Start, totals: np.ndarray, iteration: int) -> Clustering:
@@ -183,11 +185,16 @@ def _draw_centres(points: DataFrame, starts: Sequence[Start], seed: int) -> list
 
     A point's chance is its weight times its squared distance to the nearest centre. The least exponential key wins.
     """
-    odds = F.col("weight") * F.coalesce("distance", F.lit(1.0))
-    key = -F.log1p(-uniform_hash("identity", "number", "drawn", seed=seed)) / odds
-    keyed = _nearest_centres(points, starts).withColumn("drawn", F.size("centres")).where(odds > 0)
-    winners = keyed.withColumn("key", key).groupBy("model").agg(*(F.min_by(name, "key") for name in FEATURES))
-    found = {model: point for model, *point in winners.collect()}
+    turns = sorted({(start.number, len(start.centres)) for start in starts})
+    models = {}
+    for model, start in enumerate(starts):
+        models.setdefault(start.group, {})[model] = start.centres, turns.index((start.number, len(start.centres)))
+    lots = (-F.log1p(-uniform_hash("identity", *map(F.lit, turn), seed=seed)) for turn in turns)
+    lots = [lot.alias(f"lot_{at}") for at, lot in enumerate(lots)]
+    entrants = points.where(F.col("group").isin(*models)).select("group", "weight", *FEATURES, *lots)
+    per_task = _in_each_task(entrants, cluster_sums.least_keys, models, ["model"], ["key", *FEATURES])
+    winners = per_task.groupBy("model").agg(F.min_by(F.array(*FEATURES), "key"))
+    found = dict(winners.collect())
     return [found.get(model) for model in range(len(starts))]
 
 

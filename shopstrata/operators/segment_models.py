@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shopstrata.errors import SegmentationError
 from shopstrata.operators import kmeans
 from shopstrata.operators.features import FEATURES, SCALING_COLUMNS, coordinates, fit_scaling, with_features
+from shopstrata.operators.partitions import tasks_for
 from shopstrata.operators.rfm import METRICS
 from shopstrata.operators.segments import SEGMENTS, candidate, centre_batches, rank_profiles
 from shopstrata.sources.scratch import staged
@@ -113,12 +114,9 @@ def _numbered_groups(metrics: DataFrame, by: Sequence[str] = ()) -> tuple[DataFr
 
 
 def _points(metrics: DataFrame, groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Customers with equal metrics as one weighted point. The larger the shop, the more this saves on every pass.
-
-    Every pass multiplies the points by the starts, so they are divided among all cores however few they are.
-    """
+    """Customers with equal metrics as one weighted point. The larger the shop, the more this saves on every pass."""
     numbers = (F.col(name).cast("double").alias(name) for name in METRICS)
     distinct = metrics.groupBy(*by, *numbers).agg(F.count("*").alias("weight"))
     points = with_features(distinct, groups, by).withColumn("identity", F.xxhash64(*by, *METRICS))
     points = points.select("batch", "group", "identity", "weight", *METRICS, *FEATURES)
-    return staged(points.repartition(metrics.sparkSession.sparkContext.defaultParallelism, "identity"), "points")
+    return staged(kmeans.side_by_side(points, tasks_for(metrics.sparkSession, metrics.count())), "points")
