@@ -16,7 +16,7 @@ HOT_KEY_SAMPLE_RATE = 0.01
 HOT_KEY_MIN_SIGHTINGS = 20
 PIECES_PER_PARTITION = 8
 
-# A filter for a scan names at most this many keys, or ranges that cover them.
+# A filter for a scan names at most this many keys, or else the range that covers them.
 PUSHED_KEYS = 256
 
 
@@ -68,24 +68,18 @@ def key_filter(others: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
         is_wanted = F.col(keys[0]).isin(few)
         return lambda stored: stored.where(is_wanted)
     wanted = staged(wanted, "keys")
-    may_match = _in_ranges_of(wanted, keys[0])
+    may_match = F.col(keys[0]).between(*wanted.agg(F.min(keys[0]), F.max(keys[0])).first())
     if fits_broadcast(wanted):
         return lambda stored: stored.where(may_match).join(F.broadcast(wanted), list(keys), "left_semi")[stored.columns]
+    return lambda stored: _salted_semi_join(stored.where(may_match), wanted, keys)[stored.columns]
 
-    def salted(stored: DataFrame) -> DataFrame:
-        rows = stored.where(may_match).select("*", F.struct(*keys).alias("key"), F.xxhash64("*").alias("row"))
-        return lookup(rows, wanted.select(F.struct(*keys).alias("key")), "key", "row", "inner")[stored.columns]
 
-    return salted
-
-
-def _in_ranges_of(rows: DataFrame, key: str) -> Column:
-    count = max(1, min(PUSHED_KEYS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    ranges = rows.repartitionByRange(count, key).groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key))
-    tests = [F.col(key).between(first, last) for _, first, last in ranges.collect()] or [F.lit(False)]
-    while len(tests) > 1:
-        tests = [*tests[2:], tests[0] | tests[1]]
-    return tests[0]
+def _salted_semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each task holds its share of the wanted keys, and the far more numerous rows stream past them unsorted."""
+    rows, wanted = (side.withColumn("key", F.struct(*keys)) for side in (rows, wanted))
+    if (hot := hot_keys(rows, "key")) is not None:
+        (rows, wanted), keys = _with_salt(rows, wanted, "key", rows.columns, hot), [*keys, "salt"]
+    return rows.drop("key").join(wanted.hint("shuffle_hash"), list(keys), "left_semi")
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
@@ -120,9 +114,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how
     hot = hot_keys(facts, key)
     if hot is None:
         return facts.join(dimension, key, how)
-    salted = with_pieces(facts, key, hot).withColumn("salt", F.pmod(F.hash(spread_by), "pieces"))
+    salted, repeated = _with_salt(facts, dimension, key, [spread_by], hot)
+    return salted.join(repeated, [key, "salt"], how).drop("salt")
+
+
+def _with_salt(
+    facts: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    salted = with_pieces(facts, key, hot).withColumn("salt", F.pmod(F.hash(*spread_by), "pieces"))
     repeated = with_pieces(dimension, key, hot).withColumn("salt", F.expr("explode(sequence(0, pieces - 1))"))
-    return salted.drop("pieces").join(repeated.drop("pieces"), [key, "salt"], how).drop("salt")
+    return salted.drop("pieces"), repeated.drop("pieces")
 
 
 def lookup_stored(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:

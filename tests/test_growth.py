@@ -87,3 +87,14 @@ def test_most_points_are_placed_in_bulk_and_the_sums_are_exact():
     amounts = np.column_stack([np.ones(len(points)), distances.min(axis=1), points]) * weights[:, None]
     expected = [amounts[distances.argmin(axis=1) == cluster].sum(axis=0) for cluster in range(len(centres))]
     np.testing.assert_allclose(boxes.sums(centres), expected, rtol=1e-10)
+
+
+def test_a_search_for_many_keys_tests_one_range_and_sorts_nothing(shop, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    wanted = shop.transactions.where("order_value >= 200")
+    found = joins.among(shop.transactions, wanted, ["customer_id", "transaction_id"])
+    plan = physical_plan(found)
+    assert "GreaterThanOrEqual(customer_id" in plan and "Or(" not in plan and "Sort" not in plan
+    assert sorted(found.collect()) == sorted(wanted.collect())
+    assert joins.among(shop.transactions, wanted.where("false"), ["customer_id", "transaction_id"]).isEmpty()
