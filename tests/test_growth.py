@@ -98,3 +98,22 @@ def test_a_search_for_many_keys_tests_one_range_and_sorts_nothing(shop, configur
     assert "GreaterThanOrEqual(customer_id" in plan and "Or(" not in plan and "Sort" not in plan
     assert sorted(found.collect()) == sorted(wanted.collect())
     assert joins.among(shop.transactions, wanted.where("false"), ["customer_id", "transaction_id"]).isEmpty()
+
+
+def test_the_star_schema_seeks_a_delivered_order_only_once(spark, tmp_path, monkeypatch):
+    def recording(store, table, wanted):
+        if table == TRANSACTIONS.name:
+            sought.extend(row.transaction_id for row in wanted.collect())
+        return find(store, table, wanted)
+
+    sought, find = [], TableStore.find
+    monkeypatch.setattr(TableStore, "find", recording)
+    old, new = (shops.order(name, "A", "2024-01-05", "5") for name in ("OLD", "NEW"))
+    data_dir = shops.write_shop(
+        tmp_path,
+        raw_transactions=[old],
+        transaction_csv_lines=shops.delivery("orders.csv", "2024-02-01", TRANSACTIONS, [new]),
+        customer_csv_lines=shops.delivery("customers.csv", "2024-02-01", CUSTOMERS, [shops.customer("A")]),
+    )
+    assert [row.fact_orders for row in JOBS["star_schema_refresh"](spark, data_dir).collect()] == [2]
+    assert sorted(sought) == ["NEW", "OLD"]
