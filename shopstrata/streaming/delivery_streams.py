@@ -16,6 +16,7 @@ from shopstrata.operators.rfm import METRICS, with_recency
 from shopstrata.operators.segments import assign_segments
 from shopstrata.plans.populations import scorable_customers
 from shopstrata.sources.layouts import CUSTOMERS, SEGMENT_CENTRES, TRANSACTIONS
+from shopstrata.sources.scratch import staged
 from shopstrata.sources.tables import Shop
 from shopstrata.streaming import runner
 
@@ -66,7 +67,9 @@ def stream_segment_scoring(
         store.replace("segments", segmented(store.find(BUYER_TOTALS.name, touched), latest), touched)
         if latest != earlier:
             everyone = segmented(store.read("segments").withColumnRenamed("customer_segment", "so_far"), latest)
-            store.replace("segments", everyone.where("NOT customer_segment <=> so_far"))
+            # A generator places each buyer once. A plain filter would repeat the scaling for every use of a feature.
+            placed = everyone.withColumn("customer_segment", F.explode(F.array("customer_segment")))
+            store.replace("segments", staged(placed.where("NOT customer_segment <=> so_far"), "moved"))
 
     if store.is_new:
         with store.transaction():

@@ -117,3 +117,9 @@ def test_the_star_schema_seeks_a_delivered_order_only_once(spark, tmp_path, monk
     )
     assert [row.fact_orders for row in JOBS["star_schema_refresh"](spark, data_dir).collect()] == [2]
     assert sorted(sought) == ["NEW", "OLD"]
+
+
+def test_aged_buyers_are_not_placed_again_inside_a_filter(shop, writes):
+    job = "stream_segment_scoring"
+    assert_matches_definition(JOBS[job](shop.spark, shop.data_dir), job, shop.data_dir)
+    assert not any(re.search("Filter .*LOG1P", write.plan) for write in writes)
