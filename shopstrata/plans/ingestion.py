@@ -35,7 +35,7 @@ def upsert_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
     Returns all orders, each ``inserted``, ``updated`` or ``unchanged`` against the export.
     """
     shop = Shop(spark, data_dir)
-    return _upsert(shop.transactions.distinct(), shop.transaction_lines, TRANSACTIONS, output_dir, runs)
+    return _upsert(shop.transactions, shop.transaction_lines, TRANSACTIONS, output_dir, runs, has_repeats=True)
 
 
 def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 1) -> DataFrame:
@@ -76,13 +76,15 @@ def _ingest(lines: DataFrame, layout: Layout, output_dir: str | None) -> DataFra
     return deliveries.line_outcomes(store, layout)
 
 
-def _upsert(export: DataFrame, lines: DataFrame, layout: Layout, output_dir: str | None, runs: int) -> DataFrame:
+def _upsert(
+    export: DataFrame, lines: DataFrame, layout: Layout, output_dir: str | None, runs: int, has_repeats: bool = False
+) -> DataFrame:
     store = job_store(lines.sparkSession, output_dir, f"upsert_{layout.name}", deliveries.merge_tables(layout))
     if store.is_new:
         with store.transaction():
-            deliveries.load_export(store, export, layout)
+            deliveries.load_export(store, export, layout, has_repeats)
     _commit_each(store, lines, runs, lambda part: deliveries.merge_lines(store, part, layout))
-    return deliveries.describe_changes(store.read(layout.name), export, layout)
+    return deliveries.describe_changes(store.read(layout.name), export, layout, has_repeats)
 
 
 def _refresh(shop: Shop, summary: Summary, store: TableStore, runs: int) -> DataFrame:

@@ -123,3 +123,9 @@ def test_aged_buyers_are_not_placed_again_inside_a_filter(shop, writes):
     job = "stream_segment_scoring"
     assert_matches_definition(JOBS[job](shop.spark, shop.data_dir), job, shop.data_dir)
     assert not any(re.search("Filter .*LOG1P", write.plan) for write in writes)
+
+
+def test_one_shuffle_drops_the_copies_of_an_export_and_sorts_it(shop, writes):
+    job = "upsert_transactions"
+    assert_matches_definition(JOBS[job](shop.spark, shop.data_dir), job, shop.data_dir)
+    assert writes[0].plan.count("Exchange") == 1
