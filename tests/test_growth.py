@@ -129,3 +129,10 @@ def test_one_shuffle_drops_the_copies_of_an_export_and_sorts_it(shop, writes):
     job = "upsert_transactions"
     assert_matches_definition(JOBS[job](shop.spark, shop.data_dir), job, shop.data_dir)
     assert writes[0].plan.count("Exchange") == 1
+
+
+def test_a_large_delivery_puts_no_chain_of_ranges_on_the_stored_orders(shop, writes, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    job = "daily_kpi_incremental_refresh"
+    assert_matches_definition(JOBS[job](shop.spark, shop.data_dir), job, shop.data_dir)
+    assert not any("Or(And(" in write.plan for write in writes)
