@@ -75,8 +75,7 @@ def by_each_column(facts: DataFrame, dimension: DataFrame, columns: Sequence[str
         totals = (*_sales_of_buyers(), *_spend_to_compare(), *aggregates[Over.CUSTOMERS])
         slices.append(_once_per_column(buyers, own).groupBy(*_SLICE).agg(*totals))
     if own := [name for name in columns if name not in dimension.columns]:
-        buyers = _per_buyer(_once_per_column(facts, own), filters, latest_month, *_SLICE)
-        sales = buyers.groupBy(*_SLICE).agg(*_sales_of_buyers(), *_spend_to_compare()).where("total_orders > 0")
+        sales = reduce(DataFrame.union, (_per_value(facts, name, filters, latest_month) for name in dict.fromkeys(own)))
         slices.append(attach(_comparing_days(sales, facts), customers.agg(*aggregates[Over.CUSTOMERS])))
     rows = attach(reduce(DataFrame.unionByName, slices), dimension.agg(*aggregates[Over.ALL_CUSTOMERS]))
     growth = MEASURES["mom_growth"].build(F.col("current_spend"), F.col("previous_spend"))
@@ -100,16 +99,34 @@ def _once_per_column(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"stack({len(set(columns))}, {pairs}) AS ({', '.join(_SLICE)})")
 
 
-def _per_buyer(facts: DataFrame, filters: Filters, latest_month: Column, *by: str) -> DataFrame:
+def _sums(filters: Filters, latest_month: Column) -> list[Column]:
     """A filter on the day narrows the sales figures, but not the two months that growth compares."""
     value, month = F.col("order_value"), month_of("transaction_date")
     chosen = F.when(filters.allows("transaction_date"), value)
-    return facts.groupBy("customer_id", *by).agg(
+    return [
         F.sum(chosen).alias("monetary"),
         F.count(chosen).alias("frequency"),
         F.sum(F.when(month == latest_month, value)).alias("current_spend"),
         F.sum(F.when(month == F.add_months(latest_month, -1), value)).alias("previous_spend"),
-    )
+    ]
+
+
+def _per_buyer(facts: DataFrame, filters: Filters, latest_month: Column) -> DataFrame:
+    return facts.groupBy("customer_id").agg(*_sums(filters, latest_month))
+
+
+def _per_value(facts: DataFrame, column: str, filters: Filters, latest_month: Column) -> DataFrame:
+    """Amounts are added up where they are read. Only bare pairs of value and buyer are shuffled, to count buyers."""
+    sums = facts.groupBy(column).agg(*_sums(filters, latest_month))
+    chosen = facts.where(filters.allows("transaction_date") & F.isnotnull("order_value"))
+    buyers = chosen.select(column, "customer_id").distinct().groupBy(column).count()
+    both = _once_per_column(sums.unionByName(buyers, allowMissingColumns=True), [column]).groupBy(*_SLICE)
+    return both.agg(
+        money_sum("monetary").alias("total_spend"),
+        F.sum("frequency").alias("total_orders"),
+        F.sum("count").alias("active_customers"),
+        *_spend_to_compare(),
+    ).where("total_orders > 0")
 
 
 def _comparing_days(sales: DataFrame, facts: DataFrame) -> DataFrame:

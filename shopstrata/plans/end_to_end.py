@@ -81,7 +81,7 @@ def _run_stages(output: Output, inputs: dict[str, Callable[[], object]], redo: b
     """``inputs`` has, for each input path, the step that stores it as the run's customers or transactions."""
     stages = {
         "read": lambda: run_together(output.spark, *inputs.values()),
-        "segment": lambda: write_segmentation(complete_rows(output.read(TRANSACTIONS)), output.read(CUSTOMERS), output),
+        "segment": lambda: _segment(output),
         "load_dimension": lambda: warehouse.import_dimension(output),
         "load_facts": lambda: _load_facts(output),
         "report": lambda: _write_reports(output),
@@ -109,6 +109,10 @@ def _read_delivery(lines: DataFrame, layout: Layout, output: Output) -> None:
     output.replace(layout.name, winners.select(*layout.columns, F.col("versions").alias("copies")))
 
 
+def _segment(output: Output) -> None:
+    write_segmentation(order_totals(complete_rows(output.read(TRANSACTIONS))), output.read(CUSTOMERS), output)
+
+
 def _load_facts(output: Output) -> None:
     transactions = output.spark.read.parquet(output.path(TRANSACTIONS.name))
     buyers = transactions.select("customer_id").distinct()

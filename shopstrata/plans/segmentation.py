@@ -32,18 +32,19 @@ def segment_customers(
 ) -> DataFrame:
     """The main job: score the customers, learn four named segments, and write the segmented customer file."""
     shop = Shop(spark, data_dir)
-    return write_segmentation(valid_orders(shop.transactions), shop.customers, Output(spark, output_dir), starts, seed)
+    totals = order_totals(valid_orders(shop.transactions))
+    return write_segmentation(totals, shop.customers, Output(spark, output_dir), starts, seed)
 
 
 def write_segmentation(
-    orders: DataFrame, customers: DataFrame, output: Output, starts: int = STARTS, seed: int = SEED
+    totals: DataFrame, customers: DataFrame, output: Output, starts: int = STARTS, seed: int = SEED
 ) -> DataFrame:
-    """Segment the customers and replace the job's outputs. Nothing is written unless the model could be fitted.
+    """Segment the customers by their order totals and replace the job's outputs, provided the model could be fitted.
 
     ``segmented_customers`` is written as Parquet and as CSV, beside ``segment_model``, ``segment_summary`` and the
     ``dropped_customers`` with their reasons.
     """
-    everyone = rfm.customer_metrics(order_totals(orders), customers)
+    everyone = rfm.customer_metrics(totals, customers)
     metrics = rfm.scorable(everyone).drop("reference_time")
     model, scored = run_together(
         output.spark,

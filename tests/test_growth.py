@@ -136,3 +136,18 @@ def test_a_large_delivery_puts_no_chain_of_ranges_on_the_stored_orders(shop, wri
     job = "daily_kpi_incremental_refresh"
     assert_matches_definition(JOBS[job](shop.spark, shop.data_dir), job, shop.data_dir)
     assert not any("Or(And(" in write.plan for write in writes)
+
+
+def test_facts_are_shuffled_and_written_once(shop, writes, tmp_path):
+    job = "load_fact_transactions"
+    assert_matches_definition(JOBS[job](shop.spark, shop.data_dir, str(tmp_path)), job, shop.data_dir)
+    (facts,) = (write for write in writes if "transaction_id" in write.columns and "FileScan" in write.plan)
+    assert len(re.findall(r"\bExchange", facts.plan)) == 1
+    assert shop.spark.read.parquet(str(tmp_path / "fact_load_counts")).collect() == [(600, 0, 10)]
+
+
+def test_buyers_per_value_are_counted_without_their_amounts(shop):
+    nobody = local_table(shop.spark, [], CUSTOMER_DIMENSION.schema)
+    result = breakdowns.by_each_column(shop.transactions.distinct(), nobody, ["category"], Filters())
+    assert not re.search(r"keys=\[[^]]*customer_id[^]]*\], functions=\[\w", physical_plan(result))
+    assert [row[1:5] for row in result.collect()] == [("Books", sum(range(600)), 600, 100)]
