@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 # Consecutive points in one cell of a grid this fine share a box. It decides the speed, never the result.
 CELL_SIDE = 1 / 16
 POINTS_PER_BLOCK = 100_000
+BLOCK_DDL = "group bigint, width bigint, numbers binary"
 
 # Tasks are sent this code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,22 +69,39 @@ def _add_up(clusters: np.ndarray, weights: np.ndarray, amounts: Sequence[np.ndar
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Runs of one group's points, of bounded length, with one row per column."""
-    batches, waiting = iter(batches), []
-    while (batch := next(batches, None)) is not None or waiting:
-        if batch:
-            waiting.append(np.array([column.to_numpy() for column in batch.columns], float))
-        if batch is None or sum(part.shape[1] for part in waiting) >= POINTS_PER_BLOCK:
-            block, waiting = np.hstack(waiting), []
-            yield from np.hsplit(block, np.flatnonzero(np.diff(block[0])) + 1)
+    """The points in blocks of bounded length, with one row per column."""
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(np.array([column.to_numpy() for column in batch.columns], float))
+        if sum(part.shape[1] for part in waiting) >= POINTS_PER_BLOCK:
+            yield np.hstack(waiting)
+            waiting = []
+    if waiting:
+        yield np.hstack(waiting)
+
+
+def _by_group(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    return (run for block in blocks for run in np.hsplit(block, np.flatnonzero(np.diff(block[0])) + 1))
+
+
+def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows of group, weight and values into one row of ``BLOCK_DDL`` per block of one group."""
+    for block in _by_group(_blocks(batches)):
+        yield from _as_batches([(int(block[0, 0]), len(block), block.tobytes())], ["group", "width", "numbers"])
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for width, numbers in zip(batch["width"].to_pylist(), batch["numbers"]):
+            yield np.frombuffer(numbers.as_buffer()).reshape(width, -1)
 
 
 def of_partition(
     models: Mapping[int, Mapping[int, np.ndarray]], axes: int, names: Sequence[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn rows of group, weight and values into rows of model, cluster and sums. ``models`` has centres by group."""
+    """Turn packed blocks into rows of model, cluster and sums. ``models`` has centres by group."""
     totals = {}
-    for block in _blocks(batches):
+    for block in _unpacked(batches):
         boxes = Boxes(block[1], block[2:], axes)
         for model, centres in models[int(block[0, 0])].items():
             totals[model] = totals.get(model, 0) + boxes.sums(centres)
@@ -99,7 +117,7 @@ def least_keys(
     ``models`` has, by group, each one's centres and which lot it uses. A key is that lot over the point's odds.
     """
     least = {}
-    for block in _blocks(batches):
+    for block in _by_group(_blocks(batches)):
         weights, points, lots = block[1], block[2 : 2 + axes], block[2 + axes :]
         for model, (centres, lot) in models[int(block[0, 0])].items():
             odds = weights * squared_distances(points, centres).min(axis=0) if len(centres) else weights

@@ -1,8 +1,8 @@
 """K-means for many models at once: all starts, cluster counts and groups share each pass over the points.
 
 MLlib's ``KMeans`` fits one model per call and takes no starting centres from Python, so ten starts for each country or
-cluster count would read the customers thousands of times. Here one aggregation assigns every point under every
-unfinished model and returns one row of sums per cluster.
+cluster count would read the customers thousands of times. Here one pass assigns every point under every
+unfinished model: each task adds up its own points, and an aggregation returns one row of sums per cluster.
 
 ``points`` always has the metrics, their features, a ``weight``, a ``group`` numbered from 0, and an ``identity``: a
 hash of the group's own key and the metrics, from which all chance is derived.
@@ -24,6 +24,7 @@ from shopstrata.functions.numbers import uniform_hash
 from shopstrata.operators import cluster_sums
 from shopstrata.operators.features import FEATURES
 from shopstrata.operators.rfm import METRICS
+from shopstrata.sources.scratch import staged
 
 # How a model is fitted unless the caller says otherwise.
 STARTS = 10
@@ -31,6 +32,9 @@ SEED = 42
 TOLERANCE = 1e-4
 MAX_ITERATIONS = 300
 
+# A reader holds all blocks of a file at once.
+BLOCKS_PER_FILE = 2
+
 CLUSTER_DDL = (
     "cluster_id int, centre_r double, centre_f double, centre_m double, customers bigint, sum_squares double,"
     " mean_recency double, mean_frequency double, mean_monetary double"
@@ -90,10 +94,15 @@ class Clustering:
 def side_by_side(points: DataFrame, tasks: int) -> DataFrame:
     """Order the points so that neighbours follow each other, which lets :func:`measure` place most of them in bulk."""
     cell = ["batch", "group", *(F.floor(F.col(name) / cluster_sums.CELL_SIDE) for name in FEATURES)]
-    return points.repartition(tasks, *cell).sortWithinPartitions(*cell, *METRICS)
+    return points.repartitionByRange(tasks, *cell, *METRICS).sortWithinPartitions(*cell, *METRICS)
+
+
+def in_blocks(points: DataFrame) -> DataFrame:
+    """The points packed for :func:`measure`. Handing them to a task row by row takes longer than placing them."""
+    return points.select("group", "weight", *FEATURES, *METRICS).mapInArrow(cluster_sums.pack, cluster_sums.BLOCK_DDL)
 
 
-def measure(points: DataFrame, starts: Sequence[Start], iteration: int = 1) -> list[Clustering]:
+def measure(blocks: DataFrame, starts: Sequence[Start], iteration: int = 1) -> list[Clustering]:
     """One pass: find each point's nearest centre in every start of its group, and add up each cluster.
 
     The earlier centre wins a tie. Groups without a start are not read.
@@ -102,7 +111,7 @@ def measure(points: DataFrame, starts: Sequence[Start], iteration: int = 1) -> l
     for model, start in enumerate(starts):
         models.setdefault(start.group, {})[model] = start.centres
     sums = ["weight", "distance", *FEATURES, *METRICS]
-    unfinished = points.where(F.col("group").isin(*models)).select("group", "weight", *FEATURES, *METRICS)
+    unfinished = blocks.where(F.col("group").isin(*models))
     per_task = _in_each_task(unfinished, cluster_sums.of_partition, models, ["model", "cluster"], sums)
     clusters = per_task.groupBy("model", "cluster").sum(*sums)
     totals = [np.zeros((len(start.centres), len(sums))) for start in starts]
@@ -136,11 +145,11 @@ def converge(points: DataFrame, starts: Sequence[Start], refill_seed: int | None
 
     A centre that loses all its points stays where it is. Given a ``refill_seed``, it is drawn anew instead.
     """
-    finished = []
+    finished, blocks = [], staged(in_blocks(points), "blocks", maxRecordsPerFile=BLOCKS_PER_FILE)
     for iteration in range(1, MAX_ITERATIONS + 1):
         if not starts:
             break
-        results, starts, emptied = measure(points, starts, iteration), [], []
+        results, starts, emptied = measure(blocks, starts, iteration), [], []
         for result in results:
             needs_refill = refill_seed is not None and not result.sizes.all()
             if iteration == MAX_ITERATIONS or (result.movement <= TOLERANCE and not needs_refill):

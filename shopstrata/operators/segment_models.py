@@ -92,7 +92,7 @@ def refine_centres(metrics: DataFrame, centres: DataFrame) -> DataFrame:
     if stored:
         start = kmeans.Start(0, np.array([[centre[name] for name in FEATURES] for centre in stored]))
         (last,) = kmeans.converge(points, [start])
-        (final,) = kmeans.measure(points, [last.next_start()])
+        (final,) = kmeans.measure(kmeans.in_blocks(points), [last.next_start()])
         rows = [(centre.customer_segment, last.iteration, *row) for centre, row in zip(stored, final.rows())]
     refined = local_table(metrics.sparkSession, rows, f"customer_segment string, rounds int, {kmeans.CLUSTER_DDL}")
     return refined.select("customer_segment", *CENTRE_COLUMNS, "rounds", "customers", "sum_squares")

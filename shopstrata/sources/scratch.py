@@ -74,9 +74,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows now and return them as a table without lineage."""
-    return _written(rows, scratch_path(rows.sparkSession, purpose))
+def staged(rows: DataFrame, purpose: str, **options) -> DataFrame:
+    """Compute the rows now and return them as a table without lineage. ``options`` go to the Parquet writer."""
+    return _written(rows, scratch_path(rows.sparkSession, purpose), **options)
 
 
 def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -91,6 +91,6 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
     return run
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, **options) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

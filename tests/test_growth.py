@@ -151,3 +151,10 @@ def test_buyers_per_value_are_counted_without_their_amounts(shop):
     result = breakdowns.by_each_column(shop.transactions.distinct(), nobody, ["category"], Filters())
     assert not re.search(r"keys=\[[^]]*customer_id[^]]*\], functions=\[\w", physical_plan(result))
     assert [row[1:5] for row in result.collect()] == [("Books", sum(range(600)), 600, 100)]
+
+
+def test_a_pass_reads_few_blocks_and_only_those_of_unfinished_groups(spark):
+    blocks = kmeans.in_blocks(points_on_a_line(spark, 3000, groups=3).sortWithinPartitions("group"))
+    assert [row.group for row in blocks.collect()] == [0, 1, 2]
+    (result,) = kmeans.measure(blocks, [kmeans.Start(1, np.array([[0.0] * 3, [2000.0] * 3]))])
+    assert list(result.sizes) == [334, 666]
