@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.concurrency import run_together
 from shopstrata.operators import cohorts, parsing, reports, rfm, star_schema
-from shopstrata.operators.orders import complete_rows, order_totals, with_copies
+from shopstrata.operators.orders import by_buyer, complete_rows, order_totals, with_copies
 from shopstrata.operators.scores import tile_scores
 from shopstrata.plans import warehouse
 from shopstrata.plans.segmentation import write_segmentation
@@ -70,7 +70,7 @@ def segment_and_report(
     shop, output = Shop(spark, data_dir), Output(spark, output_dir)
     inputs = {
         shop.path("dim_customers"): lambda: output.replace(CUSTOMERS.name, shop.customers),
-        shop.path("raw_transactions"): lambda: output.replace(TRANSACTIONS.name, with_copies(shop.transactions)),
+        shop.path("raw_transactions"): lambda: _read_export(shop.transactions, output),
     }
     _run_stages(output, inputs, redo)
     warehouse.register_star_schema(output, database)
@@ -100,6 +100,12 @@ def _run_stages(output: Output, inputs: dict[str, Callable[[], object]], redo: b
             journal.record(progress)
 
 
+def _read_export(transactions: DataFrame, output: Output) -> None:
+    """Orders are stored by buyer, so that the later stages shuffle about one row per buyer and not one per order."""
+    once = with_copies(by_buyer(transactions))
+    output.replace(TRANSACTIONS.name, once.sortWithinPartitions("customer_id", "transaction_id"))
+
+
 def _read_delivery(lines: DataFrame, layout: Layout, output: Output) -> None:
     is_ok = F.col("status") == parsing.OK
     parsed = staged(parsing.parse_lines(lines, layout).withColumn("line", F.when(~is_ok, F.col("line"))), "lines")

@@ -158,3 +158,12 @@ def test_a_pass_reads_few_blocks_and_only_those_of_unfinished_groups(spark):
     assert [row.group for row in blocks.collect()] == [0, 1, 2]
     (result,) = kmeans.measure(blocks, [kmeans.Start(1, np.array([[0.0] * 3, [2000.0] * 3]))])
     assert list(result.sizes) == [334, 666]
+
+
+def test_the_whole_run_stores_the_orders_of_a_buyer_together(shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 200)
+    with stopped_at(end_to_end, "write_segmentation"):
+        end_to_end.segment_and_report(shop.spark, shop.data_dir, str(tmp_path))
+    files = sorted(tmp_path.glob("transactions/part-*"))
+    buyers = [buyer for file in files for buyer in pq.read_table(file)["customer_id"].to_pylist()]
+    assert (len(files), len(buyers)) == (4, 600) and buyers == sorted(buyers)
