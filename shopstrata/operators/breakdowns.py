@@ -17,7 +17,7 @@ from shopstrata.functions.dates import day_of, month_of
 from shopstrata.functions.numbers import money_sum
 from shopstrata.operators.joins import among, attach, join_null_safe
 from shopstrata.operators.measures import MEASURES, Filters, Over, aggregates_of, with_formulas, with_inputs
-from shopstrata.operators.orders import buyer_totals, order_totals
+from shopstrata.operators.orders import order_totals
 from shopstrata.operators.periods import fill_gaps
 from shopstrata.sources.scratch import staged
 
@@ -37,8 +37,10 @@ def by_segment_and_month(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     everyone = dimension.agg(F.lit(None).alias(segment), *aggregates[Over.CUSTOMERS])
     people = staged(dimension.groupBy(segment).agg(*aggregates[Over.CUSTOMERS]).union(everyone), "people")
 
-    monthly = staged(order_totals(facts, month_of("transaction_date").alias("month_start")), "buyer_months")
-    cells = monthly.unionByName(buyer_totals(monthly), allowMissingColumns=True)
+    monthly = order_totals(facts, month_of("transaction_date").alias("month_start"))
+    monthly = staged(monthly.drop("last_order"), "buyer_months")
+    overall = (F.sum("frequency").alias("frequency"), money_sum("monetary").alias("monetary"))
+    cells = monthly.unionByName(monthly.groupBy("customer_id").agg(*overall), allowMissingColumns=True)
     span = monthly.agg(F.min("month_start"), F.max("month_start")).first()
     # Blank cells give a segment without facts its rows too.
     blanks = people.select(segment, F.explode(F.lit([*span, None]).cast("array<date>")).alias("month_start"))

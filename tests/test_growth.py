@@ -167,3 +167,12 @@ def test_the_whole_run_stores_the_orders_of_a_buyer_together(shop, tmp_path, mon
     files = sorted(tmp_path.glob("transactions/part-*"))
     buyers = [buyer for file in files for buyer in pq.read_table(file)["customer_id"].to_pylist()]
     assert (len(files), len(buyers)) == (4, 600) and buyers == sorted(buyers)
+
+
+def test_months_of_buyers_are_stored_with_only_what_the_measures_need(shop, writes):
+    scores = (1, 6, None, 1, 1, 1, "111", 3, 0, "Loyalists")
+    rows = [(*shops.customer(f"C{at}"), *scores) for at in range(100)]
+    dimension = local_table(shop.spark, rows, CUSTOMER_DIMENSION.schema)
+    result = breakdowns.by_segment_and_month(shop.transactions.distinct(), dimension)
+    assert [row[2:5] for row in result.where("month_start IS NULL").collect()] == [(sum(range(600)), 600, 100)] * 2
+    assert not any("last_order" in write.columns for write in writes)
