@@ -20,6 +20,7 @@ from shopstrata.functions.dates import day_of, wall_clock
 from shopstrata.functions.numbers import MONEY, ratio
 from shopstrata.operators.joins import attach, broadcast_if_small, lookup
 from shopstrata.operators.kpis import growth
+from shopstrata.operators.orders import by_buyer
 from shopstrata.sources.scratch import staged
 
 
@@ -195,11 +196,15 @@ def _order_aggregates(
     used = {*by, *filters.values}
     attributes = [name for name in dimension.columns if name in used and name not in orders.columns]
     limits_days = bool(filters.date_from or filters.date_to or DATE_ATTRIBUTES.keys() & filters.values.keys())
+    looks_back = aggregates[Over.ORDERS_A_MONTH_EARLIER]
+    chosen = filters.on(orders, set(orders.columns) - DATE_ATTRIBUTES.keys())
+    if has_repeats and attributes and not limits_days:
+        # Both periods and their searches for hot keys read the same orders, so the copies are dropped once for all.
+        once = by_buyer(chosen).distinct().sortWithinPartitions("customer_id", "transaction_id")
+        chosen, has_repeats = staged(once, "orders"), False
 
     def facts_on(days: DataFrame | None, day: str) -> DataFrame:
-        facts = filters.on(orders, set(orders.columns) - DATE_ATTRIBUTES.keys())
-        if limits_days:
-            facts = facts.where(_within_span(days, day))
+        facts = chosen.where(_within_span(days, day)) if limits_days else chosen
         if has_repeats:
             facts = facts.distinct()
         if attributes:
@@ -207,7 +212,6 @@ def _order_aggregates(
             facts = filters.on(described, attributes)
         return facts.withColumn(day, day_of("transaction_date"))
 
-    looks_back = aggregates[Over.ORDERS_A_MONTH_EARLIER]
     selected = staged(_selected_days(_all_days(orders), used, filters), "days") if limits_days or looks_back else None
     in_period = _selected_days(facts_on(selected, "order_day"), used, filters)
     results = [in_period.groupBy(*by).agg(F.count("*").alias("order_rows"), *aggregates[Over.ORDERS])]

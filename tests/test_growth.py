@@ -176,3 +176,12 @@ def test_months_of_buyers_are_stored_with_only_what_the_measures_need(shop, writ
     result = breakdowns.by_segment_and_month(shop.transactions.distinct(), dimension)
     assert [row[2:5] for row in result.where("month_start IS NULL").collect()] == [(sum(range(600)), 600, 100)] * 2
     assert not any("last_order" in write.columns for write in writes)
+
+
+def test_both_periods_of_a_measure_share_one_removal_of_copies(shop, writes, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 200)
+    names = ["total_orders", "mom_growth"]
+    result = evaluate(shop.transactions, shop.customers, names, ["country", "month_start"], has_repeats=True)
+    plans = "\n".join([physical_plan(result), *(write.plan for write in writes)])
+    assert len(re.findall(r"Exchange \w+partitioning\(.*transaction_id", plans)) == 1
+    assert [row.total_orders for row in result.collect()] == [200] * 3
