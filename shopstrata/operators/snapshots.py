@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shopstrata.functions.dates import month_of, months_apart, next_midnight
 from shopstrata.functions.numbers import MONEY
 from shopstrata.operators.features import fit_scaling
-from shopstrata.operators.orders import complete_rows, order_totals, valid_orders
+from shopstrata.operators.orders import by_buyer, complete_rows, order_totals, valid_orders
+from shopstrata.operators.partitions import tasks_for
 from shopstrata.operators.rfm import METRICS, scorable
 from shopstrata.operators.scores import SCORES, tile_scores
 from shopstrata.operators.segments import assign_segments
@@ -49,8 +50,11 @@ def segment_periods(transactions: DataFrame, customers: DataFrame, centres: Data
     """
     states = staged(_customer_states(transactions, customers, *_span(snapshot_dates(transactions))), "states")
     scaling = fit_scaling(scorable(_each_snapshot(states)), ["snapshot_date"])
-    # Bringing each customer's states together first spares the many more snapshots a shuffle.
-    segmented = assign_segments(_each_snapshot(states.repartition("customer_id")), centres, scaling, ["snapshot_date"])
+    # Bringing each customer's states together first spares the many more snapshots a shuffle. It is the snapshots that
+    # a task has to sort, so their number decides how many tasks there are.
+    tasks = tasks_for(states.sparkSession, states.agg(F.sum("months")).first()[0] or 0)
+    snapshots = _each_snapshot(states.repartition(tasks, "customer_id"))
+    segmented = assign_segments(snapshots, centres, scaling, ["snapshot_date"])
     history = Window.partitionBy("customer_id").orderBy("snapshot_date")
     return (
         segmented.withColumn("previous_segment", F.lag("customer_segment").over(history))
@@ -73,7 +77,7 @@ def _monthly_changes(transactions: DataFrame, first: Column, last: Column) -> Da
     """Order totals per buyer and the first wanted snapshot that sees them. Older history folds into one row."""
     seen = transactions.where(F.col("transaction_date") < last.cast("timestamp_ntz"))
     snapshot = F.greatest(_first_snapshot_after(F.col("transaction_date")), first)
-    return order_totals(valid_orders(seen), snapshot.alias("state_from"))
+    return order_totals(valid_orders(by_buyer(seen)), snapshot.alias("state_from"))
 
 
 def _states(changes: DataFrame, last: Column) -> DataFrame:
@@ -99,6 +103,8 @@ def _customer_states(transactions: DataFrame, customers: DataFrame, first: Colum
         F.lit(0).alias("monetary"),
     )
     changes = _monthly_changes(transactions, first, last).unionByName(signups)
+    at_most = transactions.count() + customers.count()
+    changes = changes.repartition(tasks_for(changes.sparkSession, at_most), "customer_id")
     has_signup = F.min("frequency").over(Window.partitionBy("customer_id")) == 0
     known = changes.withColumn("has_signup", has_signup).where("has_signup").drop("has_signup")
     return _from_signup_month(_states(known, last))

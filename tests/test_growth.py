@@ -185,3 +185,10 @@ def test_both_periods_of_a_measure_share_one_removal_of_copies(shop, writes, mon
     plans = "\n".join([physical_plan(result), *(write.plan for write in writes)])
     assert len(re.findall(r"Exchange \w+partitioning\(.*transaction_id", plans)) == 1
     assert [row.total_orders for row in result.collect()] == [200] * 3
+
+
+def test_the_number_of_snapshots_decides_how_many_tasks_sort_them(shop, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 30)
+    periods = snapshots.segment_periods(shop.transactions, shop.customers, shop.centres)
+    assert periods.rdd.getNumPartitions() == 100 * 3 / 30
+    assert_matches_definition(periods, "segment_history", shop.data_dir)
