@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import days, whole_days
 from shopstrata.functions.numbers import money_sum, or_zero
-from shopstrata.operators.orders import complete_rows, valid_orders
+from shopstrata.operators.orders import by_buyer, complete_rows, valid_orders
 from shopstrata.operators.rfm import reference_time
 from shopstrata.sources.scratch import staged
 
@@ -63,7 +63,8 @@ def _examples(transactions: DataFrame, cutoff: Column, horizon_days: int) -> tup
     """Buyers one horizon before the cutoff, to learn from, and buyers at the cutoff. Both come from one pass."""
     # Whole numbers add up to the same total in any order, so reruns agree.
     log_value = F.expr("bigint(log1p(greatest(order_value, 0)) * 1e6)")
-    orders = valid_orders(transactions).withColumn("log_value_millionths", log_value)
+    # The running totals of a buyer are wide, so a task should see all orders of few buyers, not a few orders of all.
+    orders = valid_orders(by_buyer(transactions)).withColumn("log_value_millionths", log_value)
     outlooks = orders.groupBy("customer_id").agg(
         _outlook(cutoff - days(horizon_days), horizon_days).alias("earlier"),
         _outlook(cutoff, horizon_days).alias("current"),

@@ -192,3 +192,13 @@ def test_the_number_of_snapshots_decides_how_many_tasks_sort_them(shop, monkeypa
     periods = snapshots.segment_periods(shop.transactions, shop.customers, shop.centres)
     assert periods.rdd.getNumPartitions() == 100 * 3 / 30
     assert_matches_definition(periods, "segment_history", shop.data_dir)
+
+
+def assert_forecast_from_tasks_of_few_buyers(job: str, shop: Shop, writes: list[Write], monkeypatch) -> None:
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 61)
+    assert JOBS[job](shop.spark, shop.data_dir, horizon_days=30).count() == 100
+    assert re.search(r"rangepartitioning\(customer_id.*transaction_id.*, 10\)", writes[0].plan)
+
+
+def test_the_outlook_adds_up_few_buyers_per_task(shop, writes, monkeypatch):
+    assert_forecast_from_tasks_of_few_buyers("buyer_outlook", shop, writes, monkeypatch)
