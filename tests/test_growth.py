@@ -202,3 +202,7 @@ def assert_forecast_from_tasks_of_few_buyers(job: str, shop: Shop, writes: list[
 
 def test_the_outlook_adds_up_few_buyers_per_task(shop, writes, monkeypatch):
     assert_forecast_from_tasks_of_few_buyers("buyer_outlook", shop, writes, monkeypatch)
+
+
+def test_the_churn_forecast_adds_up_few_buyers_per_task(shop, writes, monkeypatch):
+    assert_forecast_from_tasks_of_few_buyers("churn_prediction", shop, writes, monkeypatch)
