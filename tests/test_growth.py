@@ -206,3 +206,7 @@ def test_the_outlook_adds_up_few_buyers_per_task(shop, writes, monkeypatch):
 
 def test_the_churn_forecast_adds_up_few_buyers_per_task(shop, writes, monkeypatch):
     assert_forecast_from_tasks_of_few_buyers("churn_prediction", shop, writes, monkeypatch)
+
+
+def test_the_spend_forecast_adds_up_few_buyers_per_task(shop, writes, monkeypatch):
+    assert_forecast_from_tasks_of_few_buyers("future_spend_prediction", shop, writes, monkeypatch)
