@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.dates import day_of, wall_clock
 from shopstrata.functions.numbers import or_zero
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.joins import among, lookup
 from shopstrata.operators.orders import order_totals
 from shopstrata.sources.layouts import CUSTOMERS
+from shopstrata.sources.scratch import staged
 
 
 def versions_of(customers: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -35,8 +36,20 @@ def versions_of(customers: DataFrame, delivered: DataFrame) -> DataFrame:
 def with_version(orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the ``version`` of its customer to each order; null if the customer is unknown.
 
-    Orders are not joined with all their customer's versions. A running count over each customer's days gives the
-    version that a day opens with, and an order is compared only with the changes of its own day.
+    The time of an order only matters if its customer has ever changed. The other orders need just their customer.
+    """
+    latest = staged(versions.groupBy("customer_id").agg(F.max("version").alias("version")), "latest_versions")
+    settled = lookup(orders, latest, "customer_id", "transaction_id").where("version IS NULL OR version = 1")
+    of_changed = staged(among(orders, latest.where("version > 1"), ["customer_id"]), "orders_of_changed")
+    histories = among(versions, latest.where("version > 1"), ["customer_id"])
+    return _version_at_the_time(of_changed, histories).unionByName(settled)
+
+
+def _version_at_the_time(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Orders are not joined with all their customer's versions.
+
+    A running count over each customer's days gives the version that a day opens with, and an order is compared only
+    with the changes of its own day.
     """
     dated = orders.withColumn("customer_day", F.struct("customer_id", day_of("transaction_date").alias("day")))
     starts = versions.select("customer_id", day_of("valid_from").alias("day"), "valid_from", "version")

@@ -210,3 +210,19 @@ def test_the_churn_forecast_adds_up_few_buyers_per_task(shop, writes, monkeypatc
 
 def test_the_spend_forecast_adds_up_few_buyers_per_task(shop, writes, monkeypatch):
     assert_forecast_from_tasks_of_few_buyers("future_spend_prediction", shop, writes, monkeypatch)
+
+
+def test_only_orders_of_customers_who_changed_are_matched_by_day(spark, monkeypatch):
+    def recording(facts, dimension, key, *arguments):
+        if key == "customer_day":
+            by_day.extend(row.customer_id for row in facts.collect())
+        return joins.lookup(facts, dimension, key, *arguments)
+
+    by_day = []
+    monkeypatch.setattr(customer_versions, "lookup", recording)
+    starts = [("A", 1, None), ("B", 1, None), ("B", 2, shops.moment("2024-02-01"))]
+    versions = local_table(spark, starts, "customer_id string, version int, valid_from timestamp_ntz")
+    orders = [shops.order(f"{buyer}{month}", buyer, f"2024-0{month}-01", "5") for buyer in "ABC" for month in (1, 2)]
+    credited = customer_versions.with_version(local_table(spark, orders, TRANSACTIONS.schema), versions)
+    assert [row.version for row in sorted(credited.collect())] == [1, 1, 1, 2, None, None]
+    assert by_day == ["B", "B"]
