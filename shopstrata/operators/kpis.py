@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.columns import ColumnOrName, as_column
 from shopstrata.functions.dates import day_of, month_of
-from shopstrata.functions.numbers import MONEY, money_sum, or_zero, ratio
+from shopstrata.functions.numbers import MONEY, from_cents, money_sum, or_zero, ratio, to_cents
 from shopstrata.operators.orders import complete_rows, order_totals, valid_orders
 from shopstrata.operators.periods import fill_gaps
 from shopstrata.sources.scratch import staged
@@ -148,10 +148,17 @@ def segment_trend(monthly_totals: DataFrame, segmented: DataFrame) -> DataFrame:
     return with_order_value(trend).withColumn("share_of_month", ratio("total_spend", month_spend))
 
 
-def daily_by_category(orders: DataFrame) -> DataFrame:
-    """Spend, orders, buyers and items per day and category."""
-    return orders.groupBy(day_of("transaction_date").alias("order_day"), "category").agg(
-        money_sum("order_value").alias("total_spend"),
+def daily_by_category(orders: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Spend, orders, buyers and items per day and category.
+
+    Counting buyers keeps an entry for nearly every order of a task, so many orders should be dealt to enough ``tasks``.
+    """
+    day, cents = day_of("transaction_date").alias("order_day"), to_cents("order_value").alias("cents")
+    sales = orders.select(day, "category", "customer_id", cents, "items_count")
+    if tasks:
+        sales = sales.repartition(tasks, "order_day", "category", "customer_id")
+    return sales.groupBy("order_day", "category").agg(
+        from_cents(F.sum("cents")).alias("total_spend"),
         F.count("*").alias("total_orders"),
         F.count_distinct("customer_id").alias("active_customers"),
         F.sum(or_zero("items_count")).alias("total_items"),
