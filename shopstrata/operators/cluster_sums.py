@@ -15,8 +15,11 @@ from pyspark import cloudpickle
 
 # Consecutive points in one cell of a grid this fine share a box. It decides the speed, never the result.
 CELL_SIDE = 1 / 16
+# Where points lie densely, the side is halved up to this often, as long as a box keeps so many points on average.
+HALVINGS = 4
+POINTS_PER_BOX = 32
 POINTS_PER_BLOCK = 100_000
-BLOCK_DDL = "group bigint, width bigint, numbers binary"
+BLOCK_DDL = "group bigint, width bigint, numbers binary, outlines binary"
 
 # Tasks are sent this code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,20 +30,36 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sum((along - centres[:, [axis]]) ** 2 for axis, along in enumerate(points))
 
 
+def _box_starts(points: np.ndarray) -> np.ndarray:
+    for halvings in range(HALVINGS, -1, -1):
+        cells = np.floor(points * (2**halvings / CELL_SIDE))
+        firsts = np.flatnonzero(np.r_[True, (cells[:, 1:] != cells[:, :-1]).any(axis=0)])
+        if len(firsts) * POINTS_PER_BOX <= points.shape[1]:
+            break
+    return firsts
+
+
+def _outlines(weights: np.ndarray, values: np.ndarray, axes: int) -> np.ndarray:
+    """All that no centre changes, in one column per box: its first point, weight, variance, middle, reach and means."""
+    points = values[:axes]
+    firsts = _box_starts(points)
+    low, high = np.minimum.reduceat(points, firsts, axis=1), np.maximum.reduceat(points, firsts, axis=1)
+    box_weights = np.add.reduceat(weights, firsts)
+    means = np.add.reduceat(values * weights, firsts, axis=1) / box_weights
+    from_mean = ((points - means[:axes].repeat(np.diff(firsts, append=len(weights)), axis=1)) ** 2).sum(axis=0)
+    variances = np.add.reduceat(from_mean * weights, firsts) / box_weights
+    return np.vstack([firsts, box_weights, variances, (low + high) / 2, (high - low) / 2, means])
+
+
 class Boxes:
     """Weighted points in boxes. ``values`` has a row per amount to add up; the first ``axes`` are the coordinates."""
 
-    def __init__(self, weights: np.ndarray, values: np.ndarray, axes: int):
+    def __init__(self, weights: np.ndarray, values: np.ndarray, axes: int, outlines: np.ndarray | None = None):
         self.weights, self.values, self.axes = weights, values, axes
-        points = values[:axes]
-        firsts = np.flatnonzero(np.diff(np.floor(points / CELL_SIDE), prepend=np.inf).any(axis=0))
-        self.firsts, self.counts = firsts, np.diff(firsts, append=len(weights))
-        low, high = np.minimum.reduceat(points, firsts, axis=1), np.maximum.reduceat(points, firsts, axis=1)
-        self.middles, self.reaches = (low + high) / 2, (high - low) / 2
-        self.box_weights = np.add.reduceat(weights, firsts)
-        self.means = np.add.reduceat(values * weights, firsts, axis=1) / self.box_weights
-        from_mean = ((points - self.means[:axes].repeat(self.counts, axis=1)) ** 2).sum(axis=0)
-        self.variances = np.add.reduceat(from_mean * weights, firsts) / self.box_weights
+        outlines = _outlines(weights, values, axes) if outlines is None else outlines
+        self.firsts, self.box_weights, self.variances = outlines[0].astype(np.int64), outlines[1], outlines[2]
+        self.middles, self.reaches, self.means = np.split(outlines[3:], [axes, 2 * axes])
+        self.counts = np.diff(self.firsts, append=len(weights))
 
     def sums(self, centres: np.ndarray) -> np.ndarray:
         """Per centre, the weight of its points and their weighted sums of the squared distance and of each value."""
@@ -84,16 +103,22 @@ def _by_group(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     return (run for block in blocks for run in np.hsplit(block, np.flatnonzero(np.diff(block[0])) + 1))
 
 
-def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pack(axes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn rows of group, weight and values into one row of ``BLOCK_DDL`` per block of one group."""
     for block in _by_group(_blocks(batches)):
-        yield from _as_batches([(int(block[0, 0]), len(block), block.tobytes())], ["group", "width", "numbers"])
+        numbers, outlines = block[1:], _outlines(block[1], block[2:], axes)
+        row = int(block[0, 0]), len(numbers), numbers.tobytes(), outlines.tobytes()
+        yield from _as_batches([row], ["group", "width", "numbers", "outlines"])
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def unpack(axes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Boxes]]:
+    """The group and the boxes of each packed block."""
     for batch in batches:
-        for width, numbers in zip(batch["width"].to_pylist(), batch["numbers"]):
-            yield np.frombuffer(numbers.as_buffer()).reshape(width, -1)
+        for group, width, numbers, outlines in zip(*batch.columns):
+            numbers = np.frombuffer(numbers.as_buffer()).reshape(width.as_py(), -1)
+            weights, values = numbers[0], numbers[1:]
+            outlines = np.frombuffer(outlines.as_buffer()).reshape(3 + 2 * axes + len(values), -1)
+            yield group.as_py(), Boxes(weights, values, axes, outlines)
 
 
 def of_partition(
@@ -101,9 +126,8 @@ def of_partition(
 ) -> Iterator[pa.RecordBatch]:
     """Turn packed blocks into rows of model, cluster and sums. ``models`` has centres by group."""
     totals = {}
-    for block in _unpacked(batches):
-        boxes = Boxes(block[1], block[2:], axes)
-        for model, centres in models[int(block[0, 0])].items():
+    for group, boxes in unpack(axes, batches):
+        for model, centres in models[group].items():
             totals[model] = totals.get(model, 0) + boxes.sums(centres)
     rows = [(model, cluster, *sums) for model, total in totals.items() for cluster, sums in enumerate(total.tolist())]
     yield from _as_batches(rows, names)

@@ -11,13 +11,13 @@ hash of the group's own key and the metrics, from which all chance is derived.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.numbers import uniform_hash
@@ -35,6 +35,9 @@ MAX_ITERATIONS = 300
 # A reader holds all blocks of a file at once.
 BLOCKS_PER_FILE = 2
 
+# A draw first looks for keys up to this number over its group's weight. It decides the speed, never the result.
+LIKELY_KEY = 100
+
 CLUSTER_DDL = (
     "cluster_id int, centre_r double, centre_f double, centre_m double, customers bigint, sum_squares double,"
     " mean_recency double, mean_frequency double, mean_monetary double"
@@ -93,13 +96,26 @@ class Clustering:
 
 def side_by_side(points: DataFrame, tasks: int) -> DataFrame:
     """Order the points so that neighbours follow each other, which lets :func:`measure` place most of them in bulk."""
-    cell = ["batch", "group", *(F.floor(F.col(name) / cluster_sums.CELL_SIDE) for name in FEATURES)]
-    return points.repartitionByRange(tasks, *cell, *METRICS).sortWithinPartitions(*cell, *METRICS)
+    placed = points.withColumn("cell", _cell_number()).repartitionByRange(tasks, "cell", "identity")
+    return placed.sortWithinPartitions("cell", "identity").drop("cell")
+
+
+def _cell_number() -> Column:
+    """A point's group, its cell and its ever finer parts of that cell as one number, which sorts faster than many."""
+    number = F.col("batch").cast("long") * 512 + F.col("group")
+    along = [F.col(name) / cluster_sums.CELL_SIDE for name in FEATURES]
+    for cells in along:
+        number = F.shiftleft(number, 9).bitwiseOR((F.floor(cells) + 256).bitwiseAND(511))
+    for halving in range(1, cluster_sums.HALVINGS + 1):
+        for cells in along:
+            number = F.shiftleft(number, 1).bitwiseOR(F.floor(cells * 2**halving).bitwiseAND(1))
+    return number
 
 
 def in_blocks(points: DataFrame) -> DataFrame:
     """The points packed for :func:`measure`. Handing them to a task row by row takes longer than placing them."""
-    return points.select("group", "weight", *FEATURES, *METRICS).mapInArrow(cluster_sums.pack, cluster_sums.BLOCK_DDL)
+    numbers = points.select("group", "weight", *FEATURES, *METRICS)
+    return numbers.mapInArrow(partial(cluster_sums.pack, len(FEATURES)), cluster_sums.BLOCK_DDL)
 
 
 def measure(blocks: DataFrame, starts: Sequence[Start], iteration: int = 1) -> list[Clustering]:
@@ -175,10 +191,10 @@ def draw_starts(points: DataFrame, cluster_counts: Sequence[int], starts: int, s
 
 def _filled_up(points: DataFrame, wanted: Sequence[tuple[Start, int]], seed: int) -> list[Start]:
     """Add centres to each start until it has as many as wanted, or one on every point. Each takes one shared pass."""
-    full = []
+    full, weights = [], dict(points.groupBy("group").sum("weight").collect()) if wanted else {}
     while wanted:
         growing = []
-        for (start, count), point in zip(wanted, _draw_centres(points, [start for start, _ in wanted], seed)):
+        for (start, count), point in zip(wanted, _draw_centres(points, [start for start, _ in wanted], weights, seed)):
             if point is not None:
                 start = start._replace(centres=np.vstack([start.centres, point]))
             if point is None or len(start.centres) >= count:
@@ -189,22 +205,47 @@ def _filled_up(points: DataFrame, wanted: Sequence[tuple[Start, int]], seed: int
     return full
 
 
-def _draw_centres(points: DataFrame, starts: Sequence[Start], seed: int) -> list[list[float] | None]:
+def _draw_centres(
+    points: DataFrame, starts: Sequence[Start], weights: Mapping[int, float], seed: int
+) -> list[list[float] | None]:
     """One more centre for each start by k-means++ (Arthur and Vassilvitskii), or None if every point is one already.
 
     A point's chance is its weight times its squared distance to the nearest centre. The least exponential key wins.
+    That key shrinks as a group grows, so the points that can reach it stay few, and only they are measured. A start
+    that finds no such key looks at all points.
     """
-    turns = sorted({(start.number, len(start.centres)) for start in starts})
+    limits = [LIKELY_KEY / weights.get(group, 1) for group in range(max(start.group for start in starts) + 1)]
+    found = _least_keys(points, dict(enumerate(starts)), seed, limits)
+    if undecided := {model: start for model, start in enumerate(starts) if model not in found}:
+        found |= _least_keys(points, undecided, seed)
+    return [found.get(model) for model in range(len(starts))]
+
+
+def _least_keys(
+    points: DataFrame, starts: Mapping[int, Start], seed: int, limits: list[float] | None = None
+) -> dict[int, list[float]]:
+    """The point with the least key, for each start that has one. ``limits`` has the highest that counts, by group."""
+    turns = sorted({(start.number, len(start.centres)) for start in starts.values()})
     models = {}
-    for model, start in enumerate(starts):
+    for model, start in starts.items():
         models.setdefault(start.group, {})[model] = start.centres, turns.index((start.number, len(start.centres)))
-    lots = (-F.log1p(-uniform_hash("identity", *map(F.lit, turn), seed=seed)) for turn in turns)
-    lots = [lot.alias(f"lot_{at}") for at, lot in enumerate(lots)]
-    entrants = points.where(F.col("group").isin(*models)).select("group", "weight", *FEATURES, *lots)
+    draws = [uniform_hash("identity", *map(F.lit, turn), seed=seed) for turn in turns]
+    entrants = points.where(F.col("group").isin(*models))
+    if limits:
+        # A lot is never less than the draw that it is made from.
+        highest_lot = F.get(F.lit(limits), F.col("group").cast("int")) * _most_odds(list(starts.values()))
+        entrants = entrants.where(F.least(*draws, F.lit(1.0)) <= highest_lot)
+    lots = [(-F.log1p(-draw)).alias(f"lot_{at}") for at, draw in enumerate(draws)]
+    entrants = entrants.select("group", "weight", *FEATURES, *lots)
     per_task = _in_each_task(entrants, cluster_sums.least_keys, models, ["model"], ["key", *FEATURES])
-    winners = per_task.groupBy("model").agg(F.min_by(F.array(*FEATURES), "key"))
-    found = dict(winners.collect())
-    return [found.get(model) for model in range(len(starts))]
+    winners = per_task.groupBy("model").agg(F.min("key"), F.min_by(F.array(*FEATURES), "key")).collect()
+    return {model: point for model, key, point in winners if not limits or key <= limits[starts[model].group]}
+
+
+def _most_odds(starts: Sequence[Start]) -> Column:
+    """More than a point's odds in any of the starts: no centre is further from it than by way of the origin."""
+    reach = max((float((start.centres**2).sum(axis=1).min()) for start in starts if len(start.centres)), default=0.0)
+    return F.col("weight") * (2 * (sum(F.col(name) * F.col(name) for name in FEATURES) + reach) + 1)
 
 
 def best_clusterings(

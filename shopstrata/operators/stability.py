@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.numbers import money_sum, ratio, uniform_hash
 from shopstrata.operators.kmeans import SEED, STARTS
+from shopstrata.operators.partitions import tasks_for
 from shopstrata.operators.rfm import METRICS
 from shopstrata.operators.segment_models import apply_model, fit_segments
 from shopstrata.operators.segments import SEGMENTS, assign_segments
@@ -33,7 +34,10 @@ def under_resampling(metrics: DataFrame, trials: int, starts: int = STARTS, seed
     customers, which is fitted in the same passes. Every customer is then placed by every trial's model, and
     ``alternative_segment`` is where they most often land when they move.
     """
-    per_trial = metrics.select("customer_id", *METRICS, F.explode(F.sequence(F.lit(0), F.lit(trials))).alias("trial"))
+    # A task holds each of its customers once per trial, so that number decides how many tasks there are.
+    tasks = tasks_for(metrics.sparkSession, metrics.count() * (trials + 1))
+    customers = metrics.select("customer_id", *METRICS).repartition(tasks, "customer_id")
+    per_trial = customers.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials))))
     copies = F.when(F.col("trial") == 0, 1).otherwise(_bootstrap_copies(seed))
     resampled = per_trial.select(*METRICS, F.explode(F.array_repeat("trial", copies)).alias("trial"))
     placed = apply_model(per_trial, fit_segments(resampled, ["trial"], starts, seed), ["trial"])
